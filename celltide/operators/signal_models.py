@@ -1,0 +1,262 @@
+"""Models of how the rigs vibrate: operating modes, normal variation, and wear.
+
+They learn from *points*: the seconds of :func:`celltide.operators.readings.per_second` in which
+all channels have a reading.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from celltide.functions.clock import DAY, HOUR, second_start
+from celltide.operators.readings import per_channel
+from celltide.runtime import cached
+from celltide.schemas import CHANNELS
+
+_FINE_CLUSTERS_PER_MODE = 8
+_RESTARTS = 64
+_MAX_STEPS = 50
+
+# The polishing of the modes ends when a step lowers the squared distances by less than this share.
+_SETTLED = 1e-6
+
+
+def complete_points(seconds: DataFrame) -> DataFrame:
+    """The seconds in which every channel has a reading."""
+    return seconds.dropna(subset=list(CHANNELS))
+
+
+def _vectors(points: DataFrame) -> DataFrame:
+    return points.select(array_to_vector(F.expr(f"array({', '.join(CHANNELS)})")).alias("features"))
+
+
+def _literal(value: float) -> str:
+    return f"({float(value)!r}D)"
+
+
+def _squared_distance(centre: np.ndarray) -> str:
+    return " + ".join(f"pow({c} - {_literal(x)}, 2)" for c, x in zip(CHANNELS, centre))
+
+
+def _channel_means() -> str:
+    return f"array({', '.join(f'avg({column})' for column in CHANNELS)})"
+
+
+@dataclass(frozen=True)
+class Modes:
+    """Operating modes. A point belongs to the nearest ``anchor``; ``centres`` are the modes' means."""
+
+    anchors: np.ndarray
+    centres: np.ndarray
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``mode_no``."""
+        return _with_nearest(points, self.anchors).drop("squared")
+
+    def label(self, points: DataFrame) -> DataFrame:
+        """Each point's time, ``mode_no`` and ``distance`` from the centre of its mode."""
+        distances = ", ".join(map(_squared_distance, self.centres)) or "0D"
+        return self.assign(points).select(
+            "tablename",
+            second_start("second").alias("ts"),
+            "mode_no",
+            F.expr(f"sqrt(array({distances})[mode_no]) AS distance"),
+        )
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        rows = [(at, *pair) for at, pair in enumerate(zip(self.anchors.tolist(), self.centres.tolist()))]
+        return spark.createDataFrame(rows, "mode_no INT, anchor ARRAY<DOUBLE>, centre ARRAY<DOUBLE>")
+
+    @classmethod
+    def from_frame(cls, saved: DataFrame) -> Modes:
+        rows = sorted(saved.select("mode_no", "anchor", "centre").collect())
+        return cls(*(np.array([row[at] for row in rows]).reshape(-1, len(CHANNELS)) for at in (1, 2)))
+
+
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    options = ", ".join(f"({_squared_distance(centre)}, {at})" for at, centre in enumerate(centres))
+    nearest = points.selectExpr("*", f"array_min(array({options or '(0D, 0)'})) AS nearest")
+    return nearest.selectExpr(*points.columns, "nearest.col1 AS squared", "nearest.col2 AS mode_no")
+
+
+def learn_modes(points: DataFrame, modes: int = 4, seed: int = 10) -> Modes:
+    """Divide the points into ``modes`` clusters, or fewer if there are fewer different points.
+
+    One k-means run often ends in a poor local optimum, and every restart would read all points
+    again. So Spark ML finds many fine clusters once, the restarts are tried on their weighted
+    centres, and the best start is polished on all points.
+    """
+    if points.isEmpty():
+        return Modes(*np.empty((2, 0, len(CHANNELS))))
+    with cached(_vectors(points)) as vectors:
+        fine = KMeans(k=modes * _FINE_CLUSTERS_PER_MODE, maxIter=3, seed=seed).fit(vectors)
+        fine_centres = np.array(fine.clusterCenters())
+        sizes = np.array(fine.summary.clusterSizes[: len(fine_centres)], dtype=float)
+    anchors = _best_start(fine_centres[sizes > 0], sizes[sizes > 0], modes, seed)
+    for _ in range(_MAX_STEPS):
+        found = (
+            _with_nearest(points, anchors)
+            .groupBy("mode_no")
+            .agg(
+                F.expr(f"{_channel_means()} AS centre"),
+                F.expr("count(*) AS size"),
+                F.expr("sum(squared) AS cost"),
+                F.expr(f"max(struct(squared, array({', '.join(CHANNELS)}) AS point)) AS farthest"),
+                F.expr(f"{' OR '.join(f'min({c}) < max({c})' for c in CHANNELS)} AS varies"),
+            )
+            .collect()
+        )
+        found.sort(key=lambda mode: mode.mode_no)
+        learned = Modes(anchors[[m.mode_no for m in found]], np.array([m.centre for m in found]))
+        sizes, cost = np.array([m.size for m in found]), sum(m.cost for m in found)
+        gain = sizes @ ((learned.centres - learned.anchors) ** 2).sum(axis=1)
+        divisible = [m.farthest for m in found if m.varies]
+        anchors = learned.centres
+        if len(found) < modes and divisible:
+            anchors = np.vstack([anchors, max(divisible).point])
+        elif gain <= _SETTLED * cost or not divisible:
+            break
+    return learned
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, modes: int, seed: int) -> np.ndarray:
+    """Weighted k-means on a handful of points, from many k-means++ starts."""
+    random = np.random.default_rng(seed)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def one_run() -> np.ndarray:
+        centres, odds = points[:0], weights
+        while len(centres) < modes and odds.sum() > 0:
+            centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
+            odds = weights * distances(centres).min(axis=1)
+        for _ in range(10):
+            nearest = distances(centres).argmin(axis=1)
+            members = (nearest == np.unique(nearest)[:, None]) * weights
+            centres = members @ points / members.sum(axis=1, keepdims=True)
+        return centres
+
+    runs = [one_run() for _ in range(_RESTARTS)]
+    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
+
+
+@dataclass(frozen=True)
+class NormalVariation:
+    """The ``mean`` of all points and, as rows, the ``components`` along which they vary most."""
+
+    mean: np.ndarray
+    components: np.ndarray
+
+    def score(self, points: DataFrame) -> DataFrame:
+        """Each point's ``residual``: its squared distance from what the components can explain."""
+        centred = points.selectExpr(
+            "tablename", "second", *(f"{c} - {_literal(m)} AS {c}" for c, m in zip(CHANNELS, self.mean))
+        )
+        names = [f"along{at}" for at in range(len(self.components))]
+        projected = centred.selectExpr(
+            "*", *(f"{_dot(CHANNELS, axis)} AS {name}" for name, axis in zip(names, self.components))
+        )
+        residual = " + ".join(
+            f"pow({c} - ({_dot(names, loadings)}), 2)" for c, loadings in zip(CHANNELS, self.components.T)
+        )
+        return projected.select(
+            "tablename", second_start("second").alias("ts"), F.expr(f"{residual} AS residual")
+        )
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        row = (self.mean.tolist(), self.components.tolist())
+        return spark.createDataFrame([row], "mean ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>")
+
+    @classmethod
+    def from_frame(cls, saved: DataFrame) -> NormalVariation:
+        row = saved.first()
+        return cls(np.array(row.mean), np.array(row.components))
+
+
+def _dot(columns: tuple[str, ...] | list[str], weights: np.ndarray) -> str:
+    return " + ".join(f"{column} * {_literal(weight)}" for column, weight in zip(columns, weights))
+
+
+def learn_variation(points: DataFrame, components: int = 4) -> NormalVariation:
+    """The mean and the principal components of the points."""
+    count, mean = points.selectExpr("count(*)", _channel_means()).first()
+    if count < 2:
+        return NormalVariation(np.array([m or 0.0 for m in mean]), np.eye(components, len(CHANNELS)))
+    centred = points.selectExpr(*(f"{c} - {_literal(m)} AS {c}" for c, m in zip(CHANNELS, mean)))
+    fitted = PCA(k=components, inputCol="features").fit(_vectors(centred))
+    return NormalVariation(np.array(mean), fitted.pc.toArray().T)
+
+
+def forecast_wear(
+    points: DataFrame, modes: Modes, alarm_levels: DataFrame, min_z_score: float = 3.0
+) -> DataFrame:
+    """Per rig and channel: its drift, whether that is wear, and when it reaches its ``alarm_level``.
+
+    A change of operating mode moves a channel far more than wear does, so each reading is taken
+    relative to the centre of its mode. The hourly medians of that excess ignore spikes, and a
+    line through them gives the drift. It counts as wear if it rises by ``min_z_score`` standard
+    errors. A rig has few hours to judge its own noise by, so the channel's noise over all rigs is
+    the least that is assumed.
+    """
+    centres = ", ".join(f"array({', '.join(map(_literal, centre))})" for centre in modes.centres)
+    series = ["tablename", "channel"]
+    hours = (
+        per_channel(modes.assign(points))
+        .withColumn("usual", F.expr(f"array({centres or 'array(0D)'})[mode_no][channel - 1]"))
+        .groupBy(*series, F.expr(f"second div {HOUR}"))
+        .agg(
+            F.expr(f"avg(second) / {DAY} AS day"),
+            F.expr("max(second) AS last_second"),
+            F.expr("median(reading - usual) AS excess"),
+            F.expr("avg(usual) AS usual"),
+        )
+    )
+    lines = hours.groupBy(*series).agg(
+        F.expr("count(*) AS hours_observed"),
+        F.expr("max(last_second) AS last_second"),
+        F.expr("avg(day) AS mean_day"),
+        F.expr("avg(usual + excess) AS mean_level"),
+        F.expr("regr_slope(excess, day) AS drift_per_day"),
+        F.expr("regr_sxx(excess, day) AS day_spread"),
+        F.expr("regr_syy(excess, day) AS excess_spread"),
+    )
+    misfit = "greatest(excess_spread - pow(drift_per_day, 2) * day_spread, 0D)"
+    fits = lines.selectExpr("*", f"IF(hours_observed > 2, {misfit} / (hours_observed - 2), NULL) AS noise")
+    fleet = fits.groupBy("channel").agg(F.expr("percentile_approx(noise, 0.5) AS fleet_noise"))
+    judged = (
+        # ``fleet`` has one row per channel.
+        fits.join(F.broadcast(fleet), "channel")
+        .join(alarm_levels, series, "left")
+        .selectExpr(
+            "*",
+            "drift_per_day * sqrt(day_spread / greatest(noise, fleet_noise, 1e-12)) AS raw_z",
+            f"mean_level + coalesce(drift_per_day, 0) * (last_second / {DAY} - mean_day) AS level",
+        )
+        .selectExpr("*", "IF(noise IS NULL, NULL, raw_z) AS z_score")
+        .selectExpr("*", f"coalesce(z_score >= {min_z_score}D, false) AS is_wearing")
+        .selectExpr(
+            "*", "IF(is_wearing, greatest(alarm_level - level, 0) / drift_per_day, NULL) AS days_to_alarm"
+        )
+    )
+    # A forecast more than a century ahead gets no date.
+    alarm_second = F.expr(f"IF(days_to_alarm < 36500, bigint(last_second + days_to_alarm * {DAY}), NULL)")
+    return judged.select(
+        *series,
+        "hours_observed",
+        second_start("last_second").alias("last_seen"),
+        "level",
+        "alarm_level",
+        "drift_per_day",
+        "z_score",
+        "is_wearing",
+        "days_to_alarm",
+        second_start(alarm_second).alias("alarm_at"),
+    )
