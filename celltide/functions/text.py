@@ -15,6 +15,7 @@ WHITE_SPACE = (
 
 # Spark's casts also take tabs, "NaN" or "1.5d", so the spelling is checked first.
 INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
+PLAIN_NUMBER = r"^[0-9]{1,9}+\.[0-9]{1,24}+\z"
 NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -54,11 +55,11 @@ def to_decimal(text: Column | str, precision: int = 38, scale: int = 18) -> Colu
     """
     text = as_column(text)
     decimal = f"decimal({precision},{scale})"
-    size = F.abs(text.try_cast("double"))
+    exact, size = text.try_cast(decimal), F.abs(text.try_cast("double"))
     screened = F.when(size < 10.0 ** (-scale - 1), F.lit(0).cast(decimal)).when(
-        size < 10.0 ** (precision - scale + 1), text.try_cast(decimal)
+        size < 10.0 ** (precision - scale + 1), exact
     )
-    return F.when(text.rlike(NUMBER), screened)
+    return F.when(text.rlike(PLAIN_NUMBER), exact).when(text.rlike(NUMBER), screened)
 
 
 def parse_id(text: Column | str, prefix: str) -> Column:

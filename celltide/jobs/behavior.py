@@ -82,7 +82,7 @@ def _recommend_and_export(
     recommendations, _ = concurrently(
         spark,
         lambda: recommend_for_top_users(ratings, **options),
-        lambda: Quarantine(spark, root, "behavior_rows").add_rows(checked, "raw"),
+        lambda: Quarantine(spark, root, "behavior_rows").replace_rows(checked),
     )
     target.replace(recommendations.select("Uid", "results"))
     return recommendations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.operators.audit import build_manifest, lines_to_resend
@@ -32,9 +32,9 @@ def export_readings(readings: DataFrame, folder: str) -> None:
     write_file_set(lines, folder)
 
 
-def read_upload_folder(topics: Topics, folder: str, tablename: str | None) -> DataFrame:
+def read_upload_folder(spark: SparkSession, folder: str, tablename: str | None) -> DataFrame:
     """The folder's lines with the table they are meant for: ``tablename``, or what the folder says."""
-    lines = read_file_set(topics.spark, folder)
+    lines = read_file_set(spark, folder)
     if tablename is not None:
         return lines.withColumn("tablename", F.lit(tablename))
     if "tablename" in lines.columns:
@@ -54,7 +54,7 @@ def publish_files(
     ``line_count`` and how many lines were ``sent``, and prints the number of keys per file.
     """
     spark = topics.spark
-    with cached(check_file_lines(read_upload_folder(topics, folder, tablename))) as lines:
+    with cached(check_file_lines(read_upload_folder(spark, folder, tablename))) as lines:
         key_counts = DeliveryAudit(spark, root).register_manifest(build_manifest(lines))
         counts = lines.groupBy("filename").agg(
             F.expr("count(*) AS line_count"), F.expr("count(rowkey) AS sent")

@@ -43,9 +43,12 @@ def pivot_cells(
 def _pivot(
     versions: DataFrame, keys: Sequence[str], qualifiers: Mapping[str, str], order: Sequence[str]
 ) -> DataFrame:
-    version = f"struct({', '.join(dict.fromkeys([*order, 'cell_value']))})"
+    ranked_by = list(dict.fromkeys([*order, "cell_value"]))
+    greatest = f"(max(struct({', '.join(ranked_by)})) {{}}).cell_value"
+    if ranked_by == ["cell_value"]:
+        greatest = "max(cell_value) {}"
     values = [
-        F.expr(f"(max({version}) FILTER (WHERE qualifier = {_quoted(name)})).cell_value AS {column}")
+        F.expr(greatest.format(f"FILTER (WHERE qualifier = {_quoted(name)})")).alias(column)
         for column, name in qualifiers.items()
     ]
     return versions.groupBy(*keys).agg(*values)

@@ -82,10 +82,10 @@ def tag_envelopes(lines: DataFrame) -> DataFrame:
 
 
 def file_rows(lines: DataFrame) -> DataFrame:
-    """The lines that the ingest would accept, as ``rowkey`` and the map ``cells``."""
+    """The lines that the ingest would accept, with their ``rowkey`` and the map ``cells``."""
     stripped = lines.withColumn("line", strip_space("line"))
     parsed = with_parsed(stripped, envelope=parse_object("line", _DATA)).where(_ONE_VALID_ROW)
-    return parsed.select(*(name for name in lines.columns if name != "line"), *_row_columns())
+    return parsed.select(*lines.columns, *_row_columns())
 
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:

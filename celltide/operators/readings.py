@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,15 @@ from celltide.schemas import CHANNELS
 
 _IN_HOUR = "PARTITION BY tablename, hour ORDER BY second"
 
+_SPIKE = (
+    "tablename STRING, channel INT, second BIGINT, reading DOUBLE, baseline_count INT,"
+    " baseline_mean DOUBLE, z_score DOUBLE"
+)
+_MOMENTS = (
+    "tablename STRING, channel_a INT, channel_b INT, n BIGINT, anchor_a DOUBLE, anchor_b DOUBLE,"
+    " mean_a DOUBLE, mean_b DOUBLE, aa DOUBLE, bb DOUBLE, ab DOUBLE"
+)
+
 
 def _finite(column: str) -> str:
     # Spark orders NaN above infinity. Adding zero turns -0.0 into 0.0.
@@ -125,25 +135,60 @@ def interpolate_gaps(seconds: DataFrame, longest_gap: int = 10) -> DataFrame:
 def spikes(
     seconds: DataFrame, threshold: float = 6.0, baseline_seconds: int = MINUTE, min_count: int = 10
 ) -> DataFrame:
-    """The readings more than ``threshold`` standard deviations from the seconds before them."""
-    baseline = (
-        "OVER (PARTITION BY tablename, hour, channel ORDER BY second"
-        f" RANGE BETWEEN {baseline_seconds} PRECEDING AND 1 PRECEDING)"
-    )
-    judged = per_channel(_in_hours(seconds, baseline_seconds)).selectExpr(
-        "*",
-        f"int(count(*) {baseline}) AS baseline_count",
-        f"avg(reading) {baseline} AS baseline_mean",
-        f"stddev_samp(reading) {baseline} AS spread",
+    """The readings more than ``threshold`` standard deviations from the seconds before them.
+
+    A baseline needs ``min_count`` readings that are not all equal. Spark's sliding frames add up
+    every frame anew, row by row, so the baselines of an hour are summed as one array instead.
+    """
+
+    def find(hour: pa.Table) -> pa.Table:
+        return _hour_spikes(hour, threshold, baseline_seconds, min_count)
+
+    found = _in_hours(seconds, baseline_seconds).groupBy("tablename", "hour").applyInArrow(find, _SPIKE)
+    return found.withColumn("ts", second_start("second")).select(
+        "tablename", "channel", "ts", "reading", "baseline_count", "baseline_mean", "z_score"
     )
-    return (
-        judged.withColumn("z_score", F.expr("try_divide(reading - baseline_mean, spread)"))
-        .where(f"is_own AND baseline_count >= {min_count} AND abs(z_score) > {threshold}D")
-        .withColumn("ts", second_start("second"))
-        .select("tablename", "channel", "ts", "reading", "baseline_count", "baseline_mean", "z_score")
+
+
+def _hour_spikes(hour: pa.Table, threshold: float, length: int, min_count: int) -> pa.Table:
+    second = hour["second"].to_numpy()
+    at = second - second.min()
+    series = np.full((len(CHANNELS), length + at.max() + 1), np.nan)
+    series[:, length + at] = _channel_matrix(hour)
+    own = np.flatnonzero(hour["is_own"].to_numpy())
+    readings = series[:, length + at[own]]
+    baselines = sliding_window_view(series, length, axis=1)[:, at[own]]
+
+    known = ~np.isnan(baselines)
+    count = known.sum(axis=2)
+    # Measured from its lowest value, a baseline of equal values has no deviation at all.
+    low = np.fmin.reduce(baselines, axis=2)
+    offsets = np.where(known, baselines - low[:, :, None], 0)
+    with np.errstate(all="ignore"):
+        mean = offsets.sum(axis=2) / count
+        deviations = (offsets - mean[:, :, None]) * known
+        spread = np.sqrt(np.einsum("cts,cts->ct", deviations, deviations) / (count - 1))
+        z_score = (readings - low - mean) / spread
+    is_spike = (count >= min_count) & (spread > 0) & (np.abs(z_score) > threshold)
+    channel, row = np.nonzero(is_spike)
+    return pa.table(
+        {
+            "tablename": pa.repeat(hour["tablename"][0], len(row)),
+            "channel": (channel + 1).astype(np.int32),
+            "second": second[own[row]],
+            "reading": readings[is_spike],
+            "baseline_count": count[is_spike].astype(np.int32),
+            "baseline_mean": (low + mean)[is_spike],
+            "z_score": z_score[is_spike],
+        }
     )
 
 
+def _channel_matrix(hour: pa.Table) -> np.ndarray:
+    """One row per channel, with NaN where it has no reading."""
+    return np.stack([hour[column].to_numpy() for column in CHANNELS])
+
+
 def stuck_runs(seconds: DataFrame, min_seconds: int = 10) -> DataFrame:
     """The runs of at least ``min_seconds`` (2 or more) in which a channel kept exactly one value.
 
@@ -192,12 +237,6 @@ def quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-_MOMENTS = (
-    "tablename STRING, channel_a INT, channel_b INT, n BIGINT, mean_a DOUBLE, mean_b DOUBLE,"
-    " aa DOUBLE, bb DOUBLE, ab DOUBLE"
-)
-
-
 def correlations(seconds: DataFrame) -> DataFrame:
     """Per table, Pearson's correlation of every two channels over the seconds that have both.
 
@@ -208,13 +247,15 @@ def correlations(seconds: DataFrame) -> DataFrame:
     pair = ["tablename", "channel_a", "channel_b"]
     whole = f"OVER (PARTITION BY {', '.join(pair)})"
 
-    def offset(mean: str) -> str:
-        # Means are taken relative to their minimum, so that equal ones differ by exactly zero.
-        return f"{mean} - min(IF(n > 0, {mean}, NULL)) {whole} AS {mean}"
+    def mean(side: str) -> str:
+        # An hour's mean comes as a distance from one of its values. Measuring all of them from
+        # one common value keeps their small differences exact.
+        common = f"min(IF(n > 0, anchor_{side}, NULL)) {whole}"
+        return f"anchor_{side} - {common} + mean_{side} AS mean_{side}"
 
     moments = (
         hours.applyInArrow(_hour_moments, _MOMENTS)
-        .selectExpr(*pair, "n", "aa", "bb", "ab", offset("mean_a"), offset("mean_b"))
+        .selectExpr(*pair, "n", "aa", "bb", "ab", mean("a"), mean("b"))
         .selectExpr(
             "*",
             f"mean_a - try_divide(sum(n * mean_a) {whole}, sum(n) {whole}) AS shift_a",
@@ -235,25 +276,27 @@ def correlations(seconds: DataFrame) -> DataFrame:
 
 
 def _hour_moments(hour: pa.Table) -> pa.Table:
-    values = np.stack([hour[column].to_numpy() for column in CHANNELS])
+    values = _channel_matrix(hour)
     first, second = np.triu_indices(len(CHANNELS), 1)
     paired = ~np.isnan(values[first]) & ~np.isnan(values[second])
     n = paired.sum(axis=1)
 
-    def centred(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def centred(side: np.ndarray) -> tuple[np.ndarray, ...]:
         # Measured from one of its own values, a constant channel has no deviation at all.
         anchor = np.nan_to_num(values[side, paired.argmax(axis=1)])
         offsets = np.where(paired, values[side] - anchor[:, None], 0)
         mean = offsets.sum(axis=1) / np.maximum(n, 1)
-        return anchor + mean, np.where(paired, offsets - mean[:, None], 0)
+        return anchor, mean, np.where(paired, offsets - mean[:, None], 0)
 
-    (mean_a, a), (mean_b, b) = centred(first), centred(second)
+    (anchor_a, mean_a, a), (anchor_b, mean_b, b) = centred(first), centred(second)
     return pa.table(
         {
             "tablename": pa.repeat(hour["tablename"][0], len(n)),
             "channel_a": (first + 1).astype(np.int32),
             "channel_b": (second + 1).astype(np.int32),
             "n": n,
+            "anchor_a": anchor_a,
+            "anchor_b": anchor_b,
             "mean_a": mean_a,
             "mean_b": mean_b,
             "aa": (a * a).sum(axis=1),

@@ -1,4 +1,4 @@
-"""Two plan shapes that Catalyst does not find by itself."""
+"""Plan shapes that Catalyst does not find by itself."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def fits_broadcast(count: int, row_bytes: int) -> bool:
+    """Whether ``count`` rows, as counted or bounded beforehand, may be sent to every task."""
+    return count * row_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int) -> DataFrame:
+    """Broadcast one side of a join if its known size allows it; otherwise it is shuffled."""
+    return F.broadcast(rows) if fits_broadcast(count, row_bytes) else rows
 
 
 def with_parsed(rows: DataFrame, /, **columns: Column) -> DataFrame:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltide.operators.shaping import fits_broadcast
 from celltide.runtime import materialize
 
-# A user or item with more links than this is joined in several tasks.
+# In a shuffled join, a user or item with more links than this is split over several tasks.
 LINKS_PER_TASK = 1_000_000
 
-# Steps within one plan share the shuffles of the links; longer plans get slow to optimise.
-STEPS_PER_PLAN = 4
+# Longer plans get slow to optimise and costly to recompute after a failure.
+STEPS_PER_PLAN = 2
+
+_SHARE_BYTES = 48
 
 
 def walk_scores(
@@ -24,36 +29,50 @@ def walk_scores(
     Scores sum to 1, and repeating a rating gains nothing.
     """
     links = materialize(pairs)
-    audiences = materialize(links.groupBy("item_id").agg(F.expr("count(*) AS degree")))
-    item_count, largest_audience = audiences.selectExpr("count(*)", "max(degree)").first()
-    if not item_count:
-        return audiences.selectExpr("item_id", "degree AS user_count", "0D AS score")
-    degrees = links.groupBy("user_id").agg(F.expr("count(*) AS degree"))
-    is_skewed = max(largest_audience, degrees.selectExpr("max(degree)").first()[0]) > links_per_task
-    if is_skewed:
-        links = _with_salt(links, audiences, "item_id", "user_id", links_per_task)
-        links = _with_salt(links, materialize(degrees), "user_id", "item_id", links_per_task)
-
-    def hand_over(holders: DataFrame, key: str, receiver: str) -> DataFrame:
-        shares, on = holders.selectExpr(key, "degree", "score / degree AS share"), [key]
-        if is_skewed:
-            salts = f"explode(sequence(0, (degree - 1) div {links_per_task})) AS {key}_salt"
-            shares, on = shares.selectExpr("*", salts), [key, f"{key}_salt"]
-        received = links.join(shares, on).groupBy(receiver)
-        return received.agg(F.expr("count(*) AS degree"), F.expr("sum(share) AS score"))
-
-    items = audiences.withColumn("score", F.lit(1 / item_count))
-    damped = F.expr(f"{(1 - damping) / item_count!r}D + {damping!r}D * score")
+    items, users = _degrees(links, "item_id"), _degrees(links, "user_id")
+    item_count = items.count()
+    to_users = _hand_over(links, items, item_count, "user_id", links_per_task)
+    to_items = _hand_over(links, users, users.count(), "item_id", links_per_task)
+
+    even_share = 1 / max(item_count, 1)
+    damped = F.expr(f"{(1 - damping) * even_share!r}D + {damping!r}D * score")
+    items = items.withColumn("score", F.lit(even_share))
     for step in range(1, steps + 1):
-        users = hand_over(items, "item_id", "user_id")
-        items = hand_over(users, "user_id", "item_id").withColumn("score", damped)
+        items = to_items(to_users(items)).withColumn("score", damped)
         if step % STEPS_PER_PLAN == 0 and step < steps:
             items = materialize(items)
     return items.withColumnRenamed("degree", "user_count")
 
 
-def _with_salt(links: DataFrame, degrees: DataFrame, key: str, other: str, limit: int) -> DataFrame:
-    """Spread the links of each busy key over as many salts as it needs; other keys have one."""
-    salt = f"pmod(xxhash64({other}), (coalesce(degree, 1) - 1) div {limit} + 1) AS {key}_salt"
-    busy = degrees.where(f"degree > {limit}")
-    return materialize(links.join(busy, key, "left").selectExpr(*links.columns, salt))
+def _degrees(links: DataFrame, key: str) -> DataFrame:
+    return materialize(links.groupBy(key).agg(F.expr("count(*) AS degree")))
+
+
+def _hand_over(
+    links: DataFrame, givers: DataFrame, count: int, receiver: str, links_per_task: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Half a step, from the scores of the ``count`` givers to those of their receivers.
+
+    Few givers are broadcast to the links, which then never move. Many are joined by a shuffle,
+    with a busy giver's links spread over as many salts as it needs.
+    """
+    giver = givers.columns[0]
+    is_small = fits_broadcast(count, _SHARE_BYTES)
+    if is_small:
+        # In the order of their receivers, a receiver's links are mostly summed in one task.
+        links = materialize(links.repartitionByRange(receiver, giver))
+    else:
+        salt = f"pmod(xxhash64({receiver}), (coalesce(degree, 1) - 1) div {links_per_task} + 1)"
+        busy = givers.where(f"degree > {links_per_task}")
+        links = materialize(links.join(busy, giver, "left").selectExpr(giver, receiver, f"{salt} AS salt"))
+
+    def hand_over(scores: DataFrame) -> DataFrame:
+        shares = scores.selectExpr(giver, "degree", "score / degree AS share")
+        if is_small:
+            handed = links.join(F.broadcast(shares), giver)
+        else:
+            salts = f"explode(sequence(0, (degree - 1) div {links_per_task})) AS salt"
+            handed = links.join(shares.selectExpr("*", salts), [giver, "salt"])
+        return handed.groupBy(receiver).agg(F.expr("count(*) AS degree"), F.expr("sum(share) AS score"))
+
+    return hand_over

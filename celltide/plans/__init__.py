@@ -4,3 +4,27 @@ They bind the operators, streams and jobs to the tables of
 :class:`celltide.sources.dataset.Dataset`. The folder is only read. Whatever a query stores goes to
 a new sub-folder of the cluster's shared folder.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from celltide.plans import behavior, cells, delivery, readings, recommendations
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """All queries by name."""
+    return {
+        name: function
+        for module in (behavior, recommendations, delivery, cells, readings)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }

@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from celltide.jobs import sensors
 from celltide.operators import audit, delivery, envelopes
@@ -77,7 +76,8 @@ def delivery_count_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """A running estimate of the distinct rows delivered per file, next to the number announced."""
     data = Dataset(spark, folder)
     job = delivery_views.DeliveryEstimates(spark, scratch_folder(spark, "estimates"))
-    return follow_sensors(job, data).read(audit.latest_registrations(data.table("manifest_keys")))
+    registrations = audit.latest_registrations(data.table("manifest_keys").distinct())
+    return follow_sensors(job, data).read(registrations)
 
 
 def envelope_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,5 +159,5 @@ def export_sensor_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the wide readings as upload files, and return their lines as read back."""
     files = scratch_folder(spark, "export")
     sensors.export_readings(spread(Dataset(spark, folder).table("sensor_readings")), files)
-    lines = read_file_set(spark, files).withColumn("written", F.col("line"))
-    return envelopes.file_rows(lines).selectExpr("filename", "rowkey", "cell_count", "written AS line")
+    rows = envelopes.file_rows(read_file_set(spark, files))
+    return rows.select("filename", "rowkey", "cell_count", "line")

@@ -12,6 +12,7 @@ from celltide.runtime import materialize, shared_folder
 from celltide.sources.tables import Table
 
 URL_SETTING = "spark.celltide.jdbc.url"
+WRITE_ATTEMPTS = 3
 
 RECOMMENDATION = "Uid STRING, results STRING"
 RECOMMENDATION_COLUMN_TYPES = "Uid VARCHAR(32), results VARCHAR(4000)"
@@ -37,7 +38,11 @@ class JdbcTable:
     connections: int = 8
 
     def replace(self, rows: DataFrame) -> None:
-        # The old table is dropped only once the new rows exist, so a failed job leaves it alone.
+        """Drop and refill the table, but only once the new rows have been computed.
+
+        A task that is lost just after its commit inserts its rows a second time. The table is
+        therefore counted, and written anew if it has too many.
+        """
         ready = materialize(rows)
         options = {
             "createTableColumnTypes": self.column_types,
@@ -45,10 +50,18 @@ class JdbcTable:
             "batchsize": "10000",
             **self.properties,
         }
-        ready.write.jdbc(self.url, self.table, "overwrite", options)
+        expected = ready.count()
+        for _ in range(WRITE_ATTEMPTS):
+            ready.write.jdbc(self.url, self.table, "overwrite", options)
+            if self._query(f"(SELECT count(*) AS n FROM {self.table}) counted").first()[0] == expected:
+                return
+        raise RuntimeError(f"{self.table} does not hold the {expected} rows that were written")
 
     def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+        return self._query(self.table)
+
+    def _query(self, source: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, source, properties=dict(self.properties))
 
 
 def recommendation_target(spark: SparkSession, table: str) -> ExportTarget:

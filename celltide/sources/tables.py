@@ -55,23 +55,24 @@ class _Commit(NamedTuple):
 
 
 class KeySet:
-    """The keys that a batch touches, for reading only their rows from a large table."""
+    """The keys that a batch touches, for reading only their rows from a large table.
+
+    Keys are matched by a 64-bit hash. A collision brings in all rows of another key, never a
+    part of them, so whatever is worked out per key stays right.
+    """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self.columns = list(columns)
-        self.keys = rows.select(*columns).distinct()
+        self._hashes = rows.select(F.xxhash64(*columns).alias("key_hash")).distinct()
 
     @cached_property
-    def _hashes(self) -> list[int] | None:
-        found = self.keys.select(F.xxhash64(*self.columns)).coalesce(1).take(MAX_PUSHED_KEYS + 1)
-        return [row[0] for row in found] if len(found) <= MAX_PUSHED_KEYS else None
+    def _first_hashes(self) -> list[str]:
+        return [str(row.key_hash) for row in self._hashes.take(MAX_PUSHED_KEYS + 1)]
 
     def restrict(self, stored: DataFrame) -> DataFrame:
         """Few keys become a filter that lets Parquet skip row groups; many become a join."""
-        if self._hashes is None:
-            return stored.join(self.keys, self.columns, "left_semi")
-        candidates = stored.where(f"key_hash IN ({', '.join(map(str, self._hashes)) or 'NULL'})")
-        return candidates.join(F.broadcast(self.keys), self.columns, "left_semi")
+        if len(self._first_hashes) > MAX_PUSHED_KEYS:
+            return stored.join(self._hashes, "key_hash", "left_semi")
+        return stored.where(f"key_hash IN ({', '.join(self._first_hashes) or 'NULL'})")
 
 
 @dataclass(frozen=True)

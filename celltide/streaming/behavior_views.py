@@ -217,9 +217,8 @@ class RecommendationRefresh(StreamJob):
 
     def handle(self, batch: Batch) -> None:
         self.seen.append(batch.rows.distinct(), batch.token)
-        active = KeySet(batch.rows, ["user_id"])
-        users = self.model.users.join(active.keys, "user_id", "left_semi")
-        with cached(self.seen.read(active)) as seen:
+        users = self.model.users.join(batch.rows.select("user_id").distinct(), "user_id")
+        with cached(self.seen.read(KeySet(batch.rows, ["user_id"]))) as seen:
             self.lists.append(best_items(users, self.model.items, self.k, seen), batch.token)
 
     def read(self) -> DataFrame:
