@@ -1,14 +1,18 @@
 """Events and envelopes, case by case. The broken records here are made up for the tests."""
 
 import json
+import math
 import random
 import struct
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from celltide.operators import behavior, cells, envelopes
+from celltide.plans.delivery import export_sensor_files
 from celltide.schemas import CHANNELS, MESSAGE
-from tests.samples import at, envelope, event, frame, messages, tuples
+from celltide.sources.dataset import Dataset
+from tests.samples import at, envelope, event, frame, messages, time_key, tuples
 
 
 def test_events_are_numbered_without_gaps_and_only_clean_ones_rate(spark):
@@ -139,3 +143,19 @@ def test_readings_survive_the_trip_through_envelopes_and_cells(spark):
 
     expected = [(t, ts.replace(microsecond=0), *map(kept, values)) for t, ts, *values in readings]
     assert [(t, ts, *map(repr, values)) for t, ts, *values in tuples(rebuilt)] == expected
+
+
+def test_exported_files_hold_every_timed_reading(spark, awkward_dataset):
+    expected = Counter()
+    for table, ts, *values in Dataset(spark, awkward_dataset).table("sensor_readings").collect():
+        named = {f"INFO:0x000100{n:02d}": value for n, value in enumerate(values, 1)}
+        finite = tuple((name, v) for name, v in named.items() if v is not None and math.isfinite(v))
+        if ts:
+            name = f"data/{table.replace(':', '_')}_{ts.date()}.txt"
+            expected[name, time_key(ts), len(finite), finite] += 1
+    found = Counter()
+    for name, rowkey, count, line in tuples(export_sensor_files(spark, awkward_dataset)):
+        cells_by_name = json.loads(line)["data"][rowkey]
+        assert all(isinstance(text, str) for text in cells_by_name.values())
+        found[name, rowkey, count, tuple((n, float(text)) for n, text in cells_by_name.items())] += 1
+    assert found == expected
