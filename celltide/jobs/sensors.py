@@ -51,21 +51,22 @@ def publish_files(
 
     Registering comes first so that no receipt can precede it, and it replaces whatever the file
     announced before. Blank lines are skipped and unusable ones quarantined. Returns each file's
-    ``line_count`` and how many lines were ``sent``, and prints the number of keys per file.
+    ``line_count``, the lines ``sent`` and the ``keys`` registered, and prints the first files.
     """
     spark = topics.spark
     with cached(check_file_lines(read_upload_folder(spark, folder, tablename))) as lines:
-        key_counts = DeliveryAudit(spark, root).register_manifest(build_manifest(lines))
+        registered = DeliveryAudit(spark, root).register_manifest(build_manifest(lines))
         counts = lines.groupBy("filename").agg(
             F.expr("count(*) AS line_count"), F.expr("count(rowkey) AS sent")
         )
+        keys = registered.selectExpr("filename", "expected AS keys")
         report, *_ = concurrently(
             spark,
-            lambda: materialize(counts),
+            lambda: materialize(counts.join(keys, "filename")),
             lambda: topics.publish(tag_envelopes(lines.where("rowkey IS NOT NULL")), topic),
             lambda: Quarantine(spark, root, "sensor_lines").add_lines(lines),
-            lambda: preview(key_counts),
         )
+    preview(report)
     return report
 
 
@@ -73,7 +74,7 @@ def upload_and_ingest(
     topics: Topics, folder: str, topic: str, root: str, tablename: str | None = None
 ) -> DataFrame:
     """Upload the folder, ingest the topic, and account for every file from the stored audit."""
-    uploaded = publish_files(topics, folder, topic, root, tablename)
+    uploaded = publish_files(topics, folder, topic, root, tablename).drop("keys")
     checkpoint = f"{root}/checkpoints/sensor_ingest"
     ingest_envelopes(topics, [topic], root, checkpoint, None).awaitTermination()
     audit = DeliveryAudit(topics.spark, root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import MINUTE, period_number
+from celltide.functions.clock import MINUTE, parse_time, period_number, seconds_between
 from celltide.functions.json_text import parse_objects
 from celltide.functions.text import parse_id, to_int32, utf8_text
 from celltide.operators.cells import pivot_cells
@@ -76,14 +76,15 @@ def to_ratings(events: DataFrame) -> DataFrame:
     return check_ratings(events).where("reason IS NULL").drop("uid", "aid", "behavior", "reason")
 
 
-def with_sequential_rowkey(events: DataFrame, base: int = 0) -> DataFrame:
+def with_sequential_rowkey(events: DataFrame, base: int = 0, tasks: int | None = None) -> DataFrame:
     """Number one topic's events ``base``, ``base + 1``, ... as text, by partition and offset.
 
     The numbers depend on the events alone, so a repeated batch gets the same keys. A partition is
-    numbered by as many tasks as it has blocks of offsets.
+    numbered block by block of offsets, by ``tasks`` tasks or as many as Spark sees fit.
     """
     blocked = events.withColumn("block", F.expr(f"msg_offset div {OFFSETS_PER_BLOCK}"))
-    numbered = with_position(blocked, ["topic"], ["partition_no", "block"], "msg_offset", "number")
+    block = ["partition_no", "block"]
+    numbered = with_position(blocked, ["topic"], block, "msg_offset", "number", tasks)
     return numbered.selectExpr(*events.columns, f"CAST(number + {base - 1}L AS STRING) AS rowkey")
 
 
@@ -93,6 +94,21 @@ def next_rowkey_base(rows: DataFrame) -> int:
     return counters.selectExpr("coalesce(max(try_cast(rowkey AS BIGINT)) + 1, 0)").first()[0]
 
 
+def arrival_delays(events: DataFrame) -> DataFrame:
+    """Per day of arrival, how many events were untimed, early or late, and the longest delay.
+
+    An event is late if it arrives on a later day than it happened, which revises a finished day.
+    """
+    timed = events.withColumn("ts", parse_time("time_text"))
+    return timed.groupBy(F.expr("date(arrived_at) AS arrival_day")).agg(
+        F.expr("count(*) AS events"),
+        F.expr("count_if(ts IS NULL) AS untimed"),
+        F.expr("count_if(arrived_at < ts) AS early"),
+        F.expr("count_if(date(arrived_at) > date(ts)) AS late"),
+        F.max(seconds_between("ts", "arrived_at")).alias("longest_delay_seconds"),
+    )
+
+
 def behavior_to_cells(events: DataFrame, tablename: str) -> DataFrame:
     """Four cells for each event that has a ``rowkey``. Other columns pass through."""
     cells = ", ".join(f"'{qualifier}', {field}" for field, qualifier in EVENT_QUALIFIERS.items())

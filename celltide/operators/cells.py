@@ -12,6 +12,7 @@ from celltide.functions.clock import MINUTE, period_number, rowkey_time, time_li
 from celltide.functions.text import to_decimal, to_double
 from celltide.operators.ordering import newest
 from celltide.operators.shaping import salted_join, with_parsed
+from celltide.runtime import task_count
 from celltide.schemas import CELL_KEY, CHANNEL_QUALIFIERS, MAIN_FAMILY
 
 # Of two versions of a cell the later one wins, and at equal times the greater value.
@@ -23,6 +24,11 @@ def latest_cells(versions: DataFrame, order: Sequence[str] = VERSION_ORDER) -> D
     return newest(versions, CELL_KEY, order).select(*versions.columns)
 
 
+def cells_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The version of every cell that a read at ``moment`` saw."""
+    return latest_cells(versions.where(F.col("written_at") <= time_literal(moment)))
+
+
 def decimal_cells(cells: DataFrame, precision: int = 38, scale: int = 18) -> DataFrame:
     """Add ``value_decimal``, the exact value of numeric text and null for anything else."""
     return cells.withColumn("value_decimal", to_decimal("cell_value", precision, scale))
@@ -169,7 +175,7 @@ def profile_columns(versions: DataFrame) -> DataFrame:
 
 
 def split_points(
-    cells: DataFrame, ranges: int = 16, shards: int = 64, keys_per_shard: int = 512
+    cells: DataFrame, ranges: int = 16, shards: int | None = None, keys_per_shard: int = 512
 ) -> DataFrame:
     """The row keys that cut each table into ``ranges`` equally full key ranges.
 
@@ -177,6 +183,7 @@ def split_points(
     evenly spaced keys that stand for the keys after them. A cut is therefore off by less than
     one ``keys_per_shard``-th of the table, and exact where no shard is larger than that.
     """
+    shards = shards or 8 * task_count(cells.sparkSession)
     keys = cells.select("tablename", "rowkey").distinct()
     shard = "PARTITION BY tablename, shard"
     summary = (

@@ -9,6 +9,7 @@ from celltide.functions.clock import period_number, rowkey_time, seconds_between
 from celltide.functions.text import strip_space
 from celltide.operators.cells import latest_cells
 from celltide.operators.envelopes import flatten_envelopes, named_cells
+from celltide.operators.ordering import gaps_between
 from celltide.operators.shaping import salted_join
 from celltide.runtime import materialize
 from celltide.schemas import CELL_KEY
@@ -66,7 +67,7 @@ def reconcile(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """
     line = ["filename", *_ROW]
     last_lines = materialize(rows.groupBy(*line).agg(F.expr("max_by(cells, line_no) AS cells")))
-    relevant = versions.join(last_lines.select(*_ROW).distinct(), _ROW, "left_semi")
+    relevant = versions.join(last_lines, _ROW, "left_semi")
     stored = materialize(latest_cells(relevant).select(*CELL_KEY, "cell_value"))
     differing = (
         flatten_envelopes(last_lines)
@@ -107,6 +108,26 @@ def lag_quantiles(envelopes: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
+def offset_coverage(messages: DataFrame) -> DataFrame:
+    """Per partition, the range of offsets that is there and the holes within it."""
+    partition = ["topic", "partition_no"]
+    ranges = messages.groupBy(*partition).agg(
+        F.expr("min(msg_offset) AS first_offset"),
+        F.expr("max(msg_offset) AS last_offset"),
+        F.expr("count(*) AS messages"),
+    )
+    holes = (
+        gaps_between(messages, partition, "msg_offset")
+        .groupBy(*partition)
+        .agg(
+            F.expr("count(*) AS gaps"),
+            F.expr("sum(next - last - 1) AS missing_offsets"),
+            F.expr("max(next - last - 1) AS longest_gap"),
+        )
+    )
+    return ranges.join(holes, partition, "left").fillna(0)
+
+
 def partition_load(messages: DataFrame, burst_seconds: int = 5) -> DataFrame:
     """Daily volume, highest burst and share of its topic for every partition."""
     partition_day = ["topic", "partition_no", "arrival_day"]

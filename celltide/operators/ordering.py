@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import DAY
+NUMBERS_PER_BLOCK = 2**14
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,7 +30,12 @@ def top_per_group(
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], block: Sequence[str], order: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Sequence[str],
+    order: str,
+    name: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 without gaps, by ``block`` and within it by ``order``.
 
@@ -43,7 +48,8 @@ def with_position(
         .select(*keys, *block, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     )
     inside = F.row_number().over(Window.partitionBy(*keys, *block).orderBy(order))
-    numbered = rows.withColumn("_inside", inside).join(starts, [*keys, *block])
+    blocks = rows.repartition(tasks, *keys, *block) if tasks else rows
+    numbered = blocks.withColumn("_inside", inside).join(starts, [*keys, *block])
     return numbered.select(*rows.columns, F.expr("_before + _inside").alias(name))
 
 
@@ -65,12 +71,14 @@ def with_next(
     return marked.withColumn("_lane", lane).select(*rows.columns, following.alias(name))
 
 
-def consecutive_runs(seconds: DataFrame, keys: Sequence[str], block_length: int = DAY) -> DataFrame:
-    """Condense each key's distinct ``second`` numbers to maximal runs from ``first`` to ``last``."""
-    pieces = _runs_within_blocks(seconds, keys, block_length)
+def consecutive_runs(
+    rows: DataFrame, keys: Sequence[str], number: str, block_length: int = NUMBERS_PER_BLOCK
+) -> DataFrame:
+    """Condense each key's distinct, non-negative ``number`` values to runs ``first`` to ``last``."""
+    pieces = _runs_within_blocks(rows, keys, number, block_length)
     # Only a run that touches the edge of its block can go on in another.
     inner = f"first % {block_length} != 0 AND (last + 1) % {block_length} != 0"
-    laned = pieces.withColumn("_lane", F.expr(f"CASE WHEN {inner} THEN _block END"))
+    laned = pieces.withColumn("_lane", F.expr(f"CASE WHEN {inner} THEN block END"))
     so_far = Window.partitionBy(*keys, "_lane").orderBy("first")
     covered = F.expr("sum(last - first + 1)").over(so_far)
     return (
@@ -81,21 +89,23 @@ def consecutive_runs(seconds: DataFrame, keys: Sequence[str], block_length: int
     )
 
 
-def gaps_between(seconds: DataFrame, keys: Sequence[str], block_length: int = DAY) -> DataFrame:
-    """The neighbouring distinct ``second`` numbers ``last`` and ``next`` that do not adjoin."""
-    pieces = _runs_within_blocks(seconds, keys, block_length)
-    followed = with_next(
-        pieces.withColumnRenamed("_block", "block"), keys, F.col("block"), "first", "next"
-    )
+def gaps_between(
+    rows: DataFrame, keys: Sequence[str], number: str, block_length: int = NUMBERS_PER_BLOCK
+) -> DataFrame:
+    """The neighbours ``last`` and ``next`` among each key's distinct numbers that do not adjoin."""
+    pieces = _runs_within_blocks(rows, keys, number, block_length)
+    followed = with_next(pieces, keys, F.col("block"), "first", "next")
     return followed.where("next > last + 1").select(*keys, "last", "next")
 
 
-def _runs_within_blocks(seconds: DataFrame, keys: Sequence[str], block_length: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy("second"))
+def _runs_within_blocks(
+    rows: DataFrame, keys: Sequence[str], number: str, block_length: int
+) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys, "block").orderBy(number))
     return (
-        seconds.withColumn("_block", F.expr(f"second div {block_length}"))
-        .withColumn("_run", F.col("second") - rank)
-        .groupBy(*keys, "_block", "_run")
-        .agg(F.expr("min(second) AS first"), F.expr("max(second) AS last"))
+        rows.withColumn("block", F.expr(f"{number} div {block_length}"))
+        .withColumn("_run", F.col(number) - rank)
+        .groupBy(*keys, "block", "_run")
+        .agg(F.expr(f"min({number}) AS first"), F.expr(f"max({number}) AS last"))
         .drop("_run")
     )

@@ -12,9 +12,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import HOUR, MINUTE, clock_second, second_start
+from celltide.functions.clock import HOUR, MINUTE, clock_second, period_number, second_start
 from celltide.operators.ordering import consecutive_runs, gaps_between
-from celltide.runtime import task_count
+from celltide.runtime import materialize, task_count
 from celltide.schemas import CHANNELS
 
 _IN_HOUR = "PARTITION BY tablename, hour ORDER BY second"
@@ -95,7 +95,7 @@ def downsample(seconds: DataFrame) -> DataFrame:
 
 def outages(seconds: DataFrame) -> DataFrame:
     """The stretches between two recorded seconds of a table in which nothing was recorded."""
-    return gaps_between(seconds.select("tablename", "second"), ["tablename"]).select(
+    return gaps_between(seconds, ["tablename"], "second").select(
         "tablename",
         second_start("last").alias("last_seen"),
         second_start("next").alias("next_seen"),
@@ -189,6 +189,33 @@ def _channel_matrix(hour: pa.Table) -> np.ndarray:
     return np.stack([hour[column].to_numpy() for column in CHANNELS])
 
 
+def incidents(found_spikes: DataFrame) -> DataFrame:
+    """Merge a rig's spikes in adjoining minutes, on any channel, into one incident to look into."""
+    minutes = materialize(
+        found_spikes.groupBy("tablename", period_number("ts", MINUTE).alias("minute")).agg(
+            F.expr("min(ts) AS first_ts"),
+            F.expr("max(ts) AS last_ts"),
+            F.expr("count(*) AS spikes"),
+            F.expr("bit_or(shiftleft(1, channel)) AS channel_bits"),
+            F.expr("max(abs(z_score)) AS peak_z_score"),
+        )
+    )
+    runs = consecutive_runs(minutes, ["tablename"], "minute")
+    members = runs.selectExpr("tablename", "first", "explode(sequence(first, last)) AS minute")
+    return (
+        minutes.join(members, ["tablename", "minute"])
+        .groupBy("tablename", "first")
+        .agg(
+            F.expr("min(first_ts) AS first_ts"),
+            F.expr("max(last_ts) AS last_ts"),
+            F.expr("sum(spikes) AS spikes"),
+            F.expr("bit_count(bit_or(channel_bits)) AS channels"),
+            F.expr("max(peak_z_score) AS peak_z_score"),
+        )
+        .drop("first")
+    )
+
+
 def stuck_runs(seconds: DataFrame, min_seconds: int = 10) -> DataFrame:
     """The runs of at least ``min_seconds`` (2 or more) in which a channel kept exactly one value.
 
@@ -199,7 +226,7 @@ def stuck_runs(seconds: DataFrame, min_seconds: int = 10) -> DataFrame:
     compared = _in_hours(seconds, 1).selectExpr("tablename", "second", "is_own", follows, *repeats)
     repeated = per_channel(compared.where("is_own AND follows").drop("is_own", "follows"))
     return (
-        consecutive_runs(repeated, ["tablename", "channel", "reading"])
+        consecutive_runs(repeated, ["tablename", "channel", "reading"], "second")
         .where(f"last - first + 2 >= {min_seconds}")
         .select(
             "tablename",

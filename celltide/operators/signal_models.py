@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from celltide.functions.clock import DAY, HOUR, second_start
 from celltide.operators.readings import per_channel
-from celltide.runtime import cached
+from celltide.runtime import cached, small_frame
 from celltide.schemas import CHANNELS
 
 _FINE_CLUSTERS_PER_MODE = 8
@@ -25,7 +25,7 @@ _RESTARTS = 64
 _MAX_STEPS = 50
 
 # The polishing of the modes ends when a step lowers the squared distances by less than this share.
-_SETTLED = 1e-6
+_SETTLED = 1e-5
 
 
 def complete_points(seconds: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ class Modes:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(at, *pair) for at, pair in enumerate(zip(self.anchors.tolist(), self.centres.tolist()))]
-        return spark.createDataFrame(rows, "mode_no INT, anchor ARRAY<DOUBLE>, centre ARRAY<DOUBLE>")
+        return small_frame(spark, rows, "mode_no INT, anchor ARRAY<DOUBLE>, centre ARRAY<DOUBLE>")
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> Modes:
@@ -173,7 +173,7 @@ class NormalVariation:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         row = (self.mean.tolist(), self.components.tolist())
-        return spark.createDataFrame([row], "mean ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>")
+        return small_frame(spark, [row], "mean ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>")
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> NormalVariation:

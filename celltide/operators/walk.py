@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.operators.shaping import fits_broadcast
-from celltide.runtime import materialize
+from celltide.runtime import cached, materialize, task_count
 
 # In a shuffled join, a user or item with more links than this is split over several tasks.
 LINKS_PER_TASK = 1_000_000
 
 # Longer plans get slow to optimise and costly to recompute after a failure.
-STEPS_PER_PLAN = 2
+STEPS_PER_PLAN = 4
 
 _SHARE_BYTES = 48
 
+# From items with their ``degree`` and ``score`` to the same with the score that they got.
+Step = Callable[[DataFrame], DataFrame]
+
 
 def walk_scores(
     pairs: DataFrame, steps: int = 20, damping: float = 0.85, links_per_task: int = LINKS_PER_TASK
@@ -29,50 +32,60 @@ def walk_scores(
     Scores sum to 1, and repeating a rating gains nothing.
     """
     links = materialize(pairs)
-    items, users = _degrees(links, "item_id"), _degrees(links, "user_id")
-    item_count = items.count()
-    to_users = _hand_over(links, items, item_count, "user_id", links_per_task)
-    to_items = _hand_over(links, users, users.count(), "item_id", links_per_task)
-
-    even_share = 1 / max(item_count, 1)
+    items = _degrees(links, "item_id")
+    count = items.count()
+    even_share = 1 / max(count, 1)
     damped = F.expr(f"{(1 - damping) * even_share!r}D + {damping!r}D * score")
-    items = items.withColumn("score", F.lit(even_share))
-    for step in range(1, steps + 1):
-        items = to_items(to_users(items)).withColumn("score", damped)
-        if step % STEPS_PER_PLAN == 0 and step < steps:
-            items = materialize(items)
-    return items.withColumnRenamed("degree", "user_count")
+
+    def walk(step: Step) -> DataFrame:
+        scores = items.withColumn("score", F.lit(even_share))
+        for done in range(1, steps + 1):
+            scores = step(scores).withColumn("score", damped)
+            if done % STEPS_PER_PLAN == 0 or done == steps:
+                scores = materialize(scores)
+        return scores.withColumnRenamed("degree", "user_count")
+
+    if fits_broadcast(count, _SHARE_BYTES):
+        by_user = links.repartition(task_count(links.sparkSession), "user_id")
+        with cached(by_user.sortWithinPartitions("user_id")) as resident:
+            return walk(_broadcast_step(resident))
+    to_users = _shuffled_hand_over(links, items, "user_id", links_per_task)
+    to_items = _shuffled_hand_over(links, _degrees(links, "user_id"), "item_id", links_per_task)
+    return walk(lambda scores: to_items(to_users(scores)))
 
 
 def _degrees(links: DataFrame, key: str) -> DataFrame:
     return materialize(links.groupBy(key).agg(F.expr("count(*) AS degree")))
 
 
-def _hand_over(
-    links: DataFrame, givers: DataFrame, count: int, receiver: str, links_per_task: int
-) -> Callable[[DataFrame], DataFrame]:
-    """Half a step, from the scores of the ``count`` givers to those of their receivers.
+def _received(shares: DataFrame, receiver: str) -> DataFrame:
+    totals = F.expr("count(*) AS degree"), F.expr("sum(share) AS score")
+    return shares.groupBy(receiver).agg(*totals)
 
-    Few givers are broadcast to the links, which then never move. Many are joined by a shuffle,
-    with a busy giver's links spread over as many salts as it needs.
-    """
+
+def _broadcast_step(by_user: DataFrame) -> Step:
+    """A step for few items. The links never move, and no user has more than there are items."""
+
+    def step(items: DataFrame) -> DataFrame:
+        given = F.broadcast(items.selectExpr("item_id", "score / degree AS given"))
+        shares = by_user.join(given, "item_id").selectExpr(
+            "item_id", "avg(given) OVER (PARTITION BY user_id) AS share"
+        )
+        return _received(shares, "item_id")
+
+    return step
+
+
+def _shuffled_hand_over(links: DataFrame, givers: DataFrame, receiver: str, limit: int) -> Step:
+    """Half a step for any size. A busy giver's links are spread over as many salts as it needs."""
     giver = givers.columns[0]
-    is_small = fits_broadcast(count, _SHARE_BYTES)
-    if is_small:
-        # In the order of their receivers, a receiver's links are mostly summed in one task.
-        links = materialize(links.repartitionByRange(receiver, giver))
-    else:
-        salt = f"pmod(xxhash64({receiver}), (coalesce(degree, 1) - 1) div {links_per_task} + 1)"
-        busy = givers.where(f"degree > {links_per_task}")
-        links = materialize(links.join(busy, giver, "left").selectExpr(giver, receiver, f"{salt} AS salt"))
+    salt = f"pmod(xxhash64({receiver}), (coalesce(degree, 1) - 1) div {limit} + 1) AS salt"
+    busy = givers.where(f"degree > {limit}")
+    salted = materialize(links.join(busy, giver, "left").selectExpr(giver, receiver, salt))
 
     def hand_over(scores: DataFrame) -> DataFrame:
-        shares = scores.selectExpr(giver, "degree", "score / degree AS share")
-        if is_small:
-            handed = links.join(F.broadcast(shares), giver)
-        else:
-            salts = f"explode(sequence(0, (degree - 1) div {links_per_task})) AS salt"
-            handed = links.join(shares.selectExpr("*", salts), [giver, "salt"])
-        return handed.groupBy(receiver).agg(F.expr("count(*) AS degree"), F.expr("sum(share) AS score"))
+        every_salt = f"explode(sequence(0, (degree - 1) div {limit})) AS salt"
+        shares = scores.selectExpr(giver, "score / degree AS share", every_salt)
+        return _received(salted.join(shares, [giver, "salt"]), receiver)
 
     return hand_over

@@ -47,6 +47,12 @@ def behavior_rejects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def behavior_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many events came late, early or without a time, and the longest delay."""
+    messages = Dataset(spark, folder).topics("behavior_messages").read([BEHAVIOR_TOPIC])
+    return behavior.arrival_delays(behavior.parse_behavior(messages))
+
+
 def explode_scan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The exported scan of the behaviour table as one row per cell."""
     return behavior.explode_scan_result(spread(Dataset(spark, folder).table("behavior_scan")))

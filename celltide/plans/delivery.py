@@ -31,6 +31,10 @@ def _messages(data: Dataset) -> DataFrame:
     return data.topics("sensor_messages").read(SENSOR_TOPICS)
 
 
+def _all_messages(data: Dataset) -> DataFrame:
+    return data.table("sensor_messages").union(data.table("behavior_messages"))
+
+
 def _envelopes(data: Dataset) -> DataFrame:
     return envelopes.parse_envelopes(_messages(data))
 
@@ -50,20 +54,29 @@ def ingest_sensor_stream(spark: SparkSession, folder: str) -> DataFrame:
     return follow_sensors(job, data).store.scan_cells()
 
 
+def _audited(data: Dataset, announce: bool) -> DeliveryAudit:
+    root = scratch_folder(data.spark, "audit")
+    delivery_views.audit_deliveries(
+        data.topics("sensor_messages"),
+        SENSOR_TOPICS,
+        root,
+        checkpoint=f"{root}/progress",
+        interval_seconds=None,
+        manifest=data.table("manifest_keys"),
+        announce=announce,
+    ).awaitTermination()
+    return DeliveryAudit(data.spark, root)
+
+
 def audit_sensor_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the sensor topics against the manifest, and return every file's counts and status."""
-    data, job = Dataset(spark, folder), delivery_views.AuditStream(spark, scratch_folder(spark, "audit"))
-    job.audit.import_manifest(data.table("manifest_keys"))
-    status = follow_sensors(job, data).audit.file_status()
+    status = _audited(Dataset(spark, folder), announce=False).file_status()
     return status.select("filename", "expected", "received", "pending", "status")
 
 
 def file_completion_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Announce files as they complete, and return when each registered file last made progress."""
-    data = Dataset(spark, folder)
-    job = delivery_views.CompletionStream(spark, scratch_folder(spark, "audit"))
-    job.audit.import_manifest(data.table("manifest_keys"))
-    return follow_sensors(job, data).audit.completion_times()
+    return _audited(Dataset(spark, folder), announce=True).completion_times()
 
 
 def batch_rowkey_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,8 +164,12 @@ def delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_partition_load(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume, bursts and skew of every partition of every topic."""
-    data = Dataset(spark, folder)
-    return delivery.partition_load(data.table("sensor_messages").union(data.table("behavior_messages")))
+    return delivery.partition_load(_all_messages(Dataset(spark, folder)))
+
+
+def topic_offset_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the stored copy of each partition is whole, before a backfill relies on it."""
+    return delivery.offset_coverage(_all_messages(Dataset(spark, folder)))
 
 
 def export_sensor_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,11 @@ def vibration_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return readings.spikes(_seconds(spark, folder))
 
 
+def vibration_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rig's spikes merged into incidents, with how many channels took part."""
+    return readings.incidents(readings.spikes(_seconds(spark, folder)))
+
+
 def stuck_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of ten or more seconds in which a channel did not move."""
     return readings.stuck_runs(_seconds(spark, folder))

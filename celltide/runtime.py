@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import TypeVar
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -23,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Compressed cells and ratings are small for the work they cause; do not merge them too far.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,6 +42,10 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -46,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="celltide-"))
     return context.getCheckpointDir()
@@ -66,6 +75,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A few rows from memory. Passing them as Arrow spares Spark from starting Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""
@@ -107,9 +123,11 @@ def cores(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a shuffle whose rows cost far more CPU than their size suggests.
 
-    Adaptive execution sizes tasks by bytes and would merge such work into a few of them.
+    Adaptive execution sizes tasks by bytes and would merge such work into a few of them. A single
+    machine gains nothing from more than a few tasks per core.
     """
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, 4 * cores(spark)) if is_single_machine(spark) else wanted
 
 
 def has_few_splits(scan: DataFrame) -> bool:

@@ -46,10 +46,17 @@ def audit_deliveries(
     root: str,
     checkpoint: str,
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
+    manifest: DataFrame | None = None,
     announce: bool = False,
 ) -> StreamingQuery:
-    """Start auditing the topics against the manifest that is registered under ``root``."""
+    """Start auditing the topics against what uploads register under ``root``.
+
+    ``manifest`` holds earlier announcements (``filename``, ``rowkey``, ``registered_at``) that a
+    new audit starts from. ``announce`` adds the completion notices.
+    """
     job = (CompletionStream if announce else AuditStream)(topics.spark, root)
+    if manifest is not None and job.audit.registrations.is_new():
+        job.audit.import_manifest(manifest)
     return job.start(topics.stream(topic_names), checkpoint, interval_seconds)
 
 

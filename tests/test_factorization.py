@@ -69,14 +69,15 @@ def test_trained_users_solve_their_equations(spark, request, source):
     assert max(items, key=lambda item: abs(items[item][0])) in dict(most_rated)
 
 
-def test_ratings_that_spark_ml_cannot_take_are_trained_with_joins(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [0, 300, 2**20])
+def test_ratings_that_spark_ml_cannot_take_are_trained_too(spark, monkeypatch, broadcast_bytes):
     rows = [(user, item, 1 + user % 3) for user in range(9) for item in range(user % 4 + 1)] * 2
     ratings, settings = frame(spark, rows, RATING), AlsSettings(rank=2, iterations=2)
     assert RatingProfile.of(ratings).suits_spark_ml(settings)
     for unsuitable in ([(2**31, 0, 1)], [(50, 0, -1)]):
         assert not RatingProfile.of(frame(spark, rows + unsuitable, RATING)).suits_spark_ml(settings)
     monkeypatch.setattr(factorization, "MAX_RATINGS_PER_ID", 10)
-    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", broadcast_bytes)
     assert not RatingProfile.of(ratings).suits_spark_ml(settings)
     users, items = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
     assert np.any(users[0])

@@ -46,12 +46,12 @@ def test_consecutive_runs_are_joined_across_blocks(seconds, series):
         for _, run in groupby(enumerate(values), lambda pair: pair[1] - pair[0]):
             members = [second for _, second in run]
             expected.append((key, members[0], members[-1]))
-    assert tuples(ordering.consecutive_runs(seconds, ["key"], BLOCK)) == sorted(expected)
+    assert tuples(ordering.consecutive_runs(seconds, ["key"], "second", BLOCK)) == sorted(expected)
 
 
 def test_gaps_between_ignores_block_edges(seconds, series):
     expected = [(k, a, b) for k, values in series.items() for a, b in zip(values, values[1:]) if b > a + 1]
-    assert tuples(ordering.gaps_between(seconds, ["key"], BLOCK)) == sorted(expected)
+    assert tuples(ordering.gaps_between(seconds, ["key"], "second", BLOCK)) == sorted(expected)
 
 
 def test_newest_ranks_null_lowest(spark):
