@@ -57,7 +57,8 @@ def export_readings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def upload_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Register the row keys of a folder of sensor files and publish their lines."""
-    return sensors.publish_files(_topics(spark, args), args.folder, args.topic, args.root, args.table)
+    topics = _topics(spark, args)
+    return sensors.publish_files(topics, args.folder, args.topic, args.root, args.table)
 
 
 def resend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -138,8 +139,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Command) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(run)
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
+        name, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run, output=None)
         return command
 

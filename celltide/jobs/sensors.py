@@ -26,14 +26,14 @@ from celltide.streaming.sensor_ingest import ingest_envelopes, route_cells
 
 
 def export_readings(readings: DataFrame, folder: str) -> None:
-    """Write wide readings as one upload file per table and day, replacing files of the same name."""
+    """Write wide readings as one upload file per table and day, replacing those of that name."""
     name = "concat('data/', replace(tablename, ':', '_'), '_', string(date(ts)), '.txt')"
     lines = to_envelopes(readings).selectExpr(f"{name} AS filename", "tablename", "line")
     write_file_set(lines, folder)
 
 
 def read_upload_folder(spark: SparkSession, folder: str, tablename: str | None) -> DataFrame:
-    """The folder's lines with the table they are meant for: ``tablename``, or what the folder says."""
+    """The folder's lines with their table: ``tablename``, or else what the folder says."""
     lines = read_file_set(spark, folder)
     if tablename is not None:
         return lines.withColumn("tablename", F.lit(tablename))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from celltide.functions.clock import MINUTE, parse_time, period_number, seconds_between
 from celltide.functions.json_text import parse_objects
 from celltide.functions.text import parse_id, to_int32, utf8_text
-from celltide.operators.cells import pivot_cells
+from celltide.operators.cells import VERSION_ORDER, pivot_cells
 from celltide.operators.ordering import with_next, with_position
 from celltide.operators.shaping import with_parsed
 from celltide.schemas import (
@@ -154,7 +154,7 @@ def _with_scanned_cells(scanned: DataFrame) -> DataFrame:
 
 def stored_events(versions: DataFrame) -> DataFrame:
     """The current event of each row key, from the cell versions of one behaviour table."""
-    return pivot_cells(versions, ["rowkey"], EVENT_QUALIFIERS, ("family", "written_at", "cell_value"))
+    return pivot_cells(versions, ["rowkey"], EVENT_QUALIFIERS, ("family", *VERSION_ORDER))
 
 
 def event_history(versions: DataFrame) -> DataFrame:

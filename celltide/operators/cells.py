@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,11 +67,12 @@ def _quoted(text: str) -> str:
 def sensor_rows(versions: DataFrame) -> DataFrame:
     """Rebuild wide readings from the cells of rig tables: ``ts`` and one double per channel."""
     cells = versions.where(f"family = '{MAIN_FAMILY}'")
-    numbered = cells.withColumn("cell_text", F.col("cell_value")).withColumn(
-        "cell_value", to_double("cell_text")
+    parsed = cells.withColumns(
+        {"cell_text": F.col("cell_value"), "cell_value": to_double("cell_value")}
     )
-    rows = _pivot(numbered, ["tablename", "rowkey"], CHANNEL_QUALIFIERS, ("written_at", "cell_text"))
-    return rows.select("tablename", "rowkey", rowkey_time("rowkey").alias("ts"), *CHANNEL_QUALIFIERS)
+    row = ["tablename", "rowkey"]
+    readings = _pivot(parsed, row, CHANNEL_QUALIFIERS, ("written_at", "cell_text"))
+    return readings.select(*row, rowkey_time("rowkey").alias("ts"), *CHANNEL_QUALIFIERS)
 
 
 def scan_time_range(versions: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -80,10 +81,10 @@ def scan_time_range(versions: DataFrame, start: datetime, end: datetime) -> Data
     Seconds-first keys scatter a time range over 60 prefixes. It is read as those 60 key ranges,
     a filter that reaches the Parquet reader and skips row groups of files sorted by key.
     """
-    low = start.isoformat(" ", "seconds")
-    high = min(end, datetime.max - timedelta(seconds=1)).isoformat(" ", "seconds")
-    ranges = " OR ".join(f"rowkey BETWEEN '{s:02d}{low}' AND '{s:02d}{high}'" for s in range(MINUTE))
-    timed = latest_cells(versions.where(ranges)).withColumn("ts", rowkey_time("rowkey"))
+    low, high = (moment.isoformat(" ", "seconds") for moment in (start, end))
+    ranges = [f"rowkey BETWEEN '{salt:02d}{low}' AND '{salt:02d}{high}'" for salt in range(MINUTE)]
+    scanned = versions.where(" OR ".join(ranges))
+    timed = latest_cells(scanned).withColumn("ts", rowkey_time("rowkey"))
     in_range = (F.col("ts") >= time_literal(start)) & (F.col("ts") < time_literal(end))
     return timed.where(in_range).select(*CELL_KEY, "ts", "cell_value")
 
@@ -140,11 +141,10 @@ def value_periods(versions: DataFrame) -> DataFrame:
 
 def row_puts(cells: DataFrame) -> DataFrame:
     """Gather the current ``cells`` of each row, ordered by family and qualifier, for one put."""
-    listed = F.expr(
-        """transform(sort_array(collect_list(struct(family, qualifier, cell_value))),
-                     c -> struct(concat(c.family, ':', c.qualifier) AS name, c.cell_value)) AS cells"""
-    )
-    return cells.groupBy("tablename", "rowkey").agg(listed)
+    ordered = "sort_array(collect_list(struct(family, qualifier, cell_value)))"
+    named = "c -> struct(concat(c.family, ':', c.qualifier) AS name, c.cell_value)"
+    rows = cells.groupBy("tablename", "rowkey")
+    return rows.agg(F.expr(f"transform({ordered}, {named}) AS cells"))
 
 
 def profile_columns(versions: DataFrame) -> DataFrame:

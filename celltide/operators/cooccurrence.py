@@ -36,7 +36,10 @@ _PARTIAL_COUNTS = "item_id BIGINT, other_item_id BIGINT, listed BIGINT, masked B
 
 
 def also_rated(
-    pairs: DataFrame, k: int = 10, long_list: int = LONG_LIST, counts_per_task: int = COUNTS_PER_TASK
+    pairs: DataFrame,
+    k: int = 10,
+    long_list: int = LONG_LIST,
+    counts_per_task: int = COUNTS_PER_TASK,
 ) -> DataFrame:
     """Each item's ``k`` partners with most ``shared_users`` in the distinct user-item ``pairs``.
 
@@ -102,7 +105,8 @@ def _count_from_lists(
         return _count_partners(single_array(lists["anchors"]), single_array(lists["partners"]), k)
 
     lists = anchors.join(partners, "user_id").select("owner", "anchors", "partners")
-    return lists.repartitionById(tasks, "owner").groupBy("owner").applyInArrow(count, _PARTIAL_COUNTS)
+    by_owner = lists.repartitionById(tasks, "owner").groupBy("owner")
+    return by_owner.applyInArrow(count, _PARTIAL_COUNTS)
 
 
 def _count_partners(anchors: pa.ListArray, partners: pa.ListArray, k: int) -> pa.Table:
@@ -152,6 +156,9 @@ def _best_by_masks(items: DataFrame, bits: int, k: int) -> DataFrame:
         .selectExpr("item_id", "explode(ranked) AS other")
         .where("other.score > 0 AND other.item_id != item_id")
         .selectExpr(
-            "item_id", "other.item_id AS other_item_id", "0L AS listed", "bigint(other.score) AS masked"
+            "item_id",
+            "other.item_id AS other_item_id",
+            "0L AS listed",
+            "bigint(other.score) AS masked",
         )
     )

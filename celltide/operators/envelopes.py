@@ -43,11 +43,11 @@ def to_envelopes(
         f"'{family}:{qualifier}', IF(abs({column}) < double('inf'), string({column}), NULL)"
         for column, qualifier in qualifiers.items()
     )
-    line = f"to_json(struct(map(rowkey, named_struct({cells})) AS data), map('ignoreNullFields', 'true'))"
+    record = F.expr(f"struct(map(rowkey, named_struct({cells})) AS data)")
     return (
         readings.where("ts IS NOT NULL")
         .withColumn("rowkey", salted_rowkey("ts"))
-        .withColumn("line", F.expr(line))
+        .withColumn("line", F.to_json(record, {"ignoreNullFields": "true"}))
         .drop(*qualifiers)
     )
 
@@ -104,21 +104,6 @@ def check_envelopes(messages: DataFrame) -> DataFrame:
 
     Only a rejected message keeps its ``payload`` and is parsed again to name the ``reason``.
     """
-    loose = parse_object("line", f"data STRING, {_TAGS}")
-    fault = F.transform(
-        F.array(loose),
-        lambda fields: F.when(fields.isNull(), "not_json").when(
-            fields["data"].isNull() | fields["filename"].isNull() | fields["tablename"].isNull(),
-            "missing_field",
-        ),
-    )
-    one_row = F.size(parse_object("line", _ROWS_ONLY)["data"]) == 1
-    reason = F.when(~F.col("is_accepted"), F.coalesce(
-        F.expr("""CASE WHEN payload IS NULL OR length(payload) = 0 THEN 'no_payload'
-                       WHEN line IS NULL THEN 'bad_encoding' END"""),
-        F.get(fault, 0),
-        F.when(one_row, "bad_cells").otherwise("row_count"),
-    ))
     judged = with_parsed(_with_envelope(messages), is_accepted=F.expr(f"({_ACCEPTED}) IS TRUE"))
     return judged.select(
         *(name for name in messages.columns if name != "payload"),
@@ -126,7 +111,21 @@ def check_envelopes(messages: DataFrame) -> DataFrame:
         "envelope.filename",
         "envelope.tablename",
         *_row_columns(),
-        reason.alias("reason"),
+        F.when(~F.col("is_accepted"), _first_fault()).alias("reason"),
+    )
+
+
+def _first_fault() -> Column:
+    """Why a message was not accepted. Text fields take any JSON value, so they narrow it down."""
+    fields = parse_object("line", f"data STRING, {_TAGS}")
+    present = F.array_compact(F.array(fields["data"], fields["filename"], fields["tablename"]))
+    return (
+        F.when(F.expr("payload IS NULL OR length(payload) = 0"), "no_payload")
+        .when(F.expr("line IS NULL"), "bad_encoding")
+        .when(fields.isNull(), "not_json")
+        .when(F.size(present) < 3, "missing_field")
+        .when(F.size(parse_object("line", _ROWS_ONLY)["data"]) == 1, "bad_cells")
+        .otherwise("row_count")
     )
 
 

@@ -74,7 +74,7 @@ def with_next(
 def consecutive_runs(
     rows: DataFrame, keys: Sequence[str], number: str, block_length: int = NUMBERS_PER_BLOCK
 ) -> DataFrame:
-    """Condense each key's distinct, non-negative ``number`` values to runs ``first`` to ``last``."""
+    """Condense each key's distinct, non-negative numbers to runs from ``first`` to ``last``."""
     pieces = _runs_within_blocks(rows, keys, number, block_length)
     # Only a run that touches the edge of its block can go on in another.
     inner = f"first % {block_length} != 0 AND (last + 1) % {block_length} != 0"

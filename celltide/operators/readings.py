@@ -44,7 +44,7 @@ def _per_channel(**fields: str) -> str:
 
 
 def per_second(readings: DataFrame) -> DataFrame:
-    """One row per table and ``second`` that has a reading, with each channel's greatest finite value."""
+    """One row per table and recorded ``second``, with each channel's greatest finite value."""
     return (
         readings.where("ts IS NOT NULL")
         .groupBy("tablename", clock_second("ts").alias("second"))
@@ -62,7 +62,7 @@ def per_channel(seconds: DataFrame) -> DataFrame:
 def _in_hours(seconds: DataFrame, look_back: int) -> DataFrame:
     """Put each second into its ``hour``, and into the next if that looks back on it."""
     hours = f"explode(sequence(second div {HOUR}, (second + {look_back}) div {HOUR})) AS hour"
-    placed = seconds.selectExpr("*", hours).withColumn("is_own", F.expr(f"hour = second div {HOUR}"))
+    placed = seconds.selectExpr("*", hours).selectExpr("*", f"hour = second div {HOUR} AS is_own")
     return placed.repartition(task_count(seconds.sparkSession), "tablename", "hour")
 
 
@@ -144,8 +144,9 @@ def spikes(
     def find(hour: pa.Table) -> pa.Table:
         return _hour_spikes(hour, threshold, baseline_seconds, min_count)
 
-    found = _in_hours(seconds, baseline_seconds).groupBy("tablename", "hour").applyInArrow(find, _SPIKE)
-    return found.withColumn("ts", second_start("second")).select(
+    hours = _in_hours(seconds, baseline_seconds).groupBy("tablename", "hour")
+    found = hours.applyInArrow(find, _SPIKE).withColumn("ts", second_start("second"))
+    return found.select(
         "tablename", "channel", "ts", "reading", "baseline_count", "baseline_mean", "z_score"
     )
 

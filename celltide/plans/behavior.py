@@ -35,7 +35,7 @@ def ingest_behavior_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def behavior_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the messages that give no rating, and say why and whether they are still stored."""
+    """Quarantine the messages that give no rating, and say why and whether they are stored."""
     messages = Dataset(spark, folder).topics("behavior_messages").read([BEHAVIOR_TOPIC])
     quarantine = Quarantine(spark, scratch_folder(spark, "rejects"), "behavior_messages")
     quarantine.add_messages(behavior.check_ratings(behavior.check_events(messages)))

@@ -110,7 +110,7 @@ def routed_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
 def register_file_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest after the upload folder has been registered on top of the earlier uploads."""
     data, state = Dataset(spark, folder), DeliveryAudit(spark, scratch_folder(spark, "audit"))
-    lines = envelopes.check_file_lines(spread(data.table("sensor_files").select("filename", "line")))
+    lines = envelopes.check_file_lines(spread(data.table("sensor_files")))
     _, announced = concurrently(
         spark,
         lambda: state.import_manifest(data.table("manifest_keys")),
@@ -146,7 +146,7 @@ def resend_pending_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_files_with_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each row of the upload folder is missing from the store, equal there, or different."""
+    """Whether each row of the upload folder is missing from the store, equal or different."""
     data = Dataset(spark, folder)
     rows = envelopes.file_rows(spread(data.table("sensor_files")))
     return delivery.reconcile(rows, data.table("cell_versions"))

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltide.operators import readings, signal_models
+from celltide.operators import readings
+from celltide.operators.modes import learn_modes
+from celltide.operators.points import complete_points
+from celltide.operators.variation import learn_variation
+from celltide.operators.wear import forecast_wear
 from celltide.plans.delivery import follow_sensors
 from celltide.runtime import materialize, scratch_folder
 from celltide.sources.dataset import Dataset
@@ -20,7 +24,7 @@ def _seconds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(signal_models.complete_points(_seconds(spark, folder)))
+    return materialize(complete_points(_seconds(spark, folder)))
 
 
 def channel_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +82,7 @@ def channel_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def operating_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save four operating modes, and label every fully recorded second."""
     points = _points(spark, folder)
-    modes = signal_models.learn_modes(points)
+    modes = learn_modes(points)
     modes.to_frame(spark).coalesce(1).write.parquet(scratch_folder(spark, "modes"))
     return modes.label(points)
 
@@ -86,7 +90,7 @@ def operating_modes(spark: SparkSession, folder: str) -> DataFrame:
 def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save how the channels normally vary, and score every second's departure from it."""
     points = _points(spark, folder)
-    variation = signal_models.learn_variation(points)
+    variation = learn_variation(points)
     variation.to_frame(spark).coalesce(1).write.parquet(scratch_folder(spark, "variation"))
     return variation.score(points)
 
@@ -99,4 +103,4 @@ def channel_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
     points = _points(spark, folder)
     quantiles = readings.quantiles(_readings(spark, folder))
     alarm_levels = quantiles.selectExpr("tablename", "channel", "p99 AS alarm_level")
-    return signal_models.forecast_wear(points, signal_models.learn_modes(points), alarm_levels)
+    return forecast_wear(points, learn_modes(points), alarm_levels)

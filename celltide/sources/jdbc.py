@@ -53,7 +53,8 @@ class JdbcTable:
         expected = ready.count()
         for _ in range(WRITE_ATTEMPTS):
             ready.write.jdbc(self.url, self.table, "overwrite", options)
-            if self._query(f"(SELECT count(*) AS n FROM {self.table}) counted").first()[0] == expected:
+            counted = self._query(f"(SELECT count(*) AS n FROM {self.table}) counted")
+            if counted.first()[0] == expected:
                 return
         raise RuntimeError(f"{self.table} does not hold the {expected} rows that were written")
 

@@ -47,7 +47,8 @@ def send_puts(rows: DataFrame, connect: Callable[[], StoreClient], batch_size: i
         with closing(connect()) as client:
             for batch in batches:
                 for start in range(0, batch.num_rows, batch_size):
-                    client.send([_as_put(row) for row in batch.slice(start, batch_size).to_pylist()])
+                    records = batch.slice(start, batch_size).to_pylist()
+                    client.send([_as_put(record) for record in records])
                 sent += batch.num_rows
         yield pa.record_batch({"sent": pa.array([sent], pa.int64())})
 
@@ -75,7 +76,8 @@ class HBaseClient:
         return cls(happybase.Connection(host, **options))
 
     def send(self, puts: Sequence[Put]) -> None:
-        batches = {name: self.connection.table(name).batch() for name in {p.tablename for p in puts}}
+        tables = {put.tablename for put in puts}
+        batches = {name: self.connection.table(name).batch() for name in tables}
         for put in puts:
             batch, key = batches[put.tablename], put.rowkey.encode()
             values = {name.encode(): text.encode() for name, text in put.cells if text is not None}

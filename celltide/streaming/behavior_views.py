@@ -41,8 +41,11 @@ class DistinctEvents(_KeyedAggregate):
         self.table = Table(spark, f"{root}/views/events", schema, last_write_per(*EVENT_FIELDS))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        events = parse_behavior(messages).groupBy(*EVENT_FIELDS)
-        return events.agg(F.expr("min(arrived_at) AS first_arrived_at"), F.expr("count(*) AS copies"))
+        return (
+            parse_behavior(messages)
+            .groupBy(*EVENT_FIELDS)
+            .agg(F.expr("min(arrived_at) AS first_arrived_at"), F.expr("count(*) AS copies"))
+        )
 
 
 class UserActivity(_KeyedAggregate):
@@ -74,6 +77,8 @@ class UserItemTotals(StreamJob):
     rest on reading or compacting. The job keeps no state of the table's size.
     """
 
+    caches_batch = False
+
     def __init__(self, spark: SparkSession, root: str):
         schema = (
             "user_id BIGINT, item_id BIGINT, ratings BIGINT, rating_sum BIGINT, best_rating INT,"
@@ -208,7 +213,7 @@ class RecommendationRefresh(StreamJob):
     def __init__(self, spark: SparkSession, root: str, model: FactorModel, k: int = 3):
         pair = "user_id BIGINT, item_id BIGINT"
         self.seen = Table(spark, f"{root}/views/seen_items", pair, distinct_rows, ["user_id"])
-        self.lists = Table(spark, f"{root}/views/recommendations", RANKED, last_write_per("user_id"))
+        self.lists = Table(spark, f"{root}/views/user_lists", RANKED, last_write_per("user_id"))
         self.model = model
         self.k = k
 

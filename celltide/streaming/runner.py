@@ -24,7 +24,7 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """The cached rows of a micro-batch.
+    """The rows of a micro-batch.
 
     ``token`` is the same when a batch is replayed and differs for a stream that starts without
     its checkpoint. Tables use it to store every batch once.
@@ -40,19 +40,25 @@ def run_stream(
     checkpoint: str,
     interval_seconds: float | None = None,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Start handing the non-empty micro-batches of ``rows`` to ``handle``.
+    """Start handing the micro-batches of ``rows`` to ``handle``.
 
     With an interval the stream runs until it is stopped. Without one it takes what has arrived
-    and ends. Progress is saved in ``checkpoint`` after each batch.
+    and ends. Progress is saved in ``checkpoint`` after each batch. With ``cache``, a batch is
+    computed once for all its readers, and an empty one is not handed over.
     """
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = Batch(batch_rows, f"{stream_id}-{number}")
+        if not cache:
+            handle(batch)
+            return
         with cached(batch_rows):
             # Counting runs every partition, which commits its state even if no write follows.
             if batch_rows.count():
-                handle(Batch(batch_rows, f"{stream_id}-{number}"))
+                handle(batch)
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if interval_seconds is None:
@@ -69,6 +75,9 @@ class StreamJob(ABC):
     # "update" for jobs whose :meth:`prepare` aggregates, so that batches hold the changed rows.
     output_mode = "append"
 
+    # False for jobs without state that read a batch only once.
+    caches_batch = True
+
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream."""
@@ -81,8 +90,14 @@ class StreamJob(ABC):
         self, messages: DataFrame, checkpoint: str, interval_seconds: float | None = None
     ) -> StreamingQuery:
         """Start the job, or continue it from ``checkpoint``."""
-        rows = self.prepare(messages)
-        return run_stream(rows, self.handle, checkpoint, interval_seconds, self.output_mode)
+        return run_stream(
+            self.prepare(messages),
+            self.handle,
+            checkpoint,
+            interval_seconds,
+            self.output_mode,
+            self.caches_batch,
+        )
 
     def catch_up(self, messages: DataFrame, checkpoint: str) -> Self:
         """Work through all messages that have arrived, then stop."""

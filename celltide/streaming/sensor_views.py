@@ -9,6 +9,7 @@ from celltide.functions.clock import MINUTE, period_start, rowkey_time
 from celltide.functions.text import to_double
 from celltide.operators.envelopes import named_cells, parse_envelopes
 from celltide.operators.ordering import newest
+from celltide.runtime import materialize
 from celltide.sources.tables import KeySet, Table, last_write_per
 from celltide.streaming.runner import Batch, StreamJob
 
@@ -24,28 +25,36 @@ def _timed_rows(messages: DataFrame) -> DataFrame:
 class LatestReadings(StreamJob):
     """The most recently measured value of every rig and channel.
 
-    The time in the row key decides, so an upload that comes late never replaces a newer reading.
+    The time in the row key decides, in a batch and in the table's merge alike, so an upload that
+    comes late never replaces a newer reading.
     """
 
-    output_mode = "update"
+    caches_batch = False
 
     def __init__(self, spark: SparkSession, root: str):
         schema = (
             "tablename STRING, cell_name STRING, ts TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ,"
-            " cell_value STRING"
+            " msg_offset BIGINT, cell_value STRING"
         )
-        merge = last_write_per("tablename", "cell_name")
-        self.table = Table(spark, f"{root}/views/latest_readings", schema, merge)
+        self.table = Table(spark, f"{root}/views/latest_readings", schema, self._latest)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        cells = named_cells(_timed_rows(messages))
-        return newest(cells, ["tablename", "cell_name"], ["ts", *_WRITE_ORDER])
+        return _timed_rows(messages)
 
     def handle(self, batch: Batch) -> None:
-        self.table.append(batch.rows, batch.token)
+        # Of the rows that name the same cells only the latest can win, and each task ships only
+        # its own latest. The others are never split into cells.
+        rank = """rank() OVER (PARTITION BY tablename, map_keys(cells)
+                               ORDER BY ts DESC, arrived_at DESC, msg_offset DESC) AS recency"""
+        rows = batch.rows.selectExpr("*", rank).where("recency = 1").drop("recency")
+        self.table.append(self._latest(named_cells(rows)), batch.token)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("msg_offset")
+
+    @staticmethod
+    def _latest(cells: DataFrame) -> DataFrame:
+        return newest(cells, ["tablename", "cell_name"], ["ts", *_WRITE_ORDER])
 
 
 class ChannelRollup(StreamJob):
@@ -55,6 +64,8 @@ class ChannelRollup(StreamJob):
     that it touches afresh from the last write of every cell.
     """
 
+    caches_batch = False
+
     _MINUTE = ["tablename", "minute_start"]
 
     def __init__(self, spark: SparkSession, root: str):
@@ -79,9 +90,9 @@ class ChannelRollup(StreamJob):
 
     def handle(self, batch: Batch) -> None:
         self.rows.append(batch.rows, batch.token)
-        cells = named_cells(self.rows.read(KeySet(batch.rows, self._MINUTE)))
+        touched = KeySet(self.rows.written_by(batch.token), self._MINUTE)
         statistics = (
-            newest(cells, [*self._MINUTE, "cell_name", "ts"], _WRITE_ORDER)
+            self._current_cells(self.rows.read(touched))
             .withColumn("number", to_double("cell_value"))
             .groupBy(*self._MINUTE, "cell_name")
             .agg(
@@ -93,6 +104,14 @@ class ChannelRollup(StreamJob):
         )
         self.minutes.append(statistics, batch.token)
 
+    def _current_cells(self, rows: DataFrame) -> DataFrame:
+        """The last write of every cell. Only rows that came more than once are sorted for it."""
+        row = [*self._MINUTE, "ts"]
+        repeated = materialize(rows.groupBy(*row).count().where("count > 1"))
+        single = named_cells(rows.join(repeated, row, "left_anti"))
+        rewritten = named_cells(rows.join(repeated, row, "left_semi"))
+        return single.unionByName(newest(rewritten, [*row, "cell_name"], _WRITE_ORDER))
+
     def read(self) -> DataFrame:
         # A minute whose last number was corrected away is stored with no readings.
         return self.minutes.read().where("readings > 0")

@@ -130,7 +130,13 @@ def _event_fields(pick: _Picker) -> list[str]:
         pick.mostly([f"D{n:07d}" for n in range(14)], ["DD7", "d7", "D12345678", *numbers], 0.1),
         pick.mostly(
             ["2025-03-09 02:30:00", "2025-03-10 23:59:59", "1969-12-31 23:59:59"],
-            ["", "2025-02-30 00:00:00", "2025-3-9 1:00:00", "2025-03-09T01:00:00", "2025-03-09 24:00:00"],
+            [
+                "",
+                "2025-02-30 00:00:00",
+                "2025-3-9 1:00:00",
+                "2025-03-09T01:00:00",
+                "2025-03-09 24:00:00",
+            ],
         ),
     ]
 
@@ -145,10 +151,14 @@ def _as_messages(pick: _Picker, payloads: list[bytes | None], topics: list[str])
 
 
 def _behavior_tables(pick: _Picker) -> dict[str, list[tuple]]:
-    broken = [None, b"", b"\xff\x01a\x01b\x01c", event("a", "b", "c"), event(*"abcde"), b"\x01\x01\x01"]
+    broken = [
+        None, b"", b"\xff\x01a\x01b\x01c", event("a", "b", "c"), event(*"abcde"), b"\x01\x01\x01"
+    ]
     payloads = [pick.mostly([event(*_event_fields(pick))], broken, 0.1) for _ in range(400)]
     log = [
-        pick.mostly([""], [" \t", "\xa0"]) + "\x01".join(_event_fields(pick)) + pick.mostly([""], ["\r"])
+        pick.mostly([""], [" \t", "\xa0"])
+        + "\x01".join(_event_fields(pick))
+        + pick.mostly([""], ["\r"])
         for _ in range(150)
     ]
     scan = []
@@ -156,7 +166,9 @@ def _behavior_tables(pick: _Picker) -> dict[str, list[tuple]]:
         cells = list(zip(["Uid", "behavior", "Aid", "Time"], _event_fields(pick)))
         cells += pick.mostly([[]], [[("behavior", None)], [("Uid", "U3")], [("uid", '\\"\n')]])
         lines = [json.dumps({"columnFamily": "INFO", "qualifier": q, "value": v}) for q, v in cells]
-        lines += pick.mostly([[]], [[""], ["null"], ["[]"], ["{}"], ['{"qualifier": "A'], ["{} {}"]])
+        lines += pick.mostly(
+            [[]], [[""], ["null"], ["[]"], ["{}"], ['{"qualifier": "A'], ["{} {}"]]
+        )
         scan.append((rowkey, "\n".join(lines[pick.mostly([0], [1], 0.1) :])))
     return {
         "behavior_messages": _as_messages(pick, payloads, ["behavior", "behavior_test"]),
@@ -168,7 +180,9 @@ def _behavior_tables(pick: _Picker) -> dict[str, list[tuple]]:
 def _rating_tables(pick: _Picker) -> dict[str, list[tuple]]:
     users, items = [*range(12), -5, 2**40], [*range(14), 12345678, -(2**35)]
     start = datetime(2025, 2, 16, 21)
-    times = [start + timedelta(seconds=1800 * n + extra) for n in range(14) for extra in (0, 0, 0.5)]
+    times = [
+        start + timedelta(seconds=1800 * n + extra) for n in range(14) for extra in (0, 0, 0.5)
+    ]
     history = [
         (
             pick.mostly(users, [7], 0.33),
@@ -214,11 +228,19 @@ def _sensor_tables(pick: _Picker) -> dict[str, list[tuple]]:
     def line() -> str:
         stale = pick.mostly([{}], [{"filename": "old", "tablename": None, "shift": 2}], 0.1)
         text = json.dumps({**stale, "data": _data(pick)})
-        return pick.mostly([text], [f"\t{text}\u3000", text[:-1], "restart", "{}", f"{text}}}"], 0.15)
+        return pick.mostly(
+            [text], [f"\t{text}\u3000", text[:-1], "restart", "{}", f"{text}}}"], 0.15
+        )
 
-    lines = [(name, 3 * n, pick.mostly(tables[:1], tables[1:]), line()) for name in files for n in range(25)]
+    lines = [
+        (name, 3 * n, pick.mostly(tables[:1], tables[1:]), line())
+        for name in files
+        for n in range(25)
+    ]
     lines += [(files[0], 31, tables[0], " \t"), ("data/blank.txt", 1, tables[0], "")]
-    registered = [(files[0], 3590), (files[0], 3605), (files[1], 3600), (files[2], 3500), ("gone", 0)]
+    registered = [
+        (files[0], 3590), (files[0], 3605), (files[1], 3600), (files[2], 3500), ("gone", 0)
+    ]
     manifest = [
         (name, key, at(second))
         for name, second in registered
@@ -226,7 +248,9 @@ def _sensor_tables(pick: _Picker) -> dict[str, list[tuple]]:
     ]
     payloads = [payload() for _ in range(220)] + [envelope("k", {}, files[0], "plant:standby")]
     return {
-        "sensor_messages": _as_messages(pick, payloads, ["sensor_main", "sensor_aux", "sensor_test"]),
+        "sensor_messages": _as_messages(
+            pick, payloads, ["sensor_main", "sensor_aux", "sensor_test"]
+        ),
         "sensor_files": lines,
         "manifest_keys": [*manifest, *manifest[::7], ("data/blank.txt", "old", at(0))],
     }
@@ -234,7 +258,9 @@ def _sensor_tables(pick: _Picker) -> dict[str, list[tuple]]:
 
 def _cell_tables(pick: _Picker) -> dict[str, list[tuple]]:
     retention = datetime(2025, 2, 17)
-    times = [retention + timedelta(seconds=seconds) for seconds in (-61, -60, -1, 0, 0.5, 30, 59, 200)]
+    times = [
+        retention + timedelta(seconds=seconds) for seconds in (-61, -60, -1, 0, 0.5, 30, 59, 200)
+    ]
     scanned = [time_key(datetime(2025, 1, day, hour)) for day, hour in [(6, 0), (27, 12), (20, 3)]]
     rigs = [
         (
@@ -248,14 +274,32 @@ def _cell_tables(pick: _Picker) -> dict[str, list[tuple]]:
         for _ in range(300)
     ]
     site = [
-        ("site:behavior", str(pick.randrange(20)), pick.mostly(["INFO"], ["AUX", "X"], 0.1), *cell, time)
+        (
+            "site:behavior",
+            str(pick.randrange(20)),
+            pick.mostly(["INFO"], ["AUX", "X"], 0.1),
+            *cell,
+            time,
+        )
         for time in pick.choices(times, k=60)
         for cell in zip(["Uid", "behavior", "Aid", "Time", "uid"], [*_event_fields(pick), "U1"])
     ]
     often = [retention + timedelta(seconds=7 * n) for n in range(-40, 40)]
-    assets = [("plant:assets", "0", "svc", "state", pick.choice(["on", "on", None]), t) for t in often]
-    assets += [("plant:assets", key, "meta", "name", "a", datetime(2999, 1, 1)) for key in ("7", "8")]
-    csv = ["0,svc,state,on", "7,meta,name,b", "07,meta,name,a,b,", "7,meta,name,a", ",,,", "", "a;b;c;d"]
+    assets = [
+        ("plant:assets", "0", "svc", "state", pick.choice(["on", "on", None]), t) for t in often
+    ]
+    assets += [
+        ("plant:assets", key, "meta", "name", "a", datetime(2999, 1, 1)) for key in ("7", "8")
+    ]
+    csv = [
+        "0,svc,state,on",
+        "7,meta,name,b",
+        "07,meta,name,a,b,",
+        "7,meta,name,a",
+        ",,,",
+        "",
+        "a;b;c;d",
+    ]
     csv += ["9,meta,name", '9,META, name,"x"', "8,meta,name,"]
     return {
         "cell_versions": [*rigs, *rigs[:30], *site, *assets],
@@ -266,7 +310,9 @@ def _cell_tables(pick: _Picker) -> dict[str, list[tuple]]:
 def _readings(pick: _Picker) -> list[tuple]:
     """Two rigs across an hour's edge and midnight, with gaps, spikes and frozen stretches."""
     rows = []
-    for table, start in [("plant:rig0000", at(3500)), ("plant:rig0001", datetime(1969, 12, 31, 23, 58))]:
+    for table, start in [
+        ("plant:rig0000", at(3500)), ("plant:rig0001", datetime(1969, 12, 31, 23, 58))
+    ]:
         for second in range(240):
             if second in range(150, 161) or pick.random() < 0.03:
                 continue
@@ -279,4 +325,8 @@ def _readings(pick: _Picker) -> list[tuple]:
             moment = start + timedelta(seconds=second + pick.mostly([0], [0.25]))
             rows += [(table, moment, *values)] * pick.mostly([1], [2], 0.05)
     rows += [("plant:rig0000", None, *[0.5] * 16), ("plant:rig0002", at(0), *[None] * 16)]
-    return [*rows, ("plant:rig0003", at(0), 0.5, *[None] * 15), ("plant:rig0000", at(3501), *[0.45] * 16)]
+    return [
+        *rows,
+        ("plant:rig0003", at(0), 0.5, *[None] * 15),
+        ("plant:rig0000", at(3501), *[0.45] * 16),
+    ]

@@ -44,7 +44,7 @@ def test_from_log_files_to_exported_recommendations(spark, command, tmp_path, ro
 
     exported = tuples(JdbcTable(spark, url, "lists").read())
     assert [uid for uid, _ in exported] == ["U0000002", "U0000003", "U0000004"]
-    assert {frozenset(items.split(", ")) for _, items in exported} == {frozenset(["D0000001", "D0000002"])}
+    assert all(sorted(items.split(", ")) == ["D0000001", "D0000002"] for _, items in exported)
     assert tuples(Quarantine(spark, root, "behavior_messages").read(), "raw") == [(b"",)]
     assert tuples(Quarantine(spark, root, "behavior_rows").read(), "source", "reason") == [
         ("10", "bad_behavior")
@@ -52,7 +52,9 @@ def test_from_log_files_to_exported_recommendations(spark, command, tmp_path, ro
 
 
 def test_readings_are_exported_lost_resent_and_stored(spark, command, tmp_path, root):
-    readings = [("plant:rig1", at(86_400 * day + n), *[n / 7] * 16) for day in (0, 1) for n in range(3)]
+    readings = [
+        ("plant:rig1", at(86_400 * day + n), *[n / 7] * 16) for day in (0, 1) for n in range(3)
+    ]
     pq.write_table(arrow_table(readings, TABLES["sensor_readings"]), tmp_path / "readings")
 
     def statuses(name):
@@ -66,7 +68,10 @@ def test_readings_are_exported_lost_resent_and_stored(spark, command, tmp_path,
     assert statuses("before") == [(name, 3, "pending") for name in names]
 
     command("resend @files --topic rows --topic-folder @topics --root @root")
-    command("ingest-sensors --topics rows --topic-folder @topics --root @root --checkpoint @progress --once")
+    command(
+        "ingest-sensors --topics rows --topic-folder @topics --root @root"
+        " --checkpoint @progress --once"
+    )
     command("compact --root @root --retention-time 2025-01-01")
     assert statuses("after") == [(name, 0, "complete") for name in names]
     assert tuples(sensor_rows(CellStore(spark, root).versions()).drop("rowkey")) == readings
@@ -74,7 +79,9 @@ def test_readings_are_exported_lost_resent_and_stored(spark, command, tmp_path,
 
 def test_plain_files_are_accounted_for_line_by_line(spark, tmp_path, root):
     good, two_rows = {"data": {"k1": {"f:a": 1}}}, {"data": {"k2": {}, "k3": {}}}
-    lines = [json.dumps(good), "", json.dumps(good), json.dumps(two_rows), '{"data": {}}', "restart"]
+    lines = [
+        json.dumps(good), "", json.dumps(good), json.dumps(two_rows), '{"data": {}}', "restart"
+    ]
     folder, topics = tmp_path / "data", FolderTopics(spark, str(tmp_path / "topics"))
     folder.mkdir()
     (folder / "a.txt").write_text("\n".join(lines))

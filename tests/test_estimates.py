@@ -34,7 +34,8 @@ def assert_quantiles(estimates, values, error):
 
 def test_daily_audience(spark, folder):
     expected = exact(
-        """WITH days AS (SELECT *, rated_at::DATE AS day FROM rating_history WHERE rated_at IS NOT NULL)
+        """WITH days AS (
+            SELECT *, rated_at::DATE AS day FROM rating_history WHERE rated_at IS NOT NULL)
         SELECT day, count(*), count(DISTINCT user_id), count(DISTINCT item_id),
                (SELECT count(DISTINCT user_id) FROM days w WHERE w.day BETWEEN d.day - 6 AND d.day)
         FROM days d GROUP BY day""",
@@ -46,14 +47,19 @@ def test_daily_audience(spark, folder):
 
 def test_heavy_hitters(spark, folder):
     counts = dict(
-        exact("-- uses: streamed_ratings\nSELECT item_id, count(*) FROM streamed_ratings GROUP BY 1", folder)
+        exact(
+            "-- uses: streamed_ratings\nSELECT item_id, count(*) FROM streamed_ratings GROUP BY 1",
+            folder,
+        )
     )
     total = sum(counts.values())
     found = tuples(behavior.heavy_hitter_items_stream(spark, folder))
-    assert {item for item, count in counts.items() if count >= 0.005 * total} <= {row[0] for row in found}
+    dominant = {item for item, count in counts.items() if count >= 0.005 * total}
+    assert dominant <= {row[0] for row in found}
     for item, estimate, reported_total in found:
         assert counts[item] >= 0.0025 * total
-        assert (estimate, reported_total) == (pytest.approx(counts[item], abs=0.0025 * total), total)
+        assert estimate == pytest.approx(counts[item], abs=0.0025 * total)
+        assert reported_total == total
 
 
 def test_delivery_counts(spark, folder):
@@ -85,12 +91,15 @@ def test_delivery_lags(spark, folder):
 def test_channel_quantiles(spark, folder):
     expected = exact(
         f"""SELECT tablename, channel, list_sort(list(reading))
-        FROM (SELECT tablename, unnest(range(1, 17)) AS channel, unnest([{", ".join(CHANNELS)}]) AS reading
+        FROM (SELECT tablename, unnest(range(1, 17)) AS channel,
+                     unnest([{", ".join(CHANNELS)}]) AS reading
               FROM sensor_readings)
         WHERE isfinite(reading) GROUP BY ALL""",
         folder,
     )
     found = tuples(readings.channel_quantiles(spark, folder))
-    assert [row[:4] for row in found] == [(*key, len(values), values[-1]) for *key, values in expected]
+    assert [row[:4] for row in found] == [
+        (*key, len(values), values[-1]) for *key, values in expected
+    ]
     for row, (*_, values) in zip(found, expected):
         assert_quantiles(row[4:], values, 0.005)

@@ -24,7 +24,9 @@ def history(spark, folder):
 def usable(spark, folder, name):
     rows = Dataset(spark, folder).table(name).collect()
     vectors = {number: np.array(vector, dtype=float) for number, vector in rows}
-    return {n: vector for n, vector in vectors.items() if len(vector) == 8 and np.isfinite(vector).all()}
+    return {
+        n: vector for n, vector in vectors.items() if len(vector) == 8 and np.isfinite(vector).all()
+    }
 
 
 def solve_side(ratings, fixed):
@@ -50,12 +52,16 @@ def vectors_by_id(rows):
 
 
 def sides(factor_rows):
-    return [vectors_by_id(row[1:] for row in factor_rows if row[0] == side) for side in ("user", "item")]
+    return [
+        vectors_by_id(row[1:] for row in factor_rows if row[0] == side) for side in ("user", "item")
+    ]
 
 
 def assert_same_vectors(found, expected, **tolerance):
     assert found.keys() == expected.keys()
-    np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), **tolerance)
+    np.testing.assert_allclose(
+        [found[key] for key in expected], list(expected.values()), **tolerance
+    )
 
 
 @pytest.mark.parametrize("source", ["dataset", "awkward_dataset"])
@@ -75,7 +81,8 @@ def test_ratings_that_spark_ml_cannot_take_are_trained_too(spark, monkeypatch, b
     ratings, settings = frame(spark, rows, RATING), AlsSettings(rank=2, iterations=2)
     assert RatingProfile.of(ratings).suits_spark_ml(settings)
     for unsuitable in ([(2**31, 0, 1)], [(50, 0, -1)]):
-        assert not RatingProfile.of(frame(spark, rows + unsuitable, RATING)).suits_spark_ml(settings)
+        profile = RatingProfile.of(frame(spark, rows + unsuitable, RATING))
+        assert not profile.suits_spark_ml(settings)
     monkeypatch.setattr(factorization, "MAX_RATINGS_PER_ID", 10)
     monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", broadcast_bytes)
     assert not RatingProfile.of(ratings).suits_spark_ml(settings)

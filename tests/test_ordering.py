@@ -36,7 +36,9 @@ def test_with_position_counts_through_the_blocks(seconds, series):
 
 def test_with_next_reaches_across_empty_blocks(seconds, series):
     followed = ordering.with_next(seconds, ["key"], F.expr(f"second div {BLOCK}"), "second", "next")
-    expected = [(k, *pair) for k, values in series.items() for pair in zip(values, [*values[1:], None])]
+    expected = [
+        (k, *pair) for k, values in series.items() for pair in zip(values, [*values[1:], None])
+    ]
     assert tuples(followed) == sorted(expected, key=lambda row: row[:2])
 
 
@@ -50,7 +52,9 @@ def test_consecutive_runs_are_joined_across_blocks(seconds, series):
 
 
 def test_gaps_between_ignores_block_edges(seconds, series):
-    expected = [(k, a, b) for k, values in series.items() for a, b in zip(values, values[1:]) if b > a + 1]
+    expected = [
+        (k, a, b) for k, values in series.items() for a, b in zip(values, values[1:]) if b > a + 1
+    ]
     assert tuples(ordering.gaps_between(seconds, ["key"], "second", BLOCK)) == sorted(expected)
 
 

@@ -103,20 +103,26 @@ def test_a_message_is_rejected_whole_with_its_first_fault(spark):
     stream = frame(spark, messages([payload for payload, _ in cases]), MESSAGE)
     checked = tuples(envelopes.check_envelopes(stream), "msg_offset", "payload", "reason")
     assert [row[1:] for row in checked] == [(why and payload, why) for payload, why in cases]
-    assert tuples(envelopes.parse_envelopes(stream), "msg_offset", "cell_count") == [(16, 0), (17, 2)]
+    accepted = envelopes.parse_envelopes(stream)
+    assert tuples(accepted, "msg_offset", "cell_count") == [(16, 0), (17, 2)]
 
 
 def test_cell_values_stay_as_they_were_written(spark):
-    written = '{"f:a": 0.50, "f:b":1e5, "f:c": -0, "f:d": " 0.50", "f:e": null, "f:f": "\\"x\\": 1"}'
+    written = '{"f:a": 0.50, "f:b":1e5, "f:c": -0, "f:d": " 0.50", "f:e": null,'
+    written += ' "f:f": "\\"x\\": 1"}'
     payload = f'{{"data": {{"k": {written}}}, "filename": "f", "tablename": "t"}}'.encode()
-    flat = envelopes.flatten_envelopes(envelopes.parse_envelopes(frame(spark, messages([payload]), MESSAGE)))
+    flat = envelopes.flatten_envelopes(
+        envelopes.parse_envelopes(frame(spark, messages([payload]), MESSAGE))
+    )
     values = ["0.50", "1e5", "-0", " 0.50", None, '"x": 1']
     assert tuples(flat, "family", "qualifier", "cell_value") == list(zip("f" * 6, "abcdef", values))
 
 
 def test_tags_replace_older_ones_and_leave_the_data(spark):
     data = {"z": {"f:filename": 'a"b'}, "a": "offline"}
-    lines = [json.dumps({"data": data}), json.dumps({"filename": None, "data": data, "tablename": "x"})]
+    lines = [
+        json.dumps({"data": data}), json.dumps({"filename": None, "data": data, "tablename": "x"})
+    ]
     rows = [('ü "1".txt', n, "ns:t", f"\t{line}\xa0") for n, line in enumerate(lines)]
     tagged = envelopes.tag_envelopes(envelopes.check_file_lines(frame(spark, rows, "sensor_files")))
     for rowkey, count, line in tuples(tagged, "rowkey", "rowkey_count", "line"):
@@ -130,12 +136,18 @@ def test_readings_survive_the_trip_through_envelopes_and_cells(spark):
     specials = [None, float("nan"), float("inf"), -0.0, 5e-324, 1.7976931348623157e308]
 
     def value():
-        return chance.choice([*specials, struct.unpack("d", chance.randbytes(8))[0], chance.random()])
+        return chance.choice(
+            [*specials, struct.unpack("d", chance.randbytes(8))[0], chance.random()]
+        )
 
     readings = [("plant:rig1", at(3599.5 + n), *(value() for _ in CHANNELS)) for n in range(40)]
-    lines = envelopes.to_envelopes(frame(spark, [*readings, ("t", None, *[1.0] * 16)], "sensor_readings"))
+    lines = envelopes.to_envelopes(
+        frame(spark, [*readings, ("t", None, *[1.0] * 16)], "sensor_readings")
+    )
     sent = envelopes.tag_envelopes(lines.withColumn("filename", F.lit("f")))
-    received = envelopes.parse_envelopes(sent.selectExpr("binary(line) AS payload", "ts AS written_at"))
+    received = envelopes.parse_envelopes(
+        sent.selectExpr("binary(line) AS payload", "ts AS written_at")
+    )
     rebuilt = cells.sensor_rows(envelopes.flatten_envelopes(received)).drop("rowkey")
 
     def kept(number):
@@ -157,5 +169,6 @@ def test_exported_files_hold_every_timed_reading(spark, awkward_dataset):
     for name, rowkey, count, line in tuples(export_sensor_files(spark, awkward_dataset)):
         cells_by_name = json.loads(line)["data"][rowkey]
         assert all(isinstance(text, str) for text in cells_by_name.values())
-        found[name, rowkey, count, tuple((n, float(text)) for n, text in cells_by_name.items())] += 1
+        numbers = tuple((cell, float(text)) for cell, text in cells_by_name.items())
+        found[name, rowkey, count, numbers] += 1
     assert found == expected

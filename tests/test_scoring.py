@@ -34,8 +34,14 @@ def tied_vectors(random_numbers, count, first_id):
 def brute_force_lists(users, items, k, seen):
     rows = []
     for user, vector in users.items():
-        scores = [(-sum(vector * other), item) for item, other in items.items() if (user, item) not in seen]
-        rows += [(user, place, item, -cost) for place, (cost, item) in enumerate(sorted(scores)[:k], 1)]
+        scores = [
+            (-sum(vector * other), item)
+            for item, other in items.items()
+            if (user, item) not in seen
+        ]
+        rows += [
+            (user, place, item, -cost) for place, (cost, item) in enumerate(sorted(scores)[:k], 1)
+        ]
     return sorted(rows)
 
 
@@ -43,9 +49,10 @@ def brute_force_lists(users, items, k, seen):
 def test_best_items_is_exact_with_ties_exclusions_and_many_blocks(spark, item_count, block_rows):
     random_numbers = np.random.default_rng(1)
     users = tied_vectors(random_numbers, 50, -5)
-    items = tied_vectors(random_numbers, item_count, 2**40) if item_count > 4 else {1: np.ones(5), 2: np.ones(5)}
+    items = dict(list(tied_vectors(random_numbers, 2500, 2**40).items())[:item_count])
     seen = {(user, item) for user, _, item, _ in brute_force_lists(users, items, 6, set())[::2]}
-    seen |= {(3, item) for item in items} | {(4, item) for item in list(items)[1:]} | {(5, -1), (999, 1)}
+    seen |= {(3, item) for item in items} | {(4, item) for item in list(items)[1:]}
+    seen |= {(5, -1), (999, 1)}
     lists = scoring.best_items(
         factors(spark, "user_id", users),
         factors(spark, "item_id", items),
@@ -73,7 +80,12 @@ def test_export_format_pads_ids_and_allows_empty_lists(spark):
 def likes():
     """Many accounts that like nearly everything, an item that nearly everyone likes, and a tail."""
     chance = random.Random(2)
-    pairs = {(user, item) for user in range(70) for item in range(60) if chance.random() < 0.3 + user / 200}
+    pairs = {
+        (user, item)
+        for user in range(70)
+        for item in range(60)
+        if chance.random() < 0.3 + user / 200
+    }
     pairs |= {(0, item) for item in range(60, 110)} | {(user, 5) for user in range(70, 200)}
     pairs |= {(chance.randrange(70, 220), chance.randrange(130)) for _ in range(250)}
     return sorted(pairs | {(2**40, -(2**40))})
@@ -91,7 +103,9 @@ def test_also_rated_is_exact_however_the_work_is_split(spark, likes, long_list,
     audiences = grouped((item, user) for user, item in likes)
     expected = []
     for item, users in audiences.items():
-        shared = sorted((-len(users & others), other) for other, others in audiences.items() if other != item)
+        shared = sorted(
+            (-len(users & others), other) for other, others in audiences.items() if other != item
+        )
         for place, (cost, other) in enumerate(shared[:10], 1):
             if cost:
                 cosine = -cost / math.sqrt(len(users) * len(audiences[other]))
@@ -106,13 +120,17 @@ def test_the_walk_is_the_same_broadcast_or_salted(spark, likes, monkeypatch, bro
     lists, audiences = grouped(likes), grouped((item, user) for user, item in likes)
     score = dict.fromkeys(audiences, 1 / len(audiences))
     for _ in range(3):
-        got = {user: sum(score[i] / len(audiences[i]) for i in items) for user, items in lists.items()}
+        got = {
+            user: sum(score[i] / len(audiences[i]) for i in items) for user, items in lists.items()
+        }
         score = {
             item: 0.15 / len(audiences) + 0.85 * sum(got[user] / len(lists[user]) for user in users)
             for item, users in audiences.items()
         }
     found = tuples(walk_scores(frame(spark, likes, PAIR), steps=3, links_per_task=16))
-    assert found == [(i, len(audiences[i]), pytest.approx(score[i], rel=1e-12)) for i in sorted(score)]
+    assert found == [
+        (i, len(audiences[i]), pytest.approx(score[i], rel=1e-12)) for i in sorted(score)
+    ]
 
 
 def share_of_true_neighbours(found, vectors, k=5):
@@ -145,10 +163,15 @@ def test_neighbours_are_mostly_true_among_unclustered_and_identical_users(spark)
 @pytest.mark.parametrize("count", [3, 40])
 def test_few_users_get_their_exact_neighbours(spark, count):
     vectors = {user: np.array([user % 7 + 1.0, 2.0, -user % 3]) for user in range(count)}
-    assert share_of_true_neighbours(tuples(nearest_users(factors(spark, "user_id", vectors))), vectors) == 1
+    found = tuples(nearest_users(factors(spark, "user_id", vectors)))
+    assert share_of_true_neighbours(found, vectors) == 1
 
 
 def test_similar_users_of_the_saved_model(spark, datasets):
     folder = str(datasets / "sf0.1")
-    vectors = {user: np.array(vector) for user, vector in tuples(Dataset(spark, folder).table("user_factors"))}
-    assert share_of_true_neighbours(tuples(recommendations.similar_users(spark, folder)), vectors) > 0.95
+    vectors = {
+        user: np.array(vector)
+        for user, vector in tuples(Dataset(spark, folder).table("user_factors"))
+    }
+    found = tuples(recommendations.similar_users(spark, folder))
+    assert share_of_true_neighbours(found, vectors) > 0.95

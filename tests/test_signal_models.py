@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
-from celltide.operators import readings, signal_models
-from celltide.operators.signal_models import Modes, NormalVariation
+from celltide.operators import readings
+from celltide.operators.modes import Modes, learn_modes
+from celltide.operators.points import complete_points
+from celltide.operators.variation import NormalVariation, learn_variation
+from celltide.operators.wear import forecast_wear
 from celltide.plans import readings as plans
 from celltide.schemas import CHANNELS
 from celltide.sources.dataset import Dataset
@@ -12,7 +15,7 @@ from tests.samples import at, frame, tuples
 
 
 def points_of(table):
-    return signal_models.complete_points(readings.per_second(table))
+    return complete_points(readings.per_second(table))
 
 
 def planted(spark, matrix, seconds=None, table="rig"):
@@ -47,7 +50,9 @@ def test_modes_are_a_near_optimal_division(spark, request, source):
     matrix = point_matrix(spark, folder)
     _, _, modes, distances = map(np.array, zip(*tuples(plans.operating_modes(spark, folder))))
     assert set(modes) == {0, 1, 2, 3}
-    squared = squared_distances(matrix, np.array([matrix[modes == m].mean(axis=0) for m in range(4)]))
+    squared = squared_distances(
+        matrix, np.array([matrix[modes == m].mean(axis=0) for m in range(4)])
+    )
     np.testing.assert_allclose(distances**2, squared[np.arange(len(matrix)), modes], rtol=1e-6)
     assert (squared.argmin(axis=1) == modes).mean() >= 0.995
     assert (distances**2).sum() <= 1.1 * best_cost(matrix)
@@ -56,32 +61,36 @@ def test_modes_are_a_near_optimal_division(spark, request, source):
 @pytest.mark.parametrize("levels", [[0.1], [0.1, 0.7], [0, 1e-9, 1, 1e9]])
 def test_there_are_as_many_modes_as_different_points_allow(spark, levels):
     points = points_of(planted(spark, [[level] * 16 for level in levels + levels[:1] * 300]))
-    modes = Modes.from_frame(signal_models.learn_modes(points).to_frame(spark))
+    modes = Modes.from_frame(learn_modes(points).to_frame(spark))
     labels = tuples(modes.label(points), "mode_no", "distance")
     assert {mode for mode, _ in labels} == set(range(len(levels)))
     assert max(distance for _, distance in labels) < 1e-12
 
 
 @pytest.mark.parametrize("source", ["dataset", "awkward_dataset"])
-def test_anomaly_scores_equal_the_residual_of_a_singular_value_decomposition(spark, request, source):
+def test_anomaly_scores_equal_the_residual_of_a_singular_value_decomposition(
+    spark, request, source
+):
     folder = request.getfixturevalue(source)
     matrix = point_matrix(spark, folder)
     centred = matrix - matrix[0] - (matrix - matrix[0]).mean(axis=0)
     minor_axes = np.linalg.svd(centred, full_matrices=False).Vh[4:]
     found = [row[2] for row in tuples(plans.reading_anomaly_scores(spark, folder))]
-    np.testing.assert_allclose(found, ((centred @ minor_axes.T) ** 2).sum(axis=1), atol=1e-9, rtol=0)
+    np.testing.assert_allclose(
+        found, ((centred @ minor_axes.T) ** 2).sum(axis=1), atol=1e-9, rtol=0
+    )
 
 
 def test_a_saved_variation_scores_later_readings(spark):
     random_numbers = np.random.default_rng(1)
     normal = np.zeros((50, 16))
     normal[:, :4] = random_numbers.normal(size=(50, 4))
-    learned = signal_models.learn_variation(points_of(planted(spark, normal)))
+    learned = learn_variation(points_of(planted(spark, normal)))
     later = points_of(planted(spark, [[9] * 4 + [0] * 12, [0] * 15 + [3]]))
     scores = NormalVariation.from_frame(learned.to_frame(spark)).score(later)
     assert [row[2] for row in tuples(scores)] == pytest.approx([0, 9], abs=1e-12)
     single = points_of(planted(spark, normal[:1]))
-    assert tuples(signal_models.learn_variation(single).score(single), "residual") == [(0,)]
+    assert tuples(learn_variation(single).score(single), "residual") == [(0,)]
 
 
 def test_wear_is_told_from_mode_changes_and_spikes(spark):
@@ -101,7 +110,7 @@ def test_wear_is_told_from_mode_changes_and_spikes(spark):
     points = points_of(worn.union(busier))
     levels = [(name, channel, 0.588) for name in ("worn", "busier") for channel in range(1, 17)]
     alarm_levels = frame(spark, levels, "tablename STRING, channel INT, alarm_level DOUBLE")
-    forecast = signal_models.forecast_wear(points, signal_models.learn_modes(points, 2), alarm_levels)
+    forecast = forecast_wear(points, learn_modes(points, 2), alarm_levels)
     rows = forecast.collect()
     assert len(rows) == 2 * len(CHANNELS)
     (wearing,) = [row for row in rows if row.is_wearing]

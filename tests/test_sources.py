@@ -116,7 +116,9 @@ def test_published_offsets_are_unique_and_a_failed_job_publishes_nothing(spark,
     topics.publish(lines, "a")
     topics.publish(lines, "b")
     with pytest.raises(PySparkException):
-        topics.publish(lines.selectExpr("IF(line = '', raise_error('broker down'), line) AS line"), "a")
+        topics.publish(
+            lines.selectExpr("IF(line = '', raise_error('broker down'), line) AS line"), "a"
+        )
     messages = tuples(topics.read(["a"]), "partition_no", "msg_offset", "payload")
     assert len({message[:2] for message in messages}) == 6
     assert sorted(message[2] for message in messages) == [b""] * 2 + ["é".encode()] * 4
@@ -153,7 +155,9 @@ def test_each_row_is_one_put_and_sending_again_changes_nothing(spark, root):
         ("t", "1", [("a:y", "é"), ("a-:x", ""), ("b:x", None)]),
         ("u", "1", [("a:x", "2")]),
     ]
-    sent = [json.loads(line) for file in Path(root).iterdir() for line in file.read_text().splitlines()]
+    sent = [
+        json.loads(line) for file in Path(root).iterdir() for line in file.read_text().splitlines()
+    ]
     assert {len(put["cells"]) for put in sent if put["tablename"] == "t"} == {3}
 
 

@@ -108,7 +108,11 @@ def test_a_correction_can_take_a_minute_out_of_the_rollup(spark, tmp_path, root)
     writes = [(first, "9"), (second, "1"), (first, "2"), (second, "ERR")]
     rows = messages([envelope(key, {"f:a": value}) for key, value in writes])
     job = run_in_pieces(
-        spark, tmp_path, lambda: sensor_views.ChannelRollup(spark, root), [rows[:2], rows[2:]], ["in"]
+        spark,
+        tmp_path,
+        lambda: sensor_views.ChannelRollup(spark, root),
+        [rows[:2], rows[2:]],
+        ["in"],
     )
     assert tuples(job.read()) == [("t", "f:a", at(0), 1, 2.0, 2.0, 2.0)]
 
@@ -135,8 +139,14 @@ def test_delivery_estimates_count_repeated_keys_once(spark, tmp_path, root):
     keys = [("long", str(n % 4000)) for n in range(6000)] + [("short", ""), ("short", "")]
     rows = messages([envelope(key, {}, name) for name, key in keys])
     job = run_in_pieces(
-        spark, tmp_path, lambda: delivery_views.DeliveryEstimates(spark, root), [rows[:3000], rows[3000:]], ["in"]
+        spark,
+        tmp_path,
+        lambda: delivery_views.DeliveryEstimates(spark, root),
+        [rows[:3000], rows[3000:]],
+        ["in"],
+    )
+    long, short = tuples(
+        job.read(frame(spark, [("long", 4100)], "filename STRING, expected BIGINT"))
     )
-    long, short = tuples(job.read(frame(spark, [("long", 4100)], "filename STRING, expected BIGINT")))
     assert long == ("long", 6000, 4100, pytest.approx(4000, rel=0.03))
     assert short == ("short", 2, None, 1)
