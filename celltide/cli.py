@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,35 @@ from celltide.operators.factorization import AlsSettings
 from celltide.runtime import build_session
 from celltide.schemas import READING
 from celltide.sources.audit_store import DeliveryAudit
+from celltide.sources.cell_store import CellStore
+from celltide.sources.filesystem import qualified
 from celltide.sources.jdbc import JdbcTable
+from celltide.sources.puts import Connect, HBaseClient, SpoolClient, put_rows
 from celltide.sources.topics import FolderTopics, KafkaTopics, Topics
-from celltide.streaming import behavior_ingest, delivery_views, sensor_ingest
+from celltide.streaming import (
+    behavior_ingest,
+    behavior_views,
+    delivery_views,
+    sensor_ingest,
+    sensor_views,
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 SHOWN_ROWS = 50
 
+VIEWS = {
+    "distinct-events": behavior_views.DistinctEvents,
+    "user-activity": behavior_views.UserActivity,
+    "user-item-totals": behavior_views.UserItemTotals,
+    "daily-top-items": behavior_views.DailyTopItems,
+    "heavy-hitters": behavior_views.HeavyHitters,
+    "upload-progress": delivery_views.UploadProgress,
+    "delivery-estimates": delivery_views.DeliveryEstimates,
+    "latest-readings": sensor_views.LatestReadings,
+    "channel-rollup": sensor_views.ChannelRollup,
+}
+
 
 def publish_log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send every line of a folder of behaviour logs to a topic."""
@@ -33,8 +55,9 @@ def publish_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_behavior(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream behaviour events into a table under sequential row keys."""
+    topics, mirror = _topics(spark, args), _external_store(spark, args)
     behavior_ingest.ingest_behavior(
-        _topics(spark, args), args.topic, args.root, args.table, args.checkpoint, args.interval
+        topics, args.topic, args.root, args.table, args.checkpoint, args.interval, mirror
     ).awaitTermination()
 
 
@@ -57,13 +80,14 @@ def export_readings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def upload_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Register the row keys of a folder of sensor files and publish their lines."""
-    topics = _topics(spark, args)
-    return sensors.publish_files(topics, args.folder, args.topic, args.root, args.table)
+    return sensors.publish_files(
+        _topics(spark, args), args.folder, args.topic, args.root, args.table, args.stop_at_blank
+    )
 
 
 def resend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish again the lines of a folder whose rows the audit is still waiting for."""
-    lines = sensors.read_upload_folder(spark, args.folder, args.table)
+    lines = sensors.read_upload_folder(spark, args.folder, args.table, args.stop_at_blank)
     pending = DeliveryAudit(spark, args.root).pending_rowkeys()
     resent = sensors.resend_pending(_topics(spark, args), lines, pending, args.topic)
     return resent.groupBy("filename").count()
@@ -71,8 +95,9 @@ def resend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def ingest_sensors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream sensor messages into the tables that they name, auditing every delivery."""
+    topics, mirror = _topics(spark, args), _external_store(spark, args)
     sensor_ingest.ingest_envelopes(
-        _topics(spark, args), args.topics, args.root, args.checkpoint, args.interval
+        topics, args.topics, args.root, args.checkpoint, args.interval, mirror
     ).awaitTermination()
 
 
@@ -83,6 +108,18 @@ def audit_sensors(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one of the live summaries current."""
+    job = VIEWS[args.view](spark, args.root)
+    messages = _topics(spark, args).stream(args.topics)
+    job.start(messages, args.checkpoint, args.interval).awaitTermination()
+
+
+def view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show a live summary as it is now."""
+    return VIEWS[args.view](spark, args.root).read()
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the delivery status of every file, or the keys that are still pending."""
     audit = DeliveryAudit(spark, args.root)
@@ -94,6 +131,16 @@ def load_cells(spark: SparkSession, args: argparse.Namespace) -> None:
     cells.load_cells(spark, args.path, args.root, args.table)
 
 
+def scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the current cells of a table, or of all."""
+    return CellStore(spark, args.root).scan_cells(args.table)
+
+
+def copy_rows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the current rows of a table, or of all, to an external store."""
+    print(put_rows(scan(spark, args), _external_store(spark, args)), "rows sent")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact the store and the audit, and print the paths that are no longer needed."""
     for path in cells.compact_root(spark, args.root, args.retention_time):
@@ -109,6 +156,18 @@ def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
     return KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(spark, args.topic_folder)
 
 
+def _external_store(spark: SparkSession, args: argparse.Namespace) -> Connect | None:
+    if args.hbase:
+        return partial(HBaseClient.connect, args.hbase)
+    return partial(SpoolClient, qualified(spark, args.spool)) if args.spool else None
+
+
+def _add_external_store(parser: argparse.ArgumentParser, required: bool = False) -> None:
+    store = parser.add_mutually_exclusive_group(required=required)
+    store.add_argument("--hbase", metavar="HOST", help="put the rows to this HBase gateway")
+    store.add_argument("--spool", metavar="PATH", help="put the rows to this folder as JSON lines")
+
+
 def _add_broker(parser: argparse.ArgumentParser) -> None:
     broker = parser.add_mutually_exclusive_group(required=True)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
@@ -153,6 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--topic", required=True)
     command.add_argument("--table", required=True)
     _add_stream(command, behavior_ingest.DEFAULT_INTERVAL_SECONDS)
+    _add_external_store(command)
 
     command = add(recommend)
     source = command.add_mutually_exclusive_group(required=True)
@@ -176,14 +236,24 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("folder")
         command.add_argument("--topic", required=True)
         command.add_argument("--table", help="the table for all files; exported files name theirs")
+        command.add_argument("--stop-at-blank", action="store_true", help="end files at a blank")
         _add_broker(command)
         _add_root(command)
         _add_output(command)
 
-    for run in (ingest_sensors, audit_sensors):
+    for run in (ingest_sensors, audit_sensors, follow):
         command = add(run)
         command.add_argument("--topics", nargs="+", required=True)
         _add_stream(command, sensor_ingest.DEFAULT_INTERVAL_SECONDS)
+        if run is ingest_sensors:
+            _add_external_store(command)
+        if run is follow:
+            command.add_argument("view", choices=VIEWS)
+
+    command = add(view)
+    command.add_argument("view", choices=VIEWS)
+    _add_root(command)
+    _add_output(command)
 
     command = add(status)
     command.add_argument("--pending", action="store_true", help="list row keys instead of files")
@@ -195,6 +265,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--table", required=True)
     _add_root(command)
 
+    command = add(scan)
+    command.add_argument("--table")
+    _add_root(command)
+    _add_output(command)
+
+    command = add(copy_rows)
+    command.add_argument("--table")
+    _add_root(command)
+    _add_external_store(command, required=True)
+
     command = add(compact)
     command.add_argument("--retention-time", type=datetime.fromisoformat, required=True)
     _add_root(command)

@@ -50,3 +50,13 @@ def has_bare_numbers(text: Column | str) -> Column:
 def quote_numbers(text: Column | str) -> Column:
     """Put quotes around the numbers of valid JSON, so that ``0.50`` is not read as ``0.5``."""
     return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+
+
+def field_json(text: Column | str, name: str) -> Column:
+    """The JSON of one object-valued field of valid JSON, with its numbers as they were written.
+
+    Spark would reformat the numbers, so each passes through it as text in a marked wrapper.
+    """
+    wrapped = F.regexp_replace(text, _UP_TO_NUMBER, r'$1{"\\u0000":"$2"}')
+    field = F.from_json(wrapped, f"{name} STRING")[name]
+    return F.regexp_replace(field, r'\{"\\u0000":"([^"]*+)"\}', "$1")

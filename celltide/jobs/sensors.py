@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.operators.audit import build_manifest, lines_to_resend
+from celltide.operators.delivery import lines_before_blank
 from celltide.operators.envelopes import (
     cells_per_table,
     check_file_lines,
@@ -16,6 +17,7 @@ from celltide.operators.envelopes import (
     to_envelopes,
 )
 from celltide.runtime import cached, concurrently, materialize
+from celltide.schemas import CELL_KEY
 from celltide.sources.audit_store import DeliveryAudit
 from celltide.sources.cell_store import CellStore
 from celltide.sources.quarantine import Quarantine
@@ -32,9 +34,16 @@ def export_readings(readings: DataFrame, folder: str) -> None:
     write_file_set(lines, folder)
 
 
-def read_upload_folder(spark: SparkSession, folder: str, tablename: str | None) -> DataFrame:
+def read_until_blank(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's stripped, numbered lines, with every file ending at its first blank line."""
+    return lines_before_blank(read_file_set(spark, folder, numbered=True))
+
+
+def read_upload_folder(
+    spark: SparkSession, folder: str, tablename: str | None, stop_at_blank: bool = False
+) -> DataFrame:
     """The folder's lines with their table: ``tablename``, or else what the folder says."""
-    lines = read_file_set(spark, folder)
+    lines = (read_until_blank if stop_at_blank else read_file_set)(spark, folder)
     if tablename is not None:
         return lines.withColumn("tablename", F.lit(tablename))
     if "tablename" in lines.columns:
@@ -45,16 +54,23 @@ def read_upload_folder(spark: SparkSession, folder: str, tablename: str | None)
 
 
 def publish_files(
-    topics: Topics, folder: str, topic: str, root: str, tablename: str | None = None
+    topics: Topics,
+    folder: str,
+    topic: str,
+    root: str,
+    tablename: str | None = None,
+    stop_at_blank: bool = False,
 ) -> DataFrame:
     """Register the row keys of every file in the folder, then send its lines to ``topic``.
 
     Registering comes first so that no receipt can precede it, and it replaces whatever the file
-    announced before. Blank lines are skipped and unusable ones quarantined. Returns each file's
-    ``line_count``, the lines ``sent`` and the ``keys`` registered, and prints the first files.
+    announced before. Unusable lines are quarantined, and blank ones skipped unless they are to
+    end their file. Returns each file's ``line_count``, the lines ``sent`` and the ``keys``
+    registered, and prints the first files.
     """
     spark = topics.spark
-    with cached(check_file_lines(read_upload_folder(spark, folder, tablename))) as lines:
+    upload = read_upload_folder(spark, folder, tablename, stop_at_blank)
+    with cached(check_file_lines(upload)) as lines:
         registered = DeliveryAudit(spark, root).register_manifest(build_manifest(lines))
         counts = lines.groupBy("filename").agg(
             F.expr("count(*) AS line_count"), F.expr("count(rowkey) AS sent")
@@ -104,6 +120,6 @@ def backfill_tables(topics: Topics, topic_names: Sequence[str], root: str) -> Da
     with cached(parse_envelopes(topics.read(topic_names))) as envelopes:
         written = materialize(cells_per_table(envelopes))
         route_cells(store, envelopes)
-    cells = store.versions().select("tablename", "rowkey", "family", "qualifier").distinct()
+    cells = store.versions().select(*CELL_KEY).distinct()
     stored = cells.groupBy("tablename").agg(F.expr("count(*) AS cells_stored"))
     return written.join(stored, "tablename", "left").fillna(0)

@@ -25,7 +25,7 @@ EVENT_FIELDS = tuple(EVENT_QUALIFIERS)
 NOT_AN_EVENT = ("no_payload", "bad_encoding", "field_count")
 
 # Offsets are unique within a partition, so a block never holds more messages than this.
-OFFSETS_PER_BLOCK = 2**15
+OFFSETS_PER_BLOCK = 2**13
 
 _SCANNED_CELL = "columnFamily STRING, qualifier STRING, value STRING"
 

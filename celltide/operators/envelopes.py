@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import salted_rowkey
-from celltide.functions.json_text import has_bare_numbers, parse_object, quote_numbers
+from celltide.functions.json_text import field_json, has_bare_numbers, parse_object, quote_numbers
 from celltide.functions.text import strip_space, utf8_text
 from celltide.operators.shaping import with_parsed
 from celltide.schemas import CHANNEL_QUALIFIERS, MAIN_FAMILY
@@ -74,7 +74,7 @@ def tag_envelopes(lines: DataFrame) -> DataFrame:
     The tags are spliced into the text, which otherwise travels as it was written. Only a line
     that may carry older tags is rebuilt from its data.
     """
-    rebuilt = F.concat(F.lit('{"data":'), parse_object("line", "data STRING")["data"])
+    rebuilt = F.concat(F.lit('{"data":'), field_json("line", "data"))
     has_tags = F.expr("""contains(line, '"filename"') OR contains(line, '"tablename"')""")
     unclosed = F.when(has_tags, rebuilt).otherwise(F.expr("left(line, length(line) - 1)"))
     tags = F.expr("substring(to_json(struct(filename, tablename)), 2)")

@@ -90,7 +90,7 @@ def delivery_count_estimates(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     job = delivery_views.DeliveryEstimates(spark, scratch_folder(spark, "estimates"))
     registrations = audit.latest_registrations(data.table("manifest_keys").distinct())
-    return follow_sensors(job, data).read(registrations)
+    return follow_sensors(job, data).compared_with(registrations)
 
 
 def envelope_rejects(spark: SparkSession, folder: str) -> DataFrame:

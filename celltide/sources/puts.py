@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from celltide.operators.cells import row_puts
 from celltide.sources import filesystem
 
 PUT = "tablename STRING, rowkey STRING, cells ARRAY<STRUCT<name: STRING, cell_value: STRING>>"
@@ -36,10 +37,14 @@ class StoreClient(Protocol):
         """Release the connection."""
 
 
-def send_puts(rows: DataFrame, connect: Callable[[], StoreClient], batch_size: int = 1000) -> int:
-    """Send every row of the :data:`PUT` shape as one put and return how many were sent.
+Connect = Callable[[], StoreClient]
 
-    Each task opens one connection and sends bounded batches.
+
+def put_rows(cells: DataFrame, connect: Connect, batch_size: int = 1000) -> int:
+    """Send current ``cells`` with one put per row, and return the number of puts.
+
+    ``connect`` is called on the executors. Each task opens one connection and sends bounded
+    batches, and all have been sent when this returns.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +57,7 @@ def send_puts(rows: DataFrame, connect: Callable[[], StoreClient], batch_size: i
                 sent += batch.num_rows
         yield pa.record_batch({"sent": pa.array([sent], pa.int64())})
 
-    counts = rows.select("tablename", "rowkey", "cells").mapInArrow(send, "sent BIGINT")
+    counts = row_puts(cells).mapInArrow(send, "sent BIGINT")
     return counts.selectExpr("coalesce(sum(sent), 0)").first()[0]
 
 

@@ -112,7 +112,10 @@ class DeliveryEstimates(StreamJob):
     def handle(self, batch: Batch) -> None:
         self.table.append(batch.rows, batch.token)
 
-    def read(self, registrations: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def compared_with(self, registrations: DataFrame) -> DataFrame:
         """The estimates next to the number of keys that each file announced, if it did."""
-        compared = self.table.read().join(registrations, "filename", "left")
+        compared = self.read().join(registrations, "filename", "left")
         return compared.select("filename", "messages", "expected", "delivered_estimate")

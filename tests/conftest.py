@@ -13,12 +13,16 @@ from tests.samples import write_awkward_dataset, write_dataset
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    # Short runs finish sooner without the optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_start)
     session = build_session("celltide-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

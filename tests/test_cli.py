@@ -11,6 +11,7 @@ from celltide.operators.cells import sensor_rows
 from celltide.sources.cell_store import CellStore
 from celltide.sources.dataset import TABLES
 from celltide.sources.jdbc import JdbcTable, embedded_database
+from celltide.sources.puts import read_spool
 from celltide.sources.quarantine import Quarantine
 from celltide.sources.topics import FolderTopics
 from tests.samples import arrow_table, at, tuples
@@ -98,10 +99,29 @@ def test_plain_files_are_accounted_for_line_by_line(spark, tmp_path, root):
     ]
 
 
-def test_cells_are_loaded_and_queries_run_by_name(spark, command, tmp_path, root, dataset, capsys):
+def test_a_blank_line_can_end_its_own_file(spark, command, tmp_path):
+    line = json.dumps({"data": {"k": {"f:a": "1"}}})
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data" / "cut.txt").write_text(f"{line}\n{line}\n\t\xa0\n{line}\n\n{line}")
+    (tmp_path / "data" / "none.txt").write_text(f"\n{line}")
+    (tmp_path / "data" / "whole.txt").write_text(f"{line}\n" * 4)
+    topics = "--topic-folder @topics --root @root"
+    command(f"upload-files @data --topic rows --table t --stop-at-blank {topics}")
+    command(f"follow delivery-estimates --topics rows {topics} --checkpoint @progress --once")
+    command("view delivery-estimates --root @root --output @estimates")
+    estimates = tuples(spark.read.parquet(str(tmp_path / "estimates")))
+    assert estimates == [("data/cut.txt", 2, 1), ("data/whole.txt", 4, 1)]
+
+
+def test_cells_are_loaded_and_queries_run_by_name(spark, command, tmp_path, dataset, capsys):
     (tmp_path / "cells.csv").write_text("3,A,name,Ada\n")
     command("load-cells @cells.csv --table people --root @root")
-    assert tuples(CellStore(spark, root).scan_cells()) == [("people", "3", "A", "name", "Ada")]
+    command("scan --root @root --output @scanned")
+    scanned = spark.read.parquet(str(tmp_path / "scanned"))
+    assert tuples(scanned) == [("people", "3", "A", "name", "Ada")]
+    command("copy-rows --root @root --table people --spool @puts")
+    puts = read_spool(spark, str(tmp_path / "puts"))
+    assert tuples(puts) == [("people", "3", [("A:name", "Ada")])]
     command("query top_active_users", dataset)
     assert "|place|user_id|ratings|" in capsys.readouterr().out
 

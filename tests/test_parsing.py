@@ -131,6 +131,13 @@ def test_tags_replace_older_ones_and_leave_the_data(spark):
         assert line.count('"tablename"') == 1
 
 
+def test_a_retagged_line_keeps_its_numbers_as_written(spark):
+    data = '{"k":{"f:a":0.50,"f:b":[1e400,-0],"f:c":"{\\"x\\":1.0}"}}'
+    line = f'{{"shift": 2, "filename": "old", "data": {data}}}'
+    tagged = envelopes.tag_envelopes(frame(spark, [("f", 1, "t", line)], "sensor_files"))
+    assert tuples(tagged, "line") == [(f'{{"data":{data},"filename":"f","tablename":"t"}}',)]
+
+
 def test_readings_survive_the_trip_through_envelopes_and_cells(spark):
     chance = random.Random(2)
     specials = [None, float("nan"), float("inf"), -0.0, 5e-324, 1.7976931348623157e308]

@@ -12,10 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from celltide import runtime
-from celltide.jobs.cells import copy_rows
 from celltide.sources import tables
 from celltide.sources.jdbc import JdbcTable, embedded_database
-from celltide.sources.puts import HBaseClient, Put, SpoolClient, read_spool
+from celltide.sources.puts import HBaseClient, Put, SpoolClient, put_rows, read_spool
 from celltide.sources.tables import KeySet, Table, last_write_per
 from celltide.sources.text_files import read_file_set, read_lines, write_file_set
 from celltide.sources.topics import FolderTopics, KafkaTopics, from_kafka_records
@@ -150,7 +149,7 @@ def test_each_row_is_one_put_and_sending_again_changes_nothing(spark, root):
     rows = [("t", "1", "b", "x", None), ("t", "1", "a", "y", "é"), ("t", "1", "a-", "x", "")]
     cells = frame(spark, [*rows, ("u", "1", "a", "x", "2")], CELL).repartition(3)
     for _ in range(2):
-        assert copy_rows(cells, partial(SpoolClient, root)) == 2
+        assert put_rows(cells, partial(SpoolClient, root)) == 2
     assert tuples(read_spool(spark, root)) == [
         ("t", "1", [("a:y", "é"), ("a-:x", ""), ("b:x", None)]),
         ("u", "1", [("a:x", "2")]),
@@ -166,7 +165,7 @@ def test_a_failing_store_client_fails_the_copy(spark):
         raise ConnectionError("store is down")
 
     with pytest.raises(PySparkException, match="store is down"):
-        copy_rows(frame(spark, [("t", "1", "a", "x", "2")], CELL), connect)
+        put_rows(frame(spark, [("t", "1", "a", "x", "2")], CELL), connect)
 
 
 def test_hbase_client_sends_values_and_deletes_nulls():

@@ -145,8 +145,7 @@ def test_delivery_estimates_count_repeated_keys_once(spark, tmp_path, root):
         [rows[:3000], rows[3000:]],
         ["in"],
     )
-    long, short = tuples(
-        job.read(frame(spark, [("long", 4100)], "filename STRING, expected BIGINT"))
-    )
+    announced = frame(spark, [("long", 4100)], "filename STRING, expected BIGINT")
+    long, short = tuples(job.compared_with(announced))
     assert long == ("long", 6000, 4100, pytest.approx(4000, rel=0.03))
     assert short == ("short", 2, None, 1)
