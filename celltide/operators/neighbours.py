@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from celltide.functions.vectors import from_matrix, norm, to_matrix
-from celltide.operators.scoring import RANKED, ItemBlock, merge_ranked, ranked_table
+from celltide.operators.item_block import ItemBlock
+from celltide.operators.scoring import RANKED, merge_ranked
 from celltide.runtime import task_count
 
 _CURVE_BITS = 16
@@ -59,11 +60,10 @@ def nearest_users(
             for start in range(0, len(ids), window):
                 own = slice(start, start + window)
                 near = slice(max(start - window // 2, 0), start + window + window // 2)
-                near_ids = np.concatenate([ids[near], reserve_ids])
-                block = _candidates(near_ids, np.concatenate([vectors[near], reserve_vectors]), k)
-                itself = np.flatnonzero(np.isin(ids[own], block.ids))
-                best = block.best(vectors[own], k, itself, ids[own][itself])
-                yield from ranked_table(pa.array(ids[own]), *best).to_batches()
+                others, first = np.unique(np.r_[ids[near], reserve_ids], return_index=True)
+                block = ItemBlock(others, np.r_[vectors[near], reserve_vectors][first])
+                picks = block.best(vectors[own], k, np.arange(len(ids[own])), ids[own])
+                yield from picks.as_lists(pa.array(ids[own])).to_batches()
 
     lists = (
         units.mapInArrow(place_on_curves, "position BINARY, user_id BIGINT, features ARRAY<DOUBLE>")
@@ -103,14 +103,3 @@ def _stretches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Tabl
             gathered = []
     if gathered:
         yield pa.Table.from_batches(gathered)
-
-
-def _candidates(ids: np.ndarray, vectors: np.ndarray, k: int) -> ItemBlock:
-    """Each user once. Of identical vectors only the ``k + 1`` lowest ids can make any list."""
-    ids, first = np.unique(ids, return_index=True)
-    vectors = vectors[first]
-    order = np.lexsort(vectors.T)
-    is_repeat = np.zeros(len(order), bool)
-    is_repeat[k + 1 :] = (vectors[order[k + 1 :]] == vectors[order[: -k - 1]]).all(axis=1)
-    kept = order[~is_repeat]
-    return ItemBlock(ids[kept], vectors[kept])
