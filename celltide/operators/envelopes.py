@@ -104,8 +104,8 @@ def check_envelopes(messages: DataFrame) -> DataFrame:
 
     Only a rejected message keeps its ``payload`` and is parsed again to name the ``reason``.
     """
-    judged = with_parsed(_with_envelope(messages), is_accepted=F.expr(f"({_ACCEPTED}) IS TRUE"))
-    return judged.select(
+    checked = with_parsed(_with_envelope(messages), is_accepted=F.expr(f"({_ACCEPTED}) IS TRUE"))
+    return checked.select(
         *(name for name in messages.columns if name != "payload"),
         F.expr("IF(is_accepted, NULL, payload) AS payload"),
         "envelope.filename",

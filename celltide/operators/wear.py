@@ -25,14 +25,14 @@ def forecast_wear(
     A change of operating mode moves a channel far more than wear does, so each reading is taken
     relative to the centre of its mode. The hourly medians of that excess ignore spikes, and a
     line through them gives the drift. It counts as wear if it rises by ``min_z_score`` standard
-    errors. A rig has few hours to judge its own noise by, so the channel's median noise over all
+    errors. A rig has few hours to measure its own noise, so the channel's median noise over all
     rigs is the least that is assumed. Fewer than three hours give no verdict.
     """
     trends = materialize(_trends(_hourly_excess(points, modes)))
     fleet = trends.groupBy("channel").agg(F.expr("percentile_approx(noise, 0.5) AS fleet_noise"))
     z_score = "drift_per_day * sqrt(day_spread / greatest(noise, fleet_noise, 1e-12))"
     days_left = "greatest(alarm_level - level, 0) / drift_per_day"
-    judged = (
+    assessed = (
         # ``fleet`` has one row per channel.
         trends.join(F.broadcast(fleet), "channel")
         .join(alarm_levels, _SERIES, "left")
@@ -44,7 +44,7 @@ def forecast_wear(
         F.col("days_to_alarm") < HORIZON_DAYS,
         F.expr(f"last_second + bigint(days_to_alarm * {DAY})"),
     )
-    return judged.select(
+    return assessed.select(
         *_SERIES,
         "hours_observed",
         second_start("last_second").alias("last_seen"),

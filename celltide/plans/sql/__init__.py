@@ -1,7 +1,8 @@
 """What the queries return, stated independently in DuckDB's SQL over the dataset's tables.
 
 ``<query>.sql`` belongs to the function of that name in :mod:`celltide.plans`, and the tests compare
-the two. A first line ``-- uses: a, b`` names shared definitions in ``parts/``.
+the two. A first line ``-- uses: a, b`` names shared definitions in ``parts/``, which also
+holds the exact answers that the estimating queries are held against.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ def statement(name: str) -> str:
     return with_parts((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
 
 
+def part(name: str) -> str:
+    """A shared definition as a self-contained statement."""
+    return statement(f"parts/{name}")
+
+
 def with_parts(sql: str) -> str:
     """Put the definitions that ``sql`` uses, and those that they use, in front of it."""
     parts: dict[str, str] = {}

@@ -1,2 +1,2 @@
--- uses: judged_messages
-SELECT topic, partition_no, msg_offset, reason FROM judged_messages WHERE reason IS NOT NULL
+-- uses: checked_messages
+SELECT topic, partition_no, msg_offset, reason FROM checked_messages WHERE reason IS NOT NULL

@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Compressed cells and ratings are small for the work they cause; do not merge them too far.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streams run for months, so Spark should remove the checkpoints that nothing uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new sub-folder and counts only once an empty marker file names it. Readers
 therefore never see half a write, a replayed batch is recognised by the token in its marker, and
-no stored file is ever changed or removed. A table has one appending writer at a time; readers
-and one compaction may run beside it.
+no stored file is ever changed or removed. Readers and a compaction may run beside a writer. With
+a second writer as well, a write that the compaction would hide fails and can be repeated.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from celltide.runtime import materialize
 from celltide.sources import filesystem
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -28,9 +29,16 @@ _BASE, _DELTA = "base", "delta"
 MAX_PUSHED_KEYS = 2000
 
 
+class ConflictingWrite(RuntimeError):
+    """A write was given up because a compaction and another write overlapped with it."""
+
+
 class _Commit(NamedTuple):
-    """One completed write. Commits sort by the number of deltas before them, so a delta that
-    completes during a compaction comes after the new base and stays visible."""
+    """One completed write.
+
+    Commits sort by the number of deltas before them, so a delta that completes during a
+    compaction comes after the new base and stays visible.
+    """
 
     deltas_before: int
     kind: str
@@ -68,10 +76,14 @@ class KeySet:
     def _first_hashes(self) -> list[str]:
         return [str(row.key_hash) for row in self._hashes.take(MAX_PUSHED_KEYS + 1)]
 
+    @cached_property
+    def _all_hashes(self) -> DataFrame:
+        return materialize(self._hashes)
+
     def restrict(self, stored: DataFrame) -> DataFrame:
         """Few keys become a filter that lets Parquet skip row groups; many become a join."""
         if len(self._first_hashes) > MAX_PUSHED_KEYS:
-            return stored.join(self._hashes, "key_hash", "left_semi")
+            return stored.join(self._all_hashes, "key_hash", "left_semi")
         return stored.where(f"key_hash IN ({', '.join(self._first_hashes) or 'NULL'})")
 
 
@@ -154,6 +166,8 @@ class Table:
             rows = rows.withColumn("key_hash", F.xxhash64(*self.lookup_key))
             rows = rows.sortWithinPartitions("key_hash")
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
+        if any(_would_hide(commit, other) for other in set(self._log()) - set(log)):
+            raise ConflictingWrite(f"{self.path} was compacted or added to meanwhile; run again")
         filesystem.create_marker(self.spark, self._marker(commit))
         return True
 
@@ -169,6 +183,12 @@ class Table:
         return merged.select(*self._fields.names)
 
 
+def _would_hide(one: _Commit, other: _Commit) -> bool:
+    """Whether one of two writes that did not see each other is a base above the other's delta."""
+    earlier, later = sorted((one, other))
+    return earlier.kind == _DELTA and later.kind == _BASE
+
+
 def _live(log: list[_Commit]) -> list[_Commit]:
     return log[max((at for at, commit in enumerate(log) if commit.kind == _BASE), default=0) :]
 

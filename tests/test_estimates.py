@@ -4,9 +4,7 @@ import math
 
 import pytest
 
-from celltide.plans import behavior, delivery, readings
-from celltide.plans.sql import with_parts
-from celltide.schemas import CHANNELS
+from celltide.plans import behavior, delivery, readings, sql
 from tests.comparison import expected_rows
 from tests.samples import tuples
 
@@ -16,8 +14,8 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(sql, folder):
-    table = expected_rows(with_parts(sql), folder)
+def exact(name, folder):
+    table = expected_rows(sql.part(name), folder)
     return sorted(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -33,25 +31,13 @@ def assert_quantiles(estimates, values, error):
 
 
 def test_daily_audience(spark, folder):
-    expected = exact(
-        """WITH days AS (
-            SELECT *, rated_at::DATE AS day FROM rating_history WHERE rated_at IS NOT NULL)
-        SELECT day, count(*), count(DISTINCT user_id), count(DISTINCT item_id),
-               (SELECT count(DISTINCT user_id) FROM days w WHERE w.day BETWEEN d.day - 6 AND d.day)
-        FROM days d GROUP BY day""",
-        folder,
-    )
+    expected = exact("exact_daily_audience", folder)
     found = tuples(behavior.daily_audience_estimates(spark, folder))
     assert found == [(day, ratings, *map(near, counts)) for day, ratings, *counts in expected]
 
 
 def test_heavy_hitters(spark, folder):
-    counts = dict(
-        exact(
-            "-- uses: streamed_ratings\nSELECT item_id, count(*) FROM streamed_ratings GROUP BY 1",
-            folder,
-        )
-    )
+    counts = dict(exact("exact_item_counts", folder))
     total = sum(counts.values())
     found = tuples(behavior.heavy_hitter_items_stream(spark, folder))
     dominant = {item for item, count in counts.items() if count >= 0.005 * total}
@@ -63,25 +49,13 @@ def test_heavy_hitters(spark, folder):
 
 
 def test_delivery_counts(spark, folder):
-    expected = exact(
-        """-- uses: accepted, manifest
-        SELECT filename, count(*),
-               (SELECT nullif(count(*), 0) FROM manifest m WHERE m.filename = a.filename),
-               count(DISTINCT rowkey)
-        FROM accepted a GROUP BY filename""",
-        folder,
-    )
+    expected = exact("exact_delivery_counts", folder)
     found = tuples(delivery.delivery_count_estimates(spark, folder))
     assert found == [(*row[:3], near(row[3])) for row in expected]
 
 
 def test_delivery_lags(spark, folder):
-    expected = exact(
-        """-- uses: accepted
-        SELECT tablename, list_sort(list((epoch_us(arrived_at) - epoch_us(ts)) / 1e6))
-        FROM accepted WHERE ts IS NOT NULL GROUP BY tablename""",
-        folder,
-    )
+    expected = exact("sorted_delivery_lags", folder)
     found = tuples(delivery.delivery_lag_quantiles(spark, folder))
     assert [row[:2] for row in found] == [(table, len(lags)) for table, lags in expected]
     for row, (_, lags) in zip(found, expected):
@@ -89,14 +63,7 @@ def test_delivery_lags(spark, folder):
 
 
 def test_channel_quantiles(spark, folder):
-    expected = exact(
-        f"""SELECT tablename, channel, list_sort(list(reading))
-        FROM (SELECT tablename, unnest(range(1, 17)) AS channel,
-                     unnest([{", ".join(CHANNELS)}]) AS reading
-              FROM sensor_readings)
-        WHERE isfinite(reading) GROUP BY ALL""",
-        folder,
-    )
+    expected = exact("sorted_channel_values", folder)
     found = tuples(readings.channel_quantiles(spark, folder))
     assert [row[:4] for row in found] == [
         (*key, len(values), values[-1]) for *key, values in expected

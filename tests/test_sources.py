@@ -15,7 +15,7 @@ from celltide import runtime
 from celltide.sources import tables
 from celltide.sources.jdbc import JdbcTable, embedded_database
 from celltide.sources.puts import HBaseClient, Put, SpoolClient, put_rows, read_spool
-from celltide.sources.tables import KeySet, Table, last_write_per
+from celltide.sources.tables import ConflictingWrite, KeySet, Table, last_write_per
 from celltide.sources.text_files import read_file_set, read_lines, write_file_set
 from celltide.sources.topics import FolderTopics, KafkaTopics, from_kafka_records
 from tests.samples import frame, tuples
@@ -76,6 +76,18 @@ def test_compaction_keeps_content_tokens_and_a_concurrent_write(spark, table):
     assert tuples(table.read()) == [("a", 2), ("b", 3)]
 
 
+def test_a_write_that_a_compaction_would_hide_fails(spark, table, monkeypatch):
+    table.append(frame(spark, [("a", 1)], PAIR))
+    table.compact()
+    # A slow writer listed the table when it was new, before another writer and the compaction.
+    listings = iter([[], table._log()])
+    with monkeypatch.context() as patch, pytest.raises(ConflictingWrite):
+        patch.setattr(Table, "_log", lambda _: next(listings))
+        table.append(frame(spark, [("b", 2)], PAIR), "slow")
+    assert table.append(frame(spark, [("b", 2)], PAIR), "slow")
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+
+
 @pytest.mark.parametrize("pushed_keys", [1, 2000])
 def test_a_key_set_reads_only_its_keys(spark, table, monkeypatch, pushed_keys):
     monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", pushed_keys)
