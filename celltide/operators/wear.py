@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import DAY, HOUR, second_start
+from celltide.functions.clock import DAY, second_start
 from celltide.operators.modes import Modes
-from celltide.operators.points import constant
 from celltide.operators.readings import per_channel
 from celltide.runtime import materialize
 
 # A forecast that lies further ahead gets no date.
 HORIZON_DAYS = 36_500
 
+# The median of fewer readings may be a spike, so it has no say in the slope. From there on a
+# day's weight grows with its readings and reaches a half at the second number.
+MIN_READINGS = 10
+HALF_WEIGHT_READINGS = 25
+
 _SERIES = ["tablename", "channel"]
 
 
@@ -22,13 +26,14 @@ def forecast_wear(
 ) -> DataFrame:
     """Per rig and channel: its drift, whether that is wear, and when it reaches ``alarm_level``.
 
-    A change of operating mode moves a channel far more than wear does, so each reading is taken
-    relative to the centre of its mode. The hourly medians of that excess ignore spikes, and a
-    line through them gives the drift. It counts as wear if it rises by ``min_z_score`` standard
-    errors. A rig has few hours to measure its own noise, so the channel's median noise over all
-    rigs is the least that is assumed. Fewer than three hours give no verdict.
+    A change of operating mode moves a channel far more than wear does, and by a different amount
+    on every rig. A day is therefore only compared with the same rig's other days in the same
+    mode. Daily medians ignore spikes, and the common slope of the modes' lines is the drift. It
+    counts as wear if it rises by ``min_z_score`` standard errors. A rig has few days to measure
+    its own noise, so the channel's median noise over all rigs is the least that is assumed.
+    A series with too few days to show any noise gets no verdict.
     """
-    trends = materialize(_trends(_hourly_excess(points, modes)))
+    trends = materialize(_trends(_daily_medians(points, modes)))
     fleet = trends.groupBy("channel").agg(F.expr("percentile_approx(noise, 0.5) AS fleet_noise"))
     z_score = "drift_per_day * sqrt(day_spread / greatest(noise, fleet_noise, 1e-12))"
     days_left = "greatest(alarm_level - level, 0) / drift_per_day"
@@ -46,7 +51,7 @@ def forecast_wear(
     )
     return assessed.select(
         *_SERIES,
-        "hours_observed",
+        "days_observed",
         second_start("last_second").alias("last_seen"),
         "level",
         "alarm_level",
@@ -58,35 +63,43 @@ def forecast_wear(
     )
 
 
-def _hourly_excess(points: DataFrame, modes: Modes) -> DataFrame:
-    centres = ", ".join(f"array({', '.join(map(constant, centre))})" for centre in modes.centres)
+def _daily_medians(points: DataFrame, modes: Modes) -> DataFrame:
+    weight = f"count(*) / (count(*) + {HALF_WEIGHT_READINGS})"
     return (
         per_channel(modes.assign(points))
-        .withColumn("usual", F.expr(f"array({centres or 'array(0D)'})[mode_no][channel - 1]"))
-        .groupBy(*_SERIES, F.expr(f"second div {HOUR}"))
+        .groupBy(*_SERIES, "mode_no", F.expr(f"second div {DAY} AS day_no"))
         .agg(
+            F.expr("count(*) AS readings"),
+            F.expr(f"IF(count(*) >= {MIN_READINGS}, {weight}, NULL) AS weight"),
             F.expr(f"avg(second) / {DAY} AS day"),
             F.expr("max(second) AS last_second"),
-            F.expr("median(reading - usual) AS excess"),
-            F.expr("avg(usual) AS usual"),
+            F.expr("median(reading) AS value"),
         )
     )
 
 
-def _trends(hours: DataFrame) -> DataFrame:
-    """Each series' line, its ``level`` at the last reading, and the variance around it."""
-    lines = hours.groupBy(*_SERIES).agg(
-        F.expr("count(*) AS hours_observed"),
+def _trends(days: DataFrame) -> DataFrame:
+    """Each series' slope, its ``level`` at the last reading, and the variance around its lines."""
+    in_mode = f"OVER (PARTITION BY {', '.join(_SERIES)}, mode_no)"
+    centred = days.selectExpr(
+        "*",
+        f"day - sum(weight * day) {in_mode} / sum(weight) {in_mode} AS x",
+        f"value - sum(weight * value) {in_mode} / sum(weight) {in_mode} AS y",
+    )
+    sums = centred.groupBy(*_SERIES).agg(
+        F.expr("count(DISTINCT day_no) AS days_observed"),
+        F.expr("count(weight) - count(DISTINCT IF(weight > 0, mode_no, NULL)) AS comparisons"),
         F.expr("max(last_second) AS last_second"),
-        F.expr("avg(day) AS mean_day"),
-        F.expr("avg(usual + excess) AS mean_level"),
-        F.expr("regr_slope(excess, day) AS drift_per_day"),
-        F.expr("regr_sxx(excess, day) AS day_spread"),
-        F.expr("regr_syy(excess, day) AS excess_spread"),
+        F.expr("sum(readings * day) / sum(readings) AS mean_day"),
+        F.expr("sum(readings * value) / sum(readings) AS mean_level"),
+        F.expr("sum(weight * x * x) AS day_spread"),
+        F.expr("sum(weight * x * y) AS xy"),
+        F.expr("sum(weight * y * y) AS yy"),
     )
-    misfit = "greatest(excess_spread - pow(drift_per_day, 2) * day_spread, 0D)"
+    lines = sums.selectExpr("*", "IF(comparisons > 0, xy / day_spread, NULL) AS drift_per_day")
+    misfit = "greatest(yy - drift_per_day * xy, 0D)"
     return lines.selectExpr(
         "*",
         f"mean_level + coalesce(drift_per_day, 0) * (last_second / {DAY} - mean_day) AS level",
-        f"IF(hours_observed > 2, {misfit} / (hours_observed - 2), NULL) AS noise",
+        f"IF(comparisons > 1, {misfit} / (comparisons - 1), NULL) AS noise",
     )

@@ -57,6 +57,11 @@ class _Commit(NamedTuple):
         deltas, kind, serial, attempt, token = marker.split("-", 4)
         return cls(int(deltas), kind, int(serial), attempt, token)
 
+    @property
+    def stream(self) -> str:
+        """The first part of a token ``<stream>-<batch>``; empty for any other write."""
+        return self.token.rpartition("-")[0]
+
     @property
     def name(self) -> str:
         return f"{self.deltas_before:010d}-{self.kind}-{self.serial:010d}-{self.attempt}"
@@ -140,13 +145,12 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """What no new read needs, for the owner's retention policy to remove.
 
-        The marker of the last delta is not listed, because a restart may replay that batch.
+        The last batch of each stream is never listed, because a restart may replay it.
         """
         log = self._log()
-        old = log[: len(log) - len(_live(log))]
-        last_delta = max((commit for commit in log if commit.kind == _DELTA), default=None)
-        markers = [self._marker(commit) for commit in old if commit != last_delta]
-        return [*map(self._folder, old), *markers]
+        last_batches = {commit.stream: commit for commit in log if commit.stream}
+        old = [c for c in log[: len(log) - len(_live(log))] if c not in last_batches.values()]
+        return [*map(self._folder, old), *map(self._marker, old)]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.name}"

@@ -88,7 +88,7 @@ class UserItemTotals(StreamJob):
 
     def start_from(self, history: DataFrame) -> None:
         """Write the totals of ``history``. Only the first call has an effect."""
-        self.table.append(self._totals(history, is_new=False), "history")
+        self.table.append(self._totals(history, is_new=False), "history-0")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return _ratings(messages).select("user_id", "item_id", "rating")

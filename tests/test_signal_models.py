@@ -98,15 +98,17 @@ def test_wear_is_told_from_mode_changes_and_spikes(spark):
     seconds = [day * 86_400 + second for day in range(20) for second in range(30)]
     days = np.array(seconds) / 86_400
 
-    def rig(name, modes, drifts):
-        matrix = 0.3 + 0.3 * modes[:, None] + random_numbers.normal(0, 0.005, (len(seconds), 16))
+    def rig(name, modes, drifts, mode_step=0.3):
+        matrix = 0.3 + mode_step * modes[:, None]
+        matrix = matrix + random_numbers.normal(0, 0.005, (len(seconds), 16))
         matrix[-3, 7] += 0.5
         for channel, per_day in drifts.items():
             matrix[:, channel - 1] += per_day * days
         return planted(spark, matrix, seconds, name)
 
     worn = rig("worn", np.arange(len(seconds)) % 2, {3: 0.002, 5: -0.002})
-    busier = rig("busier", days > 10, {})
+    # This rig moves to the louder mode halfway, and is louder in it than the other rig.
+    busier = rig("busier", days > 10, {}, mode_step=0.34)
     points = points_of(worn.union(busier))
     levels = [(name, channel, 0.588) for name in ("worn", "busier") for channel in range(1, 17)]
     alarm_levels = frame(spark, levels, "tablename STRING, channel INT, alarm_level DOUBLE")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from celltide import runtime
 from celltide.sources import tables
-from celltide.sources.jdbc import JdbcTable, embedded_database
+from celltide.sources.jdbc import JdbcTable, embedded_database, recommendation_target
 from celltide.sources.puts import HBaseClient, Put, SpoolClient, put_rows, read_spool
 from celltide.sources.tables import ConflictingWrite, KeySet, Table, last_write_per
 from celltide.sources.text_files import read_file_set, read_lines, write_file_set
@@ -59,23 +59,32 @@ def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, table):
 
 
 def test_compaction_keeps_content_tokens_and_a_concurrent_write(spark, table):
-    table.append(frame(spark, [("a", 1), ("b", 1)], PAIR), "first")
-    table.append(frame(spark, [("a", 2)], PAIR), "second")
+    table.append(frame(spark, [("a", 1), ("b", 1)], PAIR), "stream-0")
+    table.append(frame(spark, [("a", 2)], PAIR), "stream-1")
 
     def write_meanwhile(content):
-        table.append(frame(spark, [("b", 3)], PAIR), "third")
+        table.append(frame(spark, [("b", 3)], PAIR))
         return content
 
     table.compact(write_meanwhile)
     assert tuples(table.read()) == [("a", 2), ("b", 3)]
-    assert not table.append(frame(spark, [("a", 9)], PAIR), "second")
+    assert not table.append(frame(spark, [("a", 9)], PAIR), "stream-0")
     table.compact()
-    in_use = table.read().inputFiles()
-    assert len(table.superseded_paths()) == 7
-    assert not [path for path in table.superseded_paths() if any(path in file for file in in_use)]
     assert tuples(table.read()) == [("a", 2), ("b", 3)]
 
 
+def test_superseded_paths_spare_the_content_and_a_batch_that_may_be_replayed(spark, table):
+    table.append(frame(spark, [("a", 1)], PAIR), "stream-0")
+    table.append(frame(spark, [("a", 2)], PAIR), "stream-1")
+    table.append(frame(spark, [("b", 3)], PAIR))
+    table.compact()
+    superseded = table.superseded_paths()
+    assert len(superseded) == 4
+    needed = table.read().inputFiles() + table.written_by("stream-1").inputFiles()
+    assert not [path for path in superseded if any(path in file for file in needed)]
+    assert not [path for path in superseded if path.endswith("stream-1")]
+
+
 def test_a_write_that_a_compaction_would_hide_fails(spark, table, monkeypatch):
     table.append(frame(spark, [("a", 1)], PAIR))
     table.compact()
@@ -157,6 +166,13 @@ def test_a_database_table_is_replaced_in_full_but_not_by_a_failed_job(spark):
     assert tuples(target.read().where("label = 'c'")) == tuples(target.read()) == [("c", 3)]
 
 
+def test_recommendations_go_to_the_configured_database(spark):
+    url = "jdbc:mysql://db.invalid/shop"
+    with runtime.temporary_settings(spark, {"spark.celltide.jdbc.url": url}):
+        assert recommendation_target(spark, "lists").url == url
+    assert recommendation_target(spark, "lists").url == embedded_database(spark)
+
+
 def test_each_row_is_one_put_and_sending_again_changes_nothing(spark, root):
     rows = [("t", "1", "b", "x", None), ("t", "1", "a", "y", "é"), ("t", "1", "a-", "x", "")]
     cells = frame(spark, [*rows, ("u", "1", "a", "x", "2")], CELL).repartition(3)
