@@ -120,6 +120,12 @@ def view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return VIEWS[args.view](spark, args.root).read()
 
 
+def compact_view(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact a live summary, and print the paths that are no longer needed."""
+    for path in VIEWS[args.view](spark, args.root).compact():
+        print(path)
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the delivery status of every file, or the keys that are still pending."""
     audit = DeliveryAudit(spark, args.root)
@@ -255,6 +261,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_root(command)
     _add_output(command)
 
+    command = add(compact_view)
+    command.add_argument("view", choices=VIEWS)
+    _add_root(command)
+
     command = add(status)
     command.add_argument("--pending", action="store_true", help="list row keys instead of files")
     _add_root(command)

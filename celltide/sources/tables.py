@@ -124,6 +124,8 @@ class Table:
     def compact(self, rewrite: Merge | None = None) -> None:
         """Fold all writes into one, optionally passing the content through ``rewrite``."""
         log = self._log()
+        if not log or (log[-1].kind == _BASE and not rewrite):
+            return
         content = self._content(self._scan(log))
         self._commit(rewrite(content) if rewrite else content, _BASE, log)
 

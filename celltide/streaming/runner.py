@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.runtime import cached, temporary_settings
+from celltide.sources.tables import Table
 
 # Aggregation state lives on the executors' disks instead of their heaps, and a batch uploads
 # only its changes to the checkpoint.
@@ -104,6 +105,16 @@ class StreamJob(ABC):
         self.start(messages, checkpoint).awaitTermination()
         return self
 
+    def compact(self) -> list[str]:
+        """Fold the batches in the job's own tables into one, even while the job runs elsewhere.
+
+        Returns the paths that are no longer needed.
+        """
+        tables = [member for member in vars(self).values() if isinstance(member, Table)]
+        for table in tables:
+            table.compact()
+        return [path for table in tables for path in table.superseded_paths()]
+
 
 def preview(rows: DataFrame, n: int = 10) -> None:
     """Print the first rows of a batch report."""

@@ -108,6 +108,7 @@ def test_a_blank_line_can_end_its_own_file(spark, command, tmp_path):
     topics = "--topic-folder @topics --root @root"
     command(f"upload-files @data --topic rows --table t --stop-at-blank {topics}")
     command(f"follow delivery-estimates --topics rows {topics} --checkpoint @progress --once")
+    command("compact-view delivery-estimates --root @root")
     command("view delivery-estimates --root @root --output @estimates")
     estimates = tuples(spark.read.parquet(str(tmp_path / "estimates")))
     assert estimates == [("data/cut.txt", 2, 1), ("data/whole.txt", 4, 1)]

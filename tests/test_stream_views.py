@@ -1,4 +1,4 @@
-"""Neither batch boundaries, reading order, a replay nor a restart may change a stream's result."""
+"""Batch boundaries, reading order, replays and compactions must not change a stream's result."""
 
 import random
 from collections import Counter
@@ -17,7 +17,7 @@ from tests.samples import Feed, at, envelope, event, frame, messages, time_key,
 
 
 def run_in_pieces(spark, tmp_path, make_job, pieces, topics):
-    """Store the first piece and crash before saving progress; then restart with all pieces."""
+    """Store the first piece and crash before saving progress; compact; restart with all pieces."""
     feed, checkpoint = Feed(spark, tmp_path / "topics"), str(tmp_path / "progress")
     feed.deliver(pieces[0])
     crashing = make_job()
@@ -30,6 +30,7 @@ def run_in_pieces(spark, tmp_path, make_job, pieces, topics):
     crashing.handle = store_and_crash
     with pytest.raises(StreamingQueryException, match="crash"):
         crashing.catch_up(feed.topics.stream(topics), checkpoint)
+    crashing.compact()
     for piece in pieces[1:]:
         feed.deliver(piece)
     return make_job().catch_up(feed.topics.stream(topics), checkpoint)
