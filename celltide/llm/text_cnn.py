@@ -1,6 +1,6 @@
 """A convolutional text classifier (Kim, 2014) on hashed words, trained and applied in NumPy.
 
-A word's embedding is the sum of two hashed rows, one for the word and one for its first bytes, so
+A word's embedding is the sum of hashed rows, one for the word and some for its first bytes, so
 that an unseen inflection still counts. Filters of several widths slide over the whole text, each
 keeps its largest response, and a logistic layer weighs these.
 """
@@ -14,14 +14,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from celltide.llm.ragged import WHITE_SPACE, Words, byte_table, offsets_of, ranges, reduce_pieces
+from celltide.llm.ragged import (
+    WHITE_SPACE,
+    Words,
+    byte_table,
+    multipliers,
+    offsets_of,
+    ranges,
+    reduce_pieces,
+)
 from celltide.llm.rule_ensemble import sigmoid
 
 WIDTHS = (1, 2, 3)
 FILTERS = 4
 DIMENSIONS = 8
 BUCKET_BITS = 20
-STEM_BYTES = 4
+STEM_BYTES = (5, 7)
+FEATURES_PER_WORD = 1 + len(STEM_BYTES)
 
 _WORD_TABLE = byte_table(WHITE_SPACE + string.punctuation.encode())
 _PADDING = max(WIDTHS) - 1
@@ -39,10 +48,9 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def hashed_features(words: Words) -> np.ndarray:
-    """Two bucket numbers per word: for all of it, and for its stem."""
-    shift = np.uint64(64 - BUCKET_BITS)
-    whole, stem = words.hashes() >> shift, ~words.hashes(STEM_BYTES) >> shift
-    return np.column_stack([whole, stem]).astype(np.int32)
+    """A row of bucket numbers per word: for all of it, and for each of its stems."""
+    hashes = np.column_stack([words.hashes(size) for size in (None, *STEM_BYTES)])
+    return (hashes * multipliers(hashes.shape[1]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 @dataclass
@@ -118,7 +126,7 @@ class TextCnn:
         return row_of[features]
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
     def _responses(self, embedded: np.ndarray) -> np.ndarray:
         """One row per filter, one column per position at which the widest filter fits."""
@@ -140,7 +148,7 @@ class TextCnn:
         by_word = (slopes[None, :, :, None] * self.filters[:, None]).reshape(-1, DIMENSIONS)
         touched, where = np.unique(rows[windows.ravel()].ravel(), return_inverse=True)
         by_row = np.zeros((len(touched), DIMENSIONS))
-        np.add.at(by_row, where, np.repeat(by_word, 2, axis=0))
+        np.add.at(by_row, where, np.repeat(by_word, rows.shape[1], axis=0))
         by_filter = np.einsum("tf,stfd->sfd", slopes, embedded[windows]) * _filter_mask()
         optimiser.step("weights", self.weights, errors @ pooled)
         optimiser.step("intercept", self.intercept, errors.sum())

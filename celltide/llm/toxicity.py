@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from celltide.llm.corpus import binary_labels, labelled_sample, map_texts, stored, texts_of
 from celltide.llm.languages import LANGUAGES, guess_languages
 from celltide.llm.ragged import as_lists, offsets_of
-from celltide.llm.text_cnn import TextCnn, hashed_features, split_words
+from celltide.llm.text_cnn import FEATURES_PER_WORD, TextCnn, hashed_features, split_words
 
 DECISION_SCORE = 0.7
 MAX_EXAMPLES = 12_000
@@ -100,13 +100,13 @@ def _threshold(counts: np.ndarray, prior: float) -> float:
 
 def _features(texts: pa.Array) -> list:
     words = split_words(texts)
-    return [as_lists(hashed_features(words).ravel(), 2 * words.offsets)]
+    return [as_lists(hashed_features(words).ravel(), FEATURES_PER_WORD * words.offsets)]
 
 
 def _fit(examples: DataFrame) -> TextCnn:
     # Copies of one text would make its ordinary words look like evidence.
     table = examples.select("label", "features").distinct().withColumn("order", F.xxhash64("features"))
     table = table.toArrow().sort_by([("order", "ascending"), ("label", "ascending")])
-    features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, 2)
-    offsets = offsets_of(pc.list_value_length(table["features"]).to_numpy() // 2)
+    features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, FEATURES_PER_WORD)
+    offsets = offsets_of(pc.list_value_length(table["features"]).to_numpy() // FEATURES_PER_WORD)
     return TextCnn.fit(features, offsets, table["label"].to_numpy())
