@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -11,29 +13,41 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from celltide.llm.ragged import SPACE, Segments, as_binary, bytes_of, offsets_of
-
-TOKEN_ID = np.dtype("<u4")
+from celltide.llm.ragged import TOKEN_ID, SegmentCache, as_binary, bytes_of, offsets_of
 
 _SEGMENTS_PER_CALL = 256
-_CALLS_PER_BATCH = 64
+_CALLS_PER_BATCH = 16
+
+# Kinds of bytes. A lead byte starts a two-byte character, none of which is white space.
+_OTHER, _BLANK, _LEAD, _LETTER, _STOP, _VISIBLE = range(6)
+_KIND_OF_BYTE = {
+    **dict.fromkeys(range(0x21, 0x7F), _VISIBLE),
+    **dict.fromkeys(b" \n", _BLANK),
+    **dict.fromkeys(range(0xC3, 0xE0), _LEAD),
+    **dict.fromkeys(string.ascii_letters.encode(), _LETTER),
+    **dict.fromkeys(b".,;:!?#$%&*", _STOP),
+}
+_KINDS = bytes(_KIND_OF_BYTE.get(byte, _OTHER) for byte in range(256))
 
 
 class ByteTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts.
 
-    No token reaches from a visible character into a following space. Texts can thus be cut there,
-    and the library sees each distinct segment of a chunk once. The file is read on the driver and
-    travels with the tasks.
+    No token reaches from a visible character into following white space, or from a letter into
+    punctuation. Texts can thus be cut there, and the library sees only the segments that are new.
+    The file is read on the driver.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
+        self._cache = SegmentCache()
         settings = json.loads(self._definition)
         splitter = settings["pre_tokenizer"] or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         reaches_out = any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"]
+            or token["rstrip"]
+            or _safe_cuts(np.frombuffer(f"a{token['content']}".encode(), np.uint8))[2:].any()
             for token in settings["added_tokens"]
         )
         changes_text = splitter.get("add_prefix_space") or settings["normalizer"]
@@ -42,6 +56,8 @@ class ByteTokenizer:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which the library's threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
     @cached_property
@@ -57,8 +73,7 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset into them."""
         data, offsets = bytes_of(texts)
-        segments = Segments.cut(data, offsets, _safe_cuts(data))
-        return segments.expand(*self._encode_distinct(segments.distinct))
+        return self._cache.encode(data, offsets, _safe_cuts(data), self._encode_distinct)
 
     def _encode_distinct(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Call the library on runs of segments wherever the seam between two is a safe cut."""
@@ -76,8 +91,10 @@ class ByteTokenizer:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Marks each space that follows a visible ASCII character or a two-byte letter."""
-    after_visible = np.zeros(len(data), dtype=bool)
-    after_visible[1:] = (data[:-1] > SPACE) & (data[:-1] < 0x7F)
-    after_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return after_visible & (data == SPACE)
+    """Marks white space after a visible character, and sentence punctuation after a letter."""
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    ends_word, after_letter, after_visible = kinds == _BLANK, *np.zeros((2, len(data)), dtype=bool)
+    after_letter[1:] = kinds[:-1] == _LETTER
+    after_visible[1:] = kinds[:-1] >= _LETTER
+    after_visible[2:] |= kinds[:-2] == _LEAD
+    return (after_visible & ends_word) | (after_letter & (kinds == _STOP))

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from celltide.operators.shaping import broadcast_if_small
 from celltide.runtime import scratch_folder
 
-CHUNK_BYTES = 2**20
+# Arrays of this order stay in the cache and reuse memory; larger ones spend their time on page faults.
+CHUNK_BYTES = 2**19
 _ROW_BYTES = 64
 
 
@@ -29,7 +30,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text("text").alias("text"))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slice batches so that the last column holds about ``chunk_bytes``, or one longer value."""
     for batch in batches:
         sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy() + _ROW_BYTES
@@ -40,32 +41,22 @@ def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.R
 
 
 def map_chunks(
-    rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Sequence],
-    schema: StructType,
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: StructType
 ) -> DataFrame:
     """Turn each bounded chunk of ``rows`` into the columns of ``schema``, without a shuffle."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_bytes):
+        for chunk in chunks(batches):
             yield pa.record_batch(list(compute(chunk)), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(
-    rows: DataFrame,
-    compute: Callable[[pa.Array], Sequence],
-    ddl: str,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> DataFrame:
+def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], ddl: str) -> DataFrame:
     """Replace the last column of ``rows`` by the columns ``ddl`` that ``compute`` makes of it."""
     schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(ddl).fields])
-    return map_chunks(
-        rows, lambda chunk: [*chunk.columns[:-1], *compute(chunk.columns[-1])], schema, chunk_bytes
-    )
+    return map_chunks(rows, lambda chunk: [*chunk.columns[:-1], *compute(chunk.columns[-1])], schema)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

@@ -24,8 +24,6 @@ END_ID = 2
 GROUP_SIZE = 65_536
 NEARLY_FULL = 0.99
 
-# Larger chunks repeat more of their words, which are encoded once per chunk.
-_CHUNK_BYTES = 8 * 2**20
 _PIECE = "piece INT, start BIGINT, length BIGINT, ids BINARY"
 _PLACEMENT = "item BIGINT, bin BIGINT, offset BIGINT, fill BIGINT"
 
@@ -39,10 +37,11 @@ def cut_pieces(
     (little-endian unsigned 32-bit integers). Only a document's first piece can be short. An empty
     or null text is one piece that holds the end id.
     """
-    tokenizer = ByteTokenizer(tokenizer_path)
+    # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(ByteTokenizer(tokenizer_path))
 
     def cut(chunk: pa.RecordBatch) -> list:
-        ids, offsets = tokenizer.encode(chunk["text"])
+        ids, offsets = tokenizer.value.encode(chunk["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         totals = np.diff(offsets) + 1
         counts = -(-totals // capacity)
@@ -55,7 +54,7 @@ def cut_pieces(
 
     rows = texts_of(docs)
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE).fields])
-    return map_chunks(rows, cut, schema, _CHUNK_BYTES)
+    return map_chunks(rows, cut, schema)
 
 
 def pack(

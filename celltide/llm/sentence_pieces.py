@@ -1,6 +1,6 @@
 """SentencePiece BPE encoding and decoding, as vectorised merge rounds over many words at once.
 
-The distinct words of a chunk lie in one flat array of symbols. In each round every word finds its
+The new words of a chunk lie in one flat array of symbols. In each round every word finds its
 best-ranked pair by a segmented minimum, all words merge the leftmost such pair at once, and the
 arrays are compacted. Words without a pair leave. The ``sentencepiece`` library only reads the
 model file, on the driver.
@@ -9,23 +9,30 @@ model file, on the driver.
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from celltide.llm.corpus import map_texts, texts_of
-from celltide.llm.ragged import SPACE, Segments, as_binary, bytes_of, offsets_of, ranges
+from celltide.llm.ragged import (
+    SPACE,
+    TOKEN_ID,
+    SegmentCache,
+    as_binary,
+    bytes_of,
+    offsets_of,
+    ranges,
+)
 
-TOKEN_ID = np.dtype("<u4")
 WORD_MARK = "▁"
 # A round merges one pair per word, so rounds take quadratic time on an endless word.
 LONGEST_WORD_IN_ROUNDS = 512
 
-_CHUNK_BYTES = 4 * 2**20
 _NO_RANK = np.iinfo(np.int32).max
 # Texts on which a model must agree with the library. They show any other normalisation.
 _PROBES = ["  Two  spaces,\ta tab\n", "\ufb01 \uff21 e\u0301 \xa0\u200b\x01", "unbelievably 12345 🙂𐀀"]
@@ -36,8 +43,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
     The ids are the library's, between the begin and the end id; an empty text has just those two.
     """
-    model = PieceModel.load(model_path)
-    return map_texts(texts_of(docs), lambda texts: [model.encode(texts)], "ids BINARY", _CHUNK_BYTES)
+    model = _shared_model(docs, model_path)
+    return map_texts(texts_of(docs), lambda texts: [model.value.encode(texts)], "ids BINARY")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -45,20 +52,25 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     Byte pieces that form no character become U+FFFD. An id beyond the vocabulary raises.
     """
-    model = PieceModel.load(model_path)
+    model = _shared_model(encoded, model_path)
     rows = encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return map_texts(rows, lambda ids: [model.decode(ids)], "text STRING", _CHUNK_BYTES)
+    return map_texts(rows, lambda ids: [model.value.decode(ids)], "text STRING")
 
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` text, which shows what encoding loses, in one pass."""
-    model = PieceModel.load(model_path)
+    model = _shared_model(docs, model_path)
 
     def there_and_back(texts: pa.Array) -> list:
-        ids = model.encode(texts)
-        return [ids, model.decode(ids)]
+        ids = model.value.encode(texts)
+        return [ids, model.value.decode(ids)]
 
-    return map_texts(texts_of(docs), there_and_back, "ids BINARY, decoded STRING", _CHUNK_BYTES)
+    return map_texts(texts_of(docs), there_and_back, "ids BINARY, decoded STRING")
+
+
+def _shared_model(rows: DataFrame, path: str) -> Broadcast[PieceModel]:
+    """A worker keeps a broadcast value from task to task, and with it the words that it has seen."""
+    return rows.sparkSession.sparkContext.broadcast(PieceModel.load(path))
 
 
 @dataclass(frozen=True)
@@ -77,6 +89,7 @@ class PieceModel:
     surfaces: pa.Array
     is_control: np.ndarray
     starts_word: np.ndarray
+    cache: SegmentCache = field(default_factory=SegmentCache)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -130,8 +143,7 @@ class PieceModel:
         marked = [f" {text.replace(WORD_MARK, ' ')}" if text else "" for text in texts.to_pylist()]
         data, offsets = bytes_of(pa.array(marked, pa.large_string()))
         starts_word = (data == SPACE) & np.diff(data == SPACE, prepend=False)
-        words = Segments.cut(data, offsets, starts_word)
-        ids, offsets = words.expand(*self._encode_words(words.distinct))
+        ids, offsets = self.cache.encode(data, offsets, starts_word, self._encode_words)
         places = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
         ids = np.insert(ids, places, np.tile([self.begin_id, self.end_id], len(marked)))
         return as_binary(ids, offsets + 2 * np.arange(len(offsets)))

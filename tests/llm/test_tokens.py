@@ -16,7 +16,7 @@ from celltide.llm.corpus import tokenizer_file
 from tests.llm.helpers import ODD_TEXTS, by_id, documents
 
 PIECES, BYTES = tokenizer_file(queries.PIECE_BPE), tokenizer_file(queries.BYTE_BPE)
-PARTS = [*" \n\t\r▁aeé1'.\x00\xa0\x85\u3000🙂𐀀漢", "  ", " " * 19, "the", "'s", "<s>", "<|endoftext|>", "<0x41>"]
+PARTS = [*" \n\t\r▁aeé1'.,!\x00\xa0\x85\u3000🙂𐀀漢", "  ", " " * 19, "the", "'s", "<s>", "<|endoftext|>", "<0x41>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=4)).map("".join), min_size=1)
 
 
