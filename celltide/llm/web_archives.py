@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from celltide.llm import warc_records
-from celltide.llm.corpus import CHUNK_BYTES, chunks, whole_text
+from celltide.llm.corpus import CHUNK_BYTES, chunks, stored, whole_text
 from celltide.llm.warc_records import DIGEST_PREFIX, RESPONSE, REVISIT, Record
 from celltide.llm.zip_directory import (
     DEFLATED,
@@ -36,6 +36,7 @@ from celltide.llm.zip_directory import (
     data_offset,
     list_members,
 )
+from celltide.operators.shaping import broadcast_if_small
 from celltide.runtime import task_count, utc_now
 from celltide.sources import filesystem
 
@@ -57,6 +58,7 @@ RECORD = pa.schema(
 
 _WARC_NAME = "data.warc.gz"
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_REVISIT_BYTES = 200
 _MAX_GAP_BYTES = 64 * 2**10
 
 
@@ -82,7 +84,7 @@ def write_packages(
     date = f"{captured_at or utc_now():%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks(batches, CHUNK_BYTES) for row in chunk.to_pylist())
+        rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
         records = (_as_record(date, **row) for row in rows)
         for first in records:
             path = f"{target}/{uuid4().hex}.wacz"
@@ -138,9 +140,12 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     digests = rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest")
+    digests = stored(digests, "digests")
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
     # Payloads are joined by page, never by digest: one payload may fill a third of a crawl.
-    revisits = digests.distinct().join(originals, "digest").where("page_id > original")
+    revisits = digests.join(originals, "digest").where("page_id > original").distinct()
+    revisits = stored(revisits, "revisits")
+    revisits = broadcast_if_small(revisits, revisits.count(), _REVISIT_BYTES)
     kept = F.when(F.col("original").isNull(), F.col("payload"))
     return rows.join(revisits, ["page_id", "digest"], "left").select(
         "page_id", "url", "digest", "original", kept.alias("payload")
