@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -45,7 +46,8 @@ def build_session(
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether tasks run in this very process. A local cluster has executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,6 +70,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, label: str, wanted: str | None) -> str:
+    """Where a result is saved: the ``wanted`` path, or else a new one, which is logged."""
+    if wanted:
+        return wanted
+    folder = scratch_folder(spark, label)
+    logging.getLogger(__name__).warning("no output path was given: saving to %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
