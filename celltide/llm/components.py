@@ -28,7 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("lowest"))
+    # Taking the key from an aggregate gives the join a shuffle of its own, which adaptive execution
+    # can split where one node has most of the edges.
+    lowest = edges.groupBy(F.col("high").alias("node"))
+    return lowest.agg(F.min("high").alias(key), F.min("low").alias("lowest")).drop("node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

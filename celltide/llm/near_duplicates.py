@@ -8,6 +8,7 @@
    components are therefore settled exactly, by prefix filtering among their documents.
 
 Texts are never shuffled, except to pick out the candidates where these are too many to broadcast.
+Summaries are stored before they are joined back, so that adaptive execution can split a hot key.
 """
 
 from __future__ import annotations
@@ -52,7 +53,10 @@ def near_duplicate_groups(
     texts = texts_of(docs)
     signed = stored(_sign(texts, similarity, banding), "signatures")
     linkable = signed.where("size > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("set_high", "set_low").agg(F.min("doc_id").alias("first"))
+    firsts = linkable.groupBy("set_high", "set_low").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("rows")
+    )
+    firsts = stored(firsts.where("rows > 1"), "firsts")
     copies = linkable.select("doc_id", "set_high", "set_low").join(firsts, ["set_high", "set_low"])
     copies = stored(copies.where("doc_id > first").select("doc_id", "first").distinct(), "copies")
 
@@ -109,7 +113,7 @@ def _star_edges(signed: DataFrame) -> DataFrame:
         F.min_by("size", order).alias("hub_size"),
         F.count("*").alias("members"),
     )
-    edges = members.join(hubs.where("members > 1"), "bucket").where("doc_id != hub")
+    edges = members.join(stored(hubs.where("members > 1"), "hubs"), "bucket").where("doc_id != hub")
     return edges.select("doc_id", "size", "hub", "hub_size").distinct()
 
 
@@ -155,7 +159,7 @@ def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("shingle"))
     prefixes = (
-        postings.join(crossing.where("crosses"), "shingle")
+        postings.join(stored(crossing.where("crosses"), "crossing"), "shingle")
         .withColumn("rest", F.row_number().over(from_the_end).cast("long"))
         .where(100 * F.col("rest") >= similarity.percent * F.col("size"))
         .select("shingle", "doc_id", "component", "size", "rest")
@@ -169,8 +173,9 @@ def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.count("*").alias("components"),
     )
-    hopeful = prefixes.join(lists.where("components > 1"), "shingle")
+    hopeful = prefixes.join(stored(lists.where("components > 1"), "lists"), "shingle")
     hopeful = hopeful.where(similarity.allows(F.col("rest"), F.col("size"), F.col("smallest")))
+    hopeful = stored(hopeful, "hopeful")
     # Members of a shingle's largest component are never paired with each other.
     outsiders = hopeful.where("component != largest").select(
         "shingle",
