@@ -51,7 +51,8 @@ class ByteTokenizer:
             for token in settings["added_tokens"]
         )
         changes_text = splitter.get("add_prefix_space") or settings["normalizer"]
-        if not plain or reaches_out or changes_text or settings["truncation"] or settings["padding"]:
+        changes_ids = settings["truncation"] or settings["padding"]
+        if not plain or reaches_out or changes_text or changes_ids:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
 
     @cached_property

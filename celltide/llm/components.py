@@ -50,5 +50,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("points"), F.count("*").alias("edges")
+    )
     return degrees.where("points = 1 AND edges > 1").isEmpty()

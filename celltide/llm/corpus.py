@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from celltide.operators.shaping import broadcast_if_small
 from celltide.runtime import scratch_folder
 
-# Arrays of this order stay in the cache and reuse memory; larger ones spend their time on page faults.
+# Arrays of this order reuse memory; much larger ones spend their time on page faults.
 CHUNK_BYTES = 2**19
 _ROW_BYTES = 64
 
@@ -30,7 +30,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text("text").alias("text"))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Slice batches so that the last column holds about ``chunk_bytes``, or one longer value."""
     for batch in batches:
         sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy() + _ROW_BYTES
@@ -56,7 +58,9 @@ def map_chunks(
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], ddl: str) -> DataFrame:
     """Replace the last column of ``rows`` by the columns ``ddl`` that ``compute`` makes of it."""
     schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(ddl).fields])
-    return map_chunks(rows, lambda chunk: [*chunk.columns[:-1], *compute(chunk.columns[-1])], schema)
+    return map_chunks(
+        rows, lambda chunk: [*chunk.columns[:-1], *compute(chunk.columns[-1])], schema
+    )
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -81,7 +85,7 @@ def join_by_id(docs: DataFrame, narrow: DataFrame, how: str, row_bytes: int = 16
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, keep: Column | None = None
 ) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` of at most ``max_rows`` labels, chosen by a hash of the id.
+    """``doc_id``, ``label`` and ``text`` of at most ``max_rows`` labels, chosen by their hash.
 
     ``keep`` is a further condition on the text. The sample's size bounds the broadcast.
     """

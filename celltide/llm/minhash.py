@@ -70,5 +70,6 @@ class Banding:
     def bucket_keys(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of ``bands`` keys for each set that is not empty. Keys of two bands never meet."""
         signatures = np.array([self.signature(one) for one in sets if len(one)], dtype=np.uint64)
-        weighted = signatures.reshape(-1, self.bands * self.rows) * multipliers(len(self._bin_starts))
+        bins = self.bands * self.rows
+        weighted = signatures.reshape(-1, bins) * multipliers(bins)
         return mix(weighted.reshape(-1, self.bands, self.rows).sum(axis=2)).view(np.int64)

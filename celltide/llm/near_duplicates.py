@@ -67,16 +67,20 @@ def near_duplicate_groups(
     plausible = stars.where(similarity.allows(smaller, F.col("size"), F.col("hub_size")))
     components = connected_components(_confirm(plausible.select("doc_id", "hub"), sets, similarity))
 
-    unsettled = _with_component(sets.join(_unsettled(stars, components), "doc_id", "left_semi"), components)
-    overlooked = _confirm(_prefix_candidates(stored(unsettled, "unsettled"), similarity), sets, similarity)
+    unsettled = sets.join(_unsettled(stars, components), "doc_id", "left_semi")
+    unsettled = stored(_with_component(unsettled, components), "unsettled")
+    overlooked = _confirm(_prefix_candidates(unsettled, similarity), sets, similarity)
     bridges = _with_component(_with_component(overlooked, components), components, "hub", "other")
     joined = connected_components(bridges.select("component", "other"))
 
     rows = signed.select("doc_id", "size").join(copies, "doc_id", "left")
-    rows = _with_component(rows.withColumn("first", F.coalesce("first", "doc_id")), components, "first")
+    rows = rows.withColumn("first", F.coalesce("first", "doc_id"))
+    rows = _with_component(rows, components, "first")
     rows = _with_component(rows, joined, "component", "component_id")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return rows.select("doc_id", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept"))
+    return rows.select(
+        "doc_id", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept")
+    )
 
 
 def _sign(texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
@@ -88,7 +92,9 @@ def _sign(texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFra
         keys = as_lists(banding.bucket_keys(sets).ravel(), offsets_of((sizes > 0) * banding.bands))
         return [sizes, high, low, keys]
 
-    return map_texts(texts, sign, "size BIGINT, set_high BIGINT, set_low BIGINT, buckets ARRAY<BIGINT>")
+    return map_texts(
+        texts, sign, "size BIGINT, set_high BIGINT, set_low BIGINT, buckets ARRAY<BIGINT>"
+    )
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -70,10 +70,11 @@ def pack(
     Only numbers go through the rounds, and no task holds much more than ``group_size`` of them.
     """
     item = "_" * max(map(len, pieces.columns)) + "item"
-    numbered = pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
-    numbered = stored(numbered, "pieces")
+    unplaced = pieces.drop("sequence_id", "offset")
+    numbered = stored(unplaced.withColumn(item, F.monotonically_increasing_id()), "pieces")
     items = numbered.select(F.col(item).alias("item"), F.col("length").cast("long").alias("size"))
-    places = _place(items.where(F.col("size").between(1, capacity)), capacity, group_size, nearly_full)
+    items = items.where(F.col("size").between(1, capacity))
+    places = _place(items, capacity, group_size, nearly_full)
     places = places.select(F.col("item").alias(item), F.col("bin").alias("sequence_id"), "offset")
     return numbered.join(places, item, "left").drop(item)
 
@@ -81,7 +82,8 @@ def pack(
 def sequences(packed: DataFrame) -> DataFrame:
     """The training rows: per ``sequence_id`` its ``ids``, and the ``lengths`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
-    rows = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces.alias("pieces"))
+    placed = packed.where("sequence_id IS NOT NULL")
+    rows = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return rows.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 

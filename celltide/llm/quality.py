@@ -43,13 +43,16 @@ _CLASS_OF_BYTE = bytes(
 )
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> RuleEnsemble:
+def train_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> RuleEnsemble:
     """Fit rules to the ``label`` (1 for good) of at most ``max_examples`` labelled documents.
 
     Only the sample's statistics reach the driver. Null labels and labels without a document are
     ignored. Without any label, every text gets the score 0.5.
     """
-    sample = _with_statistics(labelled_sample(docs, binary_labels(labels), max_examples)).toArrow()
+    sample = labelled_sample(docs, binary_labels(labels), max_examples)
+    sample = _with_statistics(sample).distinct().toArrow()
     sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     statistics = {name: sample[name].to_numpy() for name in STATISTICS}
     return RuleEnsemble.fit(statistics, sample["label"].to_numpy())
@@ -95,7 +98,9 @@ def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
         distinct_pairs,
         top_word,
     ]
-    return [words.counts.astype(float), *(total / np.maximum(words.counts, 1) for total in per_word)]
+    return [
+        words.counts.astype(float), *(total / np.maximum(words.counts, 1) for total in per_word)
+    ]
 
 
 def _count(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -51,11 +51,13 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     size, digest = F.length("payload").cast("long"), F.sha2("payload", 256)
     ids = ["page_id", "record_type", "record_id", "refers_to_record"]
     records = stored(records.select(*ids, size.alias("size"), digest.alias("digest")), "records")
-    responses = records.where("record_type = 'response'").select("record_id", "page_id", "size", "digest")
-    responses = stored(responses.distinct(), "responses")
-    holders = responses.toDF("holder", "holder_page", "payload_bytes", "payload_digest")
-    resolved = records.join(holders, F.coalesce("refers_to_record", "record_id") == F.col("holder"), "left")
-    refers_to = F.when(F.col("refers_to_record").isNotNull(), F.col("holder_page")).alias("refers_to")
+    responses = records.where("record_type = 'response'").drop("record_type", "refers_to_record")
+    holders = stored(responses.distinct(), "responses").toDF(
+        "holder_page", "holder", "payload_bytes", "payload_digest"
+    )
+    held_by = F.coalesce("refers_to_record", "record_id")
+    resolved = records.join(holders, held_by == F.col("holder"), "left")
+    refers_to = F.expr("IF(refers_to_record IS NULL, NULL, holder_page) AS refers_to")
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
@@ -138,7 +140,9 @@ def _fold(folds: int) -> Column:
 
 def _verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def _of_kinds(kinds: Sequence[str]) -> Column:

@@ -119,7 +119,8 @@ def _tree_paths(
             ]
             gain, threshold, name = max(splits, default=(0, 0, ""))
             if gain <= 1e-3:
-                margins[inside] += _LEARNING_RATE * residuals[rows].sum() / (curvatures[rows].sum() + 1)
+                newton_step = residuals[rows].sum() / (curvatures[rows].sum() + 1)
+                margins[inside] += _LEARNING_RATE * newton_step
                 continue
             for condition in (Condition(name, False, threshold), Condition(name, True, threshold)):
                 yield (*path, condition)
@@ -127,7 +128,7 @@ def _tree_paths(
 
 
 def _best_split(values: np.ndarray, rows: np.ndarray, residuals: np.ndarray) -> tuple[float, float]:
-    """The largest drop in squared error among the sorted ``rows``, and the midpoint that gives it."""
+    """The largest drop in squared error among the sorted ``rows``, and the cut that gives it."""
     values, sums = values[rows], np.cumsum(residuals[rows])
     sizes = np.flatnonzero(values[1:] > values[:-1]) + 1
     sizes = sizes[(sizes >= _MIN_LEAF) & (sizes <= len(rows) - _MIN_LEAF)]

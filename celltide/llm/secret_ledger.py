@@ -56,7 +56,8 @@ class SecretLedger:
         wanted = F.array(*(F.lit(rule.version) for rule in self.rules))
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         text = whole_text("text")
-        blobs = versions.select(_blob(text).alias("blob"), text.alias("text")).dropDuplicates(["blob"])
+        addressed = versions.select(_blob(text).alias("blob"), text.alias("text"))
+        blobs = addressed.dropDuplicates(["blob"])
         unseen = F.coalesce(F.array_except(wanted, "seen"), wanted)
         pending = blobs.join(seen, "blob", "left").select("blob", unseen.alias("rules"), "text")
         rules, run = self.rules, f"{self.folder}/run-{uuid4().hex}"
@@ -74,7 +75,9 @@ class SecretLedger:
         A span is a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are sorted
         by start, then in the order of the rules. Findings of other rule versions are left out.
         """
-        rows = versions.select(F.struct(*keys).alias("key"), _blob(whole_text("text")).alias("blob"))
+        rows = versions.select(
+            F.struct(*keys).alias("key"), _blob(whole_text("text")).alias("blob")
+        )
         spans = F.coalesce("spans", F.array()).alias("spans")
         return rows.join(self._spans_by_blob(), "blob", "left").select("key.*", spans)
 
@@ -97,18 +100,18 @@ class SecretLedger:
     def _spans_by_blob(self) -> DataFrame:
         current = F.array(*(F.lit(rule.version) for rule in self.rules))
         found = self.entries().select("blob", F.inline("findings"))
-        found = found.withColumn("order", F.array_position(current, F.col("rule"))).where("order > 0")
+        found = found.withColumn("order", F.array_position(current, F.col("rule")))
+        found = found.where("order > 0")
         kind = F.substring_index("rule", "@", 1).alias("kind")
         ordered = F.sort_array(F.collect_set(F.struct("start", "order", "end", kind)))
-        spans = F.transform(
-            ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-        )
+        fields = ("kind", "start", "end")
+        spans = F.transform(ordered, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
         # Joined straight from a table, a blob with very many paths is split by adaptive execution.
         return stored(found.groupBy("blob").agg(spans.alias("spans")), "findings")
 
 
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """Replace each of the sorted ``spans`` by ``placeholder``, and overlapping ones by a single one.
+    """Replace each of the sorted ``spans`` by ``placeholder``, and overlapping ones by one.
 
     A text with null or no spans stays as it is.
     """
@@ -137,7 +140,7 @@ def _scan(chunk: pa.RecordBatch, rules: Sequence[Rule]) -> list[list[tuple]]:
     for rule in rules:
         version = rule.version
         rows = np.flatnonzero([version in versions for versions in unseen])
-        hinted = pc.match_substring_regex(texts.take(rows), rule.hint).to_numpy(zero_copy_only=False)
-        for row in rows[hinted].tolist():
+        hinted = pc.match_substring_regex(texts.take(rows), rule.hint)
+        for row in rows[hinted.to_numpy(zero_copy_only=False)].tolist():
             findings[row] += [(version, *span) for span in rule.spans(texts[row].as_py())]
     return findings

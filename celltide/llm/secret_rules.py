@@ -36,7 +36,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         hint="(?i)passw|secret|token|api_?key",
         group=2,
         min_length=6,
@@ -57,7 +58,8 @@ FORMAT_RULES = (
     Rule("bearer", r"\bBearer +([\w.~+/-]{20,}=*)", hint="Bearer ", group=1),
     Rule(
         "service_key",
-        r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})",
+        r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"
+        r"|[sr]k_live_[A-Za-z0-9]{16,})",
         hint="gh[pousr]_|xox[abprs]-|k_live_",
     ),
 )

@@ -35,7 +35,9 @@ LONGEST_WORD_IN_ROUNDS = 512
 
 _NO_RANK = np.iinfo(np.int32).max
 # Texts on which a model must agree with the library. They show any other normalisation.
-_PROBES = ["  Two  spaces,\ta tab\n", "\ufb01 \uff21 e\u0301 \xa0\u200b\x01", "unbelievably 12345 🙂𐀀"]
+_PROBES = [
+    "  Two  spaces,\ta tab\n", "\ufb01 \uff21 e\u0301 \xa0\u200b\x01", "unbelievably 12345 🙂𐀀"
+]
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
@@ -58,7 +60,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``decoded`` text, which shows what encoding loses, in one pass."""
+    """``doc_id``, ``ids`` and the ``decoded`` text, which shows what encoding loses."""
     model = _shared_model(docs, model_path)
 
     def there_and_back(texts: pa.Array) -> list:
@@ -69,7 +71,7 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def _shared_model(rows: DataFrame, path: str) -> Broadcast[PieceModel]:
-    """A worker keeps a broadcast value from task to task, and with it the words that it has seen."""
+    """A worker keeps a broadcast value from task to task, and with it the words it has seen."""
     return rows.sparkSession.sparkContext.broadcast(PieceModel.load(path))
 
 
@@ -134,7 +136,8 @@ class PieceModel:
             is_control=is_control,
             starts_word=is_normal & np.array([piece.startswith(WORD_MARK) for piece in pieces]),
         )
-        ours = [np.frombuffer(one, TOKEN_ID).tolist() for one in model.encode(pa.array(_PROBES)).tolist()]
+        encoded = model.encode(pa.array(_PROBES)).tolist()
+        ours = [np.frombuffer(one, TOKEN_ID).tolist() for one in encoded]
         if ours != library.encode(_PROBES, add_bos=True, add_eos=True, num_threads=1):
             raise ValueError(f"{path} is not a BPE model that leaves text as it is")
         return model
@@ -170,7 +173,7 @@ class PieceModel:
         data, offsets = bytes_of(words)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         offsets = offsets_of((data & 0xC0) != 0x80)[offsets]
-        symbol_of = np.arange(self.size, self.size + max(self.characters[-1], points.max(initial=0)) + 1)
+        symbol_of = self.size + np.arange(max(self.characters[-1], points.max(initial=0)) + 1)
         symbol_of[self.characters] = self.character_ids
         symbols = self._merge_all(symbol_of[points], offsets)
         return self._fall_back_to_bytes(symbols[symbols >= 0], offsets_of(symbols >= 0)[offsets])

@@ -19,12 +19,14 @@ from celltide.runtime import scratch_folder
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove the documents that the quality rules reject."""
-    return _without(docs, judge_quality(docs, table(spark, folder, "labels")).where("predicted = 0"))
+    verdicts = judge_quality(docs, table(spark, folder, "labels"))
+    return _without(docs, verdicts.where("predicted = 0"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove the documents that reach their language's toxicity threshold."""
-    return _without(docs, judge_toxicity(docs, table(spark, folder, "labels")).where("predicted = 1"))
+    verdicts = judge_toxicity(docs, table(spark, folder, "labels"))
+    return _without(docs, verdicts.where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +43,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     text = F.when(found, redact(whole_text("text"), F.col(spans))).otherwise(F.col("text"))
     rows = rows.withColumn("text", text)
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(found, F.length("text")).otherwise(F.col("n_chars")))
+        rows = rows.withColumn(
+            "n_chars", F.when(found, F.length("text")).otherwise(F.col("n_chars"))
+        )
     return rows.drop(spans)
 
 

@@ -140,7 +140,9 @@ class TextCnn:
         rows, offsets = _padded(rows, offsets)
         embedded = self._embed(rows)
         responses = self._responses(embedded)
-        winners = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])])
+        winners = np.array(
+            [a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])]
+        )
         pooled = np.maximum(responses[np.arange(len(responses)), winners], 0)
         errors = (sigmoid(pooled @ self.weights + self.intercept) - labels) / len(labels)
         slopes = errors[:, None] * self.weights * (pooled > 0)
@@ -154,7 +156,7 @@ class TextCnn:
         optimiser.step("intercept", self.intercept, errors.sum())
         optimiser.step("biases", self.biases, slopes.sum(axis=0))
         optimiser.step("filters", self.filters, by_filter)
-        # Plain descent moves a word only as far as it is to blame, which keeps rare words near zero.
+        # Plain descent moves a word only as far as it is to blame, so rare words stay near zero.
         self.embeddings[touched] -= (0.1 * by_row * (touched > 0)[:, None]).astype(np.float32)
 
 
@@ -164,7 +166,8 @@ class _Adam:
 
     def step(self, name: str, values: np.ndarray, gradient: np.ndarray) -> None:
         count, mean, square = self._moments.get(name, (0, 0.0, 0.0))
-        count, mean, square = count + 1, 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        count += 1
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         self._moments[name] = count, mean, square
         change = mean / (1 - 0.9**count) / (np.sqrt(square / (1 - 0.99**count)) + 1e-4)
         values -= (self._rate * change).astype(values.dtype)

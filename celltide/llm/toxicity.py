@@ -81,7 +81,7 @@ def calibrate(labelled: DataFrame) -> dict[str, float]:
 
 
 def calibrated_score(thresholds: dict[str, float]) -> Column:
-    """From ``language`` and ``margin`` to a score that is :data:`DECISION_SCORE` at the threshold."""
+    """The score of a ``margin``; at its ``language``'s threshold it is :data:`DECISION_SCORE`."""
     by_language = F.create_map(*(F.lit(part) for entry in thresholds.items() for part in entry))
     beyond = F.col("margin") - by_language[F.col("language")]
     return 1 / (1 + F.exp(-beyond - math.log(DECISION_SCORE / (1 - DECISION_SCORE))))
@@ -105,7 +105,8 @@ def _features(texts: pa.Array) -> list:
 
 def _fit(examples: DataFrame) -> TextCnn:
     # Copies of one text would make its ordinary words look like evidence.
-    table = examples.select("label", "features").distinct().withColumn("order", F.xxhash64("features"))
+    table = examples.select("label", "features").distinct()
+    table = table.withColumn("order", F.xxhash64("features"))
     table = table.toArrow().sort_by([("order", "ascending"), ("label", "ascending")])
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, FEATURES_PER_WORD)
     offsets = offsets_of(pc.list_value_length(table["features"]).to_numpy() // FEATURES_PER_WORD)

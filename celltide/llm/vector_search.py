@@ -41,8 +41,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. The score is
     the Euclidean distance in double precision; ties go to the smaller id. The rotations are learned
-    on at most ``sample_rows`` rows, but every row is indexed. In each shard the Hamming radius grows
-    until it holds ``candidates`` codes, and every code within it is reranked.
+    on at most ``sample_rows`` rows, but every row is indexed. In each shard the Hamming radius
+    grows until it holds ``candidates`` codes, and every code within it is reranked.
 
     Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
     number, or has another length than most. An id that is repeated is reported once, by its nearest

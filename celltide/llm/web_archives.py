@@ -91,7 +91,8 @@ def write_packages(
             more = itertools.islice(records, records_per_package - 1)
             yield _batch([(path, _write_package(path, itertools.chain([first], more)))], PACKAGE)
 
-    listing = _with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(PACKAGE))
+    rows = _with_originals(pages, min_revisit_bytes)
+    listing = rows.mapInArrow(write, from_arrow_schema(PACKAGE))
     listing.write.parquet(f"{target}/listing")
     return spark.read.schema(listing.schema).parquet(f"{target}/listing")
 
@@ -205,7 +206,8 @@ def _locations(path: str) -> Iterator[tuple]:
                 offset, length = int(entry["offset"]), int(entry["length"])
                 if warc is None or warc.method != STORED or not 0 <= offset <= warc.size - length:
                     raise ArchiveError(f"{path}: {entry} is not within a stored member")
-                yield path, entry.get("url"), entry.get("digest"), starts[warc.name] + offset, length
+                position = starts[warc.name] + offset
+                yield path, entry.get("url"), entry.get("digest"), position, length
 
 
 def _lines(file: pa.NativeFile, member: Member, start: int) -> Iterator[bytes]:

@@ -13,7 +13,9 @@ from celltide.runtime import small_frame
 
 # Extra columns that are named like those which the operators use inside.
 CLASHING = ("size", "score", "label", "blob", "spans", "component", "item", "margin", "words")
-ODD_TEXTS = [None, "", " \t\n", "one", "Twice told", "Twice told", "ß 漢字 🙂 \x00 ▁x", "long " * 40_000]
+ODD_TEXTS = [
+    None, "", " \t\n", "one", "Twice told", "Twice told", "ß 漢字 🙂 \x00 ▁x", "long " * 40_000
+]
 
 
 def documents(spark, texts, ids=None):

@@ -24,7 +24,9 @@ def exact(one, other):
 
 def overlapping(size):
     words = prose(size, 3 * size)
-    return [(" ".join(words[:size]), " ".join(words[n * size // 4 :][: 2 * size])) for n in range(5)]
+    return [
+        (" ".join(words[:size]), " ".join(words[n * size // 4 :][: 2 * size])) for n in range(5)
+    ]
 
 
 def test_short_texts_are_compared_exactly(spark):
@@ -47,17 +49,25 @@ def test_empty_sets(spark):
 def test_overlapping_parts_merge_to_the_sketch_of_the_whole(spark):
     words = prose(1, 3_000)
     parts = [(None, " ".join(words[at : at + 104])) for at in range(0, 2_996, 100)]
-    rows = small_frame(spark, [*parts, (None, None), (1, " ".join(words))], "branch INT, text STRING")
-    merged = fingerprints.merge_groups(rows.withColumn("sketch", fingerprints.sketch("text")), ["branch"])
+    rows = small_frame(
+        spark, [*parts, (None, None), (1, " ".join(words))], "branch INT, text STRING"
+    )
+    merged = fingerprints.merge_groups(
+        rows.withColumn("sketch", fingerprints.sketch("text")), ["branch"]
+    )
     found = by_id(merged, "branch")
-    assert found[None].sketch == found[1].sketch and len(found[1].sketch) == fingerprints.SKETCH_SIZE
+    assert found[None].sketch == found[1].sketch and len(
+        found[1].sketch
+    ) == fingerprints.SKETCH_SIZE
 
 
 def test_odd_rows_need_no_python(spark):
     rows = fingerprints.fingerprint_documents(documents(spark, ODD_TEXTS))
     restored = fingerprints.from_text(fingerprints.to_text(F.col("sketch")))
     found = by_id(rows.withColumn("restored", restored))
-    assert [found[n].n_shingles for n in range(len(ODD_TEXTS))] == [len(shingles(t)) for t in ODD_TEXTS]
+    assert [
+        found[n].n_shingles for n in range(len(ODD_TEXTS))
+    ] == [len(shingles(t)) for t in ODD_TEXTS]
     assert all(row.sketch == row.restored for row in found.values())
     assert found[4].sketch == found[5].sketch
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()

@@ -24,10 +24,10 @@ LINKS = "<ul>" + "<li><a href='/x'>Another story that you may like, too</a></li>
         f"<article>{STORY}<div class='ad-slot'>Buy now, pay later.</div><aside>{CHATTER}</aside>",
         f"<div class='cookieNotice'>{CHATTER}</div><div class='post'>{STORY}{LINKS}</div>",
         f"<div class='layout with-sidebar'><div>{STORY}</div><div class='sidebar'>{CHATTER}</div>",
-        f"<form id='all'><div class='content'>{STORY}</div><div class='footer'>Imprint</div></form>",
+        f"<form><div class='content'>{STORY}</div><div class='footer'>Imprint</div></form>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr class='b'><td>Imprint</table>",
         f"<header><h1>Daily</h1></header><article><header><h1>Flood</h1></header><div><p>{FIRST}"
-        f"<p><b>{SECOND}</div><form><label>Name</label><textarea>Say it</textarea></form></article>",
+        f"<p><b>{SECOND}</div><form><label>Name</label><textarea>Say</textarea></form></article>",
         f"<title>x</title><script>var a='</p><p>no';</script><!-- <p>no</p> -->{STORY}<p hidden>no",
     ],
 )
@@ -40,18 +40,22 @@ def test_blocks_on_one_tag_path_share_their_fate():
 
 
 def test_references_white_space_and_inline_markup():
-    html = "<p title='a>b'> Fish &amp;\n chips,&#32;<i>sal</i>ted&nbsp; &lt;p&gt; 1 < 2.<br>Next.</p>"
+    html = "<p title='a>b'> Fish &amp;\n"
+    html += " chips,&#32;<i>sal</i>ted&nbsp; &lt;p&gt; 1 < 2.<br>Next.</p>"
     assert main_text(html) == "Fish & chips, salted <p> 1 < 2.\nNext."
 
 
 def test_short_blocks_within_the_article_stay():
-    html = f"<div>{STORY}<h2>After</h2><ul><li>Mud<li>Ducks</ul><blockquote><p>Wet</blockquote></div>"
+    html = f"<div>{STORY}<h2>After</h2><ul><li>Mud<li>Ducks</ul>"
+    html += "<blockquote><p>Wet</blockquote></div>"
     assert main_text(html) == f"{EXPECTED}\nAfter\nMud\nDucks\nWet"
 
 
 def test_odd_pages(spark):
     long = "<p>" + "word, " * 200_000
-    htmls = [None, "", f"<nav>{CHATTER}</nav>", "<div>" * 20_000 + "deep", long, "<a href='", "bare"]
+    htmls = [
+        None, "", f"<nav>{CHATTER}</nav>", "<div>" * 20_000 + "deep", long, "<a href='", "bare"
+    ]
     rows = [(number, None, html) for number, html in enumerate(htmls)]
     found = extract_main_text(pages(spark, [*rows, rows[-1], (None, "u", "🙂")])).collect()
     texts = ["", "", "", "deep", long[3:-1], "", "bare", "bare", "🙂"]

@@ -41,7 +41,9 @@ def test_signatures_agree_as_often_as_sets_overlap():
     for size in (12, 60, 2_000):
         pairs = [prose(seed, size + size // 4) for seed in range(40)]
         texts = [" ".join(part) for words in pairs for part in (words[:size], words[size // 4 :])]
-        signatures = np.array([Banding().signature(one) for one in shingle_sets(pa.array(texts), 5)])
+        signatures = np.array(
+            [Banding().signature(one) for one in shingle_sets(pa.array(texts), 5)]
+        )
         one, other = map(shingles, texts[:2])
         agreement = (signatures[::2] == signatures[1::2]).mean()
         assert agreement == pytest.approx(len(one & other) / len(one | other), abs=0.02)
@@ -56,10 +58,14 @@ def test_groups_equal_brute_force(spark, banding):
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
-    texts = [*ODD_TEXTS, "TWICE\ttold", "É", "é", "a b c d e f g", "a b c d e f g h", "a b c d e f x"]
+    texts = [
+        *ODD_TEXTS, "TWICE\ttold", "É", "é", "a b c d e f g", "a b c d e f g h", "a b c d e f x"
+    ]
     docs = documents(spark, [*texts, texts[5], "one"], [*range(len(texts)), 5, None])
     expected = [*brute_force(texts), (5, 1, 4, False), (None, 1, None, True)]
-    assert sorted(map(tuple, near_duplicate_groups(docs).collect()), key=repr) == sorted(expected, key=repr)
+    assert sorted(
+        map(tuple, near_duplicate_groups(docs).collect()), key=repr
+    ) == sorted(expected, key=repr)
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 

@@ -42,7 +42,9 @@ def test_every_item_goes_to_the_fullest_bin_that_takes_it(sizes):
 def test_later_rounds_merge_the_leftovers_of_small_groups(spark):
     generator = random.Random(1)
     sizes = [generator.randint(1, 12) for _ in range(600)]
-    pieces = small_frame(spark, [(size, 5, 5) for size in sizes], "length INT, item INT, offset INT")
+    pieces = small_frame(
+        spark, [(size, 5, 5) for size in sizes], "length INT, item INT, offset INT"
+    )
     packed = packing.pack(pieces, capacity=100, group_size=8).collect()
     assert sorted(row.length for row in packed) == sorted(sizes)
     assert sequence_count(packed, 100) <= 1.3 * bins_of_one_task(sizes, 100) < len(sizes) / 8
@@ -50,7 +52,9 @@ def test_later_rounds_merge_the_leftovers_of_small_groups(spark):
 
 def test_unusable_lengths_get_no_place(spark):
     pieces = small_frame(spark, [(None,), (0,), (11,), (10,)], "length INT")
-    assert {row.length: row.offset for row in packing.pack(pieces, 10).collect()} == {None: None, 0: None, 11: None, 10: 0}
+    assert {
+        row.length: row.offset for row in packing.pack(pieces, 10).collect()
+    } == {None: None, 0: None, 11: None, 10: 0}
 
 
 def test_sequences_hold_the_ids_of_odd_and_repeated_rows(spark):
@@ -70,7 +74,9 @@ def test_sequences_hold_the_ids_of_odd_and_repeated_rows(spark):
 
 
 def test_the_corpus_is_cut_as_stated_and_packed_tightly(spark, dataset):
-    rows, library, expected = queries.packed_sequences(spark, dataset).collect(), Tokenizer.from_file(TOKENIZER), []
+    rows, library, expected = queries.packed_sequences(
+        spark, dataset
+    ).collect(), Tokenizer.from_file(TOKENIZER), []
     for doc in queries.table(spark, dataset, "documents").collect():
         ids = np.array([*library.encode(doc.text, add_special_tokens=False).ids, 2], "<u4")
         edges = [0, *range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)]

@@ -43,10 +43,17 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, root):
     assert ledger.update(history(spark, old)).count() == 2
     assert ledger.update(versions).count() == 1
     assert ledger.update(versions).count() == 0
-    rules = [RULES[0], replace(RULES[1], min_length=19), Rule("pin", "pin ([0-9]+)", "pin", group=1)]
+    rules = [
+        RULES[0], replace(RULES[1], min_length=19), Rule("pin", "pin ([0-9]+)", "pin", group=1)
+    ]
     newer = SecretLedger(spark, root, rules)
-    assert [row.rules for row in newer.update(versions).collect()] == [[r.version for r in rules[1:]]] * 3
-    found = {row[:2]: [s.kind for s in row.spans] for row in newer.findings(versions, ["path", "blob"]).collect()}
+    assert [
+        row.rules for row in newer.update(versions).collect()
+    ] == [[r.version for r in rules[1:]]] * 3
+    found = {
+        row[:2]: [s.kind for s in row.spans]
+        for row in newer.findings(versions, ["path", "blob"]).collect()
+    }
     access = dict.fromkeys([("a", 1), ("b", 1), (None, None)], ["access"])
     assert found == {**access, ("a", 2): [], ("b", 2): ["pin"]}
 
@@ -62,16 +69,28 @@ def test_overlapping_spans_are_redacted_once(spark, root):
     docs = documents(spark, [f"é token={HEX}x, {ACCESS}", f"{HEX} end", "clean", None])
     ledger = SecretLedger(spark, root)
     ledger.update(docs)
-    rows = by_id(ledger.with_spans(docs, "found").select("doc_id", redact(F.col("text"), F.col("found"), "#")))
+    rows = by_id(
+        ledger.with_spans(docs, "found").select(
+            "doc_id", redact(F.col("text"), F.col("found"), "#")
+        )
+    )
     assert [rows[n][1] for n in range(4)] == ["é token=#, #", "# end", "clean", None]
 
 
 def test_the_corpus_equals_a_plain_search(spark, dataset):
-    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)"""
+    assign += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = by_id(queries.document_secrets(spark, dataset))
     for doc in queries.table(spark, dataset, "documents").collect():
-        lists = [[(k, *m.span(1)) for m in re.finditer(p, doc.text) if len(m[1]) >= n] for k, p, n in kinds]
-        base = ",".join("%s:%d:%d" % span for span in sorted(sum(lists, []), key=lambda span: span[1]))
-        assert found[doc.doc_id][1:] == (*map(len, lists), hashlib.sha256(base.encode()).hexdigest(), base)
+        lists = [
+            [(k, *m.span(1)) for m in re.finditer(p, doc.text) if len(m[1]) >= n]
+            for k, p, n in kinds
+        ]
+        base = ",".join(
+            "%s:%d:%d" % span for span in sorted(sum(lists, []), key=lambda span: span[1])
+        )
+        assert found[doc.doc_id][1:] == (
+            *map(len, lists), hashlib.sha256(base.encode()).hexdigest(), base
+        )
     assert any(row.spans for row in found.values())

@@ -16,7 +16,16 @@ from celltide.llm.corpus import tokenizer_file
 from tests.llm.helpers import ODD_TEXTS, by_id, documents
 
 PIECES, BYTES = tokenizer_file(queries.PIECE_BPE), tokenizer_file(queries.BYTE_BPE)
-PARTS = [*" \n\t\r▁aeé1'.,!\x00\xa0\x85\u3000🙂𐀀漢", "  ", " " * 19, "the", "'s", "<s>", "<|endoftext|>", "<0x41>"]
+PARTS = [
+    *" \n\t\r▁aeé1'.,!\x00\xa0\x85\u3000🙂𐀀漢",
+    "  ",
+    " " * 19,
+    "the",
+    "'s",
+    "<s>",
+    "<|endoftext|>",
+    "<0x41>",
+]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=4)).map("".join), min_size=1)
 
 
@@ -36,7 +45,9 @@ def as_ids(data):
 
 def assert_same_pieces(pieces, texts):
     model, library = pieces
-    encoded, expected = model.encode(pa.array(texts)), library.encode(texts, add_bos=True, add_eos=True)
+    encoded, expected = model.encode(pa.array(texts)), library.encode(
+        texts, add_bos=True, add_eos=True
+    )
     assert list(map(as_ids, encoded.to_pylist())) == expected
     assert model.decode(encoded) == library.decode(expected)
 
@@ -48,11 +59,17 @@ def test_pieces_equal_the_library(pieces, texts):
 
 
 def test_endless_words_equal_the_library(pieces):
-    assert_same_pieces(pieces, ["a" * 30_001, " " * 2_003 + "x", "international漢🙂" * 900, "ab" * 256])
+    assert_same_pieces(
+        pieces, ["a" * 30_001, " " * 2_003 + "x", "international漢🙂" * 900, "ab" * 256]
+    )
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 198, 172, 28705])), min_size=1))
+@given(
+    st.lists(
+        st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 198, 172, 28705])), min_size=1
+    )
+)
 def test_any_ids_decode_like_the_library(pieces, lists):
     model, library = pieces
     encoded = pa.array([np.array(ids, "<u4").tobytes() for ids in lists])
@@ -76,7 +93,9 @@ def test_other_tokenizers_are_refused():
 def test_odd_rows_encode_and_decode(spark):
     encoded = sentence_pieces.encode(documents(spark, ODD_TEXTS), PIECES)
     decoded = by_id(sentence_pieces.decode(encoded, PIECES))
-    assert [decoded[n].text for n in range(len(ODD_TEXTS))] == [(t or "").replace("▁", " ") for t in ODD_TEXTS]
+    assert [
+        decoded[n].text for n in range(len(ODD_TEXTS))
+    ] == [(t or "").replace("▁", " ") for t in ODD_TEXTS]
     assert as_ids(by_id(encoded)[0].ids) == [1, 2]
     assert sentence_pieces.round_trip(documents(spark, []), PIECES).count() == 0
 
@@ -86,4 +105,6 @@ def test_the_corpus_round_trip_equals_the_library(spark, dataset, pieces):
     for doc in queries.table(spark, dataset, "documents").collect():
         ids = pieces[1].encode(doc.text, add_bos=True, add_eos=True)
         payloads = np.array(ids, "<u4").tobytes(), pieces[1].decode(ids).encode()
-        assert found[doc.doc_id][1:] == (len(ids), *(hashlib.sha256(p).hexdigest() for p in payloads))
+        assert found[doc.doc_id][1:] == (
+            len(ids), *(hashlib.sha256(p).hexdigest() for p in payloads)
+        )

@@ -10,7 +10,9 @@ from celltide.runtime import small_frame
 
 
 def vectors(spark, rows):
-    return small_frame(spark, [(*row, 0) for row in rows], "vec_id BIGINT, embedding ARRAY<FLOAT>, shard INT")
+    return small_frame(
+        spark, [(*row, 0) for row in rows], "vec_id BIGINT, embedding ARRAY<FLOAT>, shard INT"
+    )
 
 
 def recall(found, points, asked):
@@ -18,8 +20,12 @@ def recall(found, points, asked):
     for query in asked:
         distances = np.sqrt(np.square(points - points[query]).sum(axis=1))
         own = sorted((row.rank, row.score, row.vec_id) for row in found if row.query_id == query)
-        assert [row[0] for row in own] == list(range(1, 11)) and own == sorted(own, key=lambda r: r[1:])
-        assert [row[1] for row in own] == pytest.approx(distances[[row[2] for row in own]], rel=1e-12)
+        assert [row[0] for row in own] == list(range(1, 11)) and own == sorted(
+            own, key=lambda r: r[1:]
+        )
+        assert [row[1] for row in own] == pytest.approx(
+            distances[[row[2] for row in own]], rel=1e-12
+        )
         hits += len({row[2] for row in own} & set(np.argsort(distances)[1:11].tolist()))
     return hits / (10 * len(asked))
 
@@ -31,19 +37,27 @@ def test_probing_finds_every_code_within_a_radius():
     for code in codes[:5]:
         distances = np.bitwise_count(codes ^ code).sum(axis=1)
         for radius in (0, 7, 8, 31, 45, 128):
-            assert index.within(code, radius).tolist() == np.flatnonzero(distances <= radius).tolist()
-        assert index.nearest(code, 50).tolist() == np.flatnonzero(distances <= np.sort(distances)[49]).tolist()
+            assert index.within(code, radius).tolist() == np.flatnonzero(
+                distances <= radius
+            ).tolist()
+        assert index.nearest(code, 50).tolist() == np.flatnonzero(
+            distances <= np.sort(distances)[49]
+        ).tolist()
 
 
 def test_recall_over_several_shards_and_blocks(spark):
     points = np.random.default_rng(1).normal(size=(12_000, 64)).astype(np.float32)
     table = vectors(spark, list(enumerate(points.tolist())))
-    found = nearest_neighbours(table, table.where("vec_id < 30"), candidates=400, shard_rows=6_000, block_queries=16)
+    found = nearest_neighbours(
+        table, table.where("vec_id < 30"), candidates=400, shard_rows=6_000, block_queries=16
+    )
     assert recall(found.collect(), points.astype(float), range(30)) >= 0.9
 
 
 def test_ties_repeats_and_unusable_vectors(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]
+    ]
     rows = [(0, [1.0, 0.0]), (9, [1.0, 3.0]), (8, [1.0, 3.0]), (8, [1.0, 3.0]), (None, [1.0, 0.0])]
     table = vectors(spark, [*rows, *enumerate(unusable, 20)])
     found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 20"))
@@ -54,6 +68,8 @@ def test_ties_repeats_and_unusable_vectors(spark):
 
 def test_recall_on_the_embeddings(spark, datasets):
     folder = str(datasets / "sf0.1")
-    points = np.array([row.embedding for row in sorted(queries.table(spark, folder, "embeddings").collect())])
+    points = np.array(
+        [row.embedding for row in sorted(queries.table(spark, folder, "embeddings").collect())]
+    )
     found = queries.embedding_neighbours(spark, folder).collect()
     assert recall(found, points, range(0, len(points), 100)) >= 0.95

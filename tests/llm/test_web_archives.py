@@ -53,7 +53,9 @@ def test_round_trip_with_revisits_and_odd_rows(spark, root):
         (6, "u", "x" * 99),
         (8, "u", "long " * 600_000),
     ]
-    packages = web_archives.write_packages(pages(spark, rows).coalesce(1), root, records_per_package=2)
+    packages = web_archives.write_packages(
+        pages(spark, rows).coalesce(1), root, records_per_package=2
+    )
     assert sum(row.records for row in packages.collect()) == len(rows)
     records = read_back(packages).collect()
     responses = {one.record_id: one for one in records if one.record_type == "response"}
@@ -68,7 +70,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, root):
 
 
 def test_a_foreign_package_is_read_by_its_index(spark, tmp_path):
-    record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: u\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: u\r\n"
+    record += b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
     entry = {"url": "u", "filename": "a.warc", "offset": "7", "length": str(len(record))}
     index = gzip.compress(f"!meta 0 {{}}\nu 2020 {json.dumps(entry)}\n".encode())
     for name, method in (("good", zipfile.ZIP_STORED), ("bad", zipfile.ZIP_DEFLATED)):
@@ -76,8 +79,13 @@ def test_a_foreign_package_is_read_by_its_index(spark, tmp_path):
             # The damaged bytes around the record are never read.
             package.writestr("archive/a.warc", b"damaged" + record + b"damaged", method)
             package.writestr("indexes/index.cdx.gz", index)
-    good, bad = (small_frame(spark, [(str(tmp_path / n),), (None,)], "package STRING") for n in ("good", "bad"))
-    assert [(one.url, one.payload) for one in read_back(good.union(good)).collect()] == [("u", b"hi")]
+    good, bad = (
+        small_frame(spark, [(str(tmp_path / n),), (None,)], "package STRING")
+        for n in ("good", "bad")
+    )
+    assert [
+        (one.url, one.payload) for one in read_back(good.union(good)).collect()
+    ] == [("u", b"hi")]
     with pytest.raises(PythonException, match="not within a stored member"):
         read_back(bad).collect()
 
