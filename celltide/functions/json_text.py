@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,35 +15,49 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_MARK = f"m{token_hex(8)}"
+# The line feed keeps a string that was left open from running on.
+_AFTER_OBJECT = f'\n,{{"{_MARK}":true}}'
+
 # Everything up to the next number that stands outside a string, and then that number.
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _NUMBER_AS_VALUE = r'"\s*+:\s*+[0-9-]'
 
 
-def parse_objects(text: Column | str, fields: str, count: Column | int = 1) -> Column:
-    """Parse exactly ``count`` comma-separated JSON objects into an array of structs, else null.
+def parse_object(text: Column | str, fields: str) -> Column:
+    """Parse one complete JSON object whose ``fields`` have the declared types, else null."""
+    return F.get(_parse_framed(as_column(text), fields, F.lit(1)), 0)
+
+
+def parse_lines(text: Column | str, fields: str) -> Column:
+    """Parse a text whose every line is one complete JSON object into an array, else null."""
+    text = as_column(text)
+    lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+    return _parse_framed(F.replace(text, F.lit("\n"), F.lit(f"{_AFTER_OBJECT},")), fields, lines)
+
+
+def _parse_framed(listed: Column, fields: str, count: Column) -> Column:
+    """Parse ``count`` objects in one go, each of which must be followed by the mark.
 
     On its own ``from_json`` ignores whatever follows the first value and returns half-filled
-    structs for broken input. Here the text is parsed inside a frame whose closing mark is only
-    reached if the text is complete and nothing follows it.
+    structs for broken input. The mark only turns up in its place if the object before it is
+    complete and stands alone, and no input can forge it or the frame's name.
     """
-    framed = F.concat(F.lit('{"objects":['), as_column(text), F.lit('\n],"closed":true}'))
-    schema = f"objects ARRAY<STRUCT<{fields}>>, closed BOOLEAN, corrupt STRING"
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), listed, F.lit(f"{_AFTER_OBJECT}]}}"))
+    schema = f"{_MARK} ARRAY<STRUCT<{fields}, {_MARK} BOOLEAN>>, corrupt STRING"
 
     def whole(frame: Column) -> Column:
-        objects = frame["objects"]
-        intact = frame["closed"] & frame["corrupt"].isNull() & (F.size(objects) == count)
-        return F.when(intact & F.forall(objects, F.isnotnull), objects)
+        entries = frame[_MARK]
+        marks = F.filter(entries, lambda entry, at: (at % 2 == 1) & entry[_MARK])
+        objects = F.filter(entries, lambda entry, at: (at % 2 == 0) & entry.isNotNull())
+        counts_agree = (F.size(marks) == count) & (F.size(objects) == count)
+        intact = frame["corrupt"].isNull() & (F.size(entries) == 2 * count) & counts_agree
+        return F.when(intact, F.transform(objects, lambda entry: entry.dropFields(_MARK)))
 
     # The one-element array binds the parse to a name, so that it runs once.
     return F.get(F.transform(F.array(F.from_json(framed, schema, _STRICT)), whole), 0)
 
 
-def parse_object(text: Column | str, fields: str) -> Column:
-    """Parse one complete JSON object whose ``fields`` have the declared types, else null."""
-    return F.get(parse_objects(text, fields), 0)
-
-
 def has_bare_numbers(text: Column | str) -> Column:
     """Whether some field of the JSON text may hold an unquoted number."""
     return as_column(text).rlike(_NUMBER_AS_VALUE)

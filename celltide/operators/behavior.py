@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import MINUTE, parse_time, period_number, seconds_between
-from celltide.functions.json_text import parse_objects
+from celltide.functions.json_text import parse_lines
 from celltide.functions.text import parse_id, to_int32, utf8_text
 from celltide.operators.cells import VERSION_ORDER, pivot_cells
 from celltide.operators.ordering import with_next, with_position
@@ -146,10 +146,7 @@ def scanned_events(scanned: DataFrame) -> DataFrame:
 
 
 def _with_scanned_cells(scanned: DataFrame) -> DataFrame:
-    # One parse per row instead of per line. The line feed stays, so no string can run across it.
-    listed = F.expr(r"replace(cells_text, '\n', '\n,')")
-    lines = F.expr(r"octet_length(cells_text) - octet_length(replace(cells_text, '\n')) + 1")
-    return with_parsed(scanned, cells=parse_objects(listed, _SCANNED_CELL, lines))
+    return with_parsed(scanned, cells=parse_lines("cells_text", _SCANNED_CELL))
 
 
 def stored_events(versions: DataFrame) -> DataFrame:
