@@ -50,7 +50,8 @@ def also_rated(
     busiest = degrees.where(f"degree > {long_list}").orderBy(F.desc("degree"), "user_id")
     masked = [f"{row.user_id}L" for row in busiest.take(MASK_BITS)]
     bit = f"array_position(array({', '.join(masked)}), user_id)" if masked else "0"
-    links = pairs.join(degrees, "user_id").selectExpr("*", f"int({bit}) AS bit")
+    links = salted_join(pairs, degrees, ["user_id"], ["item_id"])
+    links = links.selectExpr("*", f"int({bit}) AS bit")
     items = materialize(
         links.groupBy("item_id").agg(
             F.expr("count(*) AS audience"),
@@ -86,15 +87,16 @@ def _count_from_lists(
     total = items.selectExpr("coalesce(sum(work), 0)").first()[0]
     owners = max(tasks, math.ceil(total / counts_per_task))
     shares = f"ceil(2 * work / {counts_per_task})"
-    placed = links.join(items, "item_id").selectExpr(
+    placed = salted_join(links, items, ["item_id"], ["user_id"]).selectExpr(
         "user_id",
         "item_id",
         "mask",
         f"{shares} > 1 AS is_shared",
         f"int(pmod(xxhash64(item_id, pmod(xxhash64(user_id), {shares})), {owners})) AS owner",
-        f"pmod(xxhash64(item_id), ceil(degree / {long_list})) AS piece",
+        f"ceil(degree / {long_list}) AS pieces",
+        "pmod(xxhash64(item_id), pieces) AS piece",
     )
-    anchors = placed.groupBy("user_id", "owner").agg(
+    anchors = placed.groupBy("user_id", "pieces", "owner").agg(
         F.expr("collect_list(struct(item_id, mask, is_shared)) AS anchors")
     )
     partners = placed.groupBy("user_id", "piece").agg(
@@ -104,7 +106,9 @@ def _count_from_lists(
     def count(lists: pa.Table) -> pa.Table:
         return _count_partners(single_array(lists["anchors"]), single_array(lists["partners"]), k)
 
-    lists = anchors.join(partners, "user_id").select("owner", "anchors", "partners")
+    # Joining piece by piece spreads every busy account, masked or not, over many tasks.
+    anchors = anchors.withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
+    lists = anchors.join(partners, ["user_id", "piece"]).select("owner", "anchors", "partners")
     by_owner = lists.repartitionById(tasks, "owner").groupBy("owner")
     return by_owner.applyInArrow(count, _PARTIAL_COUNTS)
 

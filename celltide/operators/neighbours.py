@@ -29,21 +29,17 @@ def nearest_users(
     """For each user with a non-zero vector, ``k`` similar others with their true ``cosine``.
 
     Users are compared in windows of ``window`` and half a window to either side. More ``curves``
-    or wider windows find more of the true neighbours; up to one window the result is exact.
+    or wider windows find more of the true neighbours; up to half a window the result is exact.
     """
     units = (
         factors.withColumn("length", norm("features"))
         .where("length > 0")
         .selectExpr("user_id", "transform(features, x -> x / length) AS features")
     )
-    # With these few in every window, even the shortest stretch offers k others.
-    reserve = units.orderBy("user_id").limit(window + 1).toArrow()
-    if reserve.num_rows > window:
-        reserve = reserve.slice(0, k + 1)
-    else:
-        curves = 1
-    reserve_ids, reserve_vectors = reserve["user_id"].to_numpy(), to_matrix(reserve["features"])
-    rank = reserve_vectors.shape[1]
+    count, rank = units.selectExpr("count(*)", "coalesce(max(size(features)), 1)").first()
+    # No task gets less than a stretch, so that short curves are not torn apart.
+    stretches = curves * count // (_WINDOWS_PER_STRETCH * window)
+    tasks = max(1, min(task_count(factors.sparkSession), stretches))
     rotations = np.linalg.qr(np.random.default_rng(seed).normal(size=(curves, rank, rank))).Q
 
     def place_on_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,14 +56,14 @@ def nearest_users(
             for start in range(0, len(ids), window):
                 own = slice(start, start + window)
                 near = slice(max(start - window // 2, 0), start + window + window // 2)
-                others, first = np.unique(np.r_[ids[near], reserve_ids], return_index=True)
-                block = ItemBlock(others, np.r_[vectors[near], reserve_vectors][first])
+                others, first = np.unique(ids[near], return_index=True)
+                block = ItemBlock(others, vectors[near][first])
                 picks = block.best(vectors[own], k, np.arange(len(ids[own])), ids[own])
                 yield from picks.as_lists(pa.array(ids[own])).to_batches()
 
     lists = (
         units.mapInArrow(place_on_curves, "position BINARY, user_id BIGINT, features ARRAY<DOUBLE>")
-        .repartitionByRange(task_count(factors.sparkSession), "position", "user_id")
+        .repartitionByRange(tasks, "position", "user_id")
         .sortWithinPartitions("position", "user_id")
         .drop("position")
         .mapInArrow(compare_in_windows, RANKED)

@@ -100,6 +100,17 @@ def grouped(pairs):
 
 @pytest.mark.parametrize(("long_list", "counts_per_task"), [(2000, 10**6), (45, 10**6), (8, 150)])
 def test_also_rated_is_exact_however_the_work_is_split(spark, likes, long_list, counts_per_task):
+    assert_also_rated_is_exact(spark, likes, long_list, counts_per_task)
+
+
+def test_also_rated_is_exact_with_more_busy_accounts_than_mask_bits(spark):
+    chance = np.random.default_rng(5).random((100, 80))
+    assert_also_rated_is_exact(
+        spark, list(map(tuple, np.argwhere(chance < 0.4).tolist())), 10, 5_000
+    )
+
+
+def assert_also_rated_is_exact(spark, likes, long_list, counts_per_task):
     audiences = grouped((item, user) for user, item in likes)
     expected = []
     for item, users in audiences.items():
