@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.functions.text import strip_space
 from celltide.operators.behavior import check_ratings, scanned_events
-from celltide.operators.factorization import AlsSettings, train_implicit
+from celltide.operators.cells import pivot_cells
+from celltide.operators.factorization import AlsSettings, FactorModel, train_implicit
 from celltide.operators.ratings import keep_users, top_users, user_activity
 from celltide.operators.scoring import best_items, format_recommendations
 from celltide.runtime import concurrently, materialize, spread
 from celltide.schemas import EVENT_QUALIFIERS, SCANNED_ROW
 from celltide.sources.cell_store import CellStore
 from celltide.sources.jdbc import ExportTarget
+from celltide.sources.puts import ScanClient, scan_table
 from celltide.sources.quarantine import Quarantine
 from celltide.sources.text_files import read_file_set
 from celltide.sources.topics import Topics
@@ -20,6 +24,10 @@ from celltide.streaming.behavior_ingest import ingest_behavior
 
 TOP_USERS = 1000
 ITEMS_PER_USER = 3
+# Row keys are unpadded counters, which their first two digits cut into 90 ranges.
+COUNTER_SPLITS = tuple(map(str, range(11, 100)))
+
+_EVENT_AS_JSON = f"to_json(struct({', '.join(EVENT_QUALIFIERS)}))"
 
 
 def publish_log(topics: Topics, folder: str, topic: str) -> None:
@@ -39,7 +47,7 @@ def recommend_for_top_users(
     Returns ``Uid``, the user's number of ``ratings``, and ``results``. ``ratings`` is read twice.
     """
     active = materialize(top_users(user_activity(ratings), top_n))
-    model = train_implicit(materialize(keep_users(ratings, active, at_most=top_n)), settings)
+    model = train_implicit(keep_users(ratings, active, at_most=top_n), settings)
     lists = best_items(model.users, model.items, k)
     return materialize(format_recommendations(lists.join(active, "user_id"), "ratings"))
 
@@ -60,8 +68,31 @@ def recommend_from_store(
 ) -> DataFrame:
     """Like :func:`recommend_from_scan`, from a table of the store under ``root``."""
     events = CellStore(spark, root).scan_rows(tablename, EVENT_QUALIFIERS)
-    raw = f"to_json(struct({', '.join(EVENT_QUALIFIERS)}))"
-    return _recommend_and_export(events, raw, root, target, options)
+    return _recommend_and_export(events, _EVENT_AS_JSON, root, target, options)
+
+
+def recommend_from_external_store(
+    spark: SparkSession,
+    connect: Callable[[], ScanClient],
+    tablename: str,
+    root: str,
+    target: ExportTarget,
+    split_keys: Iterable[str] = COUNTER_SPLITS,
+    **options,
+) -> DataFrame:
+    """Like :func:`recommend_from_scan`, from a table that a client reads range by range."""
+    cells = scan_table(spark, connect, tablename, split_keys)
+    events = pivot_cells(cells, ["rowkey"], EVENT_QUALIFIERS, ["family"])
+    return _recommend_and_export(events, _EVENT_AS_JSON, root, target, options)
+
+
+def export_from_model(
+    model: FactorModel, target: ExportTarget, k: int = ITEMS_PER_USER
+) -> DataFrame:
+    """Replace ``target`` with the best ``k`` items for every user of a model, and return them."""
+    exported = materialize(format_recommendations(best_items(model.users, model.items, k)))
+    target.replace(exported)
+    return exported
 
 
 def _recommend_and_export(

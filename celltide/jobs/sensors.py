@@ -20,8 +20,9 @@ from celltide.runtime import cached, concurrently, materialize
 from celltide.schemas import CELL_KEY
 from celltide.sources.audit_store import DeliveryAudit
 from celltide.sources.cell_store import CellStore
+from celltide.sources.puts import Connect
 from celltide.sources.quarantine import Quarantine
-from celltide.sources.text_files import read_file_set, write_file_set
+from celltide.sources.text_files import plain_file_names, read_file_set, write_file_set
 from celltide.sources.topics import Topics
 from celltide.streaming.runner import preview
 from celltide.streaming.sensor_ingest import ingest_envelopes, route_cells
@@ -71,14 +72,16 @@ def publish_files(
     spark = topics.spark
     upload = read_upload_folder(spark, folder, tablename, stop_at_blank)
     with cached(check_file_lines(upload)) as lines:
-        registered = DeliveryAudit(spark, root).register_manifest(build_manifest(lines))
+        # A file without lines is registered too, which resets what it announced before.
+        announced = lines.unionByName(plain_file_names(spark, folder), allowMissingColumns=True)
+        registered = DeliveryAudit(spark, root).register_manifest(build_manifest(announced))
         counts = lines.groupBy("filename").agg(
             F.expr("count(*) AS line_count"), F.expr("count(rowkey) AS sent")
         )
         keys = registered.selectExpr("filename", "expected AS keys")
         report, *_ = concurrently(
             spark,
-            lambda: materialize(counts.join(keys, "filename")),
+            lambda: materialize(counts.join(keys, "filename", "right").fillna(0)),
             lambda: topics.publish(tag_envelopes(lines.where("rowkey IS NOT NULL")), topic),
             lambda: Quarantine(spark, root, "sensor_lines").add_lines(lines),
         )
@@ -111,15 +114,19 @@ def resend_pending(topics: Topics, lines: DataFrame, pending: DataFrame, topic:
     return chosen
 
 
-def backfill_tables(topics: Topics, topic_names: Sequence[str], root: str) -> DataFrame:
+def backfill_tables(
+    topics: Topics, topic_names: Sequence[str], root: str, mirror: Connect | None = None
+) -> DataFrame:
     """Route all messages that the topics hold to their tables in one batch, and report per table.
 
-    A second run adds the same versions again, which changes no cell.
+    A second run adds the same versions again, which changes no cell. The ``mirror`` gets the
+    current value of every cell that the messages name.
     """
-    store = CellStore(topics.spark, root)
+    store = CellStore(topics.spark, root, mirror)
     with cached(parse_envelopes(topics.read(topic_names))) as envelopes:
         written = materialize(cells_per_table(envelopes))
         route_cells(store, envelopes)
-    cells = store.versions().select(*CELL_KEY).distinct()
+    named = store.versions().join(written.select("tablename"), "tablename", "left_semi")
+    cells = named.select(*CELL_KEY).distinct()
     stored = cells.groupBy("tablename").agg(F.expr("count(*) AS cells_stored"))
     return written.join(stored, "tablename", "left").fillna(0)

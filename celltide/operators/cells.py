@@ -140,9 +140,14 @@ def value_periods(versions: DataFrame) -> DataFrame:
 
 
 def row_puts(cells: DataFrame) -> DataFrame:
-    """Gather the current ``cells`` of each row, ordered by family and qualifier, for one put."""
-    ordered = "sort_array(collect_list(struct(family, qualifier, cell_value)))"
-    named = "c -> struct(concat(c.family, ':', c.qualifier) AS name, c.cell_value)"
+    """Gather the current ``cells`` of each row, ordered by family and qualifier, for one put.
+
+    A column ``value_decimal`` travels with each cell's text.
+    """
+    values = [name for name in ("cell_value", "value_decimal") if name in cells.columns]
+    ordered = f"sort_array(collect_list(struct(family, qualifier, {', '.join(values)})))"
+    fields = ", ".join(f"c.{name}" for name in values)
+    named = f"c -> struct(concat(c.family, ':', c.qualifier) AS name, {fields})"
     rows = cells.groupBy("tablename", "rowkey")
     return rows.agg(F.expr(f"transform({ordered}, {named}) AS cells"))
 

@@ -153,11 +153,16 @@ def named_cells(envelopes: DataFrame) -> DataFrame:
 
 def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
     """One row per cell, with its name split into ``family`` and ``qualifier``."""
+    return split_cell_name(named_cells(envelopes))
+
+
+def split_cell_name(cells: DataFrame) -> DataFrame:
+    """Split ``cell_name`` at its first colon into ``family`` and ``qualifier``."""
     names = {
         "family": F.expr("substring_index(cell_name, ':', 1)"),
-        "qualifier": F.expr("substring_index(cell_name, ':', -1)"),
+        "qualifier": F.expr("substring(cell_name, instr(cell_name, ':') + 1)"),
     }
-    return named_cells(envelopes).withColumns(names).drop("cell_name")
+    return cells.withColumns(names).drop("cell_name")
 
 
 def to_receipts(envelopes: DataFrame) -> DataFrame:

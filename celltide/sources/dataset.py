@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltide import schemas
 from celltide.runtime import cores, has_few_splits
-from celltide.sources.topics import FolderTopics
+from celltide.sources.topics import FolderTopics, stream_parquet
 
 TABLES = {
     "behavior_log": "filename STRING, line_no BIGINT, line STRING",
@@ -18,6 +18,8 @@ TABLES = {
     "user_factors": "user_id BIGINT, features ARRAY<FLOAT>",
     "item_factors": "item_id BIGINT, features ARRAY<FLOAT>",
     "sensor_readings": schemas.READING,
+    "wear_readings": schemas.READING,
+    "alarm_levels": "tablename STRING, channel INT, alarm_level DOUBLE",
     "sensor_files": "filename STRING, line_no BIGINT, tablename STRING, line STRING",
     "manifest_keys": "filename STRING, rowkey STRING, registered_at TIMESTAMP_NTZ",
     "sensor_messages": schemas.MESSAGE,
@@ -53,7 +55,10 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def stream(self, name: str) -> DataFrame:
+        return stream_parquet(self.spark, self.path(name), TABLES[name])
+
     def topics(self, name: str) -> FolderTopics:
-        """A table of messages as topics that can be read or streamed."""
+        """A table of messages as topics. Its files have no order, so they stream as one batch."""
         tasks = cores(self.spark) if has_few_splits(self.table(name)) else None
-        return FolderTopics(self.spark, self.path(name), min_partitions=tasks)
+        return FolderTopics(self.spark, self.path(name), files_per_batch=None, min_partitions=tasks)

@@ -48,3 +48,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     prefix = filesystem.makeQualified(location).toString().rstrip("/")
     return sorted(f",{listing[1:-1]}".split(f",{prefix}/")[1:])
+
+
+def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[str]:
+    """The qualified paths of the files at ``path``. Hidden sub-folders are not entered."""
+    filesystem, location = _locate(spark, path)
+    found = []
+    for status in filesystem.listStatus(location) if filesystem.exists(location) else []:
+        entry = status.getPath().toString()
+        if status.isFile():
+            found.append(entry)
+        elif recursive and entry.rpartition("/")[2][0] not in "_.":
+            found += list_files(spark, entry, recursive)
+    return found

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltide.runtime import materialize, shared_folder
+from celltide.runtime import is_single_machine, shared_folder
 from celltide.sources.tables import Table
 
 URL_SETTING = "spark.celltide.jdbc.url"
 WRITE_ATTEMPTS = 3
 
+_LOG = logging.getLogger(__name__)
+
 RECOMMENDATION = "Uid STRING, results STRING"
 RECOMMENDATION_COLUMN_TYPES = "Uid VARCHAR(32), results VARCHAR(4000)"
 
@@ -38,25 +42,49 @@ class JdbcTable:
     connections: int = 8
 
     def replace(self, rows: DataFrame) -> None:
-        """Drop and refill the table, but only once the new rows have been computed.
+        """Fill a staging table and swap it in, so that readers never see a part of the rows.
 
-        A task that is lost just after its commit inserts its rows a second time. The table is
-        therefore counted, and written anew if it has too many.
+        ``rows`` is read more than once. A task that is lost just after its commit inserts its rows
+        a second time, so the staging table is counted, and written anew if it has too many.
         """
-        ready = materialize(rows)
+        staging = f"{self.table}_staging"
         options = {
             "createTableColumnTypes": self.column_types,
             "numPartitions": str(self.connections),
             "batchsize": "10000",
             **self.properties,
         }
-        expected = ready.count()
+        expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
-            ready.write.jdbc(self.url, self.table, "overwrite", options)
-            counted = self._query(f"(SELECT count(*) AS n FROM {self.table}) counted")
-            if counted.first()[0] == expected:
+            rows.write.jdbc(self.url, staging, "overwrite", options)
+            if self._query(f"(SELECT count(*) AS n FROM {staging}) counted").first()[0] == expected:
+                # Creating the table if it is missing lets the swap be the same every time.
+                rows.limit(0).write.jdbc(self.url, self.table, "ignore", options)
+                self._swap_in(staging)
                 return
-        raise RuntimeError(f"{self.table} does not hold the {expected} rows that were written")
+        raise RuntimeError(f"{staging} does not hold the {expected} rows that were written")
+
+    def _swap_in(self, staging: str) -> None:
+        """One transaction, where the database allows that for tables; else a moment without one."""
+        jvm = self.spark._jvm
+        if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+            rename = f"RENAME TABLE {staging} TO {self.table}"
+        elif self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
+            rename = f"RENAME TABLE {staging} TO {self.table.rpartition('.')[2]}"
+        else:
+            rename = f"ALTER TABLE {staging} RENAME TO {self.table.rpartition('.')[2]}"
+        login = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                statement = connection.createStatement()
+                statement.executeUpdate(f"DROP TABLE {self.table}")
+                statement.executeUpdate(rename)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def read(self) -> DataFrame:
         return self._query(self.table)
@@ -70,14 +98,17 @@ def recommendation_target(spark: SparkSession, table: str) -> ExportTarget:
 
     That is the database in ``spark.celltide.jdbc.url``. Without one, a local session uses the
     in-memory Derby that ships with Spark. Executors in other processes could not see that, so on
-    a cluster it is a Parquet table in the shared folder.
+    a cluster it is a Parquet table in the shared folder. Either choice is logged as a warning.
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return JdbcTable(spark, url, table)
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_single_machine(spark):
+        _LOG.warning("%s is not set: exporting to %s in this process's memory", URL_SETTING, table)
         return JdbcTable(spark, embedded_database(spark), table)
-    return Table(spark, f"{shared_folder(spark)}/exports/{table}", RECOMMENDATION)
+    path = f"{shared_folder(spark)}/exports/{table}"
+    _LOG.warning("%s is not set: exporting to the Parquet table %s", URL_SETTING, path)
+    return Table(spark, path, RECOMMENDATION)
 
 
 def embedded_database(spark: SparkSession) -> str:

@@ -1,11 +1,14 @@
-"""Delivery of whole rows to an external wide-column store through a client of the caller's."""
+"""Whole rows to and from an external wide-column store, through a client of the caller's."""
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
+from decimal import Decimal
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
@@ -14,17 +17,33 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.operators.cells import row_puts
+from celltide.operators.envelopes import split_cell_name
+from celltide.operators.ordering import newest
+from celltide.runtime import small_frame
+from celltide.schemas import CELL_KEY
 from celltide.sources import filesystem
 
 PUT = "tablename STRING, rowkey STRING, cells ARRAY<STRUCT<name: STRING, cell_value: STRING>>"
 
+# In HBase a cell's decimal stands beside its text, in a column with this ending.
+DECIMAL_SUFFIX = "#decimal"
+
+_SCANNED = ("rowkey", "cell_name", "cell_value")
+_CELLS_PER_BATCH = 10_000
+
 
 class Put(NamedTuple):
-    """All cells of one row, as ``(family:qualifier, value)`` pairs."""
+    """Cells of one row, as ``(family:qualifier, value)`` pairs.
+
+    ``decimals`` has each cell's exact number or None, if the sender knows about numbers at all.
+    ``sent_at`` is the same for all puts of one job, in nanoseconds on the sender's clock.
+    """
 
     tablename: str
     rowkey: str
     cells: list[tuple[str, str | None]]
+    decimals: Mapping[str, Decimal | None] = {}
+    sent_at: int = 0
 
 
 class StoreClient(Protocol):
@@ -37,15 +56,54 @@ class StoreClient(Protocol):
         """Release the connection."""
 
 
+class ScanClient(Protocol):
+    """A connection that reads a store."""
+
+    def scan(self, tablename: str, start: str | None, stop: str | None) -> Iterable[Put]:
+        """The rows from ``start`` up to but excluding ``stop``, or raise. None is no limit."""
+
+    def close(self) -> None:
+        """Release the connection."""
+
+
 Connect = Callable[[], StoreClient]
 
 
+def scan_table(
+    spark: SparkSession,
+    connect: Callable[[], ScanClient],
+    tablename: str,
+    split_keys: Iterable[str],
+) -> DataFrame:
+    """The cells of an external table: ``rowkey``, ``family``, ``qualifier`` and ``cell_value``.
+
+    The ``split_keys`` cut the table into ranges that hold every row once, and each range is read
+    by a task of its own. A range that cannot be read fails the job.
+    """
+    edges = [None, *sorted(set(split_keys) - {""}), None]
+    numbered = [(number, *pair) for number, pair in enumerate(itertools.pairwise(edges))]
+    ranges = small_frame(spark, numbered, "number INT, start STRING, stop STRING")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for wanted in (row for batch in batches for row in batch.to_pylist()):
+            with closing(connect()) as client:
+                rows = client.scan(tablename, wanted["start"], wanted["stop"])
+                cells = ((row.rowkey, *cell) for row in rows for cell in row.cells)
+                for some in itertools.batched(cells, _CELLS_PER_BATCH):
+                    columns = [pa.array(column, pa.string()) for column in zip(*some)]
+                    yield pa.record_batch(columns, names=_SCANNED)
+
+    schema = ", ".join(f"{name} STRING" for name in _SCANNED)
+    return split_cell_name(ranges.repartitionById(len(numbered), "number").mapInArrow(scan, schema))
+
+
 def put_rows(cells: DataFrame, connect: Connect, batch_size: int = 1000) -> int:
     """Send current ``cells`` with one put per row, and return the number of puts.
 
     ``connect`` is called on the executors. Each task opens one connection and sends bounded
     batches, and all have been sent when this returns.
     """
+    sent_at = time.time_ns()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = 0
@@ -53,7 +111,7 @@ def put_rows(cells: DataFrame, connect: Connect, batch_size: int = 1000) -> int:
             for batch in batches:
                 for start in range(0, batch.num_rows, batch_size):
                     records = batch.slice(start, batch_size).to_pylist()
-                    client.send([_as_put(record) for record in records])
+                    client.send([_as_put(record, sent_at) for record in records])
                 sent += batch.num_rows
         yield pa.record_batch({"sent": pa.array([sent], pa.int64())})
 
@@ -61,13 +119,14 @@ def put_rows(cells: DataFrame, connect: Connect, batch_size: int = 1000) -> int:
     return counts.selectExpr("coalesce(sum(sent), 0)").first()[0]
 
 
-def _as_put(row: dict) -> Put:
+def _as_put(row: dict, sent_at: int) -> Put:
     cells = [(cell["name"], cell["cell_value"]) for cell in row["cells"]]
-    return Put(row["tablename"], row["rowkey"], cells)
+    decimals = {c["name"]: c["value_decimal"] for c in row["cells"] if "value_decimal" in c}
+    return Put(row["tablename"], row["rowkey"], cells, decimals, sent_at)
 
 
 class HBaseClient:
-    """Sends puts over a ``happybase`` connection. HBase has no null, so a null deletes its cell."""
+    """Puts and scans over ``happybase``. HBase has no null, so a null deletes its cell."""
 
     def __init__(self, connection):
         self.connection = connection
@@ -85,8 +144,10 @@ class HBaseClient:
         batches = {name: self.connection.table(name).batch() for name in tables}
         for put in puts:
             batch, key = batches[put.tablename], put.rowkey.encode()
-            values = {name.encode(): text.encode() for name, text in put.cells if text is not None}
-            cleared = [name.encode() for name, text in put.cells if text is None]
+            cells = {name: None if text is None else text.encode() for name, text in put.cells}
+            cells |= {name + DECIMAL_SUFFIX: _as_bytes(n) for name, n in put.decimals.items()}
+            values = {name.encode(): data for name, data in cells.items() if data is not None}
+            cleared = [name.encode() for name, data in cells.items() if data is None]
             if values:
                 batch.put(key, values)
             if cleared:
@@ -94,14 +155,34 @@ class HBaseClient:
         for batch in batches.values():
             batch.send()
 
+    def scan(self, tablename: str, start: str | None, stop: str | None) -> Iterator[Put]:
+        limits = {"row_start": start and start.encode(), "row_stop": stop and stop.encode()}
+        for key, columns in self.connection.table(tablename).scan(**limits):
+            cells = [
+                (name.decode(errors="replace"), data.decode(errors="replace"))
+                for name, data in columns.items()
+                if not name.endswith(DECIMAL_SUFFIX.encode())
+            ]
+            yield Put(tablename, key.decode(errors="replace"), cells)
+
     def close(self) -> None:
         self.connection.close()
 
 
+def _as_bytes(number: Decimal | None) -> bytes | None:
+    """HBase's layout of a decimal: the scale in four bytes, then the digits as a signed integer."""
+    if number is None:
+        return None
+    sign, digits, exponent = number.as_tuple()
+    unscaled = int(Decimal((sign, digits, 0)))
+    size = (unscaled + (unscaled < 0)).bit_length() // 8 + 1
+    return (-exponent).to_bytes(4, signed=True) + unscaled.to_bytes(size, signed=True)
+
+
 class SpoolClient:
     """Writes puts as JSON lines to a shared folder, for a store that loads from files.
 
-    A file is named after its content and appears whole, so sending a batch again adds nothing.
+    A file is named after its content and appears whole, so a retried task adds nothing.
     """
 
     def __init__(self, folder: str):
@@ -121,10 +202,31 @@ class SpoolClient:
 
 def _as_record(put: Put) -> dict:
     cells = [{"name": name, "cell_value": text} for name, text in put.cells]
-    return {"tablename": put.tablename, "rowkey": put.rowkey, "cells": cells}
+    for cell in cells:
+        if (number := put.decimals.get(cell["name"])) is not None:
+            cell["value_decimal"] = f"{number:f}"
+    return {
+        "tablename": put.tablename, "rowkey": put.rowkey, "cells": cells, "sent_at": put.sent_at
+    }
 
 
 def read_spool(spark: SparkSession, folder: str) -> DataFrame:
     """The puts that :class:`SpoolClient` received. A put that came twice counts once."""
-    paths = [folder] if filesystem.exists(spark, folder) else []
-    return spark.read.schema(PUT).json(paths).distinct()
+    return _spooled(spark, folder, PUT).distinct()
+
+
+def read_spooled_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """What a store holds after applying the spooled puts in order, each overwriting its cells."""
+    cell = "name: STRING, cell_value: STRING, value_decimal: STRING"
+    schema = f"tablename STRING, rowkey STRING, cells ARRAY<STRUCT<{cell}>>, sent_at BIGINT"
+    cells = _spooled(spark, folder, schema).selectExpr(
+        "tablename", "rowkey", "sent_at", "inline(cells) AS (cell_name, cell_value, number)"
+    )
+    current = newest(cells, ["tablename", "rowkey", "cell_name"], ["sent_at"])
+    return split_cell_name(current).selectExpr(
+        *CELL_KEY, "cell_value", "CAST(number AS DECIMAL(38, 18)) AS value_decimal"
+    )
+
+
+def _spooled(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).json([folder] if filesystem.exists(spark, folder) else [])

@@ -9,7 +9,7 @@ a second writer as well, a write that the compaction would hide fails and can be
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from celltide.runtime import materialize
 from celltide.sources import filesystem
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -26,14 +25,16 @@ Merge = Callable[[DataFrame], DataFrame]
 # A base holds the whole table and supersedes what came before it. A delta adds to the table.
 _BASE, _DELTA = "base", "delta"
 
-MAX_PUSHED_KEYS = 2000
+# A stream compacts a small table that its batches read once that has this many writes.
+MAX_OPEN_WRITES = 24
+_MARKERS_PER_PAGE = 128
 
 
 class ConflictingWrite(RuntimeError):
     """A write was given up because a compaction and another write overlapped with it."""
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
     """One completed write.
 
     Commits sort by the number of deltas before them, so a delta that completes during a
@@ -44,18 +45,23 @@ class _Commit(NamedTuple):
     kind: str
     serial: int
     attempt: str
+    note: str
     token: str
 
     @classmethod
-    def after(cls, log: list[_Commit], kind: str, token: str) -> _Commit:
+    def after(cls, log: list[Commit], kind: str, note: str, token: str) -> Commit:
         deltas = log[-1].deltas_before + (log[-1].kind == _DELTA) if log else 0
         serial = max((commit.serial + 1 for commit in log), default=0)
-        return cls(deltas, kind, serial, uuid4().hex[:8], token)
+        return cls(deltas, kind, serial, uuid4().hex[:8], note, token)
 
     @classmethod
-    def parse(cls, marker: str) -> _Commit:
-        deltas, kind, serial, attempt, token = marker.split("-", 4)
-        return cls(int(deltas), kind, int(serial), attempt, token)
+    def parse(cls, marker: str) -> Commit:
+        deltas, kind, serial, *rest = marker.split("-", 5)
+        return cls(int(deltas), kind, int(serial), *rest)
+
+    @property
+    def adds_rows(self) -> bool:
+        return self.kind == _DELTA
 
     @property
     def stream(self) -> str:
@@ -67,135 +73,118 @@ class _Commit(NamedTuple):
         return f"{self.deltas_before:010d}-{self.kind}-{self.serial:010d}-{self.attempt}"
 
 
-class KeySet:
-    """The keys that a batch touches, for reading only their rows from a large table.
-
-    Keys are matched by a 64-bit hash. A collision brings in all rows of another key, never a
-    part of them, so whatever is worked out per key stays right.
-    """
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self._hashes = rows.select(F.xxhash64(*columns).alias("key_hash")).distinct()
-
-    @cached_property
-    def _first_hashes(self) -> list[str]:
-        return [str(row.key_hash) for row in self._hashes.take(MAX_PUSHED_KEYS + 1)]
-
-    @cached_property
-    def _all_hashes(self) -> DataFrame:
-        return materialize(self._hashes)
-
-    def restrict(self, stored: DataFrame) -> DataFrame:
-        """Few keys become a filter that lets Parquet skip row groups; many become a join."""
-        if len(self._first_hashes) > MAX_PUSHED_KEYS:
-            return stored.join(self._all_hashes, "key_hash", "left_semi")
-        return stored.where(f"key_hash IN ({', '.join(self._first_hashes) or 'NULL'})")
-
-
 @dataclass(frozen=True)
 class Table:
     """A table at ``path`` with the DDL ``schema``.
 
     ``merge`` turns all stored rows into the table's content, which makes :meth:`append` an
     upsert whose cost depends on the batch alone. It also sees a column ``commit`` that rises
-    with every write. ``lookup_key`` orders the files for reads with a :class:`KeySet`, and
-    ``partition_by`` gives every value of a column a folder of its own.
+    with every write. ``sort_by`` orders the rows of each file, so that filters can skip most of
+    it, and ``partition_by`` gives every value of a column a folder of its own.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge | None = None
-    lookup_key: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    _pages: dict[str, list[Commit]] = field(default_factory=dict, repr=False, compare=False)
 
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def append(self, rows: DataFrame, token: str = "") -> bool:
-        """Add ``rows`` unless a write with this token was completed before. True if added."""
-        return self._commit(rows, _DELTA, self._log(), token)
+    def append(self, rows: DataFrame, token: str = "", note: str = "") -> bool:
+        """Add ``rows`` unless a write with this token was completed before. True if added.
+
+        A ``note`` of letters, digits and dots is kept with the write, for :meth:`log` to show.
+        """
+        return self._commit(rows, _DELTA, self.log(), token, note)
 
     def replace(self, rows: DataFrame, token: str = "") -> bool:
         """Make ``rows`` the whole content of the table, with a token as in :meth:`append`."""
-        return self._commit(rows, _BASE, self._log(), token)
+        return self._commit(rows, _BASE, self.log(), token)
 
-    def compact(self, rewrite: Merge | None = None) -> None:
-        """Fold all writes into one, optionally passing the content through ``rewrite``."""
-        log = self._log()
-        if not log or (log[-1].kind == _BASE and not rewrite):
+    def compact(self, rewrite: Merge | None = None, beyond: int = 0) -> None:
+        """Fold the writes into one, through ``rewrite``, if there are more than ``beyond``."""
+        log = self.log()
+        if len(_live(log)) <= beyond or (log[-1].kind == _BASE and not rewrite):
             return
-        content = self._content(self._scan(log))
+        content = self._content(_live(log))
         self._commit(rewrite(content) if rewrite else content, _BASE, log)
 
-    def read(self, only: KeySet | None = None) -> DataFrame:
-        """The current content, or only the rows of some values of the lookup key."""
-        log = self._log()
-        stored = self._scan(log)
-        return self._content(only.restrict(stored) if only and log else stored)
+    def read(self) -> DataFrame:
+        """The current content."""
+        return self._content(_live(self.log()))
 
-    def written_by(self, token: str) -> DataFrame:
-        """The rows that the write with this token added."""
-        commits = [commit for commit in self._log() if commit.token == token]
+    def written_by(self, *tokens: str) -> DataFrame:
+        """The rows that the writes with these tokens added."""
+        commits = [commit for commit in self.log() if commit.token in tokens]
         return self._scan(commits).select(*self._fields.names)
 
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
-        return not self._log()
+        return not self.log()
+
+    def log(self) -> list[Commit]:
+        """All completed writes. Only the last two pages of markers are ever listed again."""
+        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
+        for name in {*names} - {*sorted(self._pages)[:-2]}:
+            markers = filesystem.list_names(self.spark, f"{self.path}/_commits/{name}")
+            self._pages[name] = [*map(Commit.parse, markers)]
+        return [commit for name in names for commit in self._pages[name]]
 
     def superseded_paths(self) -> list[str]:
         """What no new read needs, for the owner's retention policy to remove.
 
         The last batch of each stream is never listed, because a restart may replay it.
         """
-        log = self._log()
+        log = self.log()
         last_batches = {commit.stream: commit for commit in log if commit.stream}
         old = [c for c in log[: len(log) - len(_live(log))] if c not in last_batches.values()]
         return [*map(self._folder, old), *map(self._marker, old)]
 
-    def _folder(self, commit: _Commit) -> str:
+    def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
-    def _marker(self, commit: _Commit) -> str:
-        return f"{self.path}/_commits/{commit.name}-{commit.token}"
-
-    def _log(self) -> list[_Commit]:
-        return [*map(_Commit.parse, filesystem.list_names(self.spark, f"{self.path}/_commits"))]
+    def _marker(self, commit: Commit) -> str:
+        page = commit.deltas_before // _MARKERS_PER_PAGE
+        return f"{self.path}/_commits/{page:08d}/{commit.name}-{commit.note}-{commit.token}"
 
-    def _commit(self, rows: DataFrame, kind: str, log: list[_Commit], token: str = "") -> bool:
+    def _commit(
+        self, rows: DataFrame, kind: str, log: list[Commit], token: str = "", note: str = ""
+    ) -> bool:
         if token and any(commit.token == token for commit in log):
             return False
-        commit = _Commit.after(log, kind, token)
+        commit = Commit.after(log, kind, note, token)
         rows = rows.to(self._fields)
-        if self.lookup_key:
-            rows = rows.withColumn("key_hash", F.xxhash64(*self.lookup_key))
-            rows = rows.sortWithinPartitions("key_hash")
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
-        if any(_would_hide(commit, other) for other in set(self._log()) - set(log)):
+        if any(_would_hide(commit, other) for other in set(self.log()) - set(log)):
             raise ConflictingWrite(f"{self.path} was compacted or added to meanwhile; run again")
         filesystem.create_marker(self.spark, self._marker(commit))
         return True
 
-    def _scan(self, log: list[_Commit]) -> DataFrame:
-        schema = f"{self.schema}, commit STRING" + (", key_hash BIGINT" if self.lookup_key else "")
-        reader = self.spark.read.schema(schema)
-        if log:
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, commit STRING")
+        if commits:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, _live(log)))
+        return reader.parquet(*map(self._folder, commits))
 
-    def _content(self, stored: DataFrame) -> DataFrame:
-        merged = self.merge(stored.drop("key_hash")) if self.merge else stored
-        return merged.select(*self._fields.names)
+    def _content(self, commits: list[Commit]) -> DataFrame:
+        stored = self._scan(commits)
+        return (self.merge(stored) if self.merge else stored).select(*self._fields.names)
 
 
-def _would_hide(one: _Commit, other: _Commit) -> bool:
+def _would_hide(one: Commit, other: Commit) -> bool:
     """Whether one of two writes that did not see each other is a base above the other's delta."""
     earlier, later = sorted((one, other))
     return earlier.kind == _DELTA and later.kind == _BASE
 
 
-def _live(log: list[_Commit]) -> list[_Commit]:
+def _live(log: list[Commit]) -> list[Commit]:
     return log[max((at for at, commit in enumerate(log) if commit.kind == _BASE), default=0) :]
 
 

@@ -14,6 +14,9 @@ from celltide.runtime import utc_now
 from celltide.schemas import MESSAGE
 from celltide.sources import filesystem
 
+MESSAGES_PER_BATCH = 10_000_000
+FILES_PER_BATCH = 1_000
+
 
 class Topics(Protocol):
     """A place that holds topics. Messages have the schema :data:`celltide.schemas.MESSAGE`."""
@@ -35,7 +38,8 @@ class KafkaTopics:
     """Topics on a Kafka cluster. Needs Spark's ``spark-sql-kafka`` connector on the class path.
 
     A send is retried until it is acknowledged by all replicas or times out, and then fails the
-    job. Busy partitions are read by several tasks. ``options`` go to the connector unchanged.
+    job. Busy partitions are read by several tasks. A stream works off a backlog in batches of at
+    most ``messages_per_batch``. ``options`` go to the connector unchanged.
     """
 
     spark: SparkSession
@@ -43,6 +47,7 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict)
     retries: int = 10
     messages_per_task: int = 500_000
+    messages_per_batch: int = MESSAGES_PER_BATCH
 
     def write_options(self, topic: str) -> dict[str, str]:
         return {
@@ -63,6 +68,9 @@ class KafkaTopics:
             **self.options,
         }
 
+    def stream_options(self, topics: Sequence[str]) -> dict[str, str]:
+        return {"maxOffsetsPerTrigger": str(self.messages_per_batch), **self.read_options(topics)}
+
     def publish(self, lines: DataFrame, topic: str) -> None:
         values = lines.selectExpr("CAST(line AS BINARY) AS value")
         values.write.format("kafka").options(**self.write_options(topic)).save()
@@ -72,7 +80,7 @@ class KafkaTopics:
         return from_kafka_records(reader.load())
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(topics))
+        reader = self.spark.readStream.format("kafka").options(**self.stream_options(topics))
         return from_kafka_records(reader.load())
 
 
@@ -94,12 +102,13 @@ class FolderTopics:
 
     Each publishing task is a partition. A failed task is retried by Spark, and a job that still
     fails publishes nothing. A stream takes files in the order they were written, at most
-    ``files_per_batch`` at once. ``min_partitions`` deals the messages out to that many tasks.
+    ``files_per_batch`` at once, and however old they are. ``min_partitions`` deals the messages out
+    to that many tasks.
     """
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
     min_partitions: int | None = None
 
     def publish(self, lines: DataFrame, topic: str) -> None:
@@ -119,16 +128,8 @@ class FolderTopics:
         return self._subscribe(self.spark.read.schema(MESSAGE).parquet(*paths), topics)
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
-        path = self.path
-        if filesystem.is_file(self.spark, path):
-            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        elif not filesystem.exists(self.spark, path):
-            filesystem.make_folder(self.spark, path)
-        reader = self.spark.readStream.schema(MESSAGE)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._subscribe(reader.parquet(path), topics)
+        messages = stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch)
+        return self._subscribe(messages, topics)
 
     def _subscribe(self, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
         messages = messages.where(F.col("topic").isin(*topics))
@@ -140,3 +141,19 @@ class FolderTopics:
         if not filesystem.exists(self.spark, self.path):
             return 0
         return self.read([topic]).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that are or will be at ``path``."""
+    if filesystem.is_file(spark, path):
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    elif not filesystem.exists(spark, path):
+        filesystem.make_folder(spark, path)
+    # By default Spark ignores a file that is a week older than the newest, as restored ones are.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "3650000d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

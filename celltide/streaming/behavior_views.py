@@ -10,8 +10,8 @@ from celltide.operators.behavior import EVENT_FIELDS, parse_behavior, to_ratings
 from celltide.operators.factorization import FactorModel
 from celltide.operators.ordering import top_per_group
 from celltide.operators.scoring import RANKED, best_items, ranked_rows
-from celltide.runtime import cached
-from celltide.sources.tables import KeySet, Table, distinct_rows, last_write_per
+from celltide.operators.shaping import salted_join
+from celltide.sources.tables import MAX_OPEN_WRITES, Table, last_write_per
 from celltide.streaming.runner import Batch, StreamJob
 
 
@@ -133,7 +133,7 @@ class DailyTopItems(StreamJob):
     def __init__(self, spark: SparkSession, root: str, k: int = 10):
         schema = "event_day DATE, place INT, item_id BIGINT, ratings BIGINT"
         merge = last_write_per("event_day", "place")
-        self.table = Table(spark, f"{root}/views/daily_top_items", schema, merge, ["event_day"])
+        self.table = Table(spark, f"{root}/views/daily_top_items", schema, merge)
         self.k = k
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -142,7 +142,8 @@ class DailyTopItems(StreamJob):
         return days.agg(F.expr("count(*) AS ratings"))
 
     def handle(self, batch: Batch) -> None:
-        listed = self.table.read(KeySet(batch.rows, ["event_day"])).drop("place")
+        self.table.compact(beyond=MAX_OPEN_WRITES)
+        listed = self.table.read().join(batch.rows, "event_day", "left_semi").drop("place")
         counts = listed.unionByName(batch.rows).groupBy("event_day", "item_id")
         candidates = counts.agg(F.expr("max(ratings) AS ratings"))
         order = [F.desc("ratings"), "item_id"]
@@ -208,23 +209,29 @@ class HeavyHitters(StreamJob):
 
 
 class RecommendationRefresh(StreamJob):
-    """Replaces the list of each user in a batch with the model's best items they have not rated."""
+    """Replaces the list of each user in a batch with the model's best items they have not rated.
+
+    Spark's keyed state holds what each user has rated, as far as the model knows the item. That
+    bounds a user's state, and means that a model with new items needs a new checkpoint.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, model: FactorModel, k: int = 3):
-        pair = "user_id BIGINT, item_id BIGINT"
-        self.seen = Table(spark, f"{root}/views/seen_items", pair, distinct_rows, ["user_id"])
         self.lists = Table(spark, f"{root}/views/user_lists", RANKED, last_write_per("user_id"))
         self.model = model
         self.k = k
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return _ratings(messages).select("user_id", "item_id")
+        items = self.model.items.selectExpr("item_id", "item_id AS known_item")
+        # Streams run without adaptive execution, so a popular item is spread by hand.
+        rated = salted_join(_ratings(messages), items, ["item_id"], ["user_id"], "left")
+        return rated.groupBy("user_id").agg(F.collect_set("known_item").alias("seen"))
 
     def handle(self, batch: Batch) -> None:
-        self.seen.append(batch.rows.distinct(), batch.token)
-        users = self.model.users.join(batch.rows.select("user_id").distinct(), "user_id")
-        with cached(self.seen.read(KeySet(batch.rows, ["user_id"]))) as seen:
-            self.lists.append(best_items(users, self.model.items, self.k, seen), batch.token)
+        users = self.model.users.join(batch.rows.select("user_id"), "user_id")
+        seen = batch.rows.selectExpr("user_id", "explode(seen) AS item_id")
+        self.lists.append(best_items(users, self.model.items, self.k, seen), batch.token)
 
     def read(self) -> DataFrame:
         return ranked_rows(self.lists.read())

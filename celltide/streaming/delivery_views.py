@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.functions.clock import period_start
-from celltide.operators.audit import rowkey_counts, rowkeys_per_interval
+from celltide.operators.audit import (
+    rowkey_counts,
+    rowkeys_per_interval,
+    settle_uploads,
+    upload_outcomes,
+)
 from celltide.operators.envelopes import parse_envelopes, to_receipts
-from celltide.runtime import concurrently
+from celltide.operators.shaping import salted_join
+from celltide.runtime import concurrently, materialize
 from celltide.sources.audit_store import DeliveryAudit
 from celltide.sources.tables import Table, distinct_rows, last_write_per
 from celltide.sources.topics import Topics
@@ -36,8 +42,52 @@ class CompletionStream(AuditStream):
     """The audit, plus one notice per registration in the batch that completes its file."""
 
     def handle(self, batch: Batch) -> None:
-        files = self.audit.record(batch.rows, batch.token)
-        self.audit.announce_completions(files, batch.token)
+        super().handle(batch)
+        self.audit.announce_completions(batch.token)
+
+
+class RetiringAudit(StreamJob):
+    """An audit that can run for good: it holds only the awaited keys, and a record per upload.
+
+    It reads announcements and messages as one stream, whose batches must follow each other in
+    time. A file's keys are gone from the state with the batch that completes it, and receipts are
+    never stored, so a redelivery finds nothing to reopen.
+    """
+
+    _UPLOAD = ["filename", "registered_at"]
+
+    def __init__(self, spark: SparkSession, root: str, announcements: DataFrame):
+        upload = "filename STRING, registered_at TIMESTAMP_NTZ, expected BIGINT"
+        self.live = Table(spark, f"{root}/audit/live_keys", f"{upload}, rowkey STRING")
+        self.uploads = Table(
+            spark,
+            f"{root}/audit/uploads",
+            f"{upload}, cleared BIGINT, outcome STRING, closed_at TIMESTAMP_NTZ",
+            last_write_per(*self._UPLOAD),
+        )
+        self.announcements = announcements
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        keys = self.announcements.selectExpr(
+            "filename", "rowkey", "registered_at AS at", "true AS announces"
+        )
+        receipts = parse_envelopes(messages).selectExpr("filename", "rowkey", "arrived_at", "false")
+        return keys.union(receipts)
+
+    def handle(self, batch: Batch) -> None:
+        named = batch.rows.selectExpr("filename", "true AS is_named").distinct()
+        live = salted_join(self.live.read(), named, ["filename"], ["rowkey"], "left")
+        settled = materialize(settle_uploads(live.where("is_named").drop("is_named"), batch.rows))
+        # The keys are replaced last: until then a replay starts from the same state.
+        self.uploads.append(upload_outcomes(settled), batch.token)
+        awaited = settled.where("cleared_at IS NULL AND replaced_at IS NULL")
+        others = live.where("is_named IS NULL")
+        self.live.replace(awaited.unionByName(others, allowMissingColumns=True), batch.token)
+
+    def read(self) -> DataFrame:
+        """Every upload's record, with the number of its keys that the state still holds."""
+        held = self.live.read().groupBy(*self._UPLOAD).agg(F.expr("count(*) AS live_keys"))
+        return self.uploads.read().join(held, self._UPLOAD, "left").fillna(0, ["live_keys"])
 
 
 def audit_deliveries(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import MINUTE, period_start, rowkey_time
+from celltide.functions.clock import MINUTE, clock_second, period_start, rowkey_time
 from celltide.functions.text import to_double
 from celltide.operators.envelopes import named_cells, parse_envelopes
 from celltide.operators.ordering import newest
-from celltide.runtime import materialize
-from celltide.sources.tables import KeySet, Table, last_write_per
+from celltide.operators.shaping import with_parsed
+from celltide.sources.tables import Table, last_write_per
 from celltide.streaming.runner import Batch, StreamJob
 
 _WRITE_ORDER = ["arrived_at", "msg_offset", "cell_value"]
@@ -60,58 +60,46 @@ class LatestReadings(StreamJob):
 class ChannelRollup(StreamJob):
     """Per-minute statistics of every channel, in which a correction replaces its earlier value.
 
-    A minimum cannot be taken back, so the rows are kept, and each batch works out the minutes
-    that it touches afresh from the last write of every cell.
+    A minimum cannot be taken back, so Spark's keyed state holds the last write of each of a
+    channel's 60 seconds. A batch touches only the state of its own minutes.
     """
 
-    caches_batch = False
+    output_mode = "update"
 
-    _MINUTE = ["tablename", "minute_start"]
+    _MINUTE = ["tablename", "cell_name", "minute_start"]
 
     def __init__(self, spark: SparkSession, root: str):
-        minute = "tablename STRING, minute_start TIMESTAMP_NTZ"
-        self.rows = Table(
-            spark,
-            f"{root}/views/rollup_rows",
-            f"{minute}, ts TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ, msg_offset BIGINT,"
-            " cells MAP<STRING, STRING>",
-            lookup_key=self._MINUTE,
-        )
         self.minutes = Table(
             spark,
             f"{root}/views/rollup_minutes",
             "tablename STRING, cell_name STRING, minute_start TIMESTAMP_NTZ, readings BIGINT,"
             " mean_value DOUBLE, min_value DOUBLE, max_value DOUBLE",
-            last_write_per(*self._MINUTE, "cell_name"),
+            last_write_per(*self._MINUTE),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return _timed_rows(messages).withColumn("minute_start", period_start("ts", MINUTE))
+        writes = named_cells(_timed_rows(messages)).select(
+            "tablename",
+            "cell_name",
+            period_start("ts", MINUTE).alias("minute_start"),
+            (clock_second("ts") % MINUTE).alias("second"),
+            F.struct(*_WRITE_ORDER).alias("write"),
+        )
+        last_writes = (f"max(write) FILTER (WHERE second = {n})" for n in range(MINUTE))
+        values = F.expr(f"array({', '.join(last_writes)}).cell_value AS cell_values")
+        return writes.groupBy(*self._MINUTE).agg(values)
 
     def handle(self, batch: Batch) -> None:
-        self.rows.append(batch.rows, batch.token)
-        touched = KeySet(self.rows.written_by(batch.token), self._MINUTE)
-        statistics = (
-            self._current_cells(self.rows.read(touched))
-            .withColumn("number", to_double("cell_value"))
-            .groupBy(*self._MINUTE, "cell_name")
-            .agg(
-                F.expr("count(number) AS readings"),
-                F.expr("avg(number) AS mean_value"),
-                F.expr("min(number) AS min_value"),
-                F.expr("max(number) AS max_value"),
-            )
+        numbers = F.array_compact(F.transform("cell_values", lambda value: to_double(value)))
+        statistics = with_parsed(batch.rows, numbers=numbers).selectExpr(
+            *self._MINUTE,
+            "size(numbers) AS readings",
+            "try_divide(aggregate(numbers, 0D, (sum, x) -> sum + x), size(numbers)) AS mean_value",
+            "array_min(numbers) AS min_value",
+            "array_max(numbers) AS max_value",
         )
         self.minutes.append(statistics, batch.token)
 
-    def _current_cells(self, rows: DataFrame) -> DataFrame:
-        """The last write of every cell. Only rows that came more than once are sorted for it."""
-        row = [*self._MINUTE, "ts"]
-        repeated = materialize(rows.groupBy(*row).count().where("count > 1"))
-        single = named_cells(rows.join(repeated, row, "left_anti"))
-        rewritten = named_cells(rows.join(repeated, row, "left_semi"))
-        return single.unionByName(newest(rewritten, [*row, "cell_name"], _WRITE_ORDER))
-
     def read(self) -> DataFrame:
         # A minute whose last number was corrected away is stored with no readings.
         return self.minutes.read().where("readings > 0")

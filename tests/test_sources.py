@@ -1,7 +1,9 @@
 """Tables, text files, topics, databases and store clients."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +14,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from celltide import runtime
-from celltide.sources import tables
+from celltide.sources import filesystem, tables
 from celltide.sources.jdbc import JdbcTable, embedded_database, recommendation_target
 from celltide.sources.puts import HBaseClient, Put, SpoolClient, put_rows, read_spool
-from celltide.sources.tables import ConflictingWrite, KeySet, Table, last_write_per
+from celltide.sources.tables import ConflictingWrite, Table, last_write_per
 from celltide.sources.text_files import read_file_set, read_lines, write_file_set
 from celltide.sources.topics import FolderTopics, KafkaTopics, from_kafka_records
 from tests.samples import frame, tuples
@@ -89,21 +91,40 @@ def test_a_write_that_a_compaction_would_hide_fails(spark, table, monkeypatch):
     table.append(frame(spark, [("a", 1)], PAIR))
     table.compact()
     # A slow writer listed the table when it was new, before another writer and the compaction.
-    listings = iter([[], table._log()])
+    listings = iter([[], table.log()])
     with monkeypatch.context() as patch, pytest.raises(ConflictingWrite):
-        patch.setattr(Table, "_log", lambda _: next(listings))
+        patch.setattr(Table, "log", lambda _: next(listings))
         table.append(frame(spark, [("b", 2)], PAIR), "slow")
     assert table.append(frame(spark, [("b", 2)], PAIR), "slow")
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
 
 
-@pytest.mark.parametrize("pushed_keys", [1, 2000])
-def test_a_key_set_reads_only_its_keys(spark, table, monkeypatch, pushed_keys):
-    monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", pushed_keys)
-    table.append(frame(spark, [("a", 1), ("b", 2), ("c", 3)], PAIR))
-    wanted = frame(spark, [("a", 0), ("a", 0), ("c", 0), ("x", 0)], PAIR)
-    assert tuples(table.read(KeySet(wanted, ["key"]))) == [("a", 1), ("c", 3)]
-    assert tuples(table.read(KeySet(wanted.limit(0), ["key"]))) == []
+def test_a_writer_lists_only_the_last_pages_of_a_long_log(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_MARKERS_PER_PAGE", 2)
+    for number in range(8):
+        table.append(frame(spark, [("a", number)], PAIR), f"stream-{number}")
+        table.compact(beyond=3)
+    listed, list_names = [], filesystem.list_names
+    monkeypatch.setattr(
+        filesystem, "list_names", lambda *given: listed.append(given) or list_names(*given)
+    )
+    assert not table.append(frame(spark, [("a", 9)], PAIR), "stream-0")
+    assert len(listed) == 3
+    assert tuples(table.read()) == tuples(replace(table, _pages={}).read()) == [("a", 7)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+
+
+def test_hidden_names_are_read_and_markers_are_not(spark, tmp_path):
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for name in ("a", "_b é%20.txt", ".c", "_SUCCESS", ".x.crc"):
+        (folder / name).write_text(f"{name}\n\nend", encoding="utf-8")
+    names = [".c", "_b é%20.txt", "a"]
+    expected = [(f"data/{n}", line, at) for n in names for at, line in enumerate([n, "", "end"], 1)]
+    assert tuples(read_file_set(spark, str(folder), numbered=True)) == sorted(expected)
+    assert tuples(read_lines(spark, str(folder))) == list(
+        enumerate((row[1] for row in expected), 1)
+    )
 
 
 def test_plain_files_keep_name_and_line_order_across_splits(spark, tmp_path, tiny_splits):
@@ -153,6 +174,7 @@ def test_kafka_records_become_messages_and_sends_are_acknowledged(spark):
     assert tuples(from_kafka_records(records)) == [("t", 3, 9, arrived_at, b"v")]
     kafka = KafkaTopics(spark, "broker.invalid:9092", {"kafka.retries": "3"})
     assert kafka.read_options(["a", "b"])["subscribe"] == "a,b"
+    assert replace(kafka, messages_per_batch=7).stream_options(["a"])["maxOffsetsPerTrigger"] == "7"
     assert kafka.write_options("a").items() >= {"kafka.acks": "all", "kafka.retries": "3"}.items()
 
 
@@ -173,6 +195,13 @@ def test_recommendations_go_to_the_configured_database(spark):
     assert recommendation_target(spark, "lists").url == embedded_database(spark)
 
 
+def test_a_cluster_without_a_database_is_told_where_the_export_goes(spark, root, caplog):
+    context = SimpleNamespace(master="local-cluster[2,1,1024]")
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": root}, sparkContext=context)
+    assert recommendation_target(cluster, "lists").path == f"{root}/exports/lists"
+    assert f"{root}/exports/lists" in caplog.text
+
+
 def test_each_row_is_one_put_and_sending_again_changes_nothing(spark, root):
     rows = [("t", "1", "b", "x", None), ("t", "1", "a", "y", "é"), ("t", "1", "a-", "x", "")]
     cells = frame(spark, [*rows, ("u", "1", "a", "x", "2")], CELL).repartition(3)
@@ -205,6 +234,20 @@ def test_hbase_client_sends_values_and_deletes_nulls():
     batch.send.assert_called_once()
 
 
+def test_hbase_client_sends_decimals_and_scans_ranges():
+    connection = MagicMock()
+    table, client = connection.table.return_value, HBaseClient(connection)
+    client.send(
+        [Put("t", "k", [("f:a", "-1.28"), ("f:b", "x")], {"f:a": Decimal("-1.28"), "f:b": None})]
+    )
+    stored = {b"f:a": b"-1.28", b"f:b": b"x", b"f:a#decimal": b"\0\0\0\x02\x80"}
+    table.batch.return_value.put.assert_called_once_with(b"k", stored)
+    table.batch.return_value.delete.assert_called_once_with(b"k", columns=[b"f:b#decimal"])
+    table.scan.return_value = [(b"k", stored)]
+    assert list(client.scan("t", None, "m")) == [Put("t", "k", [("f:a", "-1.28"), ("f:b", "x")])]
+    table.scan.assert_called_once_with(row_start=None, row_stop=b"m")
+
+
 def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert runtime.scratch_folder(spark, "x").startswith(shared)
