@@ -30,7 +30,7 @@ class Modes:
     centres: np.ndarray
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add each point's ``mode_no``."""
+        """Add each row's ``mode_no``, judged by the channels that it has."""
         return _with_nearest(points, self.anchors).drop("squared")
 
     def label(self, points: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def constant(value: float) -> str:
 
 
 def squared_distance(centre: Iterable[float]) -> str:
-    return " + ".join(f"pow({c} - {constant(x)}, 2)" for c, x in zip(CHANNELS, centre))
+    """The distance over the channels that have a reading."""
+    return " + ".join(f"nvl(pow({c} - {constant(x)}, 2), 0D)" for c, x in zip(CHANNELS, centre))
 
 
 def dot(columns: Iterable[str], weights: Iterable[float]) -> str:

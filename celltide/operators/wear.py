@@ -1,60 +1,88 @@
-"""Wear: the slow rise of a channel's vibration, and when it will reach the alarm level."""
+"""Wear: the slow rise of a channel's vibration, and when it will reach the alarm level.
+
+Spark reduces every reading to a median per rig, channel, operating mode and day. A rig's medians
+are then a few numbers per day, and one task explains each channel's series by straight pieces.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import DAY, second_start
 from celltide.operators.modes import Modes
 from celltide.operators.readings import per_channel
-from celltide.runtime import materialize
-
-# A forecast that lies further ahead gets no date.
-HORIZON_DAYS = 36_500
 
-# The median of fewer readings may be a spike, so it has no say in the slope. From there on a
-# day's weight grows with its readings and reaches a half at the second number.
-MIN_READINGS = 10
-HALF_WEIGHT_READINGS = 25
+MIN_Z_SCORE = 4.0
+# Without a level of its own, a channel raises an alarm at this multiple of its first days.
+BASELINE_FACTOR = 1.5
+BASELINE_DAYS = 5
+# Fewer days cannot tell a rise from noise, and give no verdict.
+MIN_DAYS = 6
 
 _SERIES = ["tablename", "channel"]
+_MIN_RISING_DAYS = 4
+_TREND = (
+    "tablename STRING, channel INT, days_observed BIGINT, last_second BIGINT, baseline DOUBLE,"
+    " level DOUBLE, drift_per_day DOUBLE, z_score DOUBLE, since_second BIGINT"
+)
+_LAST_SECOND = 3_652_059 * DAY - 1
+
+
+class _Line(NamedTuple):
+    """The last straight piece of a series: its first day, its level on the last, and its slope."""
+
+    since: float
+    level: float
+    slope: float | None
+    z_score: float | None
 
 
 def forecast_wear(
-    points: DataFrame, modes: Modes, alarm_levels: DataFrame, min_z_score: float = 3.0
+    seconds: DataFrame, modes: Modes, alarm_levels: DataFrame, min_z_score: float = MIN_Z_SCORE
 ) -> DataFrame:
-    """Per rig and channel: its drift, whether that is wear, and when it reaches ``alarm_level``.
-
-    A change of operating mode moves a channel far more than wear does, and by a different amount
-    on every rig. A day is therefore only compared with the same rig's other days in the same
-    mode. Daily medians ignore spikes, and the common slope of the modes' lines is the drift. It
-    counts as wear if it rises by ``min_z_score`` standard errors. A rig has few days to measure
-    its own noise, so the channel's median noise over all rigs is the least that is assumed.
-    A series with too few days to show any noise gets no verdict.
+    """Per rig and channel with a reading: whether it is wearing out, and when it raises an alarm.
+
+    ``level`` is the latest level in the rig's usual mode, the one in which alarm levels are set.
+    Only the trend since the last change counts (``trend_since``), so a remounted sensor or a
+    replaced part is no wear, and a recent rise is not diluted by a calm past. A channel is wearing
+    if that trend's slope reaches ``min_z_score`` standard errors and its rise as many times the
+    noise of a day. With too few days the verdict is null.
+    Of several ``alarm_levels`` the lowest finite one counts, and without any a multiple of the
+    channel's first days. ``alarm_at`` is null beyond the end of the calendar.
     """
-    trends = materialize(_trends(_daily_medians(points, modes)))
-    fleet = trends.groupBy("channel").agg(F.expr("percentile_approx(noise, 0.5) AS fleet_noise"))
-    z_score = "drift_per_day * sqrt(day_spread / greatest(noise, fleet_noise, 1e-12))"
-    days_left = "greatest(alarm_level - level, 0) / drift_per_day"
-    assessed = (
-        # ``fleet`` has one row per channel.
-        trends.join(F.broadcast(fleet), "channel")
-        .join(alarm_levels, _SERIES, "left")
-        .selectExpr("*", f"IF(noise IS NULL, NULL, {z_score}) AS z_score")
-        .selectExpr("*", f"coalesce(z_score >= {min_z_score}D, false) AS is_wearing")
-        .selectExpr("*", f"IF(is_wearing, {days_left}, NULL) AS days_to_alarm")
+    days = per_channel(modes.assign(seconds)).groupBy(
+        *_SERIES, "mode_no", F.expr(f"second div {DAY} AS day_no")
     )
-    alarm_second = F.when(
-        F.col("days_to_alarm") < HORIZON_DAYS,
-        F.expr(f"last_second + bigint(days_to_alarm * {DAY})"),
+    medians = days.agg(
+        F.expr("count(*) AS readings"),
+        F.expr(f"avg(second) / {DAY} AS day"),
+        F.expr("max(second) AS last_second"),
+        F.expr("median(reading) AS value"),
+    )
+    trends = medians.groupBy("tablename").applyInPandas(_rig_trends, _TREND)
+    finite = alarm_levels.where("abs(alarm_level) < double('inf')")
+    levels = finite.groupBy(*_SERIES).agg(F.min("alarm_level").alias("given"))
+    assessed = trends.join(levels, _SERIES, "left").selectExpr(
+        "*",
+        f"coalesce(given, {BASELINE_FACTOR}D * baseline) AS alarm_level",
+        f"z_score >= {min_z_score}D AS is_wearing",
+        "IF(is_wearing, greatest(alarm_level - level, 0) / drift_per_day, NULL) AS days_to_alarm",
+        f"last_second + days_to_alarm * {DAY} AS alarm_second",
     )
+    alarm_second = F.expr(f"IF(alarm_second < {_LAST_SECOND}, bigint(alarm_second), NULL)")
     return assessed.select(
         *_SERIES,
         "days_observed",
         second_start("last_second").alias("last_seen"),
         "level",
         "alarm_level",
+        F.col("given").isNotNull().alias("alarm_level_is_set"),
+        second_start("since_second").alias("trend_since"),
         "drift_per_day",
         "z_score",
         "is_wearing",
@@ -63,43 +91,67 @@ def forecast_wear(
     )
 
 
-def _daily_medians(points: DataFrame, modes: Modes) -> DataFrame:
-    weight = f"count(*) / (count(*) + {HALF_WEIGHT_READINGS})"
-    return (
-        per_channel(modes.assign(points))
-        .groupBy(*_SERIES, "mode_no", F.expr(f"second div {DAY} AS day_no"))
-        .agg(
-            F.expr("count(*) AS readings"),
-            F.expr(f"IF(count(*) >= {MIN_READINGS}, {weight}, NULL) AS weight"),
-            F.expr(f"avg(second) / {DAY} AS day"),
-            F.expr("max(second) AS last_second"),
-            F.expr("median(reading) AS value"),
-        )
-    )
+def _rig_trends(rig: pd.DataFrame) -> pd.DataFrame:
+    usual_mode = rig.groupby("mode_no").readings.sum().idxmax()
+    rows = []
+    for (tablename, channel), medians in rig.sort_values(["day", "mode_no"]).groupby(_SERIES):
+        series = _in_usual_mode(medians, usual_mode)
+        line = _last_line(series.day.to_numpy(), series.value.to_numpy())
+        baseline = series.value[:BASELINE_DAYS].median()
+        known = (tablename, channel, len(series), medians.last_second.max(), baseline)
+        rows.append((*known, line.level, line.slope, line.z_score, int(line.since * DAY)))
+    return pd.DataFrame(rows)
 
 
-def _trends(days: DataFrame) -> DataFrame:
-    """Each series' slope, its ``level`` at the last reading, and the variance around its lines."""
-    in_mode = f"OVER (PARTITION BY {', '.join(_SERIES)}, mode_no)"
-    centred = days.selectExpr(
-        "*",
-        f"day - sum(weight * day) {in_mode} / sum(weight) {in_mode} AS x",
-        f"value - sum(weight * value) {in_mode} / sum(weight) {in_mode} AS y",
-    )
-    sums = centred.groupBy(*_SERIES).agg(
-        F.expr("count(DISTINCT day_no) AS days_observed"),
-        F.expr("count(weight) - count(DISTINCT IF(weight > 0, mode_no, NULL)) AS comparisons"),
-        F.expr("max(last_second) AS last_second"),
-        F.expr("sum(readings * day) / sum(readings) AS mean_day"),
-        F.expr("sum(readings * value) / sum(readings) AS mean_level"),
-        F.expr("sum(weight * x * x) AS day_spread"),
-        F.expr("sum(weight * x * y) AS xy"),
-        F.expr("sum(weight * y * y) AS yy"),
-    )
-    lines = sums.selectExpr("*", "IF(comparisons > 0, xy / day_spread, NULL) AS drift_per_day")
-    misfit = "greatest(yy - drift_per_day * xy, 0D)"
-    return lines.selectExpr(
-        "*",
-        f"mean_level + coalesce(drift_per_day, 0) * (last_second / {DAY} - mean_day) AS level",
-        f"IF(comparisons > 1, {misfit} / (comparisons - 1), NULL) AS noise",
+def _in_usual_mode(medians: pd.DataFrame, usual_mode: int) -> pd.DataFrame:
+    """One value a day: that of the usual mode, or else of another, shifted to the usual one."""
+    if usual_mode not in medians.mode_no.values:
+        usual_mode = medians.groupby("mode_no").readings.sum().idxmax()
+    usual = medians[medians.mode_no == usual_mode]
+    # A mode's shift is measured on the days closest to those on which the usual mode was seen.
+    nearby = np.interp(medians.day, usual.day, usual.value)
+    outside = np.maximum(usual.day.min() - medians.day, medians.day - usual.day.max()).clip(lower=0)
+    is_close = outside.groupby(medians.mode_no).rank(method="min") <= 3
+    shifts = (medians.value - nearby)[is_close].groupby(medians.mode_no).median()
+    shifted = medians.assign(
+        value=medians.value - medians.mode_no.map(shifts), is_usual=medians.mode_no == usual_mode
     )
+    best = shifted.sort_values(["day_no", "is_usual", "readings"], kind="stable")
+    return best.drop_duplicates("day_no", keep="last")
+
+
+def _last_line(days: np.ndarray, values: np.ndarray) -> _Line:
+    """Cut a series into flat and sloping pieces by penalised least squares; the last counts."""
+    if len(days) < MIN_DAYS:
+        return _Line(days[0], float(np.median(values[-3:])), None, None)
+    # Second differences show the noise whatever the trend, and their median ignores jumps.
+    noise = max(np.median(np.abs(np.diff(values, 2))) / (0.6745 * 6**0.5), 1e-9)
+    neighbours = pd.Series(values).rolling(5, center=True, min_periods=3).median().to_numpy()
+    steady = np.where(np.abs(values - neighbours) > 6 * noise, neighbours, values)
+    x, y = days - days[-1], (steady - np.median(steady)) / noise
+    start, slopes = _last_piece(x, y)
+    x, y = x[start:], y[start:]
+    if not slopes:
+        return _Line(days[start], float(steady[start:].mean()), 0.0, 0.0)
+    slope, level = np.polyfit(x, y, 1)
+    misfit = max(np.sum((y - level - slope * x) ** 2) / (len(x) - 2), 1)
+    # Over many days even a small step fits a slope well, so the whole rise must stand out too.
+    z_score = slope * min(np.sqrt(np.sum((x - x.mean()) ** 2)), x[-1] - x[0]) / np.sqrt(misfit)
+    return _Line(days[start], level * noise + np.median(steady), slope * noise, z_score)
+
+
+def _last_piece(x: np.ndarray, y: np.ndarray) -> tuple[int, bool]:
+    """Where the last piece of the best segmentation starts, and whether it slopes."""
+    per_number = 2 * np.log(len(x))
+    sums = np.zeros((6, len(x) + 1))
+    np.cumsum([np.ones_like(x), x, y, x * x, x * y, y * y], axis=1, out=sums[:, 1:])
+    costs = np.zeros(len(x) + 1)
+    for end in range(1, len(x) + 1):
+        n, sx, sy, sxx, sxy, syy = sums[:, [end]] - sums[:, :end]
+        flat = syy - sy * sy / n
+        gain = (sxy - sx * sy / n) ** 2 / np.maximum(sxx - sx * sx / n, 1e-9)
+        sloping = np.where(n >= _MIN_RISING_DAYS, flat - gain + per_number, np.inf)
+        options = costs[:end] + np.minimum(flat, sloping) + 2 * per_number
+        start = int(options.argmin())
+        costs[end] = options[start]
+    return start, bool(sloping[start] < flat[start])

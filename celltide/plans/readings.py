@@ -10,7 +10,7 @@ from celltide.operators.points import complete_points
 from celltide.operators.variation import learn_variation
 from celltide.operators.wear import forecast_wear
 from celltide.plans.delivery import follow_sensors
-from celltide.runtime import materialize, scratch_folder
+from celltide.runtime import materialize, output_folder, scratch_folder
 from celltide.sources.dataset import Dataset
 from celltide.streaming.sensor_views import ChannelRollup, LatestReadings
 
@@ -79,28 +79,34 @@ def channel_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return readings.correlations(_seconds(spark, folder))
 
 
-def operating_modes(spark: SparkSession, folder: str) -> DataFrame:
+def operating_modes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn and save four operating modes, and label every fully recorded second."""
     points = _points(spark, folder)
     modes = learn_modes(points)
-    modes.to_frame(spark).coalesce(1).write.parquet(scratch_folder(spark, "modes"))
+    modes.to_frame(spark).coalesce(1).write.parquet(output_folder(spark, "modes", output))
     return modes.label(points)
 
 
-def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def reading_anomaly_scores(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Learn and save how the channels normally vary, and score every second's departure from it."""
     points = _points(spark, folder)
     variation = learn_variation(points)
-    variation.to_frame(spark).coalesce(1).write.parquet(scratch_folder(spark, "variation"))
+    variation.to_frame(spark).coalesce(1).write.parquet(output_folder(spark, "variation", output))
     return variation.score(points)
 
 
 def channel_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each channel's drift, and for those wearing out, when their level reaches their alarm level.
+    """Which channels of ``sensor_readings`` are wearing out, and when they will raise an alarm."""
+    return _wear(Dataset(spark, folder), "sensor_readings")
 
-    The alarm level is what the channel has so far exceeded one percent of the time.
-    """
-    points = _points(spark, folder)
-    quantiles = readings.quantiles(_readings(spark, folder))
-    alarm_levels = quantiles.selectExpr("tablename", "channel", "p99 AS alarm_level")
-    return forecast_wear(points, learn_modes(points), alarm_levels)
+
+def check_run_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The same forecast from ``wear_readings``, the daily check runs that span several months."""
+    return _wear(Dataset(spark, folder), "wear_readings")
+
+
+def _wear(data: Dataset, name: str) -> DataFrame:
+    seconds = materialize(readings.per_second(data.table(name)))
+    return forecast_wear(seconds, learn_modes(complete_points(seconds)), data.table("alarm_levels"))

@@ -106,7 +106,8 @@ def write_awkward_dataset(folder: Path) -> str:
             **_rating_tables(pick),
             **_sensor_tables(pick),
             **_cell_tables(pick),
-            "sensor_readings": _readings(pick),
+            "sensor_readings": (readings := _readings(pick)),
+            "wear_readings": readings,
         },
     )
 

@@ -7,11 +7,10 @@ from celltide.operators import readings
 from celltide.operators.modes import Modes, learn_modes
 from celltide.operators.points import complete_points
 from celltide.operators.variation import NormalVariation, learn_variation
-from celltide.operators.wear import forecast_wear
 from celltide.plans import readings as plans
 from celltide.schemas import CHANNELS
 from celltide.sources.dataset import Dataset
-from tests.samples import at, frame, tuples
+from tests.samples import at, frame, tuples, write_dataset
 
 
 def points_of(table):
@@ -93,30 +92,38 @@ def test_a_saved_variation_scores_later_readings(spark):
     assert tuples(learn_variation(single).score(single), "residual") == [(0,)]
 
 
-def test_wear_is_told_from_mode_changes_and_spikes(spark):
+def test_wear_is_told_from_modes_repairs_and_spikes_despite_dead_channels(spark, tmp_path):
     random_numbers = np.random.default_rng(2)
-    seconds = [day * 86_400 + second for day in range(20) for second in range(30)]
+    seconds = [day * 86_400 + second for day in range(60) for second in range(12)]
     days = np.array(seconds) / 86_400
 
-    def rig(name, modes, drifts, mode_step=0.3):
-        matrix = 0.3 + mode_step * modes[:, None]
-        matrix = matrix + random_numbers.normal(0, 0.005, (len(seconds), 16))
+    def rig(name, modes, changes, count=len(seconds)):
+        matrix = 0.3 + 0.3 * modes[:, None] + random_numbers.normal(0, 0.005, (len(seconds), 16))
+        matrix += np.repeat(random_numbers.normal(0, 0.002, (60, 16)), 12, axis=0)
         matrix[-3, 7] += 0.5
-        for channel, per_day in drifts.items():
-            matrix[:, channel - 1] += per_day * days
-        return planted(spark, matrix, seconds, name)
-
-    worn = rig("worn", np.arange(len(seconds)) % 2, {3: 0.002, 5: -0.002})
-    # This rig moves to the louder mode halfway, and is louder in it than the other rig.
-    busier = rig("busier", days > 10, {}, mode_step=0.34)
-    points = points_of(worn.union(busier))
-    levels = [(name, channel, 0.588) for name in ("worn", "busier") for channel in range(1, 17)]
-    alarm_levels = frame(spark, levels, "tablename STRING, channel INT, alarm_level DOUBLE")
-    forecast = forecast_wear(points, learn_modes(points, 2), alarm_levels)
-    rows = forecast.collect()
-    assert len(rows) == 2 * len(CHANNELS)
-    (wearing,) = [row for row in rows if row.is_wearing]
-    assert (wearing.tablename, wearing.channel) == ("worn", 3)
-    assert wearing.drift_per_day == pytest.approx(0.002, rel=0.1)
-    assert wearing.days_to_alarm == pytest.approx(50, rel=0.1)
-    assert (wearing.alarm_at - wearing.last_seen).days == int(wearing.days_to_alarm)
+        for channel, change in changes.items():
+            matrix[:, channel - 1] += change
+        return [(name, at(second), *row) for second, row in zip(seconds[:count], matrix.tolist())]
+
+    changes = {
+        3: 0.002 * days,
+        4: 0.005 * np.maximum(days - 45, 0),
+        5: -0.002 * days,
+        6: 0.003 * days * (days < 40),
+        7: 0.1 * (days >= 30),
+        16: np.nan,
+    }
+    rows = rig("worn", np.arange(len(seconds)) % 3 == 0, changes)
+    # One rig moves to the louder mode for good, and another has only just started.
+    rows += rig("busier", days >= 25, {}) + rig("new", days < 0, {}, count=36)
+    levels = [("worn", 3, 0.518), ("worn", 3, 0.9), ("worn", 4, np.nan), ("gone", 1, 1.0)]
+    folder = write_dataset(tmp_path, {"sensor_readings": rows, "alarm_levels": levels})
+    found = {row[:2]: row for row in plans.channel_wear_forecast(spark, folder).collect()}
+    assert len(found) == 3 * len(CHANNELS) - 1
+    assert {key for key, row in found.items() if row.is_wearing} == {("worn", 3), ("worn", 4)}
+    assert {key[0] for key, row in found.items() if row.is_wearing is None} == {"new"}
+    steady, sudden = found["worn", 3], found["worn", 4]
+    assert (steady.drift_per_day, steady.days_to_alarm) == pytest.approx((0.002, 50), rel=0.1)
+    assert (steady.alarm_at - steady.last_seen).days == int(steady.days_to_alarm)
+    assert not sudden.alarm_level_is_set and sudden.alarm_level == pytest.approx(0.45, abs=0.01)
+    assert (sudden.drift_per_day, sudden.days_to_alarm) == pytest.approx((0.005, 16), rel=0.2)
