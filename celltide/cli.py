@@ -14,15 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltide import plans
 from celltide.jobs import behavior, cells, sensors
-from celltide.operators.factorization import AlsSettings
+from celltide.operators.factorization import AlsSettings, retrain, train_implicit
 from celltide.runtime import build_session
-from celltide.schemas import READING
+from celltide.schemas import RATING, READING
 from celltide.sources.audit_store import DeliveryAudit
 from celltide.sources.cell_store import CellStore
 from celltide.sources.filesystem import qualified
 from celltide.sources.jdbc import JdbcTable
+from celltide.sources.models import load_factors, save_factors
 from celltide.sources.puts import Connect, HBaseClient, SpoolClient, put_rows
-from celltide.sources.topics import FolderTopics, KafkaTopics, Topics
+from celltide.sources.topics import (
+    FILES_PER_BATCH,
+    MESSAGES_PER_BATCH,
+    FolderTopics,
+    KafkaTopics,
+    Topics,
+)
 from celltide.streaming import (
     behavior_ingest,
     behavior_views,
@@ -63,16 +70,44 @@ def ingest_behavior(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on the most active users and replace a database table with their recommendations."""
-    properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    target = JdbcTable(spark, args.jdbc_url, args.jdbc_table, properties)
-    settings = AlsSettings(rank=args.rank, iterations=args.iterations, seed=args.seed)
-    options = {"top_n": args.users, "k": args.items, "settings": settings}
+    target = _database_table(spark, args)
+    options = {"top_n": args.users, "k": args.items, "settings": _settings(args)}
     if args.scan:
         behavior.recommend_from_scan(spark, args.scan, args.root, target, **options)
+    elif args.hbase:
+        connect = partial(HBaseClient.connect, args.hbase)
+        behavior.recommend_from_external_store(
+            spark, connect, args.table, args.root, target, args.split_keys, **options
+        )
     else:
         behavior.recommend_from_store(spark, args.root, args.table, target, **options)
 
 
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a model on a Parquet table of ratings, afresh or from a saved model, and save it."""
+    ratings, settings = spark.read.schema(RATING).parquet(args.ratings), _settings(args)
+    if args.start_from:
+        model = retrain(ratings, load_factors(spark, args.start_from).items, settings)
+    else:
+        model = train_implicit(ratings, settings)
+    save_factors(model, args.model)
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a database table with a saved model's best items for each of its users."""
+    model = load_factors(spark, args.model).usable(args.rank)
+    behavior.export_from_model(model, _database_table(spark, args), args.items)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep each active user's list current from a saved model, as their events arrive."""
+    model = load_factors(spark, args.model).usable(args.rank)
+    job = behavior_views.RecommendationRefresh(spark, args.root, model, args.items)
+    messages = _topics(spark, args).stream([args.topic])
+    job.start(messages, args.checkpoint, args.interval).awaitTermination()
+    return job.read()
+
+
 def export_readings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pack a Parquet table of wide readings into upload files."""
     sensors.export_readings(spark.read.schema(READING).parquet(args.readings), args.folder)
@@ -134,7 +169,13 @@ def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load_cells(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert text files of rowkey,family,qualifier,value lines into a table."""
-    cells.load_cells(spark, args.path, args.root, args.table)
+    cells.load_cells(spark, args.path, args.root, args.table, _external_store(spark, args))
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Route all sensor messages that the topics hold to their tables, in one batch."""
+    topics, mirror = _topics(spark, args), _external_store(spark, args)
+    return sensors.backfill_tables(topics, args.topics, args.root, mirror)
 
 
 def scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -155,11 +196,44 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a dataset folder."""
-    return plans.catalog()[args.name](spark, args.dataset)
+    run = plans.catalog()[args.name]
+    if args.save and "output" not in inspect.signature(run).parameters:
+        raise SystemExit(f"{args.name} saves nothing besides its result; use --output")
+    return run(spark, args.dataset, **({"output": args.save} if args.save else {}))
+
+
+def _settings(args: argparse.Namespace) -> AlsSettings:
+    return AlsSettings(**{name: getattr(args, name) for name in vars(AlsSettings())})
+
+
+def _database_table(spark: SparkSession, args: argparse.Namespace) -> JdbcTable:
+    properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+    return JdbcTable(spark, args.jdbc_url, args.jdbc_table, properties)
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
-    return KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(spark, args.topic_folder)
+    if args.kafka:
+        return KafkaTopics(
+            spark, args.kafka, messages_per_batch=args.batch_limit or MESSAGES_PER_BATCH
+        )
+    return FolderTopics(spark, args.topic_folder, args.batch_limit or FILES_PER_BATCH)
+
+
+def _add_settings(parser: argparse.ArgumentParser) -> None:
+    for name, default in vars(AlsSettings()).items():
+        parser.add_argument(f"--{name}", type=type(default), default=default)
+
+
+def _add_database(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", required=True)
+    parser.add_argument("--jdbc-table", required=True)
+    parser.add_argument("--jdbc-properties", type=Path, help="JSON file with the login")
+
+
+def _add_saved_model(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--model", required=True, help="folder of a saved model")
+    parser.add_argument("--rank", type=int, required=True, help="the length of its vectors")
+    parser.add_argument("--items", type=int, default=behavior.ITEMS_PER_USER)
 
 
 def _external_store(spark: SparkSession, args: argparse.Namespace) -> Connect | None:
@@ -192,6 +266,9 @@ def _add_stream(parser: argparse.ArgumentParser, interval_seconds: int) -> None:
     _add_broker(parser)
     _add_root(parser)
     parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    parser.add_argument(
+        "--batch-limit", type=int, metavar="N", help="most messages, or topic files, per batch"
+    )
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", type=float, default=interval_seconds, metavar="SECONDS")
     pace.add_argument(
@@ -206,7 +283,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add(run: Command) -> argparse.ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
         command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(run=run, output=None)
+        command.set_defaults(run=run, output=None, batch_limit=None)
         return command
 
     command = add(publish_log)
@@ -225,13 +302,28 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--table", help="a behaviour table of the store")
     source.add_argument("--scan", metavar="PATH", help="an exported scan of one, as Parquet")
     _add_root(command)
-    command.add_argument("--jdbc-url", required=True)
-    command.add_argument("--jdbc-table", required=True)
-    command.add_argument("--jdbc-properties", type=Path, help="JSON file with the login")
+    _add_database(command)
+    command.add_argument("--hbase", metavar="HOST", help="read --table from this HBase gateway")
+    command.add_argument("--split-keys", nargs="+", default=behavior.COUNTER_SPLITS, metavar="KEY")
     command.add_argument("--users", type=int, default=behavior.TOP_USERS)
     command.add_argument("--items", type=int, default=behavior.ITEMS_PER_USER)
-    for setting in ("rank", "iterations", "seed"):
-        command.add_argument(f"--{setting}", type=int, default=getattr(AlsSettings, setting))
+    _add_settings(command)
+
+    command = add(train)
+    command.add_argument("ratings")
+    command.add_argument("--model", required=True, help="a new folder for the model")
+    command.add_argument("--start-from", metavar="PATH", help="a saved model of the same rank")
+    _add_settings(command)
+
+    command = add(score)
+    _add_saved_model(command)
+    _add_database(command)
+
+    command = add(refresh)
+    command.add_argument("--topic", required=True)
+    _add_saved_model(command)
+    _add_stream(command, behavior_ingest.DEFAULT_INTERVAL_SECONDS)
+    _add_output(command)
 
     command = add(export_readings)
     command.add_argument("readings")
@@ -274,6 +366,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("path")
     command.add_argument("--table", required=True)
     _add_root(command)
+    _add_external_store(command)
+
+    command = add(backfill)
+    command.add_argument("--topics", nargs="+", required=True)
+    _add_broker(command)
+    _add_root(command)
+    _add_external_store(command)
+    _add_output(command)
 
     command = add(scan)
     command.add_argument("--table")
@@ -292,6 +392,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(query)
     command.add_argument("name", choices=plans.catalog(), metavar="NAME", help="%(choices)s")
     command.add_argument("dataset")
+    command.add_argument("--save", metavar="PATH", help="where the query saves the model it learns")
     _add_output(command)
     return parser
 

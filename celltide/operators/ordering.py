@@ -109,3 +109,26 @@ def _runs_within_blocks(
         .agg(F.expr(f"min({number}) AS first"), F.expr(f"max({number}) AS last"))
         .drop("_run")
     )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, block_width: int) -> DataFrame:
+    """Each key's ``count`` of integers ``value`` and their ``median``, from the middle one or two.
+
+    Values are counted in blocks of ``block_width``, and only the middle blocks are sorted.
+    """
+    values = rows.groupBy(*keys, value).count()
+    values = values.withColumn("_block", F.expr(f"{value} div {block_width}"))
+    whole = Window.partitionBy(*keys)
+    blocks = values.groupBy(*keys, "_block").agg(F.sum("count").alias("_size"))
+    blocks = blocks.withColumn("_upto", F.sum("_size").over(whole.orderBy("_block")))
+    blocks = blocks.withColumn("_total", F.sum("_size").over(whole))
+    ranks = F.expr("explode(array_distinct(array((_total + 1) div 2, _total div 2 + 1)))")
+    middle = blocks.withColumn("_rank", ranks).where("_rank > _upto - _size AND _rank <= _upto")
+    inside = F.sum("count").over(Window.partitionBy(*keys, "_block", "_rank").orderBy(value))
+    last = F.expr("_upto - _size") + inside
+    ranked = values.join(middle, [*keys, "_block"]).withColumn("_last", last)
+    return (
+        ranked.where("_rank > _last - count AND _rank <= _last")
+        .groupBy(*keys)
+        .agg(F.max("_total").alias("count"), F.avg(value).alias("median"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.operators import behavior, ratings
+from celltide.operators.funnel import funnel
 from celltide.runtime import scratch_folder, spread
 from celltide.sources.dataset import BEHAVIOR_TABLE, BEHAVIOR_TOPIC, Dataset
 from celltide.sources.quarantine import Quarantine
@@ -126,3 +127,8 @@ def heavy_hitter_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The items with half a percent or more of the stream's ratings, from a bounded summary."""
     job = behavior_views.HeavyHitters(spark, scratch_folder(spark, "heavy-hitters"))
     return follow_behavior(job, Dataset(spark, folder)).read()
+
+
+def behavior_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item, how many users get from each behaviour code to the next, and how long they take."""
+    return funnel(Dataset(spark, folder).table("rating_history"))

@@ -79,6 +79,15 @@ def file_completion_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _audited(Dataset(spark, folder), announce=True).completion_times()
 
 
+def retire_finished_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit with a state that holds only awaited keys, and return the record of every upload."""
+    data = Dataset(spark, folder)
+    job = delivery_views.RetiringAudit(
+        spark, scratch_folder(spark, "audit"), data.stream("manifest_keys")
+    )
+    return follow_sensors(job, data).read()
+
+
 def batch_rowkey_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct row keys that arrived per file in every five seconds of the stream."""
     job = delivery_views.UploadProgress(spark, scratch_folder(spark, "arrivals"))

@@ -14,7 +14,7 @@ from celltide.sources.jdbc import JdbcTable, embedded_database
 from celltide.sources.puts import read_spool
 from celltide.sources.quarantine import Quarantine
 from celltide.sources.topics import FolderTopics
-from tests.samples import arrow_table, at, tuples
+from tests.samples import Feed, arrow_table, at, event, messages, tuples
 
 
 @pytest.fixture
@@ -133,3 +133,24 @@ def test_streams_default_to_their_production_intervals():
     assert parse(["ingest-behavior", "--topic", "t", "--table", "t", *common]).interval == 60
     assert parse(["ingest-sensors", "--topics", "a", "b", *common]).interval == 5
     assert parse(["audit-sensors", "--topics", "a", *common, "--once"]).interval is None
+
+
+def test_train_save_score_and_refresh_in_bounded_batches(spark, command, tmp_path):
+    ratings = [(user, item, 1, None) for user in range(1, 5) for item in range(1, user + 1)]
+    pq.write_table(arrow_table(ratings, TABLES["rating_history"]), tmp_path / "ratings")
+    feed = Feed(spark, tmp_path / "topics")
+    for item in ("D1", "D2"):
+        feed.deliver(messages([event("U4", "1", item, "")]))
+    url = embedded_database(spark)
+
+    command("train @ratings --model @first --iterations 2")
+    command("train @ratings --model @second --iterations 1 --start-from @first")
+    command("score --model @second --rank 1 --items 1 --jdbc-table scored --jdbc-url", url)
+    command(
+        "refresh --model @second --rank 1 --items 1 --topic in --topic-folder @topics --root @root"
+        " --checkpoint @progress --once --batch-limit 1 --output @lists"
+    )
+
+    assert tuples(JdbcTable(spark, url, "scored").read(), "results") == [("D0000001",)] * 4
+    assert tuples(spark.read.parquet(str(tmp_path / "lists")), "user_id", "item_id") == [(4, 3)]
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 2

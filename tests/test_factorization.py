@@ -4,14 +4,16 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
+from celltide.jobs.behavior import recommend_from_external_store
 from celltide.operators import factorization, shaping
-from celltide.operators.factorization import AlsSettings, RatingProfile
+from celltide.operators.factorization import AlsSettings
 from celltide.plans import behavior, recommendations
 from celltide.sources.dataset import Dataset
 from celltide.sources.jdbc import recommendation_target
 from celltide.sources.models import load_factors, save_factors
+from celltide.sources.puts import Put
 from tests.samples import frame, tuples
 
 RATING = "user_id BIGINT, item_id BIGINT, rating INT"
@@ -76,16 +78,11 @@ def test_trained_users_solve_their_equations(spark, request, source):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 300, 2**20])
-def test_ratings_that_spark_ml_cannot_take_are_trained_too(spark, monkeypatch, broadcast_bytes):
+def test_wide_ids_and_dislikes_train_broadcast_or_joined(spark, monkeypatch, broadcast_bytes):
     rows = [(user, item, 1 + user % 3) for user in range(9) for item in range(user % 4 + 1)] * 2
+    rows += [(2**40, 0, 1), (50, 0, -1), *[(7, 1, 5)] * 500]
     ratings, settings = frame(spark, rows, RATING), AlsSettings(rank=2, iterations=2)
-    assert RatingProfile.of(ratings).suits_spark_ml(settings)
-    for unsuitable in ([(2**31, 0, 1)], [(50, 0, -1)]):
-        profile = RatingProfile.of(frame(spark, rows + unsuitable, RATING))
-        assert not profile.suits_spark_ml(settings)
-    monkeypatch.setattr(factorization, "MAX_RATINGS_PER_ID", 10)
     monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    assert not RatingProfile.of(ratings).suits_spark_ml(settings)
     users, items = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
     assert np.any(users[0])
     assert_same_vectors(users, solve_side(rows, items), rtol=1e-9)
@@ -184,9 +181,37 @@ def test_evaluation_is_exact_for_popularity_and_shows_the_gain_of_rank(spark, da
     assert rank_16[2] >= 1.5 * hits
 
 
-def test_tuning_picks_the_candidate_with_most_hits(spark, dataset):
-    trials = recommendations.tune_recommender(spark, dataset).collect()
+def test_tuning_picks_the_candidate_with_most_hits(spark, dataset, root):
+    trials = recommendations.tune_recommender(spark, dataset, root).collect()
     (best,) = [trial for trial in trials if trial.is_best]
     assert len({trial[:3] for trial in trials}) == len(recommendations.TUNING_GRID)
     assert best.hit_users == max(trial.hit_users for trial in trials)
     assert best.hit_rate > 0.4
+    (production,) = [trial for trial in trials if trial[:3] == (1, 0.01, 0.01)]
+    assert best.hit_users > production.hit_users
+    assert len(load_factors(spark, root).items.first().features) == best.rank
+
+
+def test_training_from_a_store_client_reads_every_row_once(spark, root):
+    def event(number):
+        fields = {"Uid": f"U{number % 3}", "Aid": f"D{number % 5}", "behavior": "x"}
+        return [*((f"INFO:{name}", text) for name, text in fields.items()), ("LATER:behavior", "1")]
+
+    rows = {str(number): event(number) for number in range(120)}
+
+    class Client:
+        def scan(self, tablename, start, stop):
+            if tablename == "broken" and start == "5":
+                raise ConnectionError("region offline")
+            inside = (key for key in rows if (start or "") <= key and (stop is None or key < stop))
+            return [Put(tablename, key, rows[key]) for key in inside]
+
+        def close(self):
+            """Nothing is held open."""
+
+    target, splits = recommendation_target(spark, "scanned"), ["5", "11", "5", "110"]
+    found = recommend_from_external_store(spark, Client, "site", root, target, splits)
+    assert tuples(found, "Uid", "ratings") == [(f"U000000{user}", 40) for user in range(3)]
+    with pytest.raises(PySparkException, match="region offline"):
+        recommend_from_external_store(spark, Client, "broken", root, target, splits)
+    assert tuples(target.read()) == tuples(found, "Uid", "results")

@@ -8,7 +8,7 @@ from tests.comparison import difference, expected_rows
 QUERIES = catalog()
 
 # These report on models or settings, so they have rows even without ratings.
-ROWS_WITHOUT_DATA = {"evaluate_recommenders": 3, "tune_recommender": 8}
+ROWS_WITHOUT_DATA = {"evaluate_recommenders": 3, "tune_recommender": 9}
 
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 ROW_BY_ROW_PYTHON = "BatchEvalPython"
