@@ -1,7 +1,8 @@
 """Wear: the slow rise of a channel's vibration, and when it will reach the alarm level.
 
-Spark reduces every reading to a median per rig, channel, operating mode and day. A rig's medians
-are then a few numbers per day, and one task explains each channel's series by straight pieces.
+Spark reduces every finite reading to a median per rig, channel and day, which is the level of the
+mode that the rig mostly ran in. That leaves 16 numbers per day. One task per rig finds the days
+spent in its usual mode and explains each channel's series on them by straight pieces.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import DAY, second_start
-from celltide.operators.modes import Modes
 from celltide.operators.readings import per_channel
 
 MIN_Z_SCORE = 4.0
@@ -26,15 +26,19 @@ MIN_DAYS = 6
 
 _SERIES = ["tablename", "channel"]
 _MIN_RISING_DAYS = 4
+_TYPICAL_CANDIDATES = 16
+# A day is in another mode if it is this many times further from the typical day than most are.
+_MODE_DISTANCE = 4
 _TREND = (
-    "tablename STRING, channel INT, days_observed BIGINT, last_second BIGINT, baseline DOUBLE,"
-    " level DOUBLE, drift_per_day DOUBLE, z_score DOUBLE, since_second BIGINT"
+    "tablename STRING, channel INT, days_observed BIGINT, days_in_usual_mode BIGINT,"
+    " last_second BIGINT, baseline DOUBLE, level DOUBLE, drift_per_day DOUBLE, z_score DOUBLE,"
+    " since_second BIGINT"
 )
 _LAST_SECOND = 3_652_059 * DAY - 1
 
 
 class _Line(NamedTuple):
-    """The last straight piece of a series: its first day, its level on the last, and its slope."""
+    """The last straight piece of a series: its first day, its latest level, and its slope."""
 
     since: float
     level: float
@@ -43,7 +47,7 @@ class _Line(NamedTuple):
 
 
 def forecast_wear(
-    seconds: DataFrame, modes: Modes, alarm_levels: DataFrame, min_z_score: float = MIN_Z_SCORE
+    seconds: DataFrame, alarm_levels: DataFrame, min_z_score: float = MIN_Z_SCORE
 ) -> DataFrame:
     """Per rig and channel with a reading: whether it is wearing out, and when it raises an alarm.
 
@@ -55,11 +59,8 @@ def forecast_wear(
     Of several ``alarm_levels`` the lowest finite one counts, and without any a multiple of the
     channel's first days. ``alarm_at`` is null beyond the end of the calendar.
     """
-    days = per_channel(modes.assign(seconds)).groupBy(
-        *_SERIES, "mode_no", F.expr(f"second div {DAY} AS day_no")
-    )
+    days = per_channel(seconds).groupBy(*_SERIES, F.expr(f"second div {DAY} AS day_no"))
     medians = days.agg(
-        F.expr("count(*) AS readings"),
         F.expr(f"avg(second) / {DAY} AS day"),
         F.expr("max(second) AS last_second"),
         F.expr("median(reading) AS value"),
@@ -78,6 +79,7 @@ def forecast_wear(
     return assessed.select(
         *_SERIES,
         "days_observed",
+        "days_in_usual_mode",
         second_start("last_second").alias("last_seen"),
         "level",
         "alarm_level",
@@ -92,35 +94,31 @@ def forecast_wear(
 
 
 def _rig_trends(rig: pd.DataFrame) -> pd.DataFrame:
-    usual_mode = rig.groupby("mode_no").readings.sum().idxmax()
+    usual_days = _usual_days(rig.pivot(index="day_no", columns="channel", values="value"))
     rows = []
-    for (tablename, channel), medians in rig.sort_values(["day", "mode_no"]).groupby(_SERIES):
-        series = _in_usual_mode(medians, usual_mode)
-        line = _last_line(series.day.to_numpy(), series.value.to_numpy())
-        baseline = series.value[:BASELINE_DAYS].median()
-        known = (tablename, channel, len(series), medians.last_second.max(), baseline)
+    for (tablename, channel), medians in rig.sort_values("day_no").groupby(_SERIES):
+        usual = medians[medians.day_no.isin(usual_days)]
+        series = usual if len(usual) else medians.tail(MIN_DAYS - 1)
+        last_second = medians.last_second.max()
+        line = _last_line(series.day.to_numpy(), series.value.to_numpy(), last_second / DAY)
+        baseline = series.value.head(BASELINE_DAYS).median()
+        known = (tablename, channel, len(medians), len(usual), last_second, baseline)
         rows.append((*known, line.level, line.slope, line.z_score, int(line.since * DAY)))
     return pd.DataFrame(rows)
 
 
-def _in_usual_mode(medians: pd.DataFrame, usual_mode: int) -> pd.DataFrame:
-    """One value a day: that of the usual mode, or else of another, shifted to the usual one."""
-    if usual_mode not in medians.mode_no.values:
-        usual_mode = medians.groupby("mode_no").readings.sum().idxmax()
-    usual = medians[medians.mode_no == usual_mode]
-    # A mode's shift is measured on the days closest to those on which the usual mode was seen.
-    nearby = np.interp(medians.day, usual.day, usual.value)
-    outside = np.maximum(usual.day.min() - medians.day, medians.day - usual.day.max()).clip(lower=0)
-    is_close = outside.groupby(medians.mode_no).rank(method="min") <= 3
-    shifts = (medians.value - nearby)[is_close].groupby(medians.mode_no).median()
-    shifted = medians.assign(
-        value=medians.value - medians.mode_no.map(shifts), is_usual=medians.mode_no == usual_mode
-    )
-    best = shifted.sort_values(["day_no", "is_usual", "readings"], kind="stable")
-    return best.drop_duplicates("day_no", keep="last")
+def _usual_days(levels: pd.DataFrame) -> pd.Index:
+    """The days that resemble the rig's most typical day, judged by the channels that they have.
+
+    Another mode moves every channel and wear only some, so the calmest quarter of them decides.
+    """
+    candidates = levels.iloc[:: max(1, len(levels) // _TYPICAL_CANDIDATES)]
+    distances = [(levels - day).abs().quantile(0.25, axis=1) for _, day in candidates.iterrows()]
+    nearest = min(distances, key=lambda distance: distance.fillna(np.inf).median())
+    return nearest.index[~(nearest > _MODE_DISTANCE * nearest.median())]
 
 
-def _last_line(days: np.ndarray, values: np.ndarray) -> _Line:
+def _last_line(days: np.ndarray, values: np.ndarray, last_seen: float) -> _Line:
     """Cut a series into flat and sloping pieces by penalised least squares; the last counts."""
     if len(days) < MIN_DAYS:
         return _Line(days[0], float(np.median(values[-3:])), None, None)
@@ -128,7 +126,7 @@ def _last_line(days: np.ndarray, values: np.ndarray) -> _Line:
     noise = max(np.median(np.abs(np.diff(values, 2))) / (0.6745 * 6**0.5), 1e-9)
     neighbours = pd.Series(values).rolling(5, center=True, min_periods=3).median().to_numpy()
     steady = np.where(np.abs(values - neighbours) > 6 * noise, neighbours, values)
-    x, y = days - days[-1], (steady - np.median(steady)) / noise
+    x, y = days - last_seen, (steady - np.median(steady)) / noise
     start, slopes = _last_piece(x, y)
     x, y = x[start:], y[start:]
     if not slopes:

@@ -98,15 +98,10 @@ def reading_anomaly_scores(
 
 
 def channel_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Which channels of ``sensor_readings`` are wearing out, and when they will raise an alarm."""
-    return _wear(Dataset(spark, folder), "sensor_readings")
+    """Which channels are wearing out, and when they will pass the plant's alarm level.
 
-
-def check_run_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The same forecast from ``wear_readings``, the daily check runs that span several months."""
-    return _wear(Dataset(spark, folder), "wear_readings")
-
-
-def _wear(data: Dataset, name: str) -> DataFrame:
-    seconds = materialize(readings.per_second(data.table(name)))
-    return forecast_wear(seconds, learn_modes(complete_points(seconds)), data.table("alarm_levels"))
+    Wear takes weeks to show, so the readings are followed by the rigs' daily check runs.
+    """
+    data = Dataset(spark, folder)
+    history = data.table("sensor_readings").union(data.table("wear_readings"))
+    return forecast_wear(readings.per_second(history), data.table("alarm_levels"))

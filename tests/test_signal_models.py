@@ -117,7 +117,8 @@ def test_wear_is_told_from_modes_repairs_and_spikes_despite_dead_channels(spark,
     # One rig moves to the louder mode for good, and another has only just started.
     rows += rig("busier", days >= 25, {}) + rig("new", days < 0, {}, count=36)
     levels = [("worn", 3, 0.518), ("worn", 3, 0.9), ("worn", 4, np.nan), ("gone", 1, 1.0)]
-    folder = write_dataset(tmp_path, {"sensor_readings": rows, "alarm_levels": levels})
+    tables = {"sensor_readings": rows[:100], "wear_readings": rows[100:], "alarm_levels": levels}
+    folder = write_dataset(tmp_path, tables)
     found = {row[:2]: row for row in plans.channel_wear_forecast(spark, folder).collect()}
     assert len(found) == 3 * len(CHANNELS) - 1
     assert {key for key, row in found.items() if row.is_wearing} == {("worn", 3), ("worn", 4)}
