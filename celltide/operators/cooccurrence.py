@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 from celltide.functions.vectors import best_per_row, single_array
 from celltide.operators.ordering import top_per_group
-from celltide.operators.scoring import best_items
 from celltide.operators.shaping import salted_join
 from celltide.runtime import materialize, task_count
 
 # Users with more items than this are masked, the busiest first, as far as a mask has bits.
 # The lists of any others are cut into pieces of about this length.
 LONG_LIST = 2000
-MASK_BITS = 63
+MASK_BITS = 16
 
 COUNTS_PER_TASK = 4_000_000
 
@@ -148,21 +147,37 @@ def _best_by_masks(items: DataFrame, bits: int, k: int) -> DataFrame:
     """The partners that could make an item's list through masked users alone.
 
     They depend only on the item's mask, and among items with equal masks only the lowest ids have
-    a chance. Finding them is a top-k dot product between the masks' bits.
+    a chance. That is at most ``k + 1`` items for each of ``2 ** bits`` masks, however many items
+    there are, so the lists are worked out in memory.
     """
     marked = items.where("mask != 0").select("item_id", "mask")
-    features = f"transform(sequence(0, {bits - 1}), bit -> double(getbit(mask, bit))) AS features"
-    masks = marked.select("mask").distinct().selectExpr("mask AS user_id", features)
-    lowest = top_per_group(marked, ["mask"], ["item_id"], k + 1).selectExpr("item_id", features)
-    lists = best_items(masks, materialize(lowest), k + 1).withColumnRenamed("user_id", "mask")
-    return (
-        salted_join(marked, lists, ["mask"], ["item_id"])
-        .selectExpr("item_id", "explode(ranked) AS other")
-        .where("other.score > 0 AND other.item_id != item_id")
-        .selectExpr(
-            "item_id",
-            "other.item_id AS other_item_id",
-            "0L AS listed",
-            "bigint(other.score) AS masked",
-        )
-    )
+    lowest = top_per_group(marked, ["mask"], ["item_id"], k + 1).toArrow().sort_by("item_id")
+    ids, masks, places = (lowest[name].to_numpy() for name in ("item_id", "mask", "place"))
+    # A key is larger the more bits are shared, and then the lower the id.
+    keys = np.full((2**bits, k + 1), -(bits + 1) * len(ids))
+    keys[masks, places - 1] = np.arange(len(ids))[::-1]
+    present = np.unique(masks)
+    shared, from_last = np.divmod(_best_for_every_mask(keys, len(ids))[present], len(ids))
+    rows, columns = np.nonzero(shared > 0)
+    lists = {
+        "mask": present[rows],
+        "other_item_id": ids[::-1][from_last[rows, columns]],
+        "masked": shared[rows, columns],
+    }
+    partners = F.broadcast(items.sparkSession.createDataFrame(pa.table(lists)))
+    pairs = marked.join(partners, "mask").where("other_item_id != item_id")
+    return pairs.selectExpr("item_id", "other_item_id", "0L AS listed", "masked")
+
+
+def _best_for_every_mask(keys: np.ndarray, per_bit: int) -> np.ndarray:
+    """From the keys of each mask's own items to the best keys among all items, for each mask.
+
+    Bit by bit, the lists of two masks that differ only there are merged: once as they are, and
+    once with the items that have the bit raised by ``per_bit``. No two masks are ever compared.
+    """
+    width = keys.shape[1]
+    for bit in range(len(keys).bit_length() - 1):
+        lacking, having = np.moveaxis(keys.reshape(-1, 2, 2**bit, width), 1, 0)
+        merged = [np.concatenate([lacking, having + gain], axis=-1) for gain in (0, per_bit)]
+        keys = np.sort(np.stack(merged, axis=1))[..., width:].reshape(-1, width)
+    return keys
