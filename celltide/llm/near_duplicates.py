@@ -145,10 +145,14 @@ def _with_component(
 
 def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
     """The documents of those stars that may hide a link between two components."""
-    edges = _with_component(_with_component(stars, components), components, "hub", "other")
-    spans = F.bool_or(F.col("component") != F.col("other")).alias("spans")
-    hubs = edges.groupBy("hub").agg(spans, F.count("*").alias("rays")).where("spans AND rays > 1")
-    return _ends(stars.join(hubs, "hub", "left_semi"))
+    rays = _with_component(stars, components).groupBy("hub").agg(
+        F.min("component").alias("lowest"),
+        F.max("component").alias("highest"),
+        F.count("*").alias("rays"),
+    )
+    hubs = _with_component(rays.where("rays > 1"), components, "hub")
+    spanning = hubs.where("lowest != component OR highest != component").select("hub")
+    return _ends(stars.join(stored(spanning, "spanning"), "hub", "left_semi"))
 
 
 def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
