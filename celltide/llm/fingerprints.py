@@ -93,11 +93,11 @@ def distinct_count(hashes: Column, k: int = SKETCH_SIZE) -> Column:
 
 def to_text(hashes: Column) -> Column:
     """A sketch as 16 hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda one: F.lpad(F.hex(one), 16, "0")), ""))
+    return F.array_join(F.transform(hashes, lambda one: F.lpad(F.hex(one), 16, "0")), "")
 
 
 def from_text(text: Column) -> Column:
-    digits = F.regexp_extract_all(text, F.lit("[0-9a-f]{16}"), 0)
+    digits = F.regexp_extract_all(text, F.lit("[0-9A-F]{16}"), 0)
     return F.transform(digits, lambda one: F.conv(one, 16, -10).cast("long"))
 
 

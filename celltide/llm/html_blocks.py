@@ -170,12 +170,16 @@ class Page:
         if number == len(self.paths):
             outer = self.paths[parent]
             is_title = tag == "header" and outer.in_article
-            named = not FURNITURE_WORDS.isdisjoint(words) and tag not in ARTICLE_TAGS
-            named |= "header" in words and not outer.in_article
+            enclosed = outer.enclosed or outer.tag == "article"
+            if tag in ARTICLE_TAGS:
+                # An article's classes name its topics, and an article within one is a comment.
+                named = "comment" in words or (tag == "article" and enclosed)
+            else:
+                named = not FURNITURE_WORDS.isdisjoint(words)
+                named |= "header" in words and not outer.in_article
             furniture = (tag in FURNITURE_TAGS and not is_title) or named
             is_article = tag in ARTICLE_TAGS or not ARTICLE_WORDS.isdisjoint(words)
             in_article = (outer.in_article or is_article) and not furniture
-            enclosed = outer.enclosed or outer.tag == "article"
             furniture += outer.furniture
             self.paths.append(TagPath(parent, tag, furniture, in_article, enclosed))
         return number

@@ -25,6 +25,8 @@ LINKS = "<ul>" + "<li><a href='/x'>Another story that you may like, too</a></li>
         f"<div class='cookieNotice'>{CHATTER}</div><div class='post'>{STORY}{LINKS}</div>",
         f"<div class='layout with-sidebar'><div>{STORY}</div><div class='sidebar'>{CHATTER}</div>",
         f"<form><div class='content'>{STORY}</div><div class='footer'>Imprint</div></form>",
+        f"<article class='tag-social'>{STORY}<section><article>{CHATTER}</article></section>",
+        f"<main><div>{STORY}</div><article class='comment'>{CHATTER}</article></main>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr class='b'><td>Imprint</table>",
         f"<header><h1>Daily</h1></header><article><header><h1>Flood</h1></header><div><p>{FIRST}"
         f"<p><b>{SECOND}</div><form><label>Name</label><textarea>Say</textarea></form></article>",
