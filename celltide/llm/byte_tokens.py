@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from celltide.llm.ragged import TOKEN_ID, SegmentCache, as_binary, bytes_of, offsets_of
+from celltide.llm.ragged import as_binary, bytes_of, offsets_of
+from celltide.llm.segment_cache import TOKEN_ID, SegmentCache
 
 _SEGMENTS_PER_CALL = 256
 _CALLS_PER_BATCH = 16

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
-TOKEN_ID = np.dtype("<u4")
-CACHED_SEGMENTS = 600_000
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-_LONGEST_CACHED = 32
 _LANE = 8
 _LANE_MASKS = np.array([2 ** (8 * size) - 1 for size in range(_LANE + 1)], dtype=np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -77,45 +70,6 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-class SegmentCache:
-    """Token ids of texts, from those of their segments, each of which is encoded only once.
-
-    The ids of short segments are remembered. When there are too many, the newer half goes, because
-    frequent words turn up early.
-    """
-
-    def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(
-        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode_new: Encoder
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Cut the texts before each byte that ``cuts`` marks. Returns all ids and their offsets."""
-        cuts = np.append(cuts, True)
-        cuts[offsets] = True
-        edges = np.flatnonzero(cuts)
-        segments = as_binary(data, edges).dictionary_encode()
-        ids, places = bytes_of(self._ids_of(segments.dictionary, encode_new).take(segments.indices))
-        return ids.view(TOKEN_ID), places[np.searchsorted(edges, offsets)] // TOKEN_ID.itemsize
-
-    def _ids_of(self, distinct: pa.Array, encode_new: Encoder) -> pa.Array:
-        segments = _as_bytes(distinct)
-        ids = list(map(self._known.get, segments))
-        new = [at for at, known in enumerate(ids) if known is None]
-        encoded = as_binary(*encode_new(distinct.take(pa.array(new, pa.int64()))))
-        for at, fresh in zip(new, _as_bytes(encoded)):
-            ids[at] = fresh
-            if len(segments[at]) <= _LONGEST_CACHED:
-                self._known[segments[at]] = fresh
-        while len(self._known) > CACHED_SEGMENTS:
-            self._known = dict(islice(self._known.items(), CACHED_SEGMENTS // 2))
-        return pa.array(ids, pa.large_binary())
-
-
-def _as_bytes(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
-
-
 def byte_table(separators: bytes, lower_case: bool = True) -> bytes:
     """A table for :meth:`Words.of` that ends words at ``separators`` and lower-cases A to Z."""
     table = bytes(range(256)).lower() if lower_case else bytes(range(256))
@@ -141,6 +95,13 @@ class Words:
         starts, ends = edges[::2], edges[1::2]
         return cls(data, starts, ends - starts, np.searchsorted(starts, offsets))
 
+    @classmethod
+    def whole(cls, values: pa.Array) -> Words:
+        """Each of the values as a single word."""
+        data, offsets = bytes_of(values)
+        padded = data.tobytes() + b" " * _LANE
+        return cls(padded, offsets[:-1], np.diff(offsets), np.arange(len(offsets)))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -19,15 +19,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from celltide.llm.corpus import map_texts, texts_of
-from celltide.llm.ragged import (
-    SPACE,
-    TOKEN_ID,
-    SegmentCache,
-    as_binary,
-    bytes_of,
-    offsets_of,
-    ranges,
-)
+from celltide.llm.ragged import SPACE, as_binary, bytes_of, offsets_of, ranges
+from celltide.llm.segment_cache import TOKEN_ID, SegmentCache
 
 WORD_MARK = "▁"
 # A round merges one pair per word, so rounds take quadratic time on an endless word.

@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from celltide.llm import queries, sentence_pieces
+from celltide.llm import queries, segment_cache, sentence_pieces
 from celltide.llm.byte_tokens import ByteTokenizer
 from celltide.llm.corpus import tokenizer_file
-from tests.llm.helpers import ODD_TEXTS, by_id, documents
+from tests.llm.helpers import ODD_TEXTS, by_id, documents, prose
 
 PIECES, BYTES = tokenizer_file(queries.PIECE_BPE), tokenizer_file(queries.BYTE_BPE)
 PARTS = [
@@ -85,6 +85,15 @@ def test_byte_pairs_equal_the_library(byte_pairs, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_a_full_cache_and_shared_slots_change_no_id(byte_pairs, monkeypatch):
+    monkeypatch.setattr(segment_cache, "CACHE_BYTES", 5_000)
+    monkeypatch.setattr(segment_cache, "_SLOT_BITS", 3)
+    ours, library = ByteTokenizer(BYTES), byte_pairs[1]
+    for seed in [0, 0, 1, 0, 2, 2]:
+        text = " ".join(prose(seed, 100))
+        assert ours.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
+
+
 def test_other_tokenizers_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         ByteTokenizer(tokenizer_file("word_bpe_49k.json"))
