@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from celltide.operators.factorization import FactorModel
 from celltide.plans import sql
 from celltide.sources.dataset import BEHAVIOR_TOPIC, SENSOR_TOPICS, Dataset
+from celltide.sources.models import load_factors
 from celltide.streaming import behavior_views, delivery_views, sensor_views
 from celltide.streaming.sensor_ingest import SensorIngest
 from tests.comparison import difference, expected_rows
@@ -118,6 +119,24 @@ def test_a_correction_can_take_a_minute_out_of_the_rollup(spark, tmp_path, root)
     assert tuples(job.read()) == [("t", "f:a", at(0), 1, 2.0, 2.0, 2.0)]
 
 
+@pytest.mark.parametrize("view", ["rollup", "refresh"])
+def test_a_small_batch_touches_a_small_part_of_a_long_history(spark, tmp_path, root, dataset, view):
+    if view == "rollup":
+        job = sensor_views.ChannelRollup(spark, root)
+        payloads = [envelope(time_key(at(60 * n)), {"f:a": "1"}) for n in range(2_000)]
+    else:
+        model = load_factors(spark, dataset).usable(8)
+        job = behavior_views.RecommendationRefresh(spark, root, model)
+        payloads = [event(f"U{n}", "1", "D1", "") for n in range(2_000)]
+    feed = Feed(spark, tmp_path / "topics")
+    feed.deliver(messages(payloads))
+    feed.deliver(messages(payloads[:50]))
+    stream = job.start(feed.topics.stream(["in"]), str(tmp_path / "progress"))
+    stream.awaitTermination()
+    state = stream.recentProgress[1].stateOperators[0]
+    assert (state.numRowsUpdated, state.numRowsTotal) == (50, 2_000)
+
+
 def test_heavy_hitters_keep_their_bounds_with_a_small_summary(spark, tmp_path, root):
     chance, counters, share = random.Random(6), 39, 0.05
     items = [chance.randrange(100, 5000) for _ in range(3000)] + [1] * 900 + [2] * 230 + [3] * 100
