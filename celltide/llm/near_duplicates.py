@@ -3,7 +3,9 @@
 1. Documents with the same shingle set collapse into one representative.
 2. Every bucket names one member as its hub, and the others are compared with the hub only. So a
    document has at most one candidate per band, however large its buckets are.
-3. Candidates are confirmed on their full sets, and the links are closed into components.
+3. Candidates are confirmed on their full sets, and the links are closed into components. The
+   likeliest go first, and the others only if they would still join two components. A large family
+   of copies thus costs about one comparison per member.
 4. Two members of a bucket may match each other but not the hub. The stars that still span several
    components are therefore settled exactly, by prefix filtering among their documents.
 
@@ -25,6 +27,7 @@ from celltide.llm.components import connected_components
 from celltide.llm.corpus import join_by_id, map_texts, stored, texts_of
 from celltide.llm.minhash import Banding, shingle_sets
 from celltide.llm.ragged import as_lists, offsets_of
+from celltide.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -65,18 +68,16 @@ def near_duplicate_groups(
     sets = stored(_sets(join_by_id(texts, candidates, "left_semi"), similarity), "sets")
     smaller = F.least("size", "hub_size")
     plausible = stars.where(similarity.allows(smaller, F.col("size"), F.col("hub_size")))
-    components = connected_components(_confirm(plausible.select("doc_id", "hub"), sets, similarity))
+    components = connected_components(_confirm(_likeliest(plausible), sets, similarity))
+    components = _merged(components, plausible, sets, similarity)
 
     unsettled = sets.join(_unsettled(stars, components), "doc_id", "left_semi")
     unsettled = stored(_with_component(unsettled, components), "unsettled")
-    overlooked = _confirm(_prefix_candidates(unsettled, similarity), sets, similarity)
-    bridges = _with_component(_with_component(overlooked, components), components, "hub", "other")
-    joined = connected_components(bridges.select("component", "other"))
+    components = _merged(components, _prefix_candidates(unsettled, similarity), sets, similarity)
 
     rows = signed.select("doc_id", "size").join(copies, "doc_id", "left")
     rows = rows.withColumn("first", F.coalesce("first", "doc_id"))
-    rows = _with_component(rows, components, "first")
-    rows = _with_component(rows, joined, "component", "component_id")
+    rows = _with_component(rows, components, "first", "component_id")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return rows.select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept")
@@ -106,7 +107,7 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _star_edges(signed: DataFrame) -> DataFrame:
-    """The distinct pairs of a document and the hub of one of its buckets, with both sizes.
+    """Each document with the hubs of its buckets, both sizes, and how many ``buckets`` they share.
 
     Half of the buckets take a random hub, which suits a family of edited copies. The others take
     their smallest set, which is closest to all members when they share one long passage.
@@ -120,20 +121,38 @@ def _star_edges(signed: DataFrame) -> DataFrame:
         F.count("*").alias("members"),
     )
     edges = members.join(stored(hubs.where("members > 1"), "hubs"), "bucket").where("doc_id != hub")
-    return edges.select("doc_id", "size", "hub", "hub_size").distinct()
+    return edges.groupBy("doc_id", "size", "hub", "hub_size").agg(F.count("*").alias("buckets"))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
 
 
+def _likeliest(stars: DataFrame) -> DataFrame:
+    """Each document with the hub of most of its buckets, and these hubs with all of theirs."""
+    best = stars.groupBy("doc_id").agg(F.max(F.struct("buckets", "hub"))["hub"].alias("hub"))
+    chosen = best.select(F.col("hub").alias("doc_id")).distinct()
+    return best.union(stars.join(chosen, "doc_id", "left_semi").select("doc_id", "hub")).distinct()
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs of ``doc_id`` and ``hub`` whose full sets are similar enough."""
     both = pairs.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     total = (F.size("shingles") + F.size("hub_shingles")).cast("long")
     linked = (100 + similarity.percent) * shared >= similarity.percent * total
-    return both.where(linked).select("doc_id", "hub")
+    return both.where(linked).select(*pairs.columns)
+
+
+def _merged(
+    components: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The components after confirming those ``pairs`` that would join two of them."""
+    ends = _with_component(pairs.select("doc_id", "hub"), components)
+    ends = _with_component(ends, components, "hub", "other").where("component != other")
+    joined = connected_components(_confirm(ends, sets, similarity).select("component", "other"))
+    moved = _with_component(components, joined, "component", "now").select("node", "now")
+    return materialize(moved.toDF(*joined.columns).union(joined))
 
 
 def _with_component(

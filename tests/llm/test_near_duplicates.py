@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from celltide.llm import queries, sql
+from celltide.llm import near_duplicates, queries, sql
 from celltide.llm.components import connected_components
 from celltide.llm.minhash import Banding, shingle_sets
 from celltide.llm.near_duplicates import near_duplicate_groups
@@ -78,3 +78,16 @@ def test_components_of_a_long_path(spark):
 def test_query_matches_sql(spark, dataset):
     found = queries.near_duplicate_documents(spark, dataset).toArrow()
     assert difference(found, run_sql(sql.statement("near_duplicate_documents"), dataset)) is None
+
+
+def test_a_large_family_costs_about_one_comparison_per_member(spark, monkeypatch):
+    base, compared, confirm = prose(4, 150), [], near_duplicates._confirm
+    texts = [" ".join([*base[: n % 150], f"x{n}", *base[n % 150 + 1 :]]) for n in range(3_000)]
+
+    def counting(pairs, *more):
+        compared.append(pairs.count())
+        return confirm(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    assert near_duplicate_groups(documents(spark, texts)).where("component_id != 0").count() == 0
+    assert sum(compared) < 2 * len(texts)
