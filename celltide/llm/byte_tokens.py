@@ -36,7 +36,7 @@ class ByteTokenizer:
 
     No token reaches from a visible character into following white space, or from a letter into
     punctuation. Texts can thus be cut there, and the library sees only the segments that are new.
-    The file is read on the driver.
+    Executors need no access to the file.
     """
 
     def __init__(self, path: str) -> None:

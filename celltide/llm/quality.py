@@ -48,7 +48,7 @@ def train_quality(
 ) -> RuleEnsemble:
     """Fit rules to the ``label`` (1 for good) of at most ``max_examples`` labelled documents.
 
-    Only the sample's statistics reach the driver. Null labels and labels without a document are
+    Only the sample's statistics are collected. Null labels and labels without a document are
     ignored. Without any label, every text gets the score 0.5.
     """
     sample = labelled_sample(docs, binary_labels(labels), max_examples)

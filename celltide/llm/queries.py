@@ -95,7 +95,9 @@ def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. A third of the documents is held out from learning."""
-    return judge_toxicity(spread(table(spark, folder, "documents")), table(spark, folder, "labels"))
+    return classify_toxicity(
+        spread(table(spark, folder, "documents")), table(spark, folder, "labels")
+    )
 
 
 def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,9 @@ def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality. A fifth of the documents is held out from learning."""
-    return judge_quality(spread(table(spark, folder, "documents")), table(spark, folder, "labels"))
+    return classify_quality(
+        spread(table(spark, folder, "documents")), table(spark, folder, "labels")
+    )
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
@@ -120,25 +124,25 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def classify_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1 for a toxic document."""
     held_out = _fold(3) == 1
     known = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    return _verdicts(toxicity_scores(docs, known), held_out, DECISION_SCORE)
+    return _decisions(toxicity_scores(docs, known), held_out, DECISION_SCORE)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1 for a good document."""
     held_out = _fold(5) == 0
     known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    return _verdicts(score_quality(docs, train_quality(docs, known)), held_out, MIN_QUALITY)
+    return _decisions(score_quality(docs, train_quality(docs, known)), held_out, MIN_QUALITY)
 
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _decisions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")

@@ -3,7 +3,7 @@
 The new words of a chunk lie in one flat array of symbols. In each round every word finds its
 best-ranked pair by a segmented minimum, all words merge the leftmost such pair at once, and the
 arrays are compacted. Words without a pair leave. The ``sentencepiece`` library only reads the
-model file, on the driver.
+model file, to which executors need no access.
 """
 
 from __future__ import annotations

@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 
 from celltide.llm.corpus import join_by_id, stored, whole_text
 from celltide.llm.near_duplicates import near_duplicate_groups
-from celltide.llm.queries import judge_quality, judge_toxicity, packed_pieces, table
+from celltide.llm.queries import classify_quality, classify_toxicity, packed_pieces, table
 from celltide.llm.secret_ledger import SecretLedger, redact
 from celltide.runtime import scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove the documents that the quality rules reject."""
-    verdicts = judge_quality(docs, table(spark, folder, "labels"))
-    return _without(docs, verdicts.where("predicted = 0"))
+    decisions = classify_quality(docs, table(spark, folder, "labels"))
+    return _without(docs, decisions.where("predicted = 0"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove the documents that reach their language's toxicity threshold."""
-    verdicts = judge_toxicity(docs, table(spark, folder, "labels"))
-    return _without(docs, verdicts.where("predicted = 1"))
+    decisions = classify_toxicity(docs, table(spark, folder, "labels"))
+    return _without(docs, decisions.where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

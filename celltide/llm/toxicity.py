@@ -41,7 +41,7 @@ def toxicity_scores(
 
     Returns ``doc_id``, the guessed ``language`` and a ``score`` from 0 to 1. The fit takes at most
     ``max_examples`` labelled documents, each of at most ``max_example_bytes``; the two bound what
-    the driver holds. Null labels are ignored. An empty text is scored like a text of unknown words.
+    is collected. Null labels are ignored. An empty text is scored like a text of unknown words.
     Without examples of both labels, no text is toxic.
     """
     labels = binary_labels(labels)
