@@ -21,7 +21,7 @@ MIN_Z_SCORE = 4.0
 # Without a level of its own, a channel raises an alarm at this multiple of its first days.
 BASELINE_FACTOR = 1.5
 BASELINE_DAYS = 5
-# Fewer days cannot tell a rise from noise, and give no verdict.
+# Fewer days cannot tell a rise from noise, and give no answer.
 MIN_DAYS = 6
 
 _SERIES = ["tablename", "channel"]
@@ -55,7 +55,7 @@ def forecast_wear(
     Only the trend since the last change counts (``trend_since``), so a remounted sensor or a
     replaced part is no wear, and a recent rise is not diluted by a calm past. A channel is wearing
     if that trend's slope reaches ``min_z_score`` standard errors and its rise as many times the
-    noise of a day. With too few days the verdict is null.
+    noise of a day. With too few days ``is_wearing`` is null.
     Of several ``alarm_levels`` the lowest finite one counts, and without any a multiple of the
     channel's first days. ``alarm_at`` is null beyond the end of the calendar.
     """
