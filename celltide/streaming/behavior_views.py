@@ -11,6 +11,7 @@ from celltide.operators.factorization import FactorModel
 from celltide.operators.ordering import top_per_group
 from celltide.operators.scoring import RANKED, best_items, ranked_rows
 from celltide.operators.shaping import salted_join
+from celltide.runtime import materialize
 from celltide.sources.tables import MAX_OPEN_WRITES, Table, last_write_per
 from celltide.streaming.runner import Batch, StreamJob
 
@@ -143,8 +144,9 @@ class DailyTopItems(StreamJob):
 
     def handle(self, batch: Batch) -> None:
         self.table.compact(beyond=MAX_OPEN_WRITES)
-        listed = self.table.read().join(batch.rows, "event_day", "left_semi").drop("place")
-        counts = listed.unionByName(batch.rows).groupBy("event_day", "item_id")
+        changed = materialize(batch.rows)
+        listed = self.table.read().join(changed, "event_day", "left_semi").drop("place")
+        counts = listed.unionByName(changed).groupBy("event_day", "item_id")
         candidates = counts.agg(F.expr("max(ratings) AS ratings"))
         order = [F.desc("ratings"), "item_id"]
         self.table.append(top_per_group(candidates, ["event_day"], order, self.k), batch.token)
@@ -229,8 +231,10 @@ class RecommendationRefresh(StreamJob):
         return rated.groupBy("user_id").agg(F.collect_set("known_item").alias("seen"))
 
     def handle(self, batch: Batch) -> None:
-        users = self.model.users.join(batch.rows.select("user_id"), "user_id")
-        seen = batch.rows.selectExpr("user_id", "explode(seen) AS item_id")
+        # Joined with itself, the batch would miss its cache and update the state a second time.
+        rated = materialize(batch.rows)
+        users = self.model.users.join(rated.select("user_id"), "user_id")
+        seen = rated.selectExpr("user_id", "explode(seen) AS item_id")
         self.lists.append(best_items(users, self.model.items, self.k, seen), batch.token)
 
     def read(self) -> DataFrame:

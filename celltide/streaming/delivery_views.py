@@ -54,6 +54,8 @@ class RetiringAudit(StreamJob):
     never stored, so a redelivery finds nothing to reopen.
     """
 
+    caches_batch = False
+
     _UPLOAD = ["filename", "registered_at"]
 
     def __init__(self, spark: SparkSession, root: str, announcements: DataFrame):
@@ -75,9 +77,10 @@ class RetiringAudit(StreamJob):
         return keys.union(receipts)
 
     def handle(self, batch: Batch) -> None:
-        named = batch.rows.selectExpr("filename", "true AS is_named").distinct()
+        events = materialize(batch.rows)
+        named = events.selectExpr("filename", "true AS is_named").distinct()
         live = salted_join(self.live.read(), named, ["filename"], ["rowkey"], "left")
-        settled = materialize(settle_uploads(live.where("is_named").drop("is_named"), batch.rows))
+        settled = materialize(settle_uploads(live.where("is_named").drop("is_named"), events))
         # The keys are replaced last: until then a replay starts from the same state.
         self.uploads.append(upload_outcomes(settled), batch.token)
         awaited = settled.where("cleared_at IS NULL AND replaced_at IS NULL")
