@@ -36,6 +36,7 @@ _WORD_STATISTICS = (
 )
 STATISTICS = (*_BYTE_CLASSES, *_WORD_STATISTICS)
 
+_STRETCH_WORDS = 64
 _WORD_TABLE = byte_table(WHITE_SPACE)
 _CLASS_OF_BYTE = bytes(
     next((n for n, members in enumerate(_BYTE_CLASSES.values()) if chr(byte) in members), 255)
@@ -87,8 +88,13 @@ def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
     previous = np.where(follows, np.roll(hashes, 1), np.uint64(0))
     first_bytes = np.frombuffer(words.data, np.uint8)[words.starts]
     is_letter = ((first_bytes >= ord("a")) & (first_bytes <= ord("z"))) | (first_bytes >= 0x80)
-    distinct_words, top_word = _frequencies(hashes, owners, offsets)
-    distinct_pairs, _ = _frequencies(mix(previous) + hashes, owners, offsets)
+    # Any long text repeats its words, so they count as distinct within stretches of equal length.
+    stretches = mix(
+        ((np.arange(len(owners)) - offsets[owners]) // _STRETCH_WORDS).astype(np.uint64)
+    )
+    distinct_words, _ = _frequencies(hashes + stretches, owners, offsets)
+    distinct_pairs, _ = _frequencies(mix(previous) + hashes + stretches, owners, offsets)
+    _, top_word = _frequencies(hashes, owners, offsets)
     per_word = [
         reduce_pieces(np.add, words.lengths, offsets),
         _count(words.lengths <= 3, offsets),
