@@ -30,6 +30,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text("text").alias("text"))
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, where a lambda would evaluate it again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def chunks(
     batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

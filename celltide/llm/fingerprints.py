@@ -8,12 +8,12 @@ than ``k`` shingles is held in full, and estimates between such texts are exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.llm.corpus import whole_text
+from celltide.llm.corpus import evaluated_once, whole_text
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
         )
 
     words = F.array_remove(F.split(whole_text(text), r"[\x20\x09-\x0D]+"), "")
-    return _bottom(_bound(words, shingle_hashes), k)
+    return _bottom(evaluated_once(words, shingle_hashes), k)
 
 
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
@@ -105,11 +105,6 @@ def _bottom(hashes: Column, k: int) -> Column:
     return F.slice(F.sort_array(F.array_distinct(hashes)), 1, k)
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, where a lambda would evaluate it again for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _comparable(one: Column, other: Column, k: int) -> Column:
     """The hashes of ``one`` in the range where ``other`` is known to list all of its own."""
     limit = F.coalesce(F.get(other, k - 1), F.lit(2**63 - 1))

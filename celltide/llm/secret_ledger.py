@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from celltide.llm.corpus import map_chunks, stored, whole_text
+from celltide.llm.corpus import evaluated_once, map_chunks, stored, whole_text
 from celltide.llm.secret_rules import RULES, Rule
 from celltide.operators.shaping import broadcast_if_small
 from celltide.runtime import small_frame
@@ -27,6 +27,8 @@ from celltide.sources import filesystem
 PLACEHOLDER = "<SECRET>"
 
 _SPAN_BYTES = 160
+# The decoder drops one leading mark, which must not be the text's own.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 _FINDINGS = "ARRAY<STRUCT<rule: STRING, start: INT, end: INT>>"
 _ENTRY = f"blob BINARY, rules ARRAY<STRING>, findings {_FINDINGS}"
 
@@ -111,23 +113,26 @@ class SecretLedger:
 
 
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """Replace each of the sorted ``spans`` by ``placeholder``, and overlapping ones by one.
+    """Replace each of the ``spans`` by ``placeholder``, and overlapping ones by one.
 
-    A text with null or no spans stays as it is.
+    A text with null or no spans stays as it is. The time is linear in the text, however many spans
+    it has: in UTF-32 a code point's place is known without counting up to it.
     """
+    # With starts and ends sorted apart, text survives only between an end and the next start.
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    starts = F.array_append(F.sort_array(spans["start"]), F.length(text))
+    gaps = F.zip_with(ends, starts, lambda a, b: F.struct(a.alias("at"), (b - a).alias("size")))
+    gaps = F.filter(gaps, lambda gap: gap["size"] >= 0)
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        done = F.when(span["start"] < state["at"], state["done"]).otherwise(
-            F.concat(state["done"], gap, F.lit(placeholder))
-        )
-        return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+    def join_gaps(wide: Column) -> Column:
+        def kept(gap: Column) -> Column:
+            piece = F.substring(wide, 4 * gap["at"] + 1, 4 * gap["size"])
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["at"] + 1))
+        return F.array_join(F.transform(gaps, kept), placeholder)
 
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    redacted = evaluated_once(F.encode(text, "UTF-32"), join_gaps)
+    return F.when((F.size(spans) > 0) & text.isNotNull(), redacted).otherwise(text)
 
 
 def _blob(text: Column) -> Column:

@@ -1,13 +1,14 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from celltide.llm import queries
+from celltide.llm import queries, stages
 from celltide.llm.secret_ledger import SecretLedger, redact
 from celltide.llm.secret_rules import RULES, Rule
 from celltide.runtime import small_frame
@@ -77,6 +78,29 @@ def test_overlapping_spans_are_redacted_once(spark, root):
     assert [rows[n][1] for n in range(4)] == ["é token=#, #", "# end", "clean", None]
 
 
+def test_redaction_equals_a_plain_loop(spark):
+    generator, rows, expected = random.Random(0), [], []
+    for number in range(300):
+        text = "".join(generator.choices("ab é漢🙂\ufeff\ufffe\x00", k=30))
+        starts = sorted(generator.choices(range(30), k=number % 7))
+        spans = [(start, min(30, start + generator.randint(1, 9))) for start in starts]
+        done, at = "", 0
+        for start, end in spans:
+            done, at = done + (f"{text[at:start]}#" if start >= at else ""), max(at, end)
+        rows.append((number, text, [{"start": start, "end": end} for start, end in spans]))
+        expected.append(done + text[at:])
+    ddl = "doc_id INT, text STRING, spans ARRAY<STRUCT<start: INT, end: INT>>"
+    docs = small_frame(spark, rows, ddl)
+    found = by_id(docs.select("doc_id", redact(F.col("text"), F.col("spans"), "#")))
+    assert [found[number][1] for number in range(300)] == expected
+
+
+def test_a_long_text_full_of_secrets_is_redacted(spark):
+    docs = documents(spark, [f"é, a line of a log with {ACCESS} in it\n" * 100_000])
+    text = stages.redact_secrets(spark, docs, "").first().text
+    assert text == "é, a line of a log with <SECRET> in it\n" * 100_000
+
+
 def test_the_corpus_equals_a_plain_search(spark, dataset):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)"""
     assign += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
