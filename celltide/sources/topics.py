@@ -138,9 +138,20 @@ class FolderTopics:
         return messages
 
     def _next_offset(self, topic: str) -> int:
+        """One more than the topic's largest offset, which is kept as a high-water mark.
+
+        Parquet skips the messages below the last mark. A mark is only a lower bound, so it stays
+        right if the publication fails, and offsets are not used again once old files are gone.
+        """
         if not filesystem.exists(self.spark, self.path):
             return 0
-        return self.read([topic]).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        marks = f"{self.path}/_offsets/{topic}"
+        mark = max(map(int, filesystem.list_names(self.spark, marks)), default=0)
+        newer = self.read([topic]).where(F.col("msg_offset") >= mark)
+        offset = newer.selectExpr(f"coalesce(max(msg_offset) + 1, {mark})").first()[0]
+        if offset > mark:
+            filesystem.create_marker(self.spark, f"{marks}/{offset}")
+        return offset
 
 
 def stream_parquet(

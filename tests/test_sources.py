@@ -165,6 +165,21 @@ def test_published_offsets_are_unique_and_a_failed_job_publishes_nothing(spark,
     assert sorted(message[2] for message in messages) == [b""] * 2 + ["é".encode()] * 4
 
 
+def test_offsets_go_on_from_the_high_water_mark(spark, root):
+    topics, line = FolderTopics(spark, root), frame(spark, [("x",)], "line STRING").coalesce(1)
+    for topic in "aaaba":
+        topics.publish(line, topic)
+    offsets = tuples(topics.read(["a", "b"]), "topic", "msg_offset")
+    assert offsets == [("a", 0), ("a", 1), ("a", 2), ("a", 3), ("b", 0)]
+    assert filesystem.list_names(spark, f"{root}/_offsets/a") == ["1", "2", "3"]
+    # Messages that came by another way, as from a restore, lie above the mark and are seen.
+    topics.read(["a"]).withColumn("msg_offset", F.col("msg_offset") + 50).write.parquet(
+        root, mode="append"
+    )
+    topics.publish(line, "a")
+    assert max(tuples(topics.read(["a"]), "msg_offset")) == (54,)
+
+
 def test_kafka_records_become_messages_and_sends_are_acknowledged(spark):
     records = spark.sql(
         "SELECT binary('k') AS key, binary('v') AS value, 't' AS topic, 3 AS partition,"
