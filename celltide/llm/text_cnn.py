@@ -2,7 +2,8 @@
 
 A word's embedding is the sum of hashed rows, one for the word and some for its first bytes, so
 that an unseen inflection still counts. Filters of several widths slide over the whole text, each
-keeps its largest response, and a logistic layer weighs these.
+keeps its largest responses (k-max pooling; Kalchbrenner et al., 2014), and a logistic layer weighs
+these. The runners-up tell one ambiguous word in a long text from several that point the same way.
 """
 
 from __future__ import annotations
@@ -14,19 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from celltide.llm.ragged import (
-    WHITE_SPACE,
-    Words,
-    byte_table,
-    multipliers,
-    offsets_of,
-    ranges,
-    reduce_pieces,
-)
+from celltide.llm.ragged import WHITE_SPACE, Words, byte_table, multipliers, offsets_of, ranges
 from celltide.llm.rule_ensemble import sigmoid
 
 WIDTHS = (1, 2, 3)
 FILTERS = 4
+POOLED = 3
 DIMENSIONS = 8
 BUCKET_BITS = 20
 STEM_BYTES = (5, 7)
@@ -40,6 +34,7 @@ _MIN_STEPS = 400
 _EPOCHS = 3
 _MIN_TEXTS = 2
 _WORD_DROPOUT = 0.15
+_RUNNER_UP_DROPOUT = 0.25
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -81,19 +76,24 @@ class TextCnn:
             batch = np.concatenate([random.choice(members, count) for members, count in draws])
             words = rows[ranges(offsets[batch], lengths[batch])]
             words[random.random(len(words)) < _WORD_DROPOUT, 0] = 0
-            network._train_step(words, offsets_of(lengths[batch]), labels[batch], optimiser)
+            # Some texts show only their largest responses, so that one clear word is enough.
+            alone = random.random(_BATCH) < _RUNNER_UP_DROPOUT
+            network._train_step(words, offsets_of(lengths[batch]), labels[batch], alone, optimiser)
         return network
 
     def margins(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log-odds of each text. Long texts pass through in overlapping windows."""
         rows, offsets = _padded(self._rows(features), offsets)
-        pooled = np.zeros((len(offsets) - 1, len(self.biases)), dtype=np.float32)
+        pooled = np.zeros((POOLED, len(offsets) - 1, len(self.biases)), dtype=np.float32)
         for start in range(0, offsets[-1], _WINDOW_WORDS):
             responses = self._responses(self._embed(rows[start : start + _WINDOW_WORDS + _PADDING]))
             inside = np.clip(offsets - start, 0, responses.shape[1])
-            np.maximum(pooled, _pool(responses, inside), out=pooled)
+            texts = np.flatnonzero(np.diff(inside))
+            largest, _ = _pool(responses, inside[texts], inside[texts + 1])
+            so_far = np.sort(np.concatenate([pooled[:, texts], largest]), axis=0)
+            pooled[:, texts] = so_far[::-1][:POOLED]
         # Rounding hides the last bits, in which a product may depend on the texts around it.
-        return np.round(pooled.astype(np.float64) @ self.weights + self.intercept, 3)
+        return np.round(self._weigh(pooled), 3)
 
     @classmethod
     def _initial(cls, features, offsets, labels, random: np.random.Generator) -> TextCnn:
@@ -117,7 +117,8 @@ class TextCnn:
         filters = random.normal(0, 0.05, (max(WIDTHS), len(widths), DIMENSIONS))
         filters[0, :, 0] += 1
         filters *= _filter_mask()
-        biases, weights = np.zeros(len(widths), np.float32), np.full(len(widths), 0.6)
+        biases = np.zeros(len(widths), np.float32)
+        weights = np.full((POOLED, len(widths)), 0.6 / POOLED)
         return cls(buckets, embeddings, filters.astype(np.float32), biases, weights, np.array(-4.0))
 
     def _rows(self, features: np.ndarray) -> np.ndarray:
@@ -136,16 +137,17 @@ class TextCnn:
             responses += self.filters[shift] @ embedded[shift : shift + count].T
         return responses
 
-    def _train_step(self, rows, offsets, labels, optimiser: _Adam) -> None:
+    def _weigh(self, pooled: np.ndarray) -> np.ndarray:
+        return np.einsum("ktf,kf->t", pooled, self.weights) + self.intercept
+
+    def _train_step(self, rows, offsets, labels, alone, optimiser: _Adam) -> None:
         rows, offsets = _padded(rows, offsets)
         embedded = self._embed(rows)
-        responses = self._responses(embedded)
-        winners = np.array(
-            [a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])]
-        )
-        pooled = np.maximum(responses[np.arange(len(responses)), winners], 0)
-        errors = (sigmoid(pooled @ self.weights + self.intercept) - labels) / len(labels)
-        slopes = errors[:, None] * self.weights * (pooled > 0)
+        pooled, winners = _pool(self._responses(embedded), offsets[:-1], offsets[1:])
+        pooled[1:, alone] = 0
+        errors = (sigmoid(self._weigh(pooled)) - labels) / len(labels)
+        slopes = np.vstack(errors[:, None] * self.weights[:, None] * (pooled > 0))
+        winners = np.vstack(winners)
         windows = winners + np.arange(max(WIDTHS))[:, None, None]
         by_word = (slopes[None, :, :, None] * self.filters[:, None]).reshape(-1, DIMENSIONS)
         touched, where = np.unique(rows[windows.ravel()].ravel(), return_inverse=True)
@@ -186,6 +188,17 @@ def _padded(rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return padded, wider
 
 
-def _pool(responses: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each filter's largest response per text; 0 for a text outside the window."""
-    return np.column_stack([reduce_pieces(np.maximum, row, offsets) for row in responses])
+def _pool(
+    responses: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By rank, text and filter the largest responses, at least 0, and their positions.
+
+    The winners are struck out of ``responses``.
+    """
+    filters, largest, winners = np.arange(len(responses)), [], []
+    for _ in range(POOLED):
+        at = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(starts, ends)])
+        largest.append(np.maximum(responses[filters, at], 0))
+        winners.append(at)
+        responses[filters, at] = -np.inf
+    return np.array(largest), np.array(winners)
