@@ -2,8 +2,23 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's schemes for the stores that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_uri(uri: str) -> str:
+    """A :func:`qualified` path as Arrow spells it."""
+    scheme, colon, rest = uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds a :func:`qualified` path, and the path within it, without a session."""
+    return fs.FileSystem.from_uri(arrow_uri(uri))
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
