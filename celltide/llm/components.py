@@ -6,10 +6,11 @@ of rounds grows only with the logarithm of a component's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltide.runtime import materialize
+from celltide.llm.corpus import stored
+from celltide.runtime import materialize, small_frame
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,6 +28,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def no_components(spark: SparkSession) -> DataFrame:
+    """The components of a graph without edges."""
+    return small_frame(spark, [], "node BIGINT, component BIGINT")
+
+
+def with_component(
+    rows: DataFrame, components: DataFrame, node: str = "doc_id", name: str = "component"
+) -> DataFrame:
+    """Add the component of the column ``node`` as the column ``name``."""
+    joined = rows.join(components.toDF(node, name), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))
+
+
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after adding ``links``, whose two columns each name one of them."""
+    joined = connected_components(links)
+    moved = with_component(components, joined, "component", "now").select("node", "now")
+    return stored(moved.toDF(*joined.columns).union(joined), "components")
+
+
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
     # Taking the key from an aggregate gives the join a shuffle of its own, which adaptive execution
     # can split where one node has most of the edges.

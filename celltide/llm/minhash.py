@@ -1,4 +1,4 @@
-"""Word-shingle sets and their band keys, by one-permutation hashing with optimal densification."""
+"""Band keys of shingle sets, by one-permutation hashing with optimal densification."""
 
 from __future__ import annotations
 
@@ -6,29 +6,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 
-from celltide.llm.ragged import WHITE_SPACE, Words, byte_table, mix, multipliers, ranges
-
-_WORD_TABLE = byte_table(WHITE_SPACE)
-
-
-def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes. Fewer words are one shingle."""
-    words = Words.of(texts, _WORD_TABLE)
-    # Zeros after each text stand for the words that a short text lacks.
-    shifts = shingle_words * np.arange(len(texts))
-    padded = np.zeros(len(words.starts) + shingle_words * (len(texts) + 1), dtype=np.uint64)
-    padded[ranges(words.offsets[:-1] + shifts, words.counts)] = words.hashes()
-    span = len(padded) - shingle_words
-    weights = multipliers(shingle_words)
-    hashes = mix(sum(padded[at : at + span] * weight for at, weight in enumerate(weights)))
-    counts = np.where(words.counts > 0, np.maximum(words.counts - shingle_words + 1, 1), 0)
-    sets = []
-    for start, count in zip((words.offsets[:-1] + shifts).tolist(), counts.tolist()):
-        ordered = np.sort(hashes[start : start + count])
-        sets.append(np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
-    return sets
+from celltide.llm.ragged import mix, multipliers
 
 
 @dataclass(frozen=True)

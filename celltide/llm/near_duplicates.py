@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from celltide.llm.components import connected_components
 from celltide.llm.corpus import join_by_id, map_texts, stored, texts_of
-from celltide.llm.minhash import Banding, shingle_sets
+from celltide.llm.minhash import Banding
 from celltide.llm.ragged import as_lists, offsets_of
+from celltide.llm.shingles import shingle_sets
 from celltide.runtime import materialize
 
 

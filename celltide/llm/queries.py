@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from celltide.llm import packing, sentence_pieces, web_archives
 from celltide.llm.corpus import stored, tokenizer_file
+from celltide.llm.jaccard_join import similar_groups
 from celltide.llm.main_text import extract_main_text
 from celltide.llm.near_duplicates import near_duplicate_groups
 from celltide.llm.quality import score_quality, train_quality
@@ -77,6 +78,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(spread(table(spark, folder, "documents")))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group under exact links: four fifths of two documents' shingles in both."""
+    return similar_groups(spread(table(spark, folder, "documents")))
+
+
 def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """Per document the counts and a digest of its base findings, and all ``spans`` as text.
 

@@ -54,3 +54,29 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for name in ("documents", "pages"):
             database.read_parquet(str(Path(folder) / f"{name}.parquet")).create_view(name)
         return database.sql(sql).to_arrow_table()
+
+
+def filled_forms(count: int) -> list[str]:
+    """One form of 120 words whose twelve fields each take one of three values."""
+    generator, form = random.Random(count), prose(7, 120)
+    fields = range(5, 120, 10)
+    return [
+        " ".join(f"f{at}-{generator.randrange(3)}" if at in fields else w for at, w in enumerate(form))
+        for _ in range(count)
+    ]
+
+
+def edited_families(seed: int, families: int, members: int) -> list[str]:
+    """Copies with a few words changed, cut or added, many of them close to any usual threshold."""
+    generator, texts = random.Random(seed), []
+    notice = prose(seed - 1, 60)
+    for family in range(families):
+        words = prose(seed + family, generator.choice([6, 30, 90, 200]))
+        for _ in range(generator.randint(1, members)):
+            copy = words[: len(words) - generator.randint(0, len(words) // 6)]
+            for _ in range(generator.randint(0, len(words) // 40)):
+                copy[generator.randrange(len(copy))] = f"x{generator.randrange(3)}"
+            texts.append(" ".join(copy + notice * (family % 3 == 0)))
+            words = copy if generator.random() < 0.2 and len(copy) > 5 else words
+    generator.shuffle(texts)
+    return texts

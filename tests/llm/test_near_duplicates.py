@@ -7,8 +7,9 @@ import pytest
 
 from celltide.llm import near_duplicates, queries, sql
 from celltide.llm.components import connected_components
-from celltide.llm.minhash import Banding, shingle_sets
+from celltide.llm.minhash import Banding
 from celltide.llm.near_duplicates import near_duplicate_groups
+from celltide.llm.shingles import shingle_sets
 from celltide.runtime import small_frame
 from tests.comparison import difference
 from tests.llm.helpers import ODD_TEXTS, documents, prose, run_sql, shingles
