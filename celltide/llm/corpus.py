@@ -73,7 +73,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint the table is compressed, and its readers can skip columns and know its size.
     """
-    path = scratch_folder(rows.sparkSession, label)
+    return saved(rows, scratch_folder(rows.sparkSession, label))
+
+
+def saved(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table at ``path``, and read it."""
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -87,24 +91,6 @@ def join_by_id(docs: DataFrame, narrow: DataFrame, how: str, row_bytes: int = 16
     return docs.join(broadcast_if_small(narrow, narrow.count(), row_bytes), "doc_id", how)
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, keep: Column | None = None
-) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` of at most ``max_rows`` labels, chosen by their hash.
-
-    ``keep`` is a further condition on the text. The sample's size bounds the broadcast.
-    """
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = texts_of(docs).join(broadcast_if_small(chosen, max_rows, 16), "doc_id")
-    return sample.where(F.lit(True) if keep is None else keep).select("doc_id", "label", "text")
-
-
-def binary_labels(labels: DataFrame) -> DataFrame:
-    """One ``label`` of 0 or 1 per ``doc_id``. Others and nulls are ignored; of both, 1 counts."""
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from celltide.llm.corpus import binary_labels, labelled_sample, map_texts, texts_of
+from celltide.llm.corpus import map_texts, texts_of
+from celltide.llm.examples import binary_labels, labelled_sample
 from celltide.llm.ragged import WHITE_SPACE, Words, byte_table, bytes_of, mix, reduce_pieces
 from celltide.llm.rule_ensemble import RuleEnsemble
 

@@ -69,15 +69,17 @@ class TextCnn:
             return network
         rows, lengths = network._rows(features), np.diff(offsets)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+        # A quarter of every batch has the label 1, however rare that is. No text comes twice in
+        # one, so a batch is never larger than the sample.
+        counts = np.minimum([_BATCH - _BATCH // 4, _BATCH // 4], [*map(len, classes)])
         optimiser = _Adam()
         for _ in range(max(_MIN_STEPS, _EPOCHS * len(labels) // _BATCH)):
-            # A quarter of every batch has the label 1, however rare that is.
-            draws = zip(classes, (_BATCH - _BATCH // 4, _BATCH // 4))
-            batch = np.concatenate([random.choice(members, count) for members, count in draws])
+            draws = zip(classes, counts)
+            batch = np.concatenate([random.choice(own, count, replace=False) for own, count in draws])
             words = rows[ranges(offsets[batch], lengths[batch])]
             words[random.random(len(words)) < _WORD_DROPOUT, 0] = 0
             # Some texts show only their largest responses, so that one clear word is enough.
-            alone = random.random(_BATCH) < _RUNNER_UP_DROPOUT
+            alone = random.random(len(batch)) < _RUNNER_UP_DROPOUT
             network._train_step(words, offsets_of(lengths[batch]), labels[batch], alone, optimiser)
         return network
 

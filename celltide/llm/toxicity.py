@@ -16,14 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.llm.corpus import binary_labels, labelled_sample, map_texts, stored, texts_of
+from celltide.llm.corpus import map_texts, stored, texts_of
+from celltide.llm.examples import binary_labels, labelled_sample
 from celltide.llm.languages import LANGUAGES, guess_languages
 from celltide.llm.ragged import as_lists, offsets_of
 from celltide.llm.text_cnn import FEATURES_PER_WORD, TextCnn, hashed_features, split_words
 
 DECISION_SCORE = 0.7
 MAX_EXAMPLES = 12_000
-MAX_EXAMPLE_BYTES = 8_000
+MAX_SAMPLE_BYTES = 32 * 2**20
 
 _CALIBRATION_FOLDS = 5
 _MARGIN_STEP, _MARGIN_LIMIT = 0.1, 20.0
@@ -35,23 +36,26 @@ def toxicity_scores(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_example_bytes: int = MAX_EXAMPLE_BYTES,
+    max_sample_bytes: int = MAX_SAMPLE_BYTES,
 ) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``label``) and score the whole text of every row.
 
     Returns ``doc_id``, the guessed ``language`` and a ``score`` from 0 to 1. The fit takes at most
-    ``max_examples`` labelled documents, each of at most ``max_example_bytes``; the two bound what
-    is collected. Null labels are ignored. An empty text is scored like a text of unknown words.
-    Without examples of both labels, no text is toxic.
+    ``max_examples`` labelled documents of any length, with at most ``max_sample_bytes`` of text in
+    all; the two bound what is collected. Null labels are ignored. An empty text is scored like a
+    text of unknown words. Unless the documents have both labels, no text is toxic.
     """
     labels = binary_labels(labels)
     reserved = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), _CALIBRATION_FOLDS) == 0
-    is_short = F.octet_length("text") <= max_example_bytes
-    sample = labelled_sample(docs, labels.where(~reserved), max_examples, is_short)
-    examples = stored(map_texts(sample, _features, "features ARRAY<INT>"), "examples")
+    # The fit takes the reserved labels too if it would otherwise lack one of the two.
+    for usable in (labels.where(~reserved), labels):
+        sample = labelled_sample(docs, usable, max_examples, max_sample_bytes)
+        examples = stored(map_texts(sample, _features, "features ARRAY<INT>"), "examples")
+        if can_learn := examples.select("label").distinct().count() == 2:
+            break
     margins = stored(margins_of(docs, _fit(examples)), "margins")
-    unseen = labels.join(examples.select("doc_id"), "doc_id", "left_anti")
-    thresholds = calibrate(margins.join(unseen, "doc_id"))
+    unseen = margins.join(labels.join(examples.select("doc_id"), "doc_id", "left_anti"), "doc_id")
+    thresholds = calibrate(unseen) if can_learn else dict.fromkeys(LANGUAGES, 0.0)
     return margins.select("doc_id", "language", calibrated_score(thresholds).alias("score"))
 
 
