@@ -2,13 +2,15 @@
 
 The new words of a chunk lie in one flat array of symbols. In each round every word finds its
 best-ranked pair by a segmented minimum, all words merge the leftmost such pair at once, and the
-arrays are compacted. Words without a pair leave. The ``sentencepiece`` library only reads the
-model file, to which executors need no access.
+arrays are compacted. Words without a pair leave. A word also ends between two characters that no
+piece joins, so text without spaces goes through the same short rounds. The ``sentencepiece``
+library only reads the model file, to which executors need no access.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,8 +25,9 @@ from celltide.llm.ragged import SPACE, as_binary, bytes_of, offsets_of, ranges
 from celltide.llm.segment_cache import TOKEN_ID, SegmentCache
 
 WORD_MARK = "▁"
-# A round merges one pair per word, so rounds take quadratic time on an endless word.
-LONGEST_WORD_IN_ROUNDS = 512
+# A round merges one pair per word, so rounds would take quadratic time on a word that cannot be cut
+# anywhere, such as one endlessly repeated letter.
+LONGEST_WORD_IN_ROUNDS = 2048
 
 _NO_RANK = np.iinfo(np.int32).max
 # Texts on which a model must agree with the library. They show any other normalisation.
@@ -77,6 +80,7 @@ class PieceModel:
     end_id: int
     characters: np.ndarray
     character_ids: np.ndarray
+    neighbours: np.ndarray
     byte_ids: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
@@ -110,6 +114,7 @@ class PieceModel:
         # Pieces with equal scores share a rank, so that the leftmost of them is merged first.
         rank_of = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
         characters = sorted((ord(piece), i) for piece, i in ids.items() if len(piece) == 1)
+        neighbours = {ord(a) << 32 | ord(b) for piece in ids for a, b in itertools.pairwise(piece)}
         surfaces = [library.decode([i]).encode() for i in np.flatnonzero(~is_normal).tolist()]
         surface_of = dict(zip(np.flatnonzero(~is_normal).tolist(), surfaces))
         surface_of |= {number: piece.encode() for piece, number in ids.items()}
@@ -121,6 +126,7 @@ class PieceModel:
             end_id=library.eos_id(),
             characters=np.array([character for character, _ in characters]),
             character_ids=np.array([number for _, number in characters]),
+            neighbours=np.array(sorted(neighbours)),
             byte_ids=np.array(byte_ids),
             pairs=np.append(merges[:, 0] << 32 | merges[:, 1], np.iinfo(np.int64).max),
             ranks=np.append(rank_of[merges[:, 2]], np.int32(_NO_RANK)),
@@ -168,9 +174,15 @@ class PieceModel:
         offsets = offsets_of((data & 0xC0) != 0x80)[offsets]
         symbol_of = self.size + np.arange(max(self.characters[-1], points.max(initial=0)) + 1)
         symbol_of[self.characters] = self.character_ids
-        symbols = self._merge_all(symbol_of[points], offsets)
+        symbols = self._merge_all(symbol_of[points], np.union1d(offsets, self._cuts(points)))
         return self._fall_back_to_bytes(symbols[symbols >= 0], offsets_of(symbols >= 0)[offsets])
 
+    def _cuts(self, points: np.ndarray) -> np.ndarray:
+        """The places between two characters that stand side by side in no piece."""
+        keys = points[:-1].astype(np.int64) << 32 | points[1:]
+        found = self.neighbours.take(np.searchsorted(self.neighbours, keys), mode="clip")
+        return np.flatnonzero(found != keys) + 1
+
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The row of each pair in the merge tables; the last row stands for no merge."""
         keys = left << 32 | right

@@ -117,3 +117,14 @@ def test_the_corpus_round_trip_equals_the_library(spark, dataset, pieces):
         assert found[doc.doc_id][1:] == (
             len(ids), *(hashlib.sha256(p).hexdigest() for p in payloads)
         )
+
+
+def test_text_without_spaces_stays_in_the_rounds(pieces, monkeypatch):
+    monkeypatch.delattr(sentence_pieces.PieceModel, "_merge_long_word")
+    sentence = "Theriverroseforthreedays,andthetownmovedupstairs.BySundaythewaterhadgone."
+    assert_same_pieces(pieces, [sentence * 500, "川の水は三日間増え続けた。" * 3_000, "".join(prose(1, 9_000))])
+
+
+def test_null_and_repeated_ids_keep_their_rows(spark):
+    found = sentence_pieces.round_trip(documents(spark, ["a", "b", None], [None, 1, 1]), PIECES)
+    assert {(row.doc_id, row.decoded) for row in found.collect()} == {(None, "a"), (1, "b"), (1, "")}
