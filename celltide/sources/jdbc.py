@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.runtime import is_single_machine, shared_folder
@@ -42,12 +44,23 @@ class JdbcTable:
     connections: int = 8
 
     def replace(self, rows: DataFrame) -> None:
-        """Fill a staging table and swap it in, so that readers never see a part of the rows.
+        """Fill a staging table and swap it in. Readers see all old rows or all new ones.
 
-        ``rows`` is read more than once. A task that is lost just after its commit inserts its rows
-        a second time, so the staging table is counted, and written anew if it has too many.
+        Whichever statement fails, the table stays readable. Runs name their working tables apart,
+        so of two that overlap the later swap wins. ``rows`` is read more than once.
         """
-        staging = f"{self.table}_staging"
+        run = uuid4().hex[:8]
+        staging, retired = f"{self.table}_new_{run}", f"{self.table}_old_{run}"
+        try:
+            self._fill(staging, rows)
+            self._swap(staging, retired)
+        except BaseException:
+            self._tidy(f"DROP TABLE {staging}")
+            raise
+        self._tidy(f"DROP TABLE {retired}")
+
+    def _fill(self, staging: str, rows: DataFrame) -> None:
+        """A task that is lost just after its commit inserts its rows twice, so they are counted."""
         options = {
             "createTableColumnTypes": self.column_types,
             "numPartitions": str(self.connections),
@@ -60,28 +73,35 @@ class JdbcTable:
             if self._query(f"(SELECT count(*) AS n FROM {staging}) counted").first()[0] == expected:
                 # Creating the table if it is missing lets the swap be the same every time.
                 rows.limit(0).write.jdbc(self.url, self.table, "ignore", options)
-                self._swap_in(staging)
                 return
         raise RuntimeError(f"{staging} does not hold the {expected} rows that were written")
 
-    def _swap_in(self, staging: str) -> None:
-        """One transaction, where the database allows that for tables; else a moment without one."""
+    def _swap(self, staging: str, retired: str) -> None:
+        try:
+            self._execute(rename_statements(self.url, (self.table, retired), (staging, self.table)))
+        except BaseException:
+            # A database that cannot roll a rename back may have done the first one.
+            self._tidy(*rename_statements(self.url, (retired, self.table)))
+            raise
+
+    def _tidy(self, statement: str) -> None:
+        """Run a statement whose failure must not hide the outcome of the export."""
+        try:
+            self._execute([statement])
+        except Py4JError:
+            _LOG.warning("%s did not succeed; the table may never have been made", statement)
+
+    def _execute(self, statements: Iterable[str]) -> None:
+        """Run the statements as one transaction."""
         jvm = self.spark._jvm
-        if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
-            rename = f"RENAME TABLE {staging} TO {self.table}"
-        elif self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
-            rename = f"RENAME TABLE {staging} TO {self.table.rpartition('.')[2]}"
-        else:
-            rename = f"ALTER TABLE {staging} RENAME TO {self.table.rpartition('.')[2]}"
         login = jvm.java.util.Properties()
         for name, value in self.properties.items():
             login.setProperty(name, value)
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
             connection.setAutoCommit(False)
             try:
-                statement = connection.createStatement()
-                statement.executeUpdate(f"DROP TABLE {self.table}")
-                statement.executeUpdate(rename)
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
                 connection.commit()
             finally:
                 connection.rollback()
@@ -93,6 +113,20 @@ class JdbcTable:
         return self.spark.read.jdbc(self.url, source, properties=dict(self.properties))
 
 
+def rename_statements(url: str, *renames: tuple[str, str]) -> list[str]:
+    """The statements that give tables new names, one after the other, in the database's dialect.
+
+    MySQL commits every statement about a table by itself, but renames several tables atomically.
+    """
+    database = url.split(":")[1]
+    if database in ("mysql", "mariadb"):
+        return ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in renames)]
+    renames = [(old, new.rpartition(".")[2]) for old, new in renames]
+    if database in ("derby", "db2"):
+        return [f"RENAME TABLE {old} TO {new}" for old, new in renames]
+    return [f"ALTER TABLE {old} RENAME TO {new}" for old, new in renames]
+
+
 def recommendation_target(spark: SparkSession, table: str) -> ExportTarget:
     """Where recommendations go if the caller names no connection.
 
