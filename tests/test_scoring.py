@@ -64,6 +64,25 @@ def test_best_items_is_exact_with_ties_exclusions_and_many_blocks(spark, item_co
     assert tuples(scoring.ranked_rows(lists)) == brute_force_lists(users, items, 4, seen)
 
 
+def test_clustered_items_of_equal_length_are_mostly_skipped(spark, monkeypatch):
+    random_numbers = np.random.default_rng(2)
+    centres = random_numbers.normal(size=(20, 8))
+    vectors = centres[np.arange(2000) // 100] + random_numbers.normal(0, 0.1, (2000, 8))
+    items = dict(enumerate(vectors / np.linalg.norm(vectors, axis=1)[:, None]))
+    users = dict(enumerate(random_numbers.normal(size=(60, 8))))
+    scored, rank_in_cones = [], scoring._rank_in_cones
+
+    def counted(visits, tail, *given):
+        scored.append(visits.join(tail, "cone").count())
+        return rank_in_cones(visits, tail, *given)
+
+    monkeypatch.setattr(scoring, "_rank_in_cones", counted)
+    tables = factors(spark, "user_id", users), factors(spark, "item_id", items)
+    lists = scoring.best_items(*tables, 3, block_rows=100)
+    assert tuples(scoring.ranked_rows(lists)) == brute_force_lists(users, items, 3, set())
+    assert 0 < sum(scored) < 0.15 * len(users) * len(items)
+
+
 def test_export_format_pads_ids_and_allows_empty_lists(spark):
     users = factors(spark, "user_id", {1: [1], 12345678: [-1], -5: [0]})
     items = factors(spark, "item_id", {10: [3], 7: [2], 11: [1], 12345678: [-1]})
