@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from typing import NamedTuple
+from urllib.parse import quote
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -9,10 +13,25 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
 
+class Entry(NamedTuple):
+    """A file or folder, by its ``path`` for the session and its ``uri`` for tasks."""
+
+    path: str
+    uri: str
+    size: int
+    is_file: bool
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
 def arrow_uri(uri: str) -> str:
-    """A :func:`qualified` path as Arrow spells it."""
+    """A :func:`qualified` path as Arrow spells it. A plain local path stays as it is."""
     scheme, colon, rest = uri.partition(":")
-    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+    if not colon or "/" in scheme:
+        return uri
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='%/:@')}"
 
 
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
@@ -65,14 +84,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{prefix}/")[1:])
 
 
-def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[str]:
-    """The qualified paths of the files at ``path``. Hidden sub-folders are not entered."""
+def list_entries(spark: SparkSession, path: str, pattern: str | None = None) -> list[Entry]:
+    """What is at ``path``, or what matches the glob ``pattern`` below it."""
+    if pattern:
+        literal = re.sub(r"[][\\*?{}]", r"\\\g<0>", path)
+        filesystem, location = _locate(spark, f"{literal}/{pattern}")
+        statuses = filesystem.globStatus(location) or []
+    else:
+        filesystem, location = _locate(spark, path)
+        statuses = filesystem.listStatus(location) if filesystem.exists(location) else []
+    places = ((status, status.getPath()) for status in statuses)
+    return [
+        Entry(place.toString(), place.toUri().toString(), status.getLen(), status.isFile())
+        for status, place in places
+    ]
+
+
+def move_file(spark: SparkSession, path: str, target: str, modified_millis: int) -> None:
+    """Rename a file and set its time. An object store dates it to the move instead."""
     filesystem, location = _locate(spark, path)
-    found = []
-    for status in filesystem.listStatus(location) if filesystem.exists(location) else []:
-        entry = status.getPath().toString()
-        if status.isFile():
-            found.append(entry)
-        elif recursive and entry.rpartition("/")[2][0] not in "_.":
-            found += list_files(spark, entry, recursive)
-    return found
+    filesystem.setTimes(location, modified_millis, -1)
+    if not filesystem.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
