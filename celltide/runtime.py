@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.celltide.runFolder"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -67,7 +68,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def run_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Gather the session's scratch folders under one new folder, which is logged."""
+    folder = scratch_folder(spark, label)
+    logging.getLogger(__name__).warning("intermediate tables go to %s and stay there", folder)
+    with temporary_settings(spark, {_RUN_FOLDER_SETTING: folder}):
+        yield folder
 
 
 def output_folder(spark: SparkSession, label: str, wanted: str | None) -> str:
