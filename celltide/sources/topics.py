@@ -1,22 +1,35 @@
-"""Topics of keyless messages: on Kafka, or as a Parquet folder where there is no broker."""
+"""Topics of keyless messages: on Kafka, in a Parquet folder, or replayed from a stored table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+import re
+import time
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltide.functions.clock import time_literal
-from celltide.runtime import utc_now
+from celltide.runtime import cores, has_few_splits, utc_now
 from celltide.schemas import MESSAGE
 from celltide.sources import filesystem
 
 MESSAGES_PER_BATCH = 10_000_000
 FILES_PER_BATCH = 1_000
 
+# Given a batch of a stream: the earliest ``arrived_at`` that later batches can still bring from
+# the backlog, or None if the stream has caught up.
+Frontier = Callable[[DataFrame], datetime | None]
+
+_FILE_TIME = "_metadata.file_modification_time"
+# Spark names a file after the task that wrote it and its number within that task.
+_PART = re.compile(r"part-(\d+)-.*[-.]c(\d+)\..*parquet")
+
 
 class Topics(Protocol):
     """A place that holds topics. Messages have the schema :data:`celltide.schemas.MESSAGE`."""
@@ -32,6 +45,9 @@ class Topics(Protocol):
     def stream(self, topics: Sequence[str]) -> DataFrame:
         """The topics as one stream, from their first message on."""
 
+    def frontier(self, topics: Sequence[str]) -> Frontier:
+        """How far in time that stream has come with each of its batches."""
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -83,6 +99,19 @@ class KafkaTopics:
         reader = self.spark.readStream.format("kafka").options(**self.stream_options(topics))
         return from_kafka_records(reader.load())
 
+    def frontier(self, topics: Sequence[str]) -> Frontier:
+        """A full batch takes some of every partition's backlog, along which broker times rise."""
+
+        def slowest_partition(batch: DataFrame) -> datetime | None:
+            ends = batch.groupBy("topic", "partition_no").agg(
+                F.expr("max(arrived_at) AS reached"), F.expr("count(*) AS taken")
+            )
+            # The connector rounds each partition's share of the limit down.
+            reached, room = ends.selectExpr("min(reached)", "coalesce(sum(taken + 1), 0)").first()
+            return reached if room > self.messages_per_batch else None
+
+        return slowest_partition
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns as messages. The key is dropped; times are in UTC."""
@@ -102,8 +131,8 @@ class FolderTopics:
 
     Each publishing task is a partition. A failed task is retried by Spark, and a job that still
     fails publishes nothing. A stream takes files in the order they were written, at most
-    ``files_per_batch`` at once, and however old they are. ``min_partitions`` deals the messages out
-    to that many tasks.
+    ``files_per_batch`` at once, and however old they are; it adds the time of each message's file
+    as ``filed_at``. ``min_partitions`` deals the messages out to that many tasks.
     """
 
     spark: SparkSession
@@ -129,7 +158,24 @@ class FolderTopics:
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
         messages = stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch)
-        return self._subscribe(messages, topics)
+        return self._subscribe(messages.withColumn("filed_at", F.unix_micros(_FILE_TIME)), topics)
+
+    def frontier(self, topics: Sequence[str]) -> Frontier:
+        """The earliest message in the files after the batch's last. Each is looked at once."""
+        waiting: dict[int, datetime] = {}
+
+        def earliest_unread(batch: DataFrame) -> datetime | None:
+            reached = batch.select(F.max("filed_at")).first()[0]
+            files = self.spark.read.schema(MESSAGE).parquet(self.path)
+            unseen = F.col(_FILE_TIME) > F.timestamp_micros(F.lit(max([reached, *waiting])))
+            messages = files.where(unseen & F.col("topic").isin(*topics))
+            by_file = messages.groupBy(F.unix_micros(_FILE_TIME).alias("filed_at"))
+            waiting.update(by_file.agg(F.min("arrived_at")).dropna().collect())
+            for filed_at in [filed_at for filed_at in waiting if filed_at <= reached]:
+                del waiting[filed_at]
+            return min(waiting.values(), default=None)
+
+        return earliest_unread if self.files_per_batch else caught_up
 
     def _subscribe(self, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
         messages = messages.where(F.col("topic").isin(*topics))
@@ -154,6 +200,81 @@ class FolderTopics:
         return offset
 
 
+@dataclass(frozen=True)
+class StoredTopics:
+    """A Parquet table of past messages, in any order, replayed as a broker would deliver it.
+
+    A stream takes at most ``messages_per_batch`` at a time, and from each partition the next range
+    of its offsets. For that a larger table is sorted once into the folder ``replay``, where a
+    restarted stream finds it again. The table itself is only read.
+    """
+
+    spark: SparkSession
+    path: str
+    replay: str
+    messages_per_batch: int = MESSAGES_PER_BATCH
+
+    def publish(self, lines: DataFrame, topic: str) -> None:
+        raise ValueError(f"{self.path} holds past messages only; publish to its as_folder()")
+
+    def read(self, topics: Sequence[str]) -> DataFrame:
+        return self._in_place.read(topics)
+
+    def stream(self, topics: Sequence[str]) -> DataFrame:
+        return self._in_batches.stream(topics)
+
+    def frontier(self, topics: Sequence[str]) -> Frontier:
+        return self._in_batches.frontier(topics)
+
+    def as_folder(self) -> FolderTopics:
+        """The sorted copy, to which further messages can be published.
+
+        A stream takes files by their time, so the sorted files are moved into view in order, each
+        a moment after the last. If that is interrupted, the next call goes on with it.
+        """
+        files = min(cores(self.spark), self.messages_per_batch)
+        per_file, sorting = self.messages_per_batch // files, f"{self.replay}/_sorting"
+        attempts = filesystem.list_names(self.spark, f"{self.replay}/_sorted")
+        attempt = attempts[0] if attempts else f"{time.time_ns() // 10**6}-{per_file}"
+        started, per_file = map(int, attempt.split("-"))
+        if not attempts:
+            order = ("msg_offset", "topic", "partition_no")
+            tasks = max(files, math.ceil(self._count / per_file))
+            rows = self._table().repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+            rows.write.option("maxRecordsPerFile", per_file).parquet(f"{sorting}/{attempt}")
+            filesystem.create_marker(self.spark, f"{self.replay}/_sorted/{attempt}")
+        names = filesystem.list_names(self.spark, f"{sorting}/{attempt}")
+        parts = sorted((*map(int, m.groups()), m[0]) for m in map(_PART.fullmatch, names) if m)
+        for left, (task, piece, name) in enumerate(parts, -len(parts)):
+            target = f"{self.replay}/offsets-{task:09d}-{piece:06d}.parquet"
+            moment = started + 1000 * left
+            filesystem.move_file(self.spark, f"{sorting}/{attempt}/{name}", target, moment)
+        return FolderTopics(self.spark, self.replay, max(self.messages_per_batch // per_file, 1))
+
+    def _table(self) -> DataFrame:
+        return self.spark.read.schema(MESSAGE).parquet(self.path)
+
+    @cached_property
+    def _count(self) -> int:
+        return self._table().count()
+
+    @cached_property
+    def _in_place(self) -> FolderTopics:
+        tasks = cores(self.spark) if has_few_splits(self._table()) else None
+        return FolderTopics(self.spark, self.path, files_per_batch=None, min_partitions=tasks)
+
+    @cached_property
+    def _in_batches(self) -> FolderTopics:
+        is_sorted = filesystem.exists(self.spark, f"{self.replay}/_sorted")
+        if is_sorted or self._count > self.messages_per_batch:
+            return self.as_folder()
+        return self._in_place
+
+
+def caught_up(batch: DataFrame) -> None:
+    """The frontier of a stream whose every batch takes all that has arrived."""
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
