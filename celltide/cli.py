@@ -19,21 +19,25 @@ from celltide.runtime import build_session
 from celltide.schemas import RATING, READING
 from celltide.sources.audit_store import DeliveryAudit
 from celltide.sources.cell_store import CellStore
+from celltide.sources.dataset import TABLES
 from celltide.sources.filesystem import qualified
+from celltide.sources.hbase import HBaseClient
 from celltide.sources.jdbc import JdbcTable
 from celltide.sources.models import load_factors, save_factors
-from celltide.sources.puts import Connect, HBaseClient, SpoolClient, put_rows
+from celltide.sources.puts import Connect, SpoolClient, put_rows
 from celltide.sources.topics import (
     FILES_PER_BATCH,
     MESSAGES_PER_BATCH,
     FolderTopics,
     KafkaTopics,
+    StoredTopics,
     Topics,
 )
 from celltide.streaming import (
     behavior_ingest,
     behavior_views,
     delivery_views,
+    external_ingest,
     sensor_ingest,
     sensor_views,
 )
@@ -62,10 +66,13 @@ def publish_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_behavior(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream behaviour events into a table under sequential row keys."""
-    topics, mirror = _topics(spark, args), _external_store(spark, args)
-    behavior_ingest.ingest_behavior(
-        topics, args.topic, args.root, args.table, args.checkpoint, args.interval, mirror
-    ).awaitTermination()
+    given = (_topics(spark, args), args.topic, args.root, args.table, args.checkpoint)
+    if args.only_hbase:
+        stream = external_ingest.ingest_behavior(*given, _hbase(args.only_hbase), args.interval)
+    else:
+        mirror = _external_store(spark, args)
+        stream = behavior_ingest.ingest_behavior(*given, args.interval, mirror)
+    stream.awaitTermination()
 
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,9 +82,8 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.scan:
         behavior.recommend_from_scan(spark, args.scan, args.root, target, **options)
     elif args.hbase:
-        connect = partial(HBaseClient.connect, args.hbase)
         behavior.recommend_from_external_store(
-            spark, connect, args.table, args.root, target, args.split_keys, **options
+            spark, _hbase(args.hbase), args.table, args.root, target, args.range_rows, **options
         )
     else:
         behavior.recommend_from_store(spark, args.root, args.table, target, **options)
@@ -130,17 +136,27 @@ def resend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def ingest_sensors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream sensor messages into the tables that they name, auditing every delivery."""
-    topics, mirror = _topics(spark, args), _external_store(spark, args)
-    sensor_ingest.ingest_envelopes(
-        topics, args.topics, args.root, args.checkpoint, args.interval, mirror
-    ).awaitTermination()
+    given = (_topics(spark, args), args.topics, args.root, args.checkpoint)
+    options = {"interval_seconds": args.interval, "keep_history": args.keep_history}
+    if args.only_hbase:
+        stream = external_ingest.ingest_envelopes(*given, _hbase(args.only_hbase), **options)
+    else:
+        mirror = _external_store(spark, args)
+        stream = sensor_ingest.ingest_envelopes(*given, mirror=mirror, **options)
+    stream.awaitTermination()
 
 
 def audit_sensors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit sensor messages and announce complete files, without storing their cells."""
-    delivery_views.audit_deliveries(
-        _topics(spark, args), args.topics, args.root, args.checkpoint, args.interval, announce=True
-    ).awaitTermination()
+    given = (_topics(spark, args), args.topics, args.root, args.checkpoint, args.interval)
+    options = {"announce": True, "keep_history": args.keep_history}
+    delivery_views.audit_deliveries(*given, **options).awaitTermination()
+
+
+def import_manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the audit a Parquet log of what earlier uploads have announced."""
+    announced = spark.read.schema(TABLES["manifest_keys"]).parquet(args.path)
+    return DeliveryAudit(spark, args.root).import_manifest(announced, args.more_from)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,8 +178,10 @@ def compact_view(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show the delivery status of every file, or the keys that are still pending."""
+    """Show the delivery status of every file or upload, or the keys that are still pending."""
     audit = DeliveryAudit(spark, args.root)
+    if args.uploads:
+        return audit.upload_accounts()
     return audit.pending_rowkeys() if args.pending else audit.file_status()
 
 
@@ -188,6 +206,12 @@ def copy_rows(spark: SparkSession, args: argparse.Namespace) -> None:
     print(put_rows(scan(spark, args), _external_store(spark, args)), "rows sent")
 
 
+def export_scans(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export every table of HBase in the scan format that the recommender reads."""
+    exported = cells.export_scans(spark, _hbase(args.hbase), args.target, args.range_rows)
+    return exported.groupBy("tablename").count()
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact the store and the audit, and print the paths that are no longer needed."""
     for path in cells.compact_root(spark, args.root, args.retention_time):
@@ -216,6 +240,9 @@ def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
         return KafkaTopics(
             spark, args.kafka, messages_per_batch=args.batch_limit or MESSAGES_PER_BATCH
         )
+    if args.topic_table:
+        limit = args.batch_limit or MESSAGES_PER_BATCH
+        return StoredTopics(spark, args.topic_table, f"{args.checkpoint}/replay", limit)
     return FolderTopics(spark, args.topic_folder, args.batch_limit or FILES_PER_BATCH)
 
 
@@ -236,22 +263,32 @@ def _add_saved_model(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--items", type=int, default=behavior.ITEMS_PER_USER)
 
 
+def _hbase(host: str) -> Callable[[], HBaseClient]:
+    return partial(HBaseClient.connect, host)
+
+
 def _external_store(spark: SparkSession, args: argparse.Namespace) -> Connect | None:
     if args.hbase:
-        return partial(HBaseClient.connect, args.hbase)
+        return _hbase(args.hbase)
     return partial(SpoolClient, qualified(spark, args.spool)) if args.spool else None
 
 
-def _add_external_store(parser: argparse.ArgumentParser, required: bool = False) -> None:
+def _add_external_store(
+    parser: argparse.ArgumentParser, required: bool = False, may_be_only: bool = False
+) -> None:
     store = parser.add_mutually_exclusive_group(required=required)
     store.add_argument("--hbase", metavar="HOST", help="put the rows to this HBase gateway")
     store.add_argument("--spool", metavar="PATH", help="put the rows to this folder as JSON lines")
+    if may_be_only:
+        store.add_argument("--only-hbase", metavar="HOST", help="keep the cells nowhere but there")
 
 
-def _add_broker(parser: argparse.ArgumentParser) -> None:
+def _add_broker(parser: argparse.ArgumentParser, may_replay: bool = False) -> None:
     broker = parser.add_mutually_exclusive_group(required=True)
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     broker.add_argument("--topic-folder", metavar="PATH", help="a folder that holds the topics")
+    if may_replay:
+        broker.add_argument("--topic-table", metavar="PATH", help="past messages to replay")
 
 
 def _add_root(parser: argparse.ArgumentParser) -> None:
@@ -263,7 +300,7 @@ def _add_output(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_stream(parser: argparse.ArgumentParser, interval_seconds: int) -> None:
-    _add_broker(parser)
+    _add_broker(parser, may_replay=True)
     _add_root(parser)
     parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     parser.add_argument(
@@ -283,7 +320,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add(run: Command) -> argparse.ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
         command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(run=run, output=None, batch_limit=None)
+        command.set_defaults(run=run, output=None, batch_limit=None, topic_table=None)
         return command
 
     command = add(publish_log)
@@ -295,7 +332,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--topic", required=True)
     command.add_argument("--table", required=True)
     _add_stream(command, behavior_ingest.DEFAULT_INTERVAL_SECONDS)
-    _add_external_store(command)
+    _add_external_store(command, may_be_only=True)
 
     command = add(recommend)
     source = command.add_mutually_exclusive_group(required=True)
@@ -304,7 +341,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_root(command)
     _add_database(command)
     command.add_argument("--hbase", metavar="HOST", help="read --table from this HBase gateway")
-    command.add_argument("--split-keys", nargs="+", default=behavior.COUNTER_SPLITS, metavar="KEY")
+    command.add_argument("--range-rows", type=int, help="most rows per range, instead of regions")
     command.add_argument("--users", type=int, default=behavior.TOP_USERS)
     command.add_argument("--items", type=int, default=behavior.ITEMS_PER_USER)
     _add_settings(command)
@@ -344,9 +381,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--topics", nargs="+", required=True)
         _add_stream(command, sensor_ingest.DEFAULT_INTERVAL_SECONDS)
         if run is ingest_sensors:
-            _add_external_store(command)
+            _add_external_store(command, may_be_only=True)
         if run is follow:
             command.add_argument("view", choices=VIEWS)
+        else:
+            command.add_argument("--keep-history", action="store_true", help="keep all receipts")
+
+    command = add(import_manifest)
+    command.add_argument("path")
+    command.add_argument(
+        "--more-from", type=datetime.fromisoformat, metavar="TIME", help="start of the next part"
+    )
+    _add_root(command)
 
     command = add(view)
     command.add_argument("view", choices=VIEWS)
@@ -358,7 +404,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_root(command)
 
     command = add(status)
-    command.add_argument("--pending", action="store_true", help="list row keys instead of files")
+    listing = command.add_mutually_exclusive_group()
+    listing.add_argument("--pending", action="store_true", help="list row keys instead of files")
+    listing.add_argument("--uploads", action="store_true", help="list the record of every upload")
     _add_root(command)
     _add_output(command)
 
@@ -385,6 +433,11 @@ def build_parser() -> argparse.ArgumentParser:
     _add_root(command)
     _add_external_store(command, required=True)
 
+    command = add(export_scans)
+    command.add_argument("target", help="a new folder")
+    command.add_argument("--hbase", metavar="HOST", required=True)
+    command.add_argument("--range-rows", type=int, default=cells.EXPORT_RANGE_ROWS)
+
     command = add(compact)
     command.add_argument("--retention-time", type=datetime.fromisoformat, required=True)
     _add_root(command)

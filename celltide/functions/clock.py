@@ -31,6 +31,21 @@ def time_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def sortable_time(moment: datetime) -> str:
+    """A time as digits that fit a file name and sort like it."""
+    return f"{(moment - datetime.min) // datetime.resolution:018d}"
+
+
+def from_sortable_time(digits: str) -> datetime:
+    return datetime.min + int(digits) * datetime.resolution
+
+
+def epoch_millis(ts: Column | str) -> Column:
+    """The milliseconds from 1970-01-01 00:00:00 to ``ts``, rounded down."""
+    seconds = (as_column(ts) - time_literal(datetime(1970, 1, 1))).cast("decimal(18,6)")
+    return F.floor(seconds * 1000).cast("bigint")
+
+
 def clock_second(ts: Column | str) -> Column:
     """The number of the whole second that holds ``ts``."""
     return (as_column(ts) - F.expr(_ORIGIN)).cast("bigint")

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.functions.text import strip_space
 from celltide.operators.behavior import check_ratings, scanned_events
-from celltide.operators.cells import pivot_cells
+from celltide.operators.cells import pivot_rows
 from celltide.operators.factorization import AlsSettings, FactorModel, train_implicit
 from celltide.operators.ratings import keep_users, top_users, user_activity
 from celltide.operators.scoring import best_items, format_recommendations
 from celltide.runtime import concurrently, materialize, spread
 from celltide.schemas import EVENT_QUALIFIERS, SCANNED_ROW
+from celltide.sources import scans
 from celltide.sources.cell_store import CellStore
 from celltide.sources.jdbc import ExportTarget
-from celltide.sources.puts import ScanClient, scan_table
 from celltide.sources.quarantine import Quarantine
 from celltide.sources.text_files import read_file_set
 from celltide.sources.topics import Topics
@@ -24,10 +24,8 @@ from celltide.streaming.behavior_ingest import ingest_behavior
 
 TOP_USERS = 1000
 ITEMS_PER_USER = 3
-# Row keys are unpadded counters, which their first two digits cut into 90 ranges.
-COUNTER_SPLITS = tuple(map(str, range(11, 100)))
 
-_EVENT_AS_JSON = f"to_json(struct({', '.join(EVENT_QUALIFIERS)}))"
+_RATED = {field: EVENT_QUALIFIERS[field] for field in ("uid", "behavior", "aid")}
 
 
 def publish_log(topics: Topics, folder: str, topic: str) -> None:
@@ -68,22 +66,26 @@ def recommend_from_store(
 ) -> DataFrame:
     """Like :func:`recommend_from_scan`, from a table of the store under ``root``."""
     events = CellStore(spark, root).scan_rows(tablename, EVENT_QUALIFIERS)
-    return _recommend_and_export(events, _EVENT_AS_JSON, root, target, options)
+    return _recommend_and_export(events, _as_json(EVENT_QUALIFIERS), root, target, options)
 
 
 def recommend_from_external_store(
     spark: SparkSession,
-    connect: Callable[[], ScanClient],
+    connect: scans.ConnectToScan,
     tablename: str,
     root: str,
     target: ExportTarget,
-    split_keys: Iterable[str] = COUNTER_SPLITS,
+    range_rows: int | None = None,
     **options,
 ) -> DataFrame:
-    """Like :func:`recommend_from_scan`, from a table that a client reads range by range."""
-    cells = scan_table(spark, connect, tablename, split_keys)
-    events = pivot_cells(cells, ["rowkey"], EVENT_QUALIFIERS, ["family"])
-    return _recommend_and_export(events, _EVENT_AS_JSON, root, target, options)
+    """Like :func:`recommend_from_scan`, from a table that clients read range by range.
+
+    The ranges are the table's regions, or have at most ``range_rows``. Only the three cells that
+    make a rating leave the store.
+    """
+    ranges = scans.key_ranges(spark, connect, [tablename], range_rows)
+    events = pivot_rows(scans.scan_rows(ranges, connect, _RATED.values()), _RATED)
+    return _recommend_and_export(events, _as_json(_RATED), root, target, options)
 
 
 def export_from_model(
@@ -95,6 +97,10 @@ def export_from_model(
     return exported
 
 
+def _as_json(fields: Iterable[str]) -> str:
+    return f"to_json(struct({', '.join(fields)}))"
+
+
 def _recommend_and_export(
     events: DataFrame, raw: str, root: str, target: ExportTarget, options: dict
 ) -> DataFrame:

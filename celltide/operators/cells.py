@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import MINUTE, period_number, rowkey_time, time_literal
+from celltide.functions.clock import MINUTE, epoch_millis, period_number, rowkey_time, time_literal
 from celltide.functions.text import to_decimal, to_double
 from celltide.operators.ordering import newest
 from celltide.operators.shaping import salted_join, with_parsed
@@ -139,12 +139,12 @@ def value_periods(versions: DataFrame) -> DataFrame:
     )
 
 
-def row_puts(cells: DataFrame) -> DataFrame:
+def row_puts(cells: DataFrame, *extra: str) -> DataFrame:
     """Gather the current ``cells`` of each row, ordered by family and qualifier, for one put.
 
-    A column ``value_decimal`` travels with each cell's text.
+    A column ``value_decimal`` and the ``extra`` ones travel with each cell's text.
     """
-    values = [name for name in ("cell_value", "value_decimal") if name in cells.columns]
+    values = [name for name in ("cell_value", "value_decimal", *extra) if name in cells.columns]
     ordered = f"sort_array(collect_list(struct(family, qualifier, {', '.join(values)})))"
     fields = ", ".join(f"c.{name}" for name in values)
     named = f"c -> struct(concat(c.family, ':', c.qualifier) AS name, {fields})"
@@ -152,6 +152,34 @@ def row_puts(cells: DataFrame) -> DataFrame:
     return rows.agg(F.expr(f"transform({ordered}, {named}) AS cells"))
 
 
+def pivot_rows(rows: DataFrame, qualifiers: Mapping[str, str]) -> DataFrame:
+    """Like :func:`pivot_cells` for rows that hold their sorted ``cells``, and so without a shuffle.
+
+    Of cells with the same qualifier, that of the greatest family counts.
+    """
+    last = "try_element_at(filter(cells, c -> c.qualifier = {}), -1).cell_value AS {}"
+    values = [last.format(_quoted(name), column) for column, name in qualifiers.items()]
+    return rows.selectExpr("rowkey", *values)
+
+
+def to_scan_format(rows: DataFrame) -> DataFrame:
+    """Replace ``cells`` by their ``cell_count`` and by ``cells_text``, a line of JSON for each."""
+
+    def line(cell: Column) -> Column:
+        fields = F.struct(
+            F.col("rowkey").alias("row"),
+            cell["family"].alias("columnFamily"),
+            cell["qualifier"].alias("qualifier"),
+            epoch_millis(cell["written_at"]).cast("string").alias("timestamp"),
+            F.lit("Put").alias("type"),
+            cell["cell_value"].alias("value"),
+        )
+        return F.to_json(fields, {"ignoreNullFields": "false"})
+
+    text = F.array_join(F.transform("cells", line), "\n")
+    return rows.withColumns({"cell_count": F.size("cells"), "cells_text": text}).drop("cells")
+
+
 def profile_columns(versions: DataFrame) -> DataFrame:
     """How full, how varied and how numeric the current values of every column are."""
     column = ("tablename", "family", "qualifier")

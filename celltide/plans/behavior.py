@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from celltide.operators import behavior, ratings
 from celltide.operators.funnel import funnel
+from celltide.operators.retention import weekly_retention
 from celltide.runtime import scratch_folder, spread
 from celltide.sources.dataset import BEHAVIOR_TABLE, BEHAVIOR_TOPIC, Dataset
 from celltide.sources.quarantine import Quarantine
@@ -21,8 +22,9 @@ Job = TypeVar("Job", bound=StreamJob)
 
 def follow_behavior(job: Job, data: Dataset) -> Job:
     """Run a streaming job over all of the dataset's behaviour messages."""
-    messages = data.topics("behavior_messages").stream([BEHAVIOR_TOPIC])
-    return job.catch_up(messages, scratch_folder(data.spark, "progress"))
+    checkpoint = scratch_folder(data.spark, "progress")
+    job.follow(data.topics("behavior_messages"), [BEHAVIOR_TOPIC], checkpoint).awaitTermination()
+    return job
 
 
 def _behavior_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +134,8 @@ def heavy_hitter_items_stream(spark: SparkSession, folder: str) -> DataFrame:
 def behavior_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per item, how many users get from each behaviour code to the next, and how long they take."""
     return funnel(Dataset(spark, folder).table("rating_history"))
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by the week of their first event, and how many are active or back in later weeks."""
+    return weekly_retention(Dataset(spark, folder).table("rating_history"))

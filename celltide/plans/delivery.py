@@ -23,8 +23,9 @@ Job = TypeVar("Job", bound=StreamJob)
 
 def follow_sensors(job: Job, data: Dataset) -> Job:
     """Run a streaming job over all of the dataset's sensor messages."""
-    messages = data.topics("sensor_messages").stream(SENSOR_TOPICS)
-    return job.catch_up(messages, scratch_folder(data.spark, "progress"))
+    checkpoint = scratch_folder(data.spark, "progress")
+    job.follow(data.topics("sensor_messages"), SENSOR_TOPICS, checkpoint).awaitTermination()
+    return job
 
 
 def _messages(data: Dataset) -> DataFrame:
@@ -54,7 +55,7 @@ def ingest_sensor_stream(spark: SparkSession, folder: str) -> DataFrame:
     return follow_sensors(job, data).store.scan_cells()
 
 
-def _audited(data: Dataset, announce: bool) -> DeliveryAudit:
+def _audited(data: Dataset, manifest: DataFrame, **options: bool) -> DeliveryAudit:
     root = scratch_folder(data.spark, "audit")
     delivery_views.audit_deliveries(
         data.topics("sensor_messages"),
@@ -62,30 +63,29 @@ def _audited(data: Dataset, announce: bool) -> DeliveryAudit:
         root,
         checkpoint=f"{root}/progress",
         interval_seconds=None,
-        manifest=data.table("manifest_keys"),
-        announce=announce,
+        manifest=manifest,
+        **options,
     ).awaitTermination()
     return DeliveryAudit(data.spark, root)
 
 
 def audit_sensor_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the sensor topics against the manifest, and return every file's counts and status."""
-    status = _audited(Dataset(spark, folder), announce=False).file_status()
+    data = Dataset(spark, folder)
+    status = _audited(data, data.table("manifest_keys")).file_status()
     return status.select("filename", "expected", "received", "pending", "status")
 
 
 def file_completion_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Announce files as they complete, and return when each registered file last made progress."""
-    return _audited(Dataset(spark, folder), announce=True).completion_times()
+    data = Dataset(spark, folder)
+    return _audited(data, _manifest(data), announce=True).completion_times()
 
 
 def retire_finished_files(spark: SparkSession, folder: str) -> DataFrame:
     """Audit with a state that holds only awaited keys, and return the record of every upload."""
     data = Dataset(spark, folder)
-    job = delivery_views.RetiringAudit(
-        spark, scratch_folder(spark, "audit"), data.stream("manifest_keys")
-    )
-    return follow_sensors(job, data).read()
+    return _audited(data, data.table("manifest_keys")).upload_accounts()
 
 
 def batch_rowkey_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def register_file_manifests(spark: SparkSession, folder: str) -> DataFrame:
         lambda: materialize(audit.build_manifest(lines)),
     )
     renewed = state.register_manifest(announced).selectExpr("filename", "true AS renewed")
-    marked = state.manifest().join(renewed, "filename", "left")
+    marked = state.pending_rowkeys().join(renewed, "filename", "left")
     return marked.selectExpr("filename", "rowkey", "renewed IS NOT NULL AS renewed")
 
 

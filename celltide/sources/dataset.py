@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide import schemas
-from celltide.runtime import cores, has_few_splits
-from celltide.sources.topics import FolderTopics, stream_parquet
+from celltide.runtime import scratch_folder
+from celltide.sources.topics import MESSAGES_PER_BATCH, StoredTopics
+
+BATCH_LIMIT_SETTING = "spark.celltide.messagesPerBatch"
 
 TABLES = {
     "behavior_log": "filename STRING, line_no BIGINT, line STRING",
@@ -55,10 +57,8 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, self.path(name), TABLES[name])
-
-    def topics(self, name: str) -> FolderTopics:
-        """A table of messages as topics. Its files have no order, so they stream as one batch."""
-        tasks = cores(self.spark) if has_few_splits(self.table(name)) else None
-        return FolderTopics(self.spark, self.path(name), files_per_batch=None, min_partitions=tasks)
+    def topics(self, name: str) -> StoredTopics:
+        """A table of messages as topics, in batches as large as the session's setting allows."""
+        limit = int(self.spark.conf.get(BATCH_LIMIT_SETTING, str(MESSAGES_PER_BATCH)))
+        replay = scratch_folder(self.spark, "replay")
+        return StoredTopics(self.spark, self.path(name), replay, limit)

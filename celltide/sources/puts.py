@@ -1,4 +1,4 @@
-"""Whole rows to and from an external wide-column store, through a client of the caller's."""
+"""Whole rows to an external wide-column store, through a client of the caller's."""
 
 from __future__ import annotations
 
@@ -8,35 +8,37 @@ import json
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
+from datetime import datetime
 from decimal import Decimal
+from operator import itemgetter
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from celltide.operators.cells import row_puts
+from celltide.operators.cells import latest_cells, row_puts
 from celltide.operators.envelopes import split_cell_name
 from celltide.operators.ordering import newest
-from celltide.runtime import small_frame
 from celltide.schemas import CELL_KEY
 from celltide.sources import filesystem
 
 PUT = "tablename STRING, rowkey STRING, cells ARRAY<STRUCT<name: STRING, cell_value: STRING>>"
 
-# In HBase a cell's decimal stands beside its text, in a column with this ending.
-DECIMAL_SUFFIX = "#decimal"
 
-_SCANNED = ("rowkey", "cell_name", "cell_value")
-_CELLS_PER_BATCH = 10_000
+class Version(NamedTuple):
+    """When a cell was written, and the offset of its message. Greater versions are newer."""
+
+    written_at: datetime
+    write_seq: int = -1
 
 
 class Put(NamedTuple):
     """Cells of one row, as ``(family:qualifier, value)`` pairs.
 
     ``decimals`` has each cell's exact number or None, if the sender knows about numbers at all.
-    ``sent_at`` is the same for all puts of one job, in nanoseconds on the sender's clock.
+    ``sent_at`` is the same for all puts of one job, in nanoseconds on the sender's clock. A store
+    keeps the cells' ``versions``, if they have any, and gives them back with the rows it reads.
     """
 
     tablename: str
@@ -44,23 +46,17 @@ class Put(NamedTuple):
     cells: list[tuple[str, str | None]]
     decimals: Mapping[str, Decimal | None] = {}
     sent_at: int = 0
+    versions: Mapping[str, Version] = {}
 
 
 class StoreClient(Protocol):
     """A connection to a store. Retried tasks send puts again, so a put must be idempotent."""
 
     def send(self, puts: Sequence[Put]) -> None:
-        """Store the puts before returning, or raise."""
-
-    def close(self) -> None:
-        """Release the connection."""
+        """Overwrite the cells that the puts name before returning, or raise."""
 
-
-class ScanClient(Protocol):
-    """A connection that reads a store."""
-
-    def scan(self, tablename: str, start: str | None, stop: str | None) -> Iterable[Put]:
-        """The rows from ``start`` up to but excluding ``stop``, or raise. None is no limit."""
+    def get(self, tablename: str, rowkeys: Sequence[str]) -> Iterable[Put]:
+        """Those of the rows that exist, with versions. Only :func:`put_newer_cells` asks."""
 
     def close(self) -> None:
         """Release the connection."""
@@ -69,40 +65,33 @@ class ScanClient(Protocol):
 Connect = Callable[[], StoreClient]
 
 
-def scan_table(
-    spark: SparkSession,
-    connect: Callable[[], ScanClient],
-    tablename: str,
-    split_keys: Iterable[str],
-) -> DataFrame:
-    """The cells of an external table: ``rowkey``, ``family``, ``qualifier`` and ``cell_value``.
+def put_rows(cells: DataFrame, connect: Connect, batch_size: int = 1000) -> int:
+    """Send current ``cells`` with one put per row, and return the number of puts.
 
-    The ``split_keys`` cut the table into ranges that hold every row once, and each range is read
-    by a task of its own. A range that cannot be read fails the job.
+    ``connect`` is called on the executors. Each task opens one connection and sends bounded
+    batches, and all have been sent when this returns.
     """
-    edges = [None, *sorted(set(split_keys) - {""}), None]
-    numbered = [(number, *pair) for number, pair in enumerate(itertools.pairwise(edges))]
-    ranges = small_frame(spark, numbered, "number INT, start STRING, stop STRING")
+    return _send(row_puts(cells), connect, batch_size, lambda _, rows: rows)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for wanted in (row for batch in batches for row in batch.to_pylist()):
-            with closing(connect()) as client:
-                rows = client.scan(tablename, wanted["start"], wanted["stop"])
-                cells = ((row.rowkey, *cell) for row in rows for cell in row.cells)
-                for some in itertools.batched(cells, _CELLS_PER_BATCH):
-                    columns = [pa.array(column, pa.string()) for column in zip(*some)]
-                    yield pa.record_batch(columns, names=_SCANNED)
 
-    schema = ", ".join(f"{name} STRING" for name in _SCANNED)
-    return split_cell_name(ranges.repartitionById(len(numbered), "number").mapInArrow(scan, schema))
+def put_newer_cells(versions: DataFrame, connect: Connect, batch_size: int = 1000) -> int:
+    """Like :func:`put_rows` for those cell ``versions`` that beat each other and the store's own.
 
+    The greatest ``written_at`` wins, then ``write_seq``, then the text, with null lowest. Each row
+    is looked up and put by one task, so in whatever order and however often versions come, the
+    store ends with the newest, as long as one job writes a row at a time.
+    """
+    winners = latest_cells(versions, (*Version._fields, "cell_value"))
+    rows = row_puts(winners, *Version._fields).sortWithinPartitions("tablename", "rowkey")
+    return _send(rows, connect, batch_size, _newer_than_stored)
 
-def put_rows(cells: DataFrame, connect: Connect, batch_size: int = 1000) -> int:
-    """Send current ``cells`` with one put per row, and return the number of puts.
 
-    ``connect`` is called on the executors. Each task opens one connection and sends bounded
-    batches, and all have been sent when this returns.
-    """
+def _send(
+    rows: DataFrame,
+    connect: Connect,
+    batch_size: int,
+    choose: Callable[[StoreClient, list[dict]], Iterable[dict]],
+) -> int:
     sent_at = time.time_ns()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,73 +99,46 @@ def put_rows(cells: DataFrame, connect: Connect, batch_size: int = 1000) -> int:
         with closing(connect()) as client:
             for batch in batches:
                 for start in range(0, batch.num_rows, batch_size):
-                    records = batch.slice(start, batch_size).to_pylist()
-                    client.send([_as_put(record, sent_at) for record in records])
-                sent += batch.num_rows
+                    chosen = choose(client, batch.slice(start, batch_size).to_pylist())
+                    if puts := [_as_put(row, sent_at) for row in chosen]:
+                        client.send(puts)
+                    sent += len(puts)
         yield pa.record_batch({"sent": pa.array([sent], pa.int64())})
 
-    counts = row_puts(cells).mapInArrow(send, "sent BIGINT")
+    counts = rows.mapInArrow(send, "sent BIGINT")
     return counts.selectExpr("coalesce(sum(sent), 0)").first()[0]
 
 
-def _as_put(row: dict, sent_at: int) -> Put:
-    cells = [(cell["name"], cell["cell_value"]) for cell in row["cells"]]
-    decimals = {c["name"]: c["value_decimal"] for c in row["cells"] if "value_decimal" in c}
-    return Put(row["tablename"], row["rowkey"], cells, decimals, sent_at)
-
-
-class HBaseClient:
-    """Puts and scans over ``happybase``. HBase has no null, so a null deletes its cell."""
-
-    def __init__(self, connection):
-        self.connection = connection
-
-    @classmethod
-    def connect(cls, host: str, **options) -> HBaseClient:
-        try:
-            import happybase
-        except ImportError as error:
-            raise RuntimeError("HBaseClient needs the happybase package on executors") from error
-        return cls(happybase.Connection(host, **options))
-
-    def send(self, puts: Sequence[Put]) -> None:
-        tables = {put.tablename for put in puts}
-        batches = {name: self.connection.table(name).batch() for name in tables}
-        for put in puts:
-            batch, key = batches[put.tablename], put.rowkey.encode()
-            cells = {name: None if text is None else text.encode() for name, text in put.cells}
-            cells |= {name + DECIMAL_SUFFIX: _as_bytes(n) for name, n in put.decimals.items()}
-            values = {name.encode(): data for name, data in cells.items() if data is not None}
-            cleared = [name.encode() for name, data in cells.items() if data is None]
-            if values:
-                batch.put(key, values)
-            if cleared:
-                batch.delete(key, columns=cleared)
-        for batch in batches.values():
-            batch.send()
-
-    def scan(self, tablename: str, start: str | None, stop: str | None) -> Iterator[Put]:
-        limits = {"row_start": start and start.encode(), "row_stop": stop and stop.encode()}
-        for key, columns in self.connection.table(tablename).scan(**limits):
-            cells = [
-                (name.decode(errors="replace"), data.decode(errors="replace"))
-                for name, data in columns.items()
-                if not name.endswith(DECIMAL_SUFFIX.encode())
+def _newer_than_stored(client: StoreClient, rows: list[dict]) -> Iterator[dict]:
+    for tablename, group in itertools.groupby(rows, itemgetter("tablename")):
+        own = list(group)
+        stored = {
+            (row.rowkey, name): _rank(*row.versions[name], text)
+            for row in client.get(tablename, [row["rowkey"] for row in own])
+            for name, text in row.cells
+        }
+        for row in own:
+            newer = [
+                cell
+                for cell in row["cells"]
+                if _rank(cell["written_at"], cell["write_seq"], cell["cell_value"])
+                > stored.get((row["rowkey"], cell["name"]), ())
             ]
-            yield Put(tablename, key.decode(errors="replace"), cells)
+            if newer:
+                yield {**row, "cells": newer}
 
-    def close(self) -> None:
-        self.connection.close()
+
+def _rank(written_at: datetime, write_seq: int, text: str | None) -> tuple:
+    return written_at, write_seq, text is not None, text or ""
 
 
-def _as_bytes(number: Decimal | None) -> bytes | None:
-    """HBase's layout of a decimal: the scale in four bytes, then the digits as a signed integer."""
-    if number is None:
-        return None
-    sign, digits, exponent = number.as_tuple()
-    unscaled = int(Decimal((sign, digits, 0)))
-    size = (unscaled + (unscaled < 0)).bit_length() // 8 + 1
-    return (-exponent).to_bytes(4, signed=True) + unscaled.to_bytes(size, signed=True)
+def _as_put(row: dict, sent_at: int) -> Put:
+    given = row["cells"]
+    cells = [(cell["name"], cell["cell_value"]) for cell in given]
+    decimals = {c["name"]: c["value_decimal"] for c in given if "value_decimal" in c}
+    dated = (cell for cell in given if "write_seq" in cell)
+    versions = {cell["name"]: Version(cell["written_at"], cell["write_seq"]) for cell in dated}
+    return Put(row["tablename"], row["rowkey"], cells, decimals, sent_at, versions)
 
 
 class SpoolClient:
@@ -186,7 +148,7 @@ class SpoolClient:
     """
 
     def __init__(self, folder: str):
-        self.files, self.folder = fs.FileSystem.from_uri(folder)
+        self.files, self.folder = filesystem.open_in_task(folder)
         self.files.create_dir(self.folder)
 
     def send(self, puts: Sequence[Put]) -> None:

@@ -22,10 +22,11 @@ from celltide.sources import filesystem
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# A base holds the whole table and supersedes what came before it. A delta adds to the table.
-_BASE, _DELTA = "base", "delta"
+# A base holds the whole table and supersedes what came before it. A delta adds to the table, and a
+# bundle is a copy of consecutive deltas that readers open in their place.
+_BASE, _BUNDLE, _DELTA = "base", "bundle", "delta"
 
-# A stream compacts a small table that its batches read once that has this many writes.
+# How many folders of equal standing a stream leaves before it folds them into one.
 MAX_OPEN_WRITES = 24
 _MARKERS_PER_PAGE = 128
 
@@ -35,7 +36,7 @@ class ConflictingWrite(RuntimeError):
 
 
 class Commit(NamedTuple):
-    """One completed write.
+    """One completed write, which holds the deltas from number ``first`` on.
 
     Commits sort by the number of deltas before them, so a delta that completes during a
     compaction comes after the new base and stays visible.
@@ -45,32 +46,18 @@ class Commit(NamedTuple):
     kind: str
     serial: int
     attempt: str
+    first: int
     note: str
     token: str
 
-    @classmethod
-    def after(cls, log: list[Commit], kind: str, note: str, token: str) -> Commit:
-        deltas = log[-1].deltas_before + (log[-1].kind == _DELTA) if log else 0
-        serial = max((commit.serial + 1 for commit in log), default=0)
-        return cls(deltas, kind, serial, uuid4().hex[:8], note, token)
-
     @classmethod
     def parse(cls, marker: str) -> Commit:
-        deltas, kind, serial, *rest = marker.split("-", 5)
-        return cls(int(deltas), kind, int(serial), *rest)
-
-    @property
-    def adds_rows(self) -> bool:
-        return self.kind == _DELTA
-
-    @property
-    def stream(self) -> str:
-        """The first part of a token ``<stream>-<batch>``; empty for any other write."""
-        return self.token.rpartition("-")[0]
+        deltas, kind, serial, attempt, first, *rest = marker.split("-", 6)
+        return cls(int(deltas), kind, int(serial), attempt, int(first), *rest)
 
     @property
     def name(self) -> str:
-        return f"{self.deltas_before:010d}-{self.kind}-{self.serial:010d}-{self.attempt}"
+        return "{:010d}-{}-{:010d}-{}-{}".format(*self)
 
 
 @dataclass(frozen=True)
@@ -98,7 +85,7 @@ class Table:
     def append(self, rows: DataFrame, token: str = "", note: str = "") -> bool:
         """Add ``rows`` unless a write with this token was completed before. True if added.
 
-        A ``note`` of letters, digits and dots is kept with the write, for :meth:`log` to show.
+        A ``note`` of letters, digits and dots is kept with the write.
         """
         return self._commit(rows, _DELTA, self.log(), token, note)
 
@@ -108,15 +95,27 @@ class Table:
 
     def compact(self, rewrite: Merge | None = None, beyond: int = 0) -> None:
         """Fold the writes into one, through ``rewrite``, if there are more than ``beyond``."""
-        log = self.log()
-        if len(_live(log)) <= beyond or (log[-1].kind == _BASE and not rewrite):
-            return
-        content = self._content(_live(log))
-        self._commit(rewrite(content) if rewrite else content, _BASE, log)
-
-    def read(self) -> DataFrame:
-        """The current content."""
-        return self._content(_live(self.log()))
+        live = _live(log := self.log())
+        if len(live) > beyond and (rewrite or log[-1].kind != _BASE):
+            content, note = self._content(live), max(commit.note for commit in live)
+            self._commit(rewrite(content) if rewrite else content, _BASE, log, note=note)
+
+    def bundle(self) -> None:
+        """Fold the newest deltas, and then the newest such bundles, once there are enough."""
+        for span in (0, MAX_OPEN_WRITES):
+            newest = _live(log := self.log())[-MAX_OPEN_WRITES:]
+            small = [c for c in newest if c.kind != _BASE and c.deltas_before - c.first <= span]
+            if len(small) == MAX_OPEN_WRITES and small[0].kind == small[-1].kind:
+                rows, note = self._content(small), max(commit.note for commit in small)
+                self._commit(rows, _BUNDLE, log, note=note, first=small[0].first)
+
+    def read(self, least_note: str = "") -> DataFrame:
+        """The current content. Folders in which no note reaches ``least_note`` are left out."""
+        return self._content([c for c in _live(self.log()) if c.note >= least_note])
+
+    def notes(self) -> dict[str, str]:
+        """The notes of the appended writes by token, oldest first."""
+        return {commit.token: commit.note for commit in self.log() if commit.kind == _DELTA}
 
     def written_by(self, *tokens: str) -> DataFrame:
         """The rows that the writes with these tokens added."""
@@ -141,8 +140,8 @@ class Table:
         The last batch of each stream is never listed, because a restart may replay it.
         """
         log = self.log()
-        last_batches = {commit.stream: commit for commit in log if commit.stream}
-        old = [c for c in log[: len(log) - len(_live(log))] if c not in last_batches.values()]
+        last_batches = {c.token.rpartition("-")[0]: c for c in log if "-" in c.token}
+        old = [commit for commit in log[: _last_base(log)] if commit not in last_batches.values()]
         return [*map(self._folder, old), *map(self._marker, old)]
 
     def _folder(self, commit: Commit) -> str:
@@ -153,11 +152,14 @@ class Table:
         return f"{self.path}/_commits/{page:08d}/{commit.name}-{commit.note}-{commit.token}"
 
     def _commit(
-        self, rows: DataFrame, kind: str, log: list[Commit], token: str = "", note: str = ""
+        self, rows: DataFrame, kind: str, log: list[Commit], token="", note="", first: int = 0
     ) -> bool:
         if token and any(commit.token == token for commit in log):
             return False
-        commit = Commit.after(log, kind, note, token)
+        deltas = log[-1].deltas_before + (log[-1].kind == _DELTA) if log else 0
+        serial = max((commit.serial + 1 for commit in log), default=0)
+        first = deltas if kind == _DELTA else first
+        commit = Commit(deltas, kind, serial, uuid4().hex[:8], first, note, token)
         rows = rows.to(self._fields)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
@@ -179,13 +181,25 @@ class Table:
 
 
 def _would_hide(one: Commit, other: Commit) -> bool:
-    """Whether one of two writes that did not see each other is a base above the other's delta."""
+    """Whether one of two writes that did not see each other is folded over the other's delta."""
     earlier, later = sorted((one, other))
-    return earlier.kind == _DELTA and later.kind == _BASE
+    return earlier.kind == _DELTA and later.kind != _DELTA
+
+
+def _last_base(log: list[Commit]) -> int:
+    return max((at for at, commit in enumerate(log) if commit.kind == _BASE), default=0)
 
 
 def _live(log: list[Commit]) -> list[Commit]:
-    return log[max((at for at, commit in enumerate(log) if commit.kind == _BASE), default=0) :]
+    """The folders that a read opens. A bundle that reaches back into the base is of no use."""
+    live = log[_last_base(log) :][:1]
+    start = live[0].deltas_before if live else 0
+    for commit in log[_last_base(log) + 1 :]:
+        if commit.kind == _DELTA:
+            live.append(commit)
+        elif commit.first >= start:
+            live = [*(c for c in live if c.kind == _BASE or c.first < commit.first), commit]
+    return live
 
 
 def last_write_per(*key: str) -> Merge:

@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltide.functions.clock import period_start
-from celltide.operators.audit import (
-    rowkey_counts,
-    rowkeys_per_interval,
-    settle_uploads,
-    upload_outcomes,
-)
-from celltide.operators.envelopes import parse_envelopes, to_receipts
-from celltide.operators.shaping import salted_join
-from celltide.runtime import concurrently, materialize
+from celltide.operators.audit import rowkey_counts, rowkeys_per_interval
+from celltide.operators.envelopes import check_envelopes, parse_envelopes, to_receipts
+from celltide.runtime import concurrently
 from celltide.sources.audit_store import DeliveryAudit
 from celltide.sources.tables import Table, distinct_rows, last_write_per
 from celltide.sources.topics import Topics
@@ -26,16 +20,23 @@ from celltide.streaming.sensor_ingest import DEFAULT_INTERVAL_SECONDS
 
 
 class AuditStream(StreamJob):
-    """Keeps the pending keys and the status of every file current."""
+    """Keeps the awaited keys and the record of every upload current."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.audit = DeliveryAudit(spark, root)
+    def __init__(self, spark: SparkSession, root: str, keep_history: bool = False):
+        self.audit = DeliveryAudit(spark, root, keep_history)
+
+    def start(
+        self, messages: DataFrame, checkpoint: str, interval_seconds: float | None = None
+    ) -> StreamingQuery:
+        self.audit.settle()
+        return super().start(messages, checkpoint, interval_seconds)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return to_receipts(parse_envelopes(messages))
+        return check_envelopes(messages).drop("payload", "cells")
 
     def handle(self, batch: Batch) -> None:
-        self.audit.record(batch.rows, batch.token)
+        receipts = to_receipts(batch.rows.where("reason IS NULL"))
+        self.audit.record(receipts, batch.token, self.frontier(batch.rows))
 
 
 class CompletionStream(AuditStream):
@@ -46,53 +47,6 @@ class CompletionStream(AuditStream):
         self.audit.announce_completions(batch.token)
 
 
-class RetiringAudit(StreamJob):
-    """An audit that can run for good: it holds only the awaited keys, and a record per upload.
-
-    It reads announcements and messages as one stream, whose batches must follow each other in
-    time. A file's keys are gone from the state with the batch that completes it, and receipts are
-    never stored, so a redelivery finds nothing to reopen.
-    """
-
-    caches_batch = False
-
-    _UPLOAD = ["filename", "registered_at"]
-
-    def __init__(self, spark: SparkSession, root: str, announcements: DataFrame):
-        upload = "filename STRING, registered_at TIMESTAMP_NTZ, expected BIGINT"
-        self.live = Table(spark, f"{root}/audit/live_keys", f"{upload}, rowkey STRING")
-        self.uploads = Table(
-            spark,
-            f"{root}/audit/uploads",
-            f"{upload}, cleared BIGINT, outcome STRING, closed_at TIMESTAMP_NTZ",
-            last_write_per(*self._UPLOAD),
-        )
-        self.announcements = announcements
-
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        keys = self.announcements.selectExpr(
-            "filename", "rowkey", "registered_at AS at", "true AS announces"
-        )
-        receipts = parse_envelopes(messages).selectExpr("filename", "rowkey", "arrived_at", "false")
-        return keys.union(receipts)
-
-    def handle(self, batch: Batch) -> None:
-        events = materialize(batch.rows)
-        named = events.selectExpr("filename", "true AS is_named").distinct()
-        live = salted_join(self.live.read(), named, ["filename"], ["rowkey"], "left")
-        settled = materialize(settle_uploads(live.where("is_named").drop("is_named"), events))
-        # The keys are replaced last: until then a replay starts from the same state.
-        self.uploads.append(upload_outcomes(settled), batch.token)
-        awaited = settled.where("cleared_at IS NULL AND replaced_at IS NULL")
-        others = live.where("is_named IS NULL")
-        self.live.replace(awaited.unionByName(others, allowMissingColumns=True), batch.token)
-
-    def read(self) -> DataFrame:
-        """Every upload's record, with the number of its keys that the state still holds."""
-        held = self.live.read().groupBy(*self._UPLOAD).agg(F.expr("count(*) AS live_keys"))
-        return self.uploads.read().join(held, self._UPLOAD, "left").fillna(0, ["live_keys"])
-
-
 def audit_deliveries(
     topics: Topics,
     topic_names: Sequence[str],
@@ -101,16 +55,17 @@ def audit_deliveries(
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
     manifest: DataFrame | None = None,
     announce: bool = False,
+    keep_history: bool = False,
 ) -> StreamingQuery:
     """Start auditing the topics against what uploads register under ``root``.
 
     ``manifest`` holds earlier announcements (``filename``, ``rowkey``, ``registered_at``) that a
     new audit starts from. ``announce`` adds the completion notices.
     """
-    job = (CompletionStream if announce else AuditStream)(topics.spark, root)
+    job = (CompletionStream if announce else AuditStream)(topics.spark, root, keep_history)
     if manifest is not None and job.audit.registrations.is_new():
         job.audit.import_manifest(manifest)
-    return job.start(topics.stream(topic_names), checkpoint, interval_seconds)
+    return job.follow(topics, topic_names, checkpoint, interval_seconds)
 
 
 class UploadProgress(StreamJob):

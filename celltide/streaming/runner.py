@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from celltide.runtime import cached, temporary_settings
 from celltide.sources.tables import Table
+from celltide.sources.topics import Frontier, Topics, caught_up
 
 # Aggregation state lives on the executors' disks instead of their heaps, and a batch uploads
 # only its changes to the checkpoint.
@@ -79,6 +80,9 @@ class StreamJob(ABC):
     # False for jobs without state that read a batch only once.
     caches_batch = True
 
+    # Tells a job whose batches hold all their messages how far in time the topics have come.
+    frontier: Frontier = staticmethod(caught_up)
+
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream."""
@@ -91,15 +95,32 @@ class StreamJob(ABC):
         self, messages: DataFrame, checkpoint: str, interval_seconds: float | None = None
     ) -> StreamingQuery:
         """Start the job, or continue it from ``checkpoint``."""
+
+        def handle_and_bundle(batch: Batch) -> None:
+            self.handle(batch)
+            for table in self._tables():
+                table.bundle()
+
         return run_stream(
             self.prepare(messages),
-            self.handle,
+            handle_and_bundle,
             checkpoint,
             interval_seconds,
             self.output_mode,
             self.caches_batch,
         )
 
+    def follow(
+        self,
+        topics: Topics,
+        topic_names: Sequence[str],
+        checkpoint: str,
+        interval_seconds: float | None = None,
+    ) -> StreamingQuery:
+        """Like :meth:`start` on the stream of these topics, and knowing its frontier."""
+        self.frontier = topics.frontier(topic_names)
+        return self.start(topics.stream(topic_names), checkpoint, interval_seconds)
+
     def catch_up(self, messages: DataFrame, checkpoint: str) -> Self:
         """Work through all messages that have arrived, then stop."""
         self.start(messages, checkpoint).awaitTermination()
@@ -110,10 +131,12 @@ class StreamJob(ABC):
 
         Returns the paths that are no longer needed.
         """
-        tables = [member for member in vars(self).values() if isinstance(member, Table)]
-        for table in tables:
+        for table in self._tables():
             table.compact()
-        return [path for table in tables for path in table.superseded_paths()]
+        return [path for table in self._tables() for path in table.superseded_paths()]
+
+    def _tables(self) -> list[Table]:
+        return [member for member in vars(self).values() if isinstance(member, Table)]
 
 
 def preview(rows: DataFrame, n: int = 10) -> None:

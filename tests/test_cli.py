@@ -75,6 +75,9 @@ def test_readings_are_exported_lost_resent_and_stored(spark, command, tmp_path,
     )
     command("compact --root @root --retention-time 2025-01-01")
     assert statuses("after") == [(name, 0, "complete") for name in names]
+    command("status --root @root --uploads --output @uploads")
+    uploads = tuples(spark.read.parquet(str(tmp_path / "uploads")), "filename", "outcome")
+    assert uploads == [(name, "retired") for name in names]
     assert tuples(sensor_rows(CellStore(spark, root).versions()).drop("rowkey")) == readings
 
 

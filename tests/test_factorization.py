@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from celltide.jobs.behavior import recommend_from_external_store
-from celltide.operators import factorization, shaping
+from celltide.operators import factorization, least_squares, shaping
 from celltide.operators.factorization import AlsSettings
+from celltide.operators.rating_blocks import RatingBlocks
 from celltide.plans import behavior, recommendations
 from celltide.sources.dataset import Dataset
 from celltide.sources.jdbc import recommendation_target
@@ -88,6 +89,36 @@ def test_wide_ids_and_dislikes_train_broadcast_or_joined(spark, monkeypatch, bro
     assert_same_vectors(users, solve_side(rows, items), rtol=1e-9)
 
 
+def test_rating_blocks_stay_in_place_and_split_a_busy_id(spark, monkeypatch):
+    rows = [(user, user % 7, 1 + user % 3) for user in range(60)]
+    rows += [(7, item, 2) for item in range(40)]
+    ratings, settings = frame(spark, rows, RATING), AlsSettings(rank=2, iterations=2)
+    broadcast = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(least_squares, "BLOCK_BYTES", 32 * 64)
+    plans, longest_lists, apply = [], [], RatingBlocks.apply
+
+    def watched(blocks, *given):
+        step = apply(blocks, *given)
+        plans.append(step._jdf.queryExecution().executedPlan().initialPlan())
+        longest_lists.append(blocks.lists.selectExpr("max(size(pairs))").first()[0])
+        return step
+
+    def shuffled_columns(plan):
+        if plan.nodeName() == "Exchange":
+            yield from plan.schema().fieldNames()
+        for at in range(plan.children().size()):
+            yield from shuffled_columns(plan.children().apply(at))
+
+    monkeypatch.setattr(RatingBlocks, "apply", watched)
+    blocked = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
+    for found, expected in zip(blocked, broadcast):
+        assert_same_vectors(found, expected, rtol=1e-7)
+    assert len(plans) == 4 and max(longest_lists) < 12
+    moved = {column for plan in plans for column in shuffled_columns(plan)}
+    assert moved == {"user_id", "item_id", "features", "block"}
+
+
 def test_only_negative_ratings_give_zero_factors(spark):
     ratings = frame(spark, [(1, 1, 0), (1, 2, -1)], RATING)
     model = factorization.train_implicit(ratings, AlsSettings(iterations=1))
@@ -200,7 +231,10 @@ def test_training_from_a_store_client_reads_every_row_once(spark, root):
     rows = {str(number): event(number) for number in range(120)}
 
     class Client:
-        def scan(self, tablename, start, stop):
+        def regions(self, tablename):
+            return ["5", "11", "5", "110"]
+
+        def scan(self, tablename, start, stop, qualifiers):
             if tablename == "broken" and start == "5":
                 raise ConnectionError("region offline")
             inside = (key for key in rows if (start or "") <= key and (stop is None or key < stop))
@@ -209,9 +243,9 @@ def test_training_from_a_store_client_reads_every_row_once(spark, root):
         def close(self):
             """Nothing is held open."""
 
-    target, splits = recommendation_target(spark, "scanned"), ["5", "11", "5", "110"]
-    found = recommend_from_external_store(spark, Client, "site", root, target, splits)
+    target = recommendation_target(spark, "scanned")
+    found = recommend_from_external_store(spark, Client, "site", root, target)
     assert tuples(found, "Uid", "ratings") == [(f"U000000{user}", 40) for user in range(3)]
     with pytest.raises(PySparkException, match="region offline"):
-        recommend_from_external_store(spark, Client, "broken", root, target, splits)
+        recommend_from_external_store(spark, Client, "broken", root, target)
     assert tuples(target.read()) == tuples(found, "Uid", "results")

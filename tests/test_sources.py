@@ -1,22 +1,27 @@
 """Tables, text files, topics, databases and store clients."""
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import datetime
-from decimal import Decimal
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import MagicMock
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from celltide import runtime
 from celltide.sources import filesystem, tables
-from celltide.sources.jdbc import JdbcTable, embedded_database, recommendation_target
-from celltide.sources.puts import HBaseClient, Put, SpoolClient, put_rows, read_spool
+from celltide.sources.jdbc import (
+    JdbcTable,
+    embedded_database,
+    recommendation_target,
+    rename_statements,
+)
+from celltide.sources.puts import SpoolClient, put_rows, read_spool
 from celltide.sources.tables import ConflictingWrite, Table, last_write_per
 from celltide.sources.text_files import read_file_set, read_lines, write_file_set
 from celltide.sources.topics import FolderTopics, KafkaTopics, from_kafka_records
@@ -114,6 +119,57 @@ def test_a_writer_lists_only_the_last_pages_of_a_long_log(spark, table, monkeypa
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
 
 
+def test_bundles_keep_the_content_and_give_way_to_a_compaction(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_OPEN_WRITES", 2)
+    log = replace(table, merge=None)
+
+    def add(*numbers):
+        for number in numbers:
+            log.append(frame(spark, [("a", number)], PAIR), note=str(number))
+            log.bundle()
+
+    add(0, 1, 2)
+    # The bundle of 0 to 3 is made while the compaction of 0 to 2 runs.
+    log.compact(lambda content: add(3) or content)
+    add(4)
+    assert tuples(log.read(), "value") == [(number,) for number in range(5)]
+    assert tuples(log.read(least_note="4"), "value") == [(3,), (4,)]
+    assert tuples(table.read()) == [("a", 4)]
+
+
+def test_a_large_hidden_file_is_read_in_splits_like_any_other(spark, tmp_path, tiny_splits):
+    lines = [f"é{number}\r" * (number % 7) for number in range(300)] + ["long " * 400, "", "end"]
+    data = b"\xef\xbb\xbf\xff" + "\n".join(lines).encode()
+    for name in ("plain/x.txt", "hidden/_x.txt"):
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(data)
+    plain, hidden = str(tmp_path / "plain"), str(tmp_path / "hidden")
+    for read in (read_lines, partial(read_file_set, numbered=True)):
+        both = (read(spark, path).selectExpr("line_no", "binary(line)") for path in (plain, hidden))
+        assert tuples(next(both)) == tuples(next(both))
+    assert read_file_set(spark, hidden).select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_only_exact_marker_names_are_skipped_and_that_is_reported(spark, tmp_path, caplog):
+    folder = tmp_path / "data" / "tablename=ns%3At"
+    (folder / "_old").mkdir(parents=True)
+    names = ["_a=b.txt", "_committed_notes", "_started_run7.txt"]
+    for name in (*names, "_started_1234567890123", "c._COPYING_"):
+        (folder / name).write_text(name)
+    (folder / "_z.gz").write_bytes(gzip.compress(b"_z.gz"))
+    expected = [(f"data/{name}", "ns:t", name) for name in (*names, "_z.gz")]
+    assert tuples(read_file_set(spark, str(folder.parent))) == expected
+    assert "_started_1234567890123" in caplog.text and "c._COPYING_" in caplog.text
+    (folder / "_old" / "kept.txt").write_text("kept")
+    assert tuples(read_lines(spark, str(folder)), "line") == [*zip([*names, "_z.gz", "kept"])]
+
+
+def test_tasks_know_stores_by_their_hadoop_schemes():
+    assert filesystem.arrow_uri("s3a://bucket/a%20b/é") == "s3://bucket/a%20b/%C3%A9"
+    assert filesystem.arrow_uri("hdfs://node:8020/x") == "hdfs://node:8020/x"
+    assert filesystem.arrow_uri("/local/a:b c") == "/local/a:b c"
+
+
 def test_hidden_names_are_read_and_markers_are_not(spark, tmp_path):
     folder = tmp_path / "data"
     folder.mkdir()
@@ -203,6 +259,37 @@ def test_a_database_table_is_replaced_in_full_but_not_by_a_failed_job(spark):
     assert tuples(target.read().where("label = 'c'")) == tuples(target.read()) == [("c", 3)]
 
 
+@pytest.mark.parametrize("rolls_back", [True, False])
+def test_the_old_table_stays_readable_whichever_statement_fails(spark, monkeypatch, rolls_back):
+    name, ddl = f"swapped_{rolls_back}".upper(), "label STRING, value INT"
+    target = JdbcTable(spark, embedded_database(spark), name, column_types="label VARCHAR(9)")
+    target.replace(frame(spark, [("old", 1)], ddl))
+    execute = JdbcTable._execute
+    for doomed in (f"RENAME TABLE {name} TO", f"RENAME TABLE {name}_new"):
+
+        def fail(self, statements, doomed=doomed):
+            broken = ["no statement" if one.startswith(doomed) else one for one in statements]
+            for transaction in [broken] if rolls_back else zip(broken):
+                execute(self, transaction)
+
+        monkeypatch.setattr(JdbcTable, "_execute", fail)
+        with pytest.raises(Py4JError):
+            target.replace(frame(spark, [("new", 2)], ddl))
+        assert tuples(target.read()) == [("old", 1)]
+    catalog = replace(target, table="(SELECT tablename FROM sys.systables) names").read()
+    assert [found for (found,) in tuples(catalog) if found.startswith(name)] == [name]
+
+
+def test_mysql_renames_both_tables_in_one_statement():
+    renames = ("shop.t", "shop.old"), ("shop.new", "shop.t")
+    assert rename_statements("jdbc:mysql://db.invalid/shop", *renames) == [
+        "RENAME TABLE shop.t TO shop.old, shop.new TO shop.t"
+    ]
+    assert rename_statements("jdbc:postgresql://db.invalid/shop", *renames) == [
+        "ALTER TABLE shop.t RENAME TO old", "ALTER TABLE shop.new RENAME TO t"
+    ]
+
+
 def test_recommendations_go_to_the_configured_database(spark):
     url = "jdbc:mysql://db.invalid/shop"
     with runtime.temporary_settings(spark, {"spark.celltide.jdbc.url": url}):
@@ -240,29 +327,6 @@ def test_a_failing_store_client_fails_the_copy(spark):
         put_rows(frame(spark, [("t", "1", "a", "x", "2")], CELL), connect)
 
 
-def test_hbase_client_sends_values_and_deletes_nulls():
-    connection = MagicMock()
-    HBaseClient(connection).send([Put("ns:t", "é", [("f:a", "1"), ("f:b", None)])])
-    batch = connection.table.return_value.batch.return_value
-    batch.put.assert_called_once_with("é".encode(), {b"f:a": b"1"})
-    batch.delete.assert_called_once_with("é".encode(), columns=[b"f:b"])
-    batch.send.assert_called_once()
-
-
-def test_hbase_client_sends_decimals_and_scans_ranges():
-    connection = MagicMock()
-    table, client = connection.table.return_value, HBaseClient(connection)
-    client.send(
-        [Put("t", "k", [("f:a", "-1.28"), ("f:b", "x")], {"f:a": Decimal("-1.28"), "f:b": None})]
-    )
-    stored = {b"f:a": b"-1.28", b"f:b": b"x", b"f:a#decimal": b"\0\0\0\x02\x80"}
-    table.batch.return_value.put.assert_called_once_with(b"k", stored)
-    table.batch.return_value.delete.assert_called_once_with(b"k", columns=[b"f:b#decimal"])
-    table.scan.return_value = [(b"k", stored)]
-    assert list(client.scan("t", None, "m")) == [Put("t", "k", [("f:a", "-1.28"), ("f:b", "x")])]
-    table.scan.assert_called_once_with(row_start=None, row_stop=b"m")
-
-
 def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert runtime.scratch_folder(spark, "x").startswith(shared)

@@ -60,7 +60,7 @@ def plain(job_class):
 
 def audited(job_class):
     def make(spark, root, data):
-        job = job_class(spark, root)
+        job = job_class(spark, root, keep_history=True)
         if job.audit.registrations.is_new():
             job.audit.import_manifest(data.table("manifest_keys"))
         return job
