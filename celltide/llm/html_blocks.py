@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Set
+from enum import Enum, auto
 from html import unescape
 from typing import NamedTuple
 
@@ -28,16 +30,27 @@ ENDED_BY = {
     "thead": {"tbody", "tfoot"},
 }
 
-# Elements, roles and words in a class or id that mark a page's furniture or its article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# Elements and roles that HTML itself defines as a page's furniture.
+LANDMARK_TAGS = frozenset("aside dialog footer header menu nav".split())
+LANDMARK_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
+)
+# Elements that hold a run of text, as against those that hold other blocks.
+TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+
+# Words in the name of an element, class or id: for furniture, for parts of a layout, for content.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer
-    gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright dialog disqus foot footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo recommended related replies
+    reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
+)
+PART_WORDS = frozenset(
+    """app area articles bar block body bottom box button buttons container global icons inner item
+    left links list main page panel post posts primary right section site slot stories text thread
+    top unit wrapper""".split()
 )
-ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
@@ -51,15 +64,31 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in RAW_TEXT}
 
 
+class Hint(Enum):
+    """What an element's own markup says about it."""
+
+    NONE = auto()
+    ARTICLE = auto()
+    MAIN = auto()
+    CONTENT_NAME = auto()
+    # A name such as "has-comments" or "related-work", which only mentions furniture.
+    DOUBTFUL_NAME = auto()
+    # A name that says nothing else, such as "comment-list"; or an article within an article.
+    FURNITURE_NAME = auto()
+    FORM = auto()
+    LANDMARK = auto()
+
+
 class TagPath(NamedTuple):
     """A way from the root through block elements. Its parent has a smaller number.
 
-    It is ``in_article`` if a step calls itself content, and ``enclosed`` below an article element.
+    ``hint`` is that of its last step. It is ``in_article`` if a step calls itself content, and
+    ``enclosed`` below an article element.
     """
 
     parent: int
     tag: str
-    furniture: int
+    hint: Hint
     in_article: bool
     enclosed: bool
 
@@ -80,13 +109,13 @@ class _Open(NamedTuple):
 class Page:
     """A page's ``blocks`` in order, and the distinct ``paths`` that they refer to by number.
 
-    Elements with the same tag and class under one path share a path. ``furniture`` counts a path's
-    steps that call themselves a menu, an advert, a comment or the like. Parsing takes linear time
-    and no recursion, however deep or broken the markup is.
+    Elements with the same tag and class under one path share a path. ``elements`` counts them for
+    each path. Parsing takes linear time and no recursion, however deep or broken the markup is.
     """
 
     def __init__(self, html: str) -> None:
-        self.paths = [TagPath(0, "", 0, False, False)]
+        self.paths = [TagPath(0, "", Hint.NONE, False, False)]
+        self.elements = [1]
         self.blocks: list[Block] = []
         self._numbers: dict[tuple, int] = {}
         self._stack = [_Open("", 0, False, False)]
@@ -124,17 +153,20 @@ class Page:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        words, invisible = _read_attributes(attributes)
-        is_block = tag not in INLINE and tag not in CONTROLS and "-" not in tag
+        names, role, invisible = _read_attributes(tag, attributes)
+        is_block = tag not in INLINE and tag not in CONTROLS
+        if "-" in tag:
+            # A custom element is part of its line, unless it is named like a piece of furniture.
+            is_block = _name_hint([tag]) is Hint.FURNITURE_NAME
+            names, role = names | {tag}, role or tag.rpartition("-")[2]
         if tag == "a" and self._stack[-1].tag == "a":
             self._close(tag)
         if is_block and not self._stack[-1].hidden:
             self._end_block()
             self._close_implied(tag)
         outer = self._stack[-1]
-        inline_furniture = not is_block and not FURNITURE_WORDS.isdisjoint(words)
-        hidden = outer.hidden or invisible or tag in CONTROLS or inline_furniture
-        path = self._step(outer.path, tag, words) if is_block else outer.path
+        hidden = outer.hidden or invisible or tag in CONTROLS
+        path = self._step(outer.path, tag, names, role) if is_block else outer.path
         is_link = tag == "a" and "href" in attributes.lower()
         self._stack.append(_Open(tag, path, hidden, outer.in_link or is_link))
         self._open_tags[tag] += 1
@@ -165,33 +197,54 @@ class Page:
             if element.tag == tag:
                 return
 
-    def _step(self, parent: int, tag: str, words: frozenset[str]) -> int:
-        number = self._numbers.setdefault((parent, tag, words), len(self.paths))
+    def _step(self, parent: int, tag: str, names: frozenset[str], role: str) -> int:
+        number = self._numbers.setdefault((parent, tag, names, role), len(self.paths))
         if number == len(self.paths):
             outer = self.paths[parent]
-            is_title = tag == "header" and outer.in_article
             enclosed = outer.enclosed or outer.tag == "article"
-            if tag in ARTICLE_TAGS:
-                # An article's classes name its topics, and an article within one is a comment.
-                named = "comment" in words or (tag == "article" and enclosed)
-            else:
-                named = not FURNITURE_WORDS.isdisjoint(words)
-                named |= "header" in words and not outer.in_article
-            furniture = (tag in FURNITURE_TAGS and not is_title) or named
-            is_article = tag in ARTICLE_TAGS or not ARTICLE_WORDS.isdisjoint(words)
-            in_article = (outer.in_article or is_article) and not furniture
-            furniture += outer.furniture
-            self.paths.append(TagPath(parent, tag, furniture, in_article, enclosed))
+            hint = _hint(tag, names, role, outer.in_article, enclosed)
+            in_article = outer.in_article or hint in (Hint.ARTICLE, Hint.MAIN, Hint.CONTENT_NAME)
+            self.paths.append(TagPath(parent, tag, hint, in_article, enclosed))
+            self.elements.append(0)
+        self.elements[number] += 1
         return number
 
 
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is invisible."""
-    words, invisible = [], False
+def _hint(tag: str, names: Iterable[str], role: str, in_article: bool, enclosed: bool) -> Hint:
+    # Within content, a header holds the title.
+    harmless = {"header"} if in_article else set()
+    if role in LANDMARK_ROLES or {tag, role} & (LANDMARK_TAGS - harmless):
+        return Hint.LANDMARK
+    if tag == "form":
+        return Hint.FORM
+    named = _name_hint(names, harmless)
+    if "article" in (tag, role):
+        return Hint.FURNITURE_NAME if enclosed or named is Hint.FURNITURE_NAME else Hint.ARTICLE
+    return Hint.MAIN if "main" in (tag, role) else named
+
+
+def _name_hint(names: Iterable[str], harmless: Set[str] = frozenset()) -> Hint:
+    wordings = [{word.lower() for word in _NAME_WORD.findall(name)} - harmless for name in names]
+    mentions = [words for words in wordings if words & FURNITURE_WORDS]
+    if any(words - FURNITURE_WORDS <= PART_WORDS for words in mentions):
+        return Hint.FURNITURE_NAME
+    if any(words & ARTICLE_WORDS and words not in mentions for words in wordings):
+        return Hint.CONTENT_NAME
+    return Hint.DOUBTFUL_NAME if mentions else Hint.NONE
+
+
+def _read_attributes(tag: str, attributes: str) -> tuple[frozenset[str], str, bool]:
+    """An element's class names and id without their digits, its role, and whether it is invisible.
+
+    The id of a heading only spells its text, and is left out.
+    """
+    names, role, invisible = [], "", False
     for name, *forms in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(forms)
-        if name in ("class", "id", "role"):
-            words += _NAME_WORD.findall(value)
+        if name == "class" or (name == "id" and tag not in HEADINGS):
+            names += ("-".join(_NAME_WORD.findall(one)) for one in value.split())
+        elif name == "role":
+            role = value.strip().lower()
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             invisible = True
-    return frozenset(map(str.lower, words)), invisible
+    return frozenset(filter(None, names)), role, invisible

@@ -3,6 +3,9 @@
 An article's paragraphs share a few root-to-leaf tag paths, and these hold long, punctuated text
 that is not links. So text length and punctuation are summed per path, turned into ratios, smoothed
 over the tree of paths and fused into one score, and the paths above a threshold are the content.
+
+Headings and markup only weigh on the ratios. The best path is the article's, whatever the elements
+around it are called, and all other paths are judged against it.
 """
 
 from __future__ import annotations
@@ -15,19 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.llm.corpus import map_texts, whole_text
-from celltide.llm.html_blocks import HEADINGS, Page
+from celltide.llm.html_blocks import HEADINGS, TEXT_TAGS, Hint, Page
 
 THRESHOLD = 0.5
 MAX_LINK_SHARE = 0.7
 # The share of a ratio that is left after one step up the tree of paths.
 DECAY = 0.35
-# What a page's own markup says about a path weighs on its ratios.
-FURNITURE_WEIGHT = 0.02
-OUTSIDE_ARTICLE_WEIGHT = 0.1
+HINT_WEIGHTS = {
+    Hint.ARTICLE: 5.0,
+    Hint.MAIN: 2.0,
+    Hint.CONTENT_NAME: 2.0,
+    Hint.NONE: 1.0,
+    Hint.DOUBTFUL_NAME: 0.75,
+    Hint.FURNITURE_NAME: 0.15,
+    Hint.FORM: 0.15,
+    Hint.LANDMARK: 0.02,
+}
+# The weight of a path that stands under such a heading, in its container or one further in.
+HEADING_WEIGHTS = {"h1": 8.0, "h2": 4.0, "h3": 1.5}
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
-# Elements that hold a run of text, as against those that hold other blocks.
-_TEXT_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote", "ul", "ol", "dl"}
+# A heading belongs to the nearest container with so much other text, not to a title's wrapper.
+_HEADED_CHARS = 80
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -35,7 +47,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     The whole ``html`` is read. Character references are decoded, white space within a block becomes
     one space, and blocks are joined in page order by line feeds. A null or empty page, or one with
-    nothing but furniture and links, gives an empty text. Paths that tie are all kept.
+    nothing but landmarks and links, gives an empty text. Paths that tie are all kept.
     """
 
     def extract(html: pa.Array) -> list:
@@ -49,67 +61,144 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose path scores at least ``threshold`` times the best path."""
     page = Page(html)
-    ratios, link_share = _path_ratios(page)
+    ratios, link_share = path_ratios(page)
     if not ratios.any():
         return ""
-    best = int(np.argmax(_fuse(ratios)))
-    if not _is_article(page, best):
+    text_below = _sum_upwards(page, ratios[:, 0] * [p.tag not in HEADINGS for p in page.paths])
+    containers = _heading_containers(page, text_below)
+    steps = _step_weights(page, text_below, containers)
+    weights = _path_weights(page, steps, containers)
+    best = int(np.argmax(_fuse(ratios) * weights))
+    trunk = _ancestors(page, best)
+    if not _is_article(page, trunk, steps, text_below):
         return ""
-    # A wrapper around the article may be named like furniture; only further furniture counts.
-    tolerated = page.paths[best].furniture
-    eligible = np.array([path.furniture <= tolerated for path in page.paths])
-    scores = _fuse(_smooth(page, ratios * eligible[:, None]))
-    is_heading = np.array([path.tag in HEADINGS for path in page.paths])
-    # The title often stands a step or two above the paragraphs' container.
-    is_title = np.array([path.tag == "h1" and path.in_article for path in page.paths])
-    selected = (scores >= threshold * scores.max() * np.where(is_title, DECAY**2, 1)) & eligible
-    selected &= (link_share <= MAX_LINK_SHARE) | is_heading
+    steps[trunk] = 1
+    # Markup that set a path back in the choice of the best counts again when the two are compared.
+    standing = np.minimum(weights / weights[best], 1) ** 2
+    scores = _fuse(_smooth(page, ratios * standing[:, None], np.minimum(steps, 1)))
+    selected = scores >= threshold * scores[best]
+    selected[_opening(page, selected, set(trunk), containers, steps)] = True
+    selected &= (link_share <= MAX_LINK_SHARE) | [path.tag in HEADINGS for path in page.paths]
     return "\n".join(block.text for block in page.blocks if selected[block.path])
 
 
-def _path_ratios(page: Page) -> tuple[np.ndarray, np.ndarray]:
-    """Per path its text, text per block and punctuation per block; and the share of links."""
+def path_ratios(page: Page) -> tuple[np.ndarray, np.ndarray]:
+    """Per path its text in all, per container and per block, and its punctuation per block.
+
+    Text in links does not count, and its share comes second. Comments have a container each, which
+    the second ratio tells from an article's paragraphs.
+    """
     totals = np.zeros((len(page.paths), 4))
     for path, text, link_chars in page.blocks:
         totals[path] += (1, len(text), link_chars, len(_PUNCTUATION.findall(text)))
     blocks, chars, link_chars, punctuation = totals.T
-    link_share = link_chars / np.maximum(chars, 1)
-    plain, per_block = (chars - link_chars) * (link_share <= MAX_LINK_SHARE), np.maximum(blocks, 1)
-    ratios = np.column_stack([plain, plain / per_block, (plain > 0) + punctuation / per_block])
-    weights = [
-        FURNITURE_WEIGHT ** min(path.furniture, 8)
-        * (1 if path.in_article else OUTSIDE_ARTICLE_WEIGHT)
-        for path in page.paths
-    ]
-    return ratios * (np.array(weights) * (plain > 0))[:, None], link_share
-
-
-def _smooth(page: Page, ratios: np.ndarray) -> np.ndarray:
-    """Let each path take on the ratios of its relatives, the less the further up they meet.
-
-    Paragraphs lend theirs in full to everything in the same container or article element,
-    which is how a heading or a list among them comes to be kept.
+    link_share, blocks = link_chars / np.maximum(chars, 1), np.maximum(blocks, 1)
+    plain = (chars - link_chars) * (link_share <= MAX_LINK_SHARE)
+    containers = np.minimum([page.elements[path.parent] for path in page.paths], blocks)
+    ratios = np.column_stack([plain, plain / containers, plain / blocks, 1 + punctuation / blocks])
+    return ratios * (plain > 0)[:, None], link_share
+
+
+def _smooth(page: Page, ratios: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Let each path take on the ratios of a stronger relative, the less the further up they meet.
+
+    Paragraphs lend theirs in full to everything in the same container, section or article, which is
+    how a heading or a list among them comes to be kept. A step into furniture passes on less.
     """
-    smoothed = ratios.copy()
+    smoothed, strengths = ratios.copy(), _fuse(ratios).tolist()
+
+    def lend(giver: int, taker: int, share: float) -> None:
+        if share * strengths[giver] > strengths[taker]:
+            strengths[taker], smoothed[taker] = share * strengths[giver], share * smoothed[giver]
+
     for number in range(len(page.paths) - 1, 0, -1):
         path = page.paths[number]
-        lent = smoothed[number] * (1 if path.tag in _TEXT_TAGS or path.enclosed else DECAY)
-        np.maximum(smoothed[path.parent], lent, out=smoothed[path.parent])
+        is_part = path.enclosed or (path.tag == "section" and path.in_article)
+        lend(number, path.parent, 1 if path.tag in TEXT_TAGS or is_part else DECAY)
     for number, path in enumerate(page.paths):
-        np.maximum(smoothed[number], smoothed[path.parent], out=smoothed[number])
+        lend(path.parent, number, steps[number])
     return smoothed
 
 
 def _fuse(ratios: np.ndarray) -> np.ndarray:
-    """A weighted geometric mean, in which a path's whole text counts most."""
-    return np.prod(ratios ** np.array([0.6, 0.25, 0.15]), axis=1)
+    """A weighted geometric mean, in which the amount of text counts most."""
+    return np.prod(ratios ** np.array([0.3, 0.3, 0.25, 0.15]), axis=1)
 
 
-def _is_article(page: Page, best: int) -> bool:
-    """Whether the best path is no furniture, or lies in furniture that wraps a headed article."""
-    path = page.paths[best]
-    if not path.furniture:
+def _sum_upwards(page: Page, values: np.ndarray) -> list[float]:
+    totals = values.tolist()
+    for number in range(len(totals) - 1, 0, -1):
+        totals[page.paths[number].parent] += totals[number]
+    return totals
+
+
+def _ancestors(page: Page, number: int) -> list[int]:
+    chain = [number]
+    while chain[-1]:
+        chain.append(page.paths[chain[-1]].parent)
+    return chain
+
+
+def _heading_containers(page: Page, text_below: list[float]) -> dict[int, int]:
+    """The container that each weighty heading heads, never beyond furniture or an article."""
+    nearest = [0]
+    for number, path in enumerate(page.paths[1:], 1):
+        holds = text_below[number] >= _HEADED_CHARS or path.hint in (Hint.ARTICLE, Hint.MAIN)
+        is_furniture = HINT_WEIGHTS[path.hint] < THRESHOLD
+        nearest.append(number if holds or is_furniture else nearest[path.parent])
+    paths = enumerate(page.paths)
+    return {number: nearest[path.parent] for number, path in paths if path.tag in HEADING_WEIGHTS}
+
+
+def _step_weights(page: Page, text_below: list[float], containers: dict[int, int]) -> np.ndarray:
+    """The weight of each path's last step.
+
+    A form around most of the text is the page's frame, and so is anything around a titled text.
+    """
+    titled = np.zeros(len(page.paths))
+    for heading, container in containers.items():
+        if page.paths[heading].tag == "h1" and text_below[container] >= _HEADED_CHARS:
+            titled[container] = 1
+    weights = []
+    for path, text, titles in zip(page.paths, text_below, _sum_upwards(page, titled)):
+        is_frame = titles or (path.hint is Hint.FORM and 2 * text > text_below[0] >= _HEADED_CHARS)
+        excused = is_frame and path.hint is not Hint.LANDMARK
+        weights.append(max(HINT_WEIGHTS[path.hint], 1) if excused else HINT_WEIGHTS[path.hint])
+    return np.array(weights)
+
+
+def _path_weights(page: Page, steps: np.ndarray, containers: dict[int, int]) -> np.ndarray:
+    """All steps into furniture count against a path, the best step and nearest heading for it."""
+    headed = [1.0] * len(steps)
+    for heading, container in containers.items():
+        headed[container] = max(headed[container], HEADING_WEIGHTS[page.paths[heading].tag])
+    against, in_favour, under_heading = [1.0], [1.0], [headed[0]]
+    for number, (path, step) in enumerate(zip(page.paths[1:], steps[1:].tolist()), 1):
+        against.append(max(against[path.parent] * min(step, 1), 1e-9))
+        in_favour.append(max(in_favour[path.parent], step))
+        near = (number, path.parent, page.paths[path.parent].parent)
+        under_heading.append(max(headed[container] for container in near))
+    return np.prod([against, in_favour, under_heading], axis=0)
+
+
+def _opening(
+    page: Page, selected: np.ndarray, trunk: set[int], containers: dict[int, int], steps: np.ndarray
+) -> list[int]:
+    """The title and lead paragraphs that stand in a container around the article's own."""
+    titles = [n for n, at in containers.items() if at in trunk and page.paths[n].tag == "h1"]
+    first = next((page.paths[block.path].tag for block in page.blocks if selected[block.path]), "")
+    if not titles or first == "h1" or not (container := max(map(containers.get, titles))):
+        return []
+    titles = [title for title in titles if containers[title] == container]
+    leads = [n for n, path in enumerate(page.paths) if path.parent == container and path.tag == "p"]
+    return [number for number in titles + leads if steps[number] >= 1]
+
+
+def _is_article(page: Page, trunk: list[int], steps: np.ndarray, text_below: list[float]) -> bool:
+    """False if even the best path is a landmark's, or furniture beside an article without text."""
+    hints = [page.paths[number].hint for number in trunk]
+    if Hint.ARTICLE in hints or Hint.MAIN in hints:
         return True
-    has_own_article = any(other.tag == "article" and not other.furniture for other in page.paths)
-    has_title = any(other.tag == "h1" and other.furniture == path.furniture for other in page.paths)
-    return not has_own_article and (path.in_article or has_title)
+    articles = [text for path, text in zip(page.paths, text_below) if path.tag == "article"]
+    beside_empty_article = articles and not any(articles) and steps[trunk].min() < THRESHOLD
+    return Hint.LANDMARK not in hints and not beside_empty_article

@@ -4,7 +4,8 @@ from html import unescape
 import pytest
 
 from celltide.llm import queries
-from celltide.llm.main_text import extract_main_text, main_text
+from celltide.llm.html_blocks import FURNITURE_WORDS, Page
+from celltide.llm.main_text import extract_main_text, main_text, path_ratios
 from tests.llm.helpers import by_id, pages
 
 FIRST = "The river rose for three days, and the town, used to it, moved upstairs."
@@ -37,6 +38,56 @@ def test_only_the_article_is_kept(html):
     assert main_text(html) == EXPECTED
 
 
+@pytest.mark.parametrize("level", "12")
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='post has-comments'>{story}</div>",
+        "<div class='wrap has-sidebar'>{story}</div>",
+        "<form id='page'>{story}</form>",
+        "<p>News, views and weather.</p><div class='wrap has-sidebar'>{story}</div>",
+        "<p>News, views and weather.</p><form>{story}</form>",
+        "<main><article>{story}</article><div class='responses'>{chatter}{chatter}</div></main>",
+        "<main><article>{story}</article><div class='voices'>{chatter}{chatter}</div></main>",
+        "<app-header>The Daily, since 1901.</app-header>{story}<app-footer>Imprint.</app-footer>",
+        "<div role='navigation'>Home, News.</div><div>{story}<div class='share'>Tell others.</div>",
+    ],
+)
+def test_common_layouts_give_their_article(layout, level):
+    story = STORY.replace("h1", f"h{level}")
+    assert main_text(layout.format(story=story, chatter=CHATTER)) == EXPECTED
+
+
+@pytest.mark.parametrize("attribute", ["class", "id"])
+def test_no_single_name_empties_a_page_or_cuts_a_sentence(attribute):
+    for word in FURNITURE_WORDS:
+        named = f"{attribute}='{word}'"
+        assert main_text(f"<div {named}><p>{FIRST}</p></div>") == FIRST
+        assert main_text(f"<article {named}>{STORY}</article>") == EXPECTED
+        assert main_text(f"<p>Up <span {named}>41.20</span> today.") == "Up 41.20 today."
+
+
+def test_sections_and_headings_that_only_mention_furniture_stay():
+    html = f"<article>{STORY}<section id='related-work'><h2 id='social-impact'>Before</h2>"
+    html += f"<p>{FIRST}</p></section><h2 id='comments'>Comments</h2><p>{SECOND}</p></article>"
+    assert main_text(html) == f"{EXPECTED}\nBefore\n{FIRST}\nComments\n{SECOND}"
+
+
+def test_the_title_and_lead_above_the_body_stay():
+    body = f"<div class='b'>{f'<p>{SECOND}</p>' * 9}</div>"
+    html = f"<div><header>Daily</header><h1>Flood</h1><p>{FIRST}</p>{body}<div>Imprint</div></div>"
+    assert main_text(html) == "\n".join(["Flood", FIRST, *[SECOND] * 9])
+
+
+def test_the_ratios_of_each_path():
+    html = "<div><p>One, two.</p><p>Three <a href=x>four</a></p></div><div><p>Five!</p></div>"
+    page = Page(html + "<li><a href=y>Only a link.</a>")
+    ratios, link_share = path_ratios(page)
+    assert [path.tag for path in page.paths] == ["", "div", "p", "li"]
+    assert ratios[2].tolist() == pytest.approx([20, 20 / 2, 20 / 3, 1 + 3 / 3])
+    assert link_share.tolist() == pytest.approx([0, 0, 4 / 24, 1]) and not ratios[[0, 1, 3]].any()
+
+
 def test_blocks_on_one_tag_path_share_their_fate():
     assert main_text(f"<div>{STORY}</div><div><p>Imprint</p></div>") == f"{EXPECTED}\nImprint"
 
