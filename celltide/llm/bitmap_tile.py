@@ -40,8 +40,9 @@ class Tile:
 
     def overlap_bounds(self, row: int, others: np.ndarray) -> np.ndarray:
         """The most shingles that the set ``row`` can share with each of the ``others``."""
-        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[row])
-        by_bits = (self.sizes[row] + self.sizes[others] - differing.sum(axis=1, dtype=np.int64)) // 2
+        per_word = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[row])
+        differing = per_word.sum(axis=1, dtype=np.int64)
+        by_bits = (self.sizes[row] + self.sizes[others] - differing) // 2
         return np.minimum(by_bits, np.minimum(self.sizes[row], self.sizes[others]))
 
     def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:

@@ -29,8 +29,8 @@ def labelled_sample(
     """``doc_id``, ``label`` and the whole ``text`` of a sample of the labelled ``docs``.
 
     It has at most ``max_rows`` ids and ``max_bytes`` of text, and depends on neither the order of
-    the rows nor the labels of other documents. Every label that a document has is in it; bounds that
-    are too tight for that raise ``ValueError``. Long texts take part, but a few cannot fill it.
+    the rows nor the labels of other documents. Every label that a document has is in it, or else
+    the bounds raise ``ValueError``. Long texts take part, but a few cannot fill it.
     """
     size = F.octet_length("text") if max_bytes else F.lit(0)
     sized = texts_of(docs).select("doc_id", size.alias("size")).join(labels, "doc_id")
@@ -58,7 +58,7 @@ def labelled_sample(
 
 
 def _fitting(rows: Sequence[Row], max_rows: int, room: int) -> list[Row]:
-    """The first ``max_rows`` of the rows, passing over those whose ``size`` exceeds what is left."""
+    """The first ``max_rows``, passing over those whose ``size`` exceeds the room that is left."""
     taken = []
     for row in rows:
         if len(taken) < max_rows and row.size <= room:

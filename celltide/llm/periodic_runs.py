@@ -25,6 +25,7 @@ from celltide.llm.ragged import as_lists, mix, multipliers, offsets_of, ranges
 
 MIN_LENGTH = 12
 
+_RUN_FIELDS = ["start", "length", "period"]
 _RUNS = "runs ARRAY<STRUCT<start: BIGINT, length: BIGINT, period: BIGINT>>"
 _PAIRS_AT_ONCE = 2**14
 
@@ -46,7 +47,7 @@ def periodic_runs(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         starts, lengths, periods = runs.T
         first_runs = np.searchsorted(starts, offsets)
         in_text = starts - np.repeat(offsets[:-1], np.diff(first_runs))
-        fields = pa.StructArray.from_arrays([in_text, lengths, periods], ["start", "length", "period"])
+        fields = pc.make_struct(in_text, lengths, periods, field_names=_RUN_FIELDS)
         entered = np.bincount(starts + periods, minlength=len(words) + 1)
         left = np.bincount(starts + lengths, minlength=len(words) + 1)
         is_kept = np.cumsum(entered - left)[:-1] == 0
@@ -57,7 +58,7 @@ def periodic_runs(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 
 def find_runs(words: np.ndarray, offsets: np.ndarray, min_length: int) -> np.ndarray:
-    """Sorted rows of start, length and period for texts given as flat, non-negative word numbers."""
+    """Sorted rows of start, length and period for flat texts of non-negative word numbers."""
     counts = np.diff(offsets)
     # A symbol that occurs only once stands between the texts and at both ends. It stops extensions.
     symbols = np.insert(words.astype(np.int64), offsets, -1 - np.arange(len(offsets)))

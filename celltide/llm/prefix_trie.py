@@ -40,14 +40,12 @@ _NODE = ("node_id", "parent_id", "depth", "text_bytes")
 class PrefixTrie:
     """``nodes`` has one row per distinct sequence of first turns, from the empty one on.
 
-    ============================== ===========================================================
-    ``node_id``, ``parent_id``     16 bytes each; the root has no parent
-    ``conv_id``, ``parent_conv_id`` the smallest conversation through the node and its parent
-    ``depth``, ``text_bytes``      the number of turns, and the UTF-8 bytes of the last text
-    ``n_convs``, ``n_children``    the conversations through the node, and its children
-    ``n_leaves``                   the childless nodes in its subtree, itself included
-    ``saved_bytes``                over that subtree, the text of all conversations but one
-    ============================== ===========================================================
+    - ``node_id`` and ``parent_id``: 16 bytes each. The root has no parent.
+    - ``conv_id`` and ``parent_conv_id``: the smallest conversation through each of the two.
+    - ``depth`` and ``text_bytes``: the number of turns, and the UTF-8 bytes of the last text.
+    - ``n_convs`` and ``n_children``: the conversations through the node, and its children.
+    - ``n_leaves``: the childless nodes in its subtree, which includes itself.
+    - ``saved_bytes``: summed over that subtree, a node's text for all its conversations but one.
 
     ``endings`` has every ``conv_id`` with the ``node_id`` of its last turn.
     """
@@ -140,7 +138,7 @@ def _sharded_nodes(steps: DataFrame, limit: int) -> DataFrame:
     busy = steps.groupBy("node_id").count().where(F.col("count") > limit)
     busy = stored(busy, "busy")
     marked = steps.join(broadcast_if_small(busy, busy.count(), 48), "node_id", "left")
-    so_far = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id").orderBy("depth")
     quiet = F.when(F.col("count").isNull(), F.col("node_id"))
     marked = marked.withColumn("shard", F.first(quiet, ignorenulls=True).over(so_far))
     return marked.groupBy(*_NODE, "shard").agg(

@@ -72,7 +72,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def summarise(sets: list[np.ndarray]) -> list[np.ndarray]:
     """The columns of :data:`SUMMARY`: each set's size and the two halves of its digest."""
     digests = b"".join(hashlib.blake2b(one, digest_size=16).digest() for one in sets)
-    return [np.array([len(one) for one in sets]), *np.frombuffer(digests, np.int64).reshape(-1, 2).T]
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    return [np.array([len(one) for one in sets]), high, low]
 
 
 def as_set_column(sets: list[np.ndarray]) -> pa.ListArray:
@@ -93,7 +94,7 @@ def stored_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) ->
 
 
 def linkable_ids(summaries: DataFrame) -> DataFrame:
-    """One :data:`SUMMARY` per id with words. It ``is_mixed`` if the id has several different sets."""
+    """One :data:`SUMMARY` per id with words. It ``is_mixed`` if the id has different sets."""
     by_id = summaries.where("size > 0 AND doc_id IS NOT NULL").groupBy("doc_id")
     return by_id.agg(
         *(F.max(name).alias(name) for name in ("size", "set_high", "set_low")),
@@ -102,7 +103,7 @@ def linkable_ids(summaries: DataFrame) -> DataFrame:
 
 
 def identical_sets(ids: DataFrame) -> DataFrame:
-    """Those :func:`linkable_ids` whose set also belongs to a smaller id, with the ``first`` such."""
+    """Those :func:`linkable_ids` whose set a smaller id has too, with the ``first`` such."""
     digest = ["set_high", "set_low"]
     plain = ids.where("NOT is_mixed").select("doc_id", *digest)
     firsts = plain.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("ids"))

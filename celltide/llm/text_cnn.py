@@ -74,8 +74,8 @@ class TextCnn:
         counts = np.minimum([_BATCH - _BATCH // 4, _BATCH // 4], [*map(len, classes)])
         optimiser = _Adam()
         for _ in range(max(_MIN_STEPS, _EPOCHS * len(labels) // _BATCH)):
-            draws = zip(classes, counts)
-            batch = np.concatenate([random.choice(own, count, replace=False) for own, count in draws])
+            draws = [random.choice(own, n, replace=False) for own, n in zip(classes, counts)]
+            batch = np.concatenate(draws)
             words = rows[ranges(offsets[batch], lengths[batch])]
             words[random.random(len(words)) < _WORD_DROPOUT, 0] = 0
             # Some texts show only their largest responses, so that one clear word is enough.

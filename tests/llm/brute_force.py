@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import itertools
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -86,10 +85,7 @@ def linked_pairs(texts: Sequence[str | None], percent: int) -> dict[tuple[int, i
 def components_of(texts: Sequence[str | None], percent: int) -> list[int]:
     """For each text the first one that links lead to."""
     firsts, pairs = list(range(len(texts))), linked_pairs(texts, percent)
-    for _ in itertools.count():
-        unequal = [pair for pair in pairs if firsts[pair[0]] != firsts[pair[1]]]
-        if not unequal:
-            break
+    while unequal := [pair for pair in pairs if firsts[pair[0]] != firsts[pair[1]]]:
         for one, other in unequal:
             firsts[one] = firsts[other] = min(firsts[one], firsts[other])
     return firsts

@@ -58,12 +58,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def filled_forms(count: int) -> list[str]:
     """One form of 120 words whose twelve fields each take one of three values."""
-    generator, form = random.Random(count), prose(7, 120)
-    fields = range(5, 120, 10)
-    return [
-        " ".join(f"f{at}-{generator.randrange(3)}" if at in fields else w for at, w in enumerate(form))
-        for _ in range(count)
-    ]
+    generator, words, texts = random.Random(count), prose(7, 120), []
+    for _ in range(count):
+        for field in range(5, 120, 10):
+            words[field] = f"f{field}-{generator.randrange(3)}"
+        texts.append(" ".join(words))
+    return texts
 
 
 def edited_families(seed: int, families: int, members: int) -> list[str]:

@@ -55,7 +55,8 @@ def test_a_family_costs_about_one_intersection_per_member():
 @pytest.mark.parametrize(("percent", "block_sets"), [(80, 512), (60, 6)])
 def test_groups_equal_those_of_all_pairs(spark, percent, block_sets):
     texts = edited_families(2, 30, 40) + filled_forms(150)
-    found = sorted(similar_groups(documents(spark, texts), Similarity(percent), block_sets).collect())
+    groups = similar_groups(documents(spark, texts), Similarity(percent), block_sets)
+    found = sorted(groups.collect())
     assert [row.component_id for row in found] == components_of(texts, percent)
     assert [row.n_shingles for row in found] == [len(shingles(text)) for text in texts]
 

@@ -47,7 +47,7 @@ def test_totals_do_not_depend_on_shards_or_spills(spark, shard_conversations, qu
         for conv_id in range(-20, 280)
     }
     conversations |= {900: said * 100, 901: said * 90 + prompt}
-    rows = [(c, 2 * at, *turn) for c, turns in conversations.items() for at, turn in enumerate(turns)]
+    rows = [(c, 2 * at, *turn) for c in conversations for at, turn in enumerate(conversations[c])]
     generator.shuffle(rows)
     trie = build_trie(turn_table(spark, rows), None, shard_conversations, queue_entries)
     assert reported(trie) == trie_rows(conversations)

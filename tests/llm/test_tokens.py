@@ -122,9 +122,10 @@ def test_the_corpus_round_trip_equals_the_library(spark, dataset, pieces):
 def test_text_without_spaces_stays_in_the_rounds(pieces, monkeypatch):
     monkeypatch.delattr(sentence_pieces.PieceModel, "_merge_long_word")
     sentence = "Theriverroseforthreedays,andthetownmovedupstairs.BySundaythewaterhadgone."
-    assert_same_pieces(pieces, [sentence * 500, "川の水は三日間増え続けた。" * 3_000, "".join(prose(1, 9_000))])
+    texts = [sentence * 500, "川の水は増え続けた。" * 3_000, "".join(prose(1, 9_000))]
+    assert_same_pieces(pieces, texts)
 
 
 def test_null_and_repeated_ids_keep_their_rows(spark):
     found = sentence_pieces.round_trip(documents(spark, ["a", "b", None], [None, 1, 1]), PIECES)
-    assert {(row.doc_id, row.decoded) for row in found.collect()} == {(None, "a"), (1, "b"), (1, "")}
+    assert {*map(tuple, found.drop("ids").collect())} == {(None, "a"), (1, "b"), (1, "")}
