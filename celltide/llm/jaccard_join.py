@@ -17,11 +17,9 @@ can split a hot shingle or cell.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,20 +27,14 @@ from celltide.llm import shingles
 from celltide.llm.bitmap_tile import Tile
 from celltide.llm.components import merge_components, no_components, with_component
 from celltide.llm.corpus import join_by_id, map_texts, stored, texts_of
-from celltide.llm.ragged import offsets_of
 from celltide.llm.shingles import Similarity
+from celltide.llm.tiling import BLOCK_SETS, blocks_for, in_tiles, meeting, weight_of
 from celltide.operators.shaping import broadcast_if_small
-from celltide.runtime import task_count
 
 CLOSE = Similarity(percent=80)
-# A block holds about so many sets, and fewer in proportion where they exceed the usual size.
-BLOCK_SETS = 512
-USUAL_SET_SIZE = 2048
 
 # The counted part of the hash range, relative to the share that a set may have to itself.
 _COUNTED_MARGIN = 1.5
-_MEMBER_BYTES = 96
-_TILE = ("cell", "left", "right")
 
 
 def similar_groups(
@@ -69,7 +61,7 @@ def similar_pairs(
     """
     _, copies, sets = _sets_that_may_link(docs, similarity)
     members = _cell_members(sets.withColumn("component", F.col("doc_id")), similarity)
-    blocks = _blocks(F.sum("weight"), block_sets)
+    blocks = blocks_for(F.sum("weight"), block_sets)
     cells = members.groupBy("cell").agg(blocks.alias("blocks"), blocks.alias("outer_blocks"))
     members = members.join(stored(cells, "cells"), "cell").withColumn("is_outer", F.lit(True))
 
@@ -82,7 +74,7 @@ def similar_pairs(
         return pa.concat_tables(parts).combine_chunks()
 
     schema = "doc_id BIGINT, other_id BIGINT, jaccard DOUBLE"
-    links = _in_tiles(stored(members, "members"), _all_tiles(), sets, similarity, pairs, schema)
+    links = in_tiles(stored(members, "members"), _all_tiles(), sets, similarity, pairs, schema)
     same = copies.select("first", "doc_id", F.lit(1.0))
     both = links.union(same).where("doc_id < other_id").groupBy("doc_id", "other_id")
     return both.agg(F.max("jaccard").alias("jaccard"))
@@ -98,12 +90,12 @@ def close_components(
         after = tile.merge(before)
         return pa.table({"component": before, "joins": after}).filter(before != after)
 
-    known = broadcast_if_small(components, components.count(), _MEMBER_BYTES)
+    known = broadcast_if_small(components, components.count(), 32)
     members = _cell_members(with_component(sets, known), similarity)
     for is_final in (F.col("outer_blocks") == 1, F.lit(True)):
         divided = _in_divided_cells(with_component(members, components), block_sets)
         tiles = F.when(is_final, _all_tiles()).otherwise(_own_tiles())
-        links = _in_tiles(divided, tiles, sets, similarity, merges, "component BIGINT, joins BIGINT")
+        links = in_tiles(divided, tiles, sets, similarity, merges, "component BIGINT, joins BIGINT")
         components = merge_components(components, links)
         members = divided.where(~is_final).select(*members.columns)
         if members.isEmpty():
@@ -148,7 +140,8 @@ def _cell_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     size, rest = F.col("size"), F.col("rest")
     home = F.floor(F.log(size) / (math.log(100 / similarity.percent) + 1e-6))
-    placed = _rarest_classes(sets, similarity).withColumn("band", F.explode(F.array(home, home - 1)))
+    bands = F.explode(F.array(home, home - 1))
+    placed = _rarest_classes(sets, similarity).withColumn("band", bands)
     leads = (F.col("band") == home) & similarity.allows(rest, size, size)
     placed = placed.withColumns({"cell": F.xxhash64("rarity", "anchor", "band"), "leads": leads})
     placed = stored(placed, "placed")
@@ -158,7 +151,7 @@ def _cell_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     members = placed.join(stored(cells.where("sets > 1").dropna(), "cells"), "cell")
     smallest = F.col("smallest")
     return members.where((size >= smallest) & similarity.allows(rest, size, smallest)).select(
-        "cell", "set_id", "doc_id", F.greatest(size, F.lit(USUAL_SET_SIZE)).alias("weight")
+        "cell", "set_id", "doc_id", weight_of(size).alias("weight")
     )
 
 
@@ -194,36 +187,27 @@ def _in_divided_cells(members: DataFrame, block_sets: int) -> DataFrame:
     cells = parts.groupBy("cell").agg(
         F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("total")
     )
-    is_large = _blocks(F.col("total"), block_sets) > 1
+    is_large = blocks_for(F.col("total"), block_sets) > 1
     inner = F.when(is_large, F.col("largest.weight")).otherwise(0)
-    outer_blocks = _blocks(F.col("total") - inner, block_sets)
+    outer_blocks = blocks_for(F.col("total") - inner, block_sets)
     cells = cells.where("largest.weight < total").select(
         "cell",
         F.when(is_large, F.col("largest.component")).alias("inner"),
         outer_blocks.alias("outer_blocks"),
-        (outer_blocks + _blocks(inner, block_sets)).alias("blocks"),
+        (outer_blocks + blocks_for(inner, block_sets)).alias("blocks"),
     )
     divided = members.join(stored(cells, "cells"), "cell")
     is_outer = ~F.col("component").eqNullSafe(F.col("inner"))
     return stored(divided.withColumn("is_outer", is_outer).drop("inner"), "members")
 
 
-def _blocks(weight: Column, block_sets: int) -> Column:
-    return F.ceil(weight / (block_sets * USUAL_SET_SIZE))
-
-
-def _meeting(block: Column, other: Column) -> Column:
-    left, right = F.least(block, other), F.greatest(block, other)
-    return F.struct(block.alias("block"), left.alias("left"), right.alias("right"))
-
-
 def _all_tiles() -> Column:
     """A member's block meets every outer block, and an outer block the inner ones too."""
     chance, outer, blocks = F.xxhash64("set_id"), F.col("outer_blocks"), F.col("blocks")
     inner_block = outer + F.pmod(chance, F.greatest(blocks - outer, F.lit(1)))
     block = F.when(F.col("is_outer"), F.pmod(chance, outer)).otherwise(inner_block)
     others = F.sequence(F.lit(0), F.when(F.col("is_outer"), blocks).otherwise(outer) - 1)
-    return F.transform(others, lambda other: _meeting(block, other))
+    return F.transform(others, lambda other: meeting(block, other))
 
 
 def _own_tiles() -> Column:
@@ -232,27 +216,4 @@ def _own_tiles() -> Column:
     blocks = (
         deal * count + F.pmod(F.xxhash64("set_id", "cell", F.lit(deal)), count) for deal in (0, 1)
     )
-    return F.array(*(_meeting(block, block) for block in blocks))
-
-
-def _in_tiles(
-    members: DataFrame,
-    tiles: Column,
-    sets: DataFrame,
-    similarity: Similarity,
-    compare: Callable[[pa.Table, Tile], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Send the set of each stored member to its ``tiles``, and ``compare`` the sets there."""
-
-    def work(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("block", "ascending"), ("size", "ascending")])
-        blocks, offsets = rows["block"].to_numpy(), offsets_of(rows["size"].to_numpy())
-        left = np.count_nonzero(blocks == blocks[0])
-        values = pc.list_flatten(rows["shingles"]).to_numpy()
-        return compare(rows, Tile(values, offsets, left, similarity))
-
-    members = broadcast_if_small(members, members.count(), _MEMBER_BYTES)
-    dealt = sets.drop("doc_id").join(members, "set_id").select("*", F.inline(tiles))
-    dealt = dealt.repartition(task_count(sets.sparkSession), *_TILE)
-    return dealt.groupBy(*_TILE).applyInArrow(work, schema)
+    return F.array(*(meeting(block, block) for block in blocks))

@@ -7,7 +7,8 @@
    likeliest go first, and the others only if they would still join two components. A large family
    of copies thus costs about one comparison per member.
 4. Two members of a bucket may match each other but not the hub. The stars that still span several
-   components are therefore settled exactly, by prefix filtering among their documents.
+   components are therefore closed exactly (:func:`celltide.llm.jaccard_join.close_components`),
+   which merges components as it goes and never compares two sets that are connected by then.
 
 Texts are never shuffled, except to pick out the candidates where these are too many to broadcast.
 Summaries are stored before they are joined back, so that adaptive execution can split a hot key.
@@ -15,32 +16,19 @@ Summaries are stored before they are joined back, so that adaptive execution can
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.llm.components import connected_components
+from celltide.llm import shingles
+from celltide.llm.bitmap_tile import Tile
+from celltide.llm.components import connected_components, merge_components, with_component
 from celltide.llm.corpus import join_by_id, map_texts, stored, texts_of
+from celltide.llm.jaccard_join import close_components
 from celltide.llm.minhash import Banding
 from celltide.llm.ragged import as_lists, offsets_of
-from celltide.llm.shingles import shingle_sets
-from celltide.runtime import materialize
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if at least ``percent`` of all their ``shingle_words``-grams are in both."""
-
-    percent: int = 75
-    shingle_words: int = 5
-
-    def allows(self, shared: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes link if they have ``shared`` shingles in common."""
-        return 100 * shared >= self.percent * (size + other_size - shared)
+from celltide.llm.shingles import Similarity
+from celltide.llm.tiling import blocks_for, in_tiles, meeting, weight_of
 
 
 def near_duplicate_groups(
@@ -54,57 +42,34 @@ def near_duplicate_groups(
     rows get the same answer each. Shingles are compared by their 64-bit hashes, and a link is
     missed only with the chance that :class:`Banding` states.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     signed = stored(_sign(texts, similarity, banding), "signatures")
-    linkable = signed.where("size > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("set_high", "set_low").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("rows")
-    )
-    firsts = stored(firsts.where("rows > 1"), "firsts")
-    copies = linkable.select("doc_id", "set_high", "set_low").join(firsts, ["set_high", "set_low"])
-    copies = stored(copies.where("doc_id > first").select("doc_id", "first").distinct(), "copies")
+    copies = shingles.identical_sets(stored(shingles.linkable_ids(signed), "ids"))
+    distinct = join_by_id(signed.where("doc_id IS NOT NULL"), copies, "left_anti")
 
-    stars = stored(_star_edges(linkable.join(copies, "doc_id", "left_anti")), "stars")
-    candidates = stored(_ends(stars.select("doc_id", "hub")), "candidates")
-    sets = stored(_sets(join_by_id(texts, candidates, "left_semi"), similarity), "sets")
+    stars = stored(_star_edges(distinct), "stars")
+    sets = shingles.stored_sets(texts, stored(_ends(stars), "candidates"), similarity)
     smaller = F.least("size", "hub_size")
     plausible = stars.where(similarity.allows(smaller, F.col("size"), F.col("hub_size")))
     components = connected_components(_confirm(_likeliest(plausible), sets, similarity))
-    components = _merged(components, plausible, sets, similarity)
-
-    unsettled = sets.join(_unsettled(stars, components), "doc_id", "left_semi")
-    unsettled = stored(_with_component(unsettled, components), "unsettled")
-    components = _merged(components, _prefix_candidates(unsettled, similarity), sets, similarity)
-
-    rows = signed.select("doc_id", "size").join(copies, "doc_id", "left")
-    rows = rows.withColumn("first", F.coalesce("first", "doc_id"))
-    rows = _with_component(rows, components, "first", "component_id")
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return rows.select(
-        "doc_id", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept")
-    )
+    apart = _with_components(plausible, components).where("component != other")
+    links = _with_components(_confirm(apart, sets, similarity), components)
+    components = merge_components(components, links.select("component", "other"))
+
+    unsettled = join_by_id(sets, stored(_unsettled(stars, components), "unsettled"), "left_semi")
+    components = close_components(unsettled, components, similarity)
+    rows = shingles.components_per_row(signed, copies, components)
+    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def _sign(texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
     def sign(chunk: pa.Array) -> list:
-        sets = shingle_sets(chunk, similarity.shingle_words)
-        sizes = np.array([len(one) for one in sets])
-        digests = b"".join(hashlib.blake2b(one, digest_size=16).digest() for one in sets)
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        sets = shingles.shingle_sets(chunk, similarity.shingle_words)
+        sizes, *digest = shingles.summarise(sets)
         keys = as_lists(banding.bucket_keys(sets).ravel(), offsets_of((sizes > 0) * banding.bands))
-        return [sizes, high, low, keys]
-
-    return map_texts(
-        texts, sign, "size BIGINT, set_high BIGINT, set_low BIGINT, buckets ARRAY<BIGINT>"
-    )
+        return [sizes, *digest, keys]
 
-
-def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def shingle(chunk: pa.Array) -> list:
-        sets = shingle_sets(chunk, similarity.shingle_words)
-        return [as_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))]
-
-    return map_texts(texts, shingle, "shingles ARRAY<BIGINT>")
+    return map_texts(texts, sign, f"{shingles.SUMMARY}, buckets ARRAY<BIGINT>")
 
 
 def _star_edges(signed: DataFrame) -> DataFrame:
@@ -131,89 +96,46 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 def _likeliest(stars: DataFrame) -> DataFrame:
     """Each document with the hub of most of its buckets, and these hubs with all of theirs."""
-    best = stars.groupBy("doc_id").agg(F.max(F.struct("buckets", "hub"))["hub"].alias("hub"))
+    best = stars.groupBy("doc_id", "size").agg(F.expr("max(struct(buckets, hub)).hub AS hub"))
     chosen = best.select(F.col("hub").alias("doc_id")).distinct()
-    return best.union(stars.join(chosen, "doc_id", "left_semi").select("doc_id", "hub")).distinct()
+    return best.union(stars.join(chosen, "doc_id", "left_semi").select(*best.columns)).distinct()
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs of ``doc_id`` and ``hub`` whose full sets are similar enough."""
-    both = pairs.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
-    shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    total = (F.size("shingles") + F.size("hub_shingles")).cast("long")
-    linked = (100 + similarity.percent) * shared >= similarity.percent * total
-    return both.where(linked).select(*pairs.columns)
+    """Those pairs of ``doc_id`` and ``hub`` whose full sets are similar enough.
 
+    A star's rays are dealt into bounded blocks, and the hub's set travels once to each of them.
+    """
+    rays = stored(pairs.select(F.col("hub").alias("cell"), "doc_id", "size"), "rays")
+    hubs = rays.groupBy("cell").agg(blocks_for(F.sum(weight_of(F.col("size")))).alias("blocks"))
+    hubs = stored(hubs, "hubs")
+    centres = hubs.withColumn("doc_id", F.col("cell"))
+    members = rays.drop("size").join(hubs, "cell").unionByName(centres)
+    centre, blocks = F.lit(-1).cast("long"), F.col("blocks")
+    every_block = F.transform(F.sequence(F.lit(0), blocks - 1), lambda at: meeting(centre, at))
+    own_block = F.array(meeting(F.pmod(F.xxhash64("doc_id"), blocks), centre))
+    tiles = F.when(F.col("doc_id") == F.col("cell"), every_block).otherwise(own_block)
 
-def _merged(
-    components: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The components after confirming those ``pairs`` that would join two of them."""
-    ends = _with_component(pairs.select("doc_id", "hub"), components)
-    ends = _with_component(ends, components, "hub", "other").where("component != other")
-    joined = connected_components(_confirm(ends, sets, similarity).select("component", "other"))
-    moved = _with_component(components, joined, "component", "now").select("node", "now")
-    return materialize(moved.toDF(*joined.columns).union(joined))
+    def linked(rows: pa.Table, tile: Tile) -> pa.Table:
+        found = [row for _, others, _ in tile.links() for row in others]
+        return rows.select(["doc_id", "cell"]).take(pa.array(found, pa.int64()))
 
+    schema = "doc_id BIGINT, cell BIGINT"
+    links = in_tiles(stored(members, "members"), tiles, sets, similarity, linked, schema)
+    return links.withColumnRenamed("cell", "hub")
 
-def _with_component(
-    rows: DataFrame, components: DataFrame, node: str = "doc_id", name: str = "component"
-) -> DataFrame:
-    joined = rows.join(components.toDF(node, name), node, "left")
-    return joined.withColumn(name, F.coalesce(name, node))
+
+def _with_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    return with_component(with_component(pairs, components), components, "hub", "other")
 
 
 def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
     """The documents of those stars that may hide a link between two components."""
-    rays = _with_component(stars, components).groupBy("hub").agg(
+    rays = with_component(stars, components).groupBy("hub").agg(
         F.min("component").alias("lowest"),
         F.max("component").alias("highest"),
         F.count("*").alias("rays"),
     )
-    hubs = _with_component(rays.where("rays > 1"), components, "hub")
+    hubs = with_component(rays.where("rays > 1"), components, "hub")
     spanning = hubs.where("lowest != component OR highest != component").select("hub")
     return _ends(stars.join(stored(spanning, "spanning"), "hub", "left_semi"))
-
-
-def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs from different components that can still be similar enough.
-
-    Only shingles that occur in several components can contribute. Put these in order, rarest
-    first: two sets then share at most the ``rest`` of either from their first common shingle on.
-    A passage that many documents quote comes last, where the rest is too short to matter.
-    """
-    size = F.size("shingles").cast("long").alias("size")
-    postings = sets.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
-    crossing = postings.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses")
-    )
-    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("shingle"))
-    prefixes = (
-        postings.join(stored(crossing.where("crosses"), "crossing"), "shingle")
-        .withColumn("rest", F.row_number().over(from_the_end).cast("long"))
-        .where(100 * F.col("rest") >= similarity.percent * F.col("size"))
-        .select("shingle", "doc_id", "component", "size", "rest")
-    )
-    prefixes = stored(prefixes, "prefixes")
-    parts = prefixes.groupBy("shingle", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("smallest")
-    )
-    lists = parts.groupBy("shingle").agg(
-        F.max(F.struct("members", "component"))["component"].alias("largest"),
-        F.min("smallest").alias("smallest"),
-        F.count("*").alias("components"),
-    )
-    hopeful = prefixes.join(stored(lists.where("components > 1"), "lists"), "shingle")
-    hopeful = hopeful.where(similarity.allows(F.col("rest"), F.col("size"), F.col("smallest")))
-    hopeful = stored(hopeful, "hopeful")
-    # Members of a shingle's largest component are never paired with each other.
-    outsiders = hopeful.where("component != largest").select(
-        "shingle",
-        F.col("doc_id").alias("hub"),
-        F.col("component").alias("other"),
-        F.col("size").alias("hub_size"),
-        F.col("rest").alias("hub_rest"),
-    )
-    pairs = hopeful.join(outsiders, "shingle").where("component = largest OR component < other")
-    possible = similarity.allows(F.least("rest", "hub_rest"), F.col("size"), F.col("hub_size"))
-    return pairs.where(possible).select("doc_id", "hub").distinct()

@@ -4,15 +4,17 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from celltide.llm import near_duplicates, queries, sql
+from celltide.llm import jaccard_join, near_duplicates, queries, sql, tiling
 from celltide.llm.components import connected_components
 from celltide.llm.minhash import Banding
 from celltide.llm.near_duplicates import near_duplicate_groups
 from celltide.llm.shingles import shingle_sets
 from celltide.runtime import small_frame
 from tests.comparison import difference
-from tests.llm.helpers import ODD_TEXTS, documents, prose, run_sql, shingles
+from tests.llm.brute_force import components_of
+from tests.llm.helpers import ODD_TEXTS, documents, filled_forms, prose, run_sql, shingles
 
 
 def brute_force(texts):
@@ -92,3 +94,22 @@ def test_a_large_family_costs_about_one_comparison_per_member(spark, monkeypatch
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
     assert near_duplicate_groups(documents(spark, texts)).where("component_id != 0").count() == 0
     assert sum(compared) < 2 * len(texts)
+
+
+def test_a_family_of_forms_equals_brute_force_at_linear_cost(spark, monkeypatch):
+    shipped, in_tiles = [], tiling.in_tiles
+
+    def counting(members, tiles, *more):
+        shipped.append(members.select(F.explode(tiles)).count())
+        return in_tiles(members, tiles, *more)
+
+    for module in (near_duplicates, jaccard_join):
+        monkeypatch.setattr(module, "in_tiles", counting)
+    per_document = []
+    for count in (2_000, 8_000):
+        texts = filled_forms(count)
+        found = sorted(near_duplicate_groups(documents(spark, texts)).collect())
+        assert [row.component_id for row in found] == components_of(texts, 75)
+        per_document.append(sum(shipped) / count)
+        shipped.clear()
+    assert per_document[1] < 1.2 * per_document[0]
