@@ -25,12 +25,12 @@ from celltide.sources.hbase import HBaseClient
 from celltide.sources.jdbc import JdbcTable
 from celltide.sources.models import load_factors, save_factors
 from celltide.sources.puts import Connect, SpoolClient, put_rows
+from celltide.sources.replay import StoredTopics
 from celltide.sources.topics import (
     FILES_PER_BATCH,
     MESSAGES_PER_BATCH,
     FolderTopics,
     KafkaTopics,
-    StoredTopics,
     Topics,
 )
 from celltide.streaming import (
@@ -242,7 +242,9 @@ def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
         )
     if args.topic_table:
         limit = args.batch_limit or MESSAGES_PER_BATCH
-        return StoredTopics(spark, args.topic_table, f"{args.checkpoint}/replay", limit)
+        # Always the copy, so that a restart with another limit still reads the same files.
+        replay = f"{args.checkpoint}/replay"
+        return StoredTopics(spark, args.topic_table, replay, limit).as_folder()
     return FolderTopics(spark, args.topic_folder, args.batch_limit or FILES_PER_BATCH)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltide import schemas
 from celltide.runtime import scratch_folder
-from celltide.sources.topics import MESSAGES_PER_BATCH, StoredTopics
+from celltide.sources.replay import StoredTopics
+from celltide.sources.topics import MESSAGES_PER_BATCH
 
 BATCH_LIMIT_SETTING = "spark.celltide.messagesPerBatch"
 

@@ -14,7 +14,7 @@ from celltide.sources.jdbc import JdbcTable, embedded_database
 from celltide.sources.puts import read_spool
 from celltide.sources.quarantine import Quarantine
 from celltide.sources.topics import FolderTopics
-from tests.samples import Feed, arrow_table, at, event, messages, tuples
+from tests.samples import Feed, arrow_table, at, envelope, event, messages, tuples
 
 
 @pytest.fixture
@@ -157,3 +157,18 @@ def test_train_save_score_and_refresh_in_bounded_batches(spark, command, tmp_pat
     assert tuples(JdbcTable(spark, url, "scored").read(), "results") == [("D0000001",)] * 4
     assert tuples(spark.read.parquet(str(tmp_path / "lists")), "user_id", "item_id") == [(4, 3)]
     assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 2
+
+
+def test_past_messages_are_audited_against_an_imported_log(spark, command, tmp_path):
+    keys = [("a", "k1", at(0)), ("a", "k2", at(0))]
+    rows = messages([envelope(key, {}) for key in ("k1", "k2", "k1")])
+    pq.write_table(arrow_table(keys, TABLES["manifest_keys"]), tmp_path / "log")
+    pq.write_table(arrow_table(rows[::-1], TABLES["sensor_messages"]), tmp_path / "past")
+    command("import-manifest @log --root @root")
+    command(
+        "audit-sensors --topics in --topic-table @past --batch-limit 2 --root @root"
+        " --checkpoint @progress --once"
+    )
+    command("status --root @root --uploads --output @uploads")
+    uploads = tuples(spark.read.parquet(str(tmp_path / "uploads")))
+    assert uploads == [("a", at(0), 2, 2, "retired", at(1), 0)]

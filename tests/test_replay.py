@@ -10,7 +10,8 @@ from celltide.plans import catalog, sql
 from celltide.runtime import temporary_settings
 from celltide.sources import filesystem
 from celltide.sources.dataset import BATCH_LIMIT_SETTING, TABLES, Dataset
-from celltide.sources.topics import KafkaTopics, StoredTopics
+from celltide.sources.replay import StoredTopics
+from celltide.sources.topics import KafkaTopics
 from celltide.streaming import runner
 from tests.comparison import difference, expected_rows
 from tests.samples import arrow_table, at, frame, tuples
