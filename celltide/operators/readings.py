@@ -53,6 +53,13 @@ def per_second(readings: DataFrame) -> DataFrame:
     )
 
 
+def finite_readings(readings: DataFrame) -> DataFrame:
+    """Like :func:`per_second`, but with every reading of a second as a row of its own."""
+    values = (F.expr(f"{_finite(column)} AS {column}") for column in CHANNELS)
+    timed = readings.where("ts IS NOT NULL")
+    return timed.select("tablename", clock_second("ts").alias("second"), *values)
+
+
 def per_channel(seconds: DataFrame) -> DataFrame:
     """One row per ``channel`` (from 1) that has a ``reading``. Other columns pass through."""
     others = [name for name in seconds.columns if name not in CHANNELS]

@@ -7,6 +7,7 @@ spent in its usual mode and explains each channel's series on them by straight p
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltide.functions.clock import DAY, second_start
-from celltide.operators.readings import per_channel
+from celltide.functions.clock import DAY, clock_second, second_start, time_literal
+from celltide.operators.readings import finite_readings, per_channel
 
 MIN_Z_SCORE = 4.0
 # Without a level of its own, a channel raises an alarm at this multiple of its first days.
@@ -23,6 +24,8 @@ BASELINE_FACTOR = 1.5
 BASELINE_DAYS = 5
 # Fewer days cannot tell a rise from noise, and give no answer.
 MIN_DAYS = 6
+# Maintenance is planned only on a channel that has been watched for four weeks.
+MIN_FORECAST_DAYS = 28
 
 _SERIES = ["tablename", "channel"]
 _MIN_RISING_DAYS = 4
@@ -59,16 +62,7 @@ def forecast_wear(
     Of several ``alarm_levels`` the lowest finite one counts, and without any a multiple of the
     channel's first days. ``alarm_at`` is null beyond the end of the calendar.
     """
-    days = per_channel(seconds).groupBy(*_SERIES, F.expr(f"second div {DAY} AS day_no"))
-    medians = days.agg(
-        F.expr(f"avg(second) / {DAY} AS day"),
-        F.expr("max(second) AS last_second"),
-        F.expr("median(reading) AS value"),
-    )
-    trends = medians.groupBy("tablename").applyInPandas(_rig_trends, _TREND)
-    finite = alarm_levels.where("abs(alarm_level) < double('inf')")
-    levels = finite.groupBy(*_SERIES).agg(F.min("alarm_level").alias("given"))
-    assessed = trends.join(levels, _SERIES, "left").selectExpr(
+    assessed = _trends(seconds, alarm_levels).selectExpr(
         "*",
         f"coalesce(given, {BASELINE_FACTOR}D * baseline) AS alarm_level",
         f"z_score >= {min_z_score}D AS is_wearing",
@@ -93,6 +87,49 @@ def forecast_wear(
     )
 
 
+def forecast_alarms(
+    readings: DataFrame,
+    alarm_levels: DataFrame,
+    forecast_date: date,
+    min_days: int = MIN_FORECAST_DAYS,
+) -> DataFrame:
+    """What could be said on ``forecast_date``, from the readings before it alone.
+
+    Per rig and channel with a finite reading by then: ``days_seen``, its lowest finite
+    ``alarm_level``, whether it is ``wearing`` by the test of :func:`forecast_wear`, and the
+    ``alarm_date`` on which its trend reaches that level. ``wearing`` is null with fewer than
+    ``min_days``. Only a wearing channel with an alarm level has a date, and never a past one.
+    """
+    start = time_literal(datetime.combine(forecast_date, datetime.min.time()))
+    trends = _trends(finite_readings(readings.where(F.col("ts") < start)), alarm_levels)
+    rises = F.expr(f"coalesce(nanvl(z_score, 0), 0) >= {MIN_Z_SCORE}")
+    wearing = F.when(F.col("days_observed") >= min_days, rises)
+    reached = F.expr(f"last_second + {DAY} * try_divide(given - level, drift_per_day)")
+    in_calendar = F.least(F.greatest(reached, clock_second(start)), F.lit(_LAST_SECOND))
+    alarm_date = second_start(in_calendar.cast("long")).cast("date")
+    return trends.select(
+        *_SERIES,
+        F.col("days_observed").cast("int").alias("days_seen"),
+        F.col("given").alias("alarm_level"),
+        wearing.alias("wearing"),
+        F.when(wearing & F.col("given").isNotNull(), alarm_date).alias("alarm_date"),
+    )
+
+
+def _trends(seconds: DataFrame, alarm_levels: DataFrame) -> DataFrame:
+    """Each channel's latest trend, and the alarm level that it was ``given``."""
+    days = per_channel(seconds).groupBy(*_SERIES, F.expr(f"second div {DAY} AS day_no"))
+    medians = days.agg(
+        F.expr(f"avg(second) / {DAY} AS day"),
+        F.expr("max(second) AS last_second"),
+        F.expr("median(reading) AS value"),
+    )
+    trends = medians.groupBy("tablename").applyInPandas(_rig_trends, _TREND)
+    finite = alarm_levels.where("abs(alarm_level) < double('inf')")
+    levels = finite.groupBy(*_SERIES).agg(F.min("alarm_level").alias("given"))
+    return trends.join(levels, _SERIES, "left")
+
+
 def _rig_trends(rig: pd.DataFrame) -> pd.DataFrame:
     usual_days = _usual_days(rig.pivot(index="day_no", columns="channel", values="value"))
     rows = []

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.operators import readings
 from celltide.operators.modes import learn_modes
 from celltide.operators.points import complete_points
 from celltide.operators.variation import learn_variation
-from celltide.operators.wear import forecast_wear
+from celltide.operators.wear import forecast_alarms, forecast_wear
 from celltide.plans.delivery import follow_sensors
 from celltide.runtime import materialize, output_folder, scratch_folder
 from celltide.sources.dataset import Dataset
 from celltide.streaming.sensor_views import ChannelRollup, LatestReadings
 
+FORECAST_DATE = date(2025, 8, 25)
+
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table("sensor_readings")
@@ -97,11 +101,20 @@ def reading_anomaly_scores(
     return variation.score(points)
 
 
-def channel_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Which channels are wearing out, and when they will pass the plant's alarm level.
+def _with_check_runs(data: Dataset) -> DataFrame:
+    """Wear takes weeks to show, so the readings are followed by the rigs' daily check runs."""
+    return data.table("sensor_readings").union(data.table("wear_readings"))
+
+
+def channel_wear_forecast(
+    spark: SparkSession, folder: str, forecast_date: date = FORECAST_DATE
+) -> DataFrame:
+    """Which channels were wearing out on ``forecast_date``, and when they would raise an alarm."""
+    data = Dataset(spark, folder)
+    return forecast_alarms(_with_check_runs(data), data.table("alarm_levels"), forecast_date)
+
 
-    Wear takes weeks to show, so the readings are followed by the rigs' daily check runs.
-    """
+def channel_wear_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Every channel's latest level and drift, since when it has held, and how sure it is."""
     data = Dataset(spark, folder)
-    history = data.table("sensor_readings").union(data.table("wear_readings"))
-    return forecast_wear(readings.per_second(history), data.table("alarm_levels"))
+    return forecast_wear(readings.per_second(_with_check_runs(data)), data.table("alarm_levels"))

@@ -1,5 +1,7 @@
 """Modes, normal variation and wear, against NumPy and against planted structure."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
@@ -8,8 +10,10 @@ from celltide.operators.modes import Modes, learn_modes
 from celltide.operators.points import complete_points
 from celltide.operators.variation import NormalVariation, learn_variation
 from celltide.plans import readings as plans
+from celltide.plans import sql
 from celltide.schemas import CHANNELS
 from celltide.sources.dataset import Dataset
+from tests.comparison import expected_rows
 from tests.samples import at, frame, tuples, write_dataset
 
 
@@ -119,7 +123,7 @@ def test_wear_is_told_from_modes_repairs_and_spikes_despite_dead_channels(spark,
     levels = [("worn", 3, 0.518), ("worn", 3, 0.9), ("worn", 4, np.nan), ("gone", 1, 1.0)]
     tables = {"sensor_readings": rows[:100], "wear_readings": rows[100:], "alarm_levels": levels}
     folder = write_dataset(tmp_path, tables)
-    found = {row[:2]: row for row in plans.channel_wear_forecast(spark, folder).collect()}
+    found = {row[:2]: row for row in plans.channel_wear_trends(spark, folder).collect()}
     assert len(found) == 3 * len(CHANNELS) - 1
     assert {key for key, row in found.items() if row.is_wearing} == {("worn", 3), ("worn", 4)}
     assert {key[0] for key, row in found.items() if row.is_wearing is None} == {"new"}
@@ -128,3 +132,26 @@ def test_wear_is_told_from_modes_repairs_and_spikes_despite_dead_channels(spark,
     assert (steady.alarm_at - steady.last_seen).days == int(steady.days_to_alarm)
     assert not sudden.alarm_level_is_set and sudden.alarm_level == pytest.approx(0.45, abs=0.01)
     assert (sudden.drift_per_day, sudden.days_to_alarm) == pytest.approx((0.005, 16), rel=0.2)
+
+    # On day 38 the sudden rise has not begun, and the part in channel 6 has not been changed.
+    today = at(38 * 86_400).date()
+    found = {row[:2]: row for row in plans.channel_wear_forecast(spark, folder, today).collect()}
+    assert {key for key, row in found.items() if row.wearing} == {("worn", 3), ("worn", 6)}
+    assert {key for key, row in found.items() if row.alarm_date} == {("worn", 3)}
+    assert abs(found["worn", 3].alarm_date - today - timedelta(71)) <= timedelta(7)
+    assert {(row.days_seen, row.wearing is None) for row in found.values()} == {(38, 0), (3, 1)}
+
+
+def test_the_wear_forecast_comes_true(spark, dataset):
+    found = {row[:2]: row for row in plans.channel_wear_forecast(spark, dataset).collect()}
+    outcomes = expected_rows(sql.part("wear_outcomes"), dataset).to_pylist()
+    pairs = [(found.pop((later["tablename"], later["channel"])), later) for later in outcomes]
+    assert not found
+    for row, later in pairs:
+        assert (row.days_seen, row.alarm_level) == (later["days_seen"], later["alarm_level"])
+        assert (row.alarm_date is not None) == bool(row.wearing and row.alarm_level is not None)
+    judged = [(row.wearing, later["rose"]) for row, later in pairs if later["rose"] is not None]
+    assert judged.count((True, True)) >= 0.9 * max(*map(sum, zip(*judged)), 50)
+    dates = [(row.alarm_date, later["alarm_day"]) for row, later in pairs if later["rose"]]
+    on_time = [bool(told) and abs(told - came) <= timedelta(7) for told, came in dates if came]
+    assert np.mean(on_time) >= 0.8
