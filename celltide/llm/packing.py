@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from celltide.llm.byte_tokens import ByteTokenizer
 from celltide.llm.corpus import map_chunks, stored, texts_of
 from celltide.llm.ragged import as_binary, ranges
+from celltide.operators.shaping import broadcast_if_small
 
 CAPACITY = 1024
 END_ID = 2
@@ -25,6 +26,7 @@ GROUP_SIZE = 65_536
 NEARLY_FULL = 0.99
 
 _PIECE = "piece INT, start BIGINT, length BIGINT, ids BINARY"
+_PLACE_BYTES = 96
 _PLACEMENT = "item BIGINT, bin BIGINT, offset BIGINT, fill BIGINT"
 
 
@@ -76,16 +78,19 @@ def pack(
     items = items.where(F.col("size").between(1, capacity))
     places = _place(items, capacity, group_size, nearly_full)
     places = places.select(F.col("item").alias(item), F.col("bin").alias("sequence_id"), "offset")
+    places = broadcast_if_small(places, numbered.count(), _PLACE_BYTES)
     return numbered.join(places, item, "left").drop(item)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training rows: per ``sequence_id`` its ``ids``, and the ``lengths`` of its pieces."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    """Per ``sequence_id`` its token ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     placed = packed.where("sequence_id IS NOT NULL")
-    rows = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    # The pieces of a sequence lie in different tasks, so there is nothing to combine beforehand.
+    rows = placed.repartition("sequence_id").groupBy("sequence_id").agg(pieces.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    return rows.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
+    described = [F.col(f"pieces.{name}").alias(f"{name}s") for name in ("doc_id", "length")]
+    return rows.select("sequence_id", ids.alias("ids"), *described)
 
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:

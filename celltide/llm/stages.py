@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltide.llm.corpus import join_by_id, stored, whole_text
+from celltide.llm import packing
+from celltide.llm.corpus import join_by_id, stored, tokenizer_file, whole_text
 from celltide.llm.near_duplicates import near_duplicate_groups
-from celltide.llm.queries import classify_quality, classify_toxicity, packed_pieces, table
+from celltide.llm.queries import BYTE_BPE, classify_quality, classify_toxicity, table
 from celltide.llm.secret_ledger import SecretLedger, redact
 from celltide.runtime import scratch_folder
 
@@ -50,8 +51,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packed_pieces(docs)
+    """Tokenize the documents and pack them into training sequences of at most 1,024 tokens.
+
+    A row is a ``sequence_id``, its token ``ids`` as little-endian unsigned 32-bit integers, and the
+    ``doc_ids`` and ``lengths`` of its pieces in order. Every row of ``docs`` is packed, and a null
+    or empty text gives just the end id.
+    """
+    return packing.sequences(packing.pack(packing.cut_pieces(docs, tokenizer_file(BYTE_BPE))))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from celltide.llm import stages
-from celltide.llm.corpus import stored
+from celltide.llm.corpus import saved
 from celltide.llm.queries import table
+from celltide.runtime import run_folder
 
 STAGES = [
     ("quality", stages.drop_low_quality),
@@ -21,9 +22,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, write the sequences to ``output``, and return them.
+
+    Each stage's result is written as Parquet and reread. All but ``output``, which must be new,
+    lies in one logged folder within the shared one. Remove that when done: the results of the early
+    stages still hold the secrets. Without an ``output`` the sequences lie there too.
+    """
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with run_folder(spark, "pipeline") as folder:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            path = output if output and number == len(STAGES) else f"{folder}/{number}-{name}"
+            docs = saved(stage(spark, docs, sf_dir), path)
     return docs
