@@ -27,6 +27,7 @@ from celltide.sources import filesystem
 PLACEHOLDER = "<SECRET>"
 
 _SPAN_BYTES = 160
+_FILTER_WORDS = 2**21
 # The decoder drops one leading mark, which must not be the text's own.
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 _FINDINGS = "ARRAY<STRUCT<rule: STRING, start: INT, end: INT>>"
@@ -54,17 +55,23 @@ class SecretLedger:
         return self.spark.read.schema(_ENTRY).parquet(*complete)
 
     def update(self, versions: DataFrame) -> DataFrame:
-        """Scan what is new in the ``text`` of ``versions``, and return the new entries."""
+        """Scan what is new in the ``text`` of ``versions``, and return the new entries.
+
+        Digests alone find out what that is. Texts move only to leave one of each new blob.
+        """
         wanted = F.array(*(F.lit(rule.version) for rule in self.rules))
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         text = whole_text("text")
         addressed = versions.select(_blob(text).alias("blob"), text.alias("text"))
-        blobs = addressed.dropDuplicates(["blob"])
-        unseen = F.coalesce(F.array_except(wanted, "seen"), wanted)
-        pending = blobs.join(seen, "blob", "left").select("blob", unseen.alias("rules"), "text")
+        unseen = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
+        pending = addressed.select("blob").distinct().join(seen, "blob", "left")
+        pending = stored(pending.select("blob", unseen).where(F.size("rules") > 0), "pending")
+        if pending.isEmpty():
+            return small_frame(self.spark, [], _ENTRY)
+        blobs = _possibly_among(addressed, pending).dropDuplicates(["blob"])
         rules, run = self.rules, f"{self.folder}/run-{uuid4().hex}"
         entries = map_chunks(
-            pending.where(F.size("rules") > 0),
+            blobs.join(pending, "blob").select("blob", "rules", "text"),
             lambda chunk: [chunk["blob"], chunk["rules"], _scan(chunk, rules)],
             StructType.fromDDL(_ENTRY),
         )
@@ -139,6 +146,18 @@ def _blob(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _possibly_among(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The rows whose ``blob`` is listed, and a few more, found where they lie.
+
+    The list is broadcast as a Bloom filter, whose size is bounded however long the list is.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64("blob"), 6), _FILTER_WORDS).alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(blob) & 63))")
+    words = F.broadcast(blobs.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = rows.select("*", word).join(words, "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def _scan(chunk: pa.RecordBatch, rules: Sequence[Rule]) -> list[list[tuple]]:
     texts, unseen = chunk["text"], chunk["rules"].to_pylist()
     findings: list[list[tuple]] = [[] for _ in unseen]

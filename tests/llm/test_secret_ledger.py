@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from celltide.llm import queries, stages
+from celltide.llm import queries, secret_ledger, stages
 from celltide.llm.secret_ledger import SecretLedger, redact
 from celltide.llm.secret_rules import RULES, Rule
 from celltide.runtime import small_frame
@@ -118,3 +118,28 @@ def test_the_corpus_equals_a_plain_search(spark, dataset):
             *map(len, lists), hashlib.sha256(base.encode()).hexdigest(), base
         )
     assert any(row.spans for row in found.values())
+
+
+def test_only_the_texts_of_new_blobs_are_shuffled(spark, root, monkeypatch):
+    moved, possibly_among = [], secret_ledger._possibly_among
+
+    def counting(*given):
+        moved.append(possibly_among(*given).count())
+        return possibly_among(*given)
+
+    monkeypatch.setattr(secret_ledger, "_possibly_among", counting)
+    for count in (5_000, 5_000, 5_003):
+        SecretLedger(spark, root).update(spark.range(count).selectExpr("string(id) AS text"))
+    assert moved == [5_000, 3]
+
+
+def test_the_query_on_odd_rows(spark, tmp_path):
+    docs = documents(spark, [None, "", f"token={HEX}", f"token={HEX}", ACCESS], [0, 1, 2, 2, None])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_secrets(spark, str(tmp_path)).collect()
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in found)
+    assert sorted(((*row[:4], row.spans) for row in found), key=repr) == [
+        *((0, 0, 0, 0, ""), (1, 0, 0, 0, "")),
+        *[(2, 1, 0, 1, "assign:6:30,hex:6:30")] * 2,
+        (None, 0, 1, 0, "access:0:20"),
+    ]
