@@ -20,7 +20,6 @@ from datetime import datetime
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -141,11 +140,14 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     digests = rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest")
-    digests = stored(digests, "digests")
-    originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
+    digests = stored(digests.distinct(), "digests")
+    originals = digests.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.max("page_id").alias("last")
+    )
+    # Adaptive execution splits a hot digest only in a join of two tables with nothing behind it.
+    originals = stored(originals.where("original < last").drop("last"), "originals")
+    revisits = stored(digests.join(originals, "digest").where("page_id > original"), "revisits")
     # Payloads are joined by page, never by digest: one payload may fill a third of a crawl.
-    revisits = digests.join(originals, "digest").where("page_id > original").distinct()
-    revisits = stored(revisits, "revisits")
     revisits = broadcast_if_small(revisits, revisits.count(), _REVISIT_BYTES)
     kept = F.when(F.col("original").isNull(), F.col("payload"))
     return rows.join(revisits, ["page_id", "digest"], "left").select(
@@ -164,7 +166,7 @@ def _as_record(date: str, page_id, url, digest, original, payload) -> Record:
 
 def _write_package(path: str, records: Iterable[Record]) -> int:
     """Stream the records into a package, holding only their index lines, and count them."""
-    store, name = pyarrow.fs.FileSystem.from_uri(path)
+    store, name = filesystem.open_in_task(path)
     lines, size, digest = [], 0, hashlib.sha256()
     with store.open_output_stream(name) as file, zipfile.ZipFile(file, "w") as package:
         with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as warc:
@@ -251,7 +253,7 @@ def _runs(places: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
 
 
 def _open(path: str) -> pa.NativeFile:
-    store, name = pyarrow.fs.FileSystem.from_uri(path)
+    store, name = filesystem.open_in_task(path)
     return store.open_input_file(name)
 
 

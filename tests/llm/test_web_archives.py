@@ -1,4 +1,5 @@
 import gzip
+import hashlib
 import io
 import json
 import zipfile
@@ -97,3 +98,15 @@ def test_no_pages_give_no_packages(spark, root):
 def test_query_matches_sql(spark, dataset):
     found = queries.archived_pages(spark, dataset).toArrow()
     assert difference(found, run_sql(sql.statement("archived_pages"), dataset)) is None
+
+
+def test_the_query_on_odd_rows(spark, tmp_path):
+    htmls = [None, "", "x" * 99, "x" * 99, "x" * 100, "x" * 100, BODY * 9_000, BODY * 9_000]
+    rows = [(number, None, html) for number, html in enumerate(htmls)]
+    pages(spark, [*rows, rows[5]]).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for number, _, html in sorted([*rows, rows[5]]):
+        data, original = (html or "").encode(), {5: 4, 7: 6}.get(number)
+        kind = "revisit" if original else "response"
+        expected.append((number, len(data), hashlib.sha256(data).hexdigest(), kind, original))
+    assert sorted(map(tuple, queries.archived_pages(spark, str(tmp_path)).collect())) == expected
