@@ -18,28 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltide.llm.corpus import map_texts, whole_text
-from celltide.llm.html_blocks import HEADINGS, TEXT_TAGS, Hint, Page
+from celltide.llm.html_blocks import HEADINGS, Page
+from celltide.llm.page_outline import Outline
 
 THRESHOLD = 0.5
 MAX_LINK_SHARE = 0.7
 # The share of a ratio that is left after one step up the tree of paths.
 DECAY = 0.35
-HINT_WEIGHTS = {
-    Hint.ARTICLE: 5.0,
-    Hint.MAIN: 2.0,
-    Hint.CONTENT_NAME: 2.0,
-    Hint.NONE: 1.0,
-    Hint.DOUBTFUL_NAME: 0.75,
-    Hint.FURNITURE_NAME: 0.15,
-    Hint.FORM: 0.15,
-    Hint.LANDMARK: 0.02,
-}
-# The weight of a path that stands under such a heading, in its container or one further in.
-HEADING_WEIGHTS = {"h1": 8.0, "h2": 4.0, "h3": 1.5}
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
-# A heading belongs to the nearest container with so much other text, not to a title's wrapper.
-_HEADED_CHARS = 80
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -64,21 +51,18 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     ratios, link_share = path_ratios(page)
     if not ratios.any():
         return ""
-    text_below = _sum_upwards(page, ratios[:, 0] * [p.tag not in HEADINGS for p in page.paths])
-    containers = _heading_containers(page, text_below)
-    steps = _step_weights(page, text_below, containers)
-    weights = _path_weights(page, steps, containers)
-    best = int(np.argmax(_fuse(ratios) * weights))
-    trunk = _ancestors(page, best)
-    if not _is_article(page, trunk, steps, text_below):
+    outline = Outline(page, ratios[:, 0].tolist())
+    best = int(np.argmax(_fuse(ratios) * outline.weights))
+    if not outline.can_be_article(best):
         return ""
-    steps[trunk] = 1
     # Markup that set a path back in the choice of the best counts again when the two are compared.
-    standing = np.minimum(weights / weights[best], 1) ** 2
-    scores = _fuse(_smooth(page, ratios * standing[:, None], np.minimum(steps, 1)))
-    selected = scores >= threshold * scores[best]
-    selected[_opening(page, selected, set(trunk), containers, steps)] = True
-    selected &= (link_share <= MAX_LINK_SHARE) | [path.tag in HEADINGS for path in page.paths]
+    standing = np.minimum(outline.weights / outline.weights[best], 1) ** 2
+    scores = _fuse(_smooth(page, ratios * standing[:, None], outline, best))
+    scores /= scores[best]
+    # What opens the article or lies between its paragraphs may be a step or two further away.
+    scores[_companions(page, outline, best, scores >= threshold)] /= DECAY**2
+    is_text = (link_share <= MAX_LINK_SHARE) | [path.tag in HEADINGS for path in page.paths]
+    selected = (scores >= threshold) & is_text
     return "\n".join(block.text for block in page.blocks if selected[block.path])
 
 
@@ -99,11 +83,12 @@ def path_ratios(page: Page) -> tuple[np.ndarray, np.ndarray]:
     return ratios * (plain > 0)[:, None], link_share
 
 
-def _smooth(page: Page, ratios: np.ndarray, steps: np.ndarray) -> np.ndarray:
+def _smooth(page: Page, ratios: np.ndarray, outline: Outline, best: int) -> np.ndarray:
     """Let each path take on the ratios of a stronger relative, the less the further up they meet.
 
     Paragraphs lend theirs in full to everything in the same container, section or article, which is
-    how a heading or a list among them comes to be kept. A step into furniture passes on less.
+    how a heading or a list among them comes to be kept. A step into furniture passes on less,
+    unless it leads to the ``best`` path.
     """
     smoothed, strengths = ratios.copy(), _fuse(ratios).tolist()
 
@@ -112,11 +97,10 @@ def _smooth(page: Page, ratios: np.ndarray, steps: np.ndarray) -> np.ndarray:
             strengths[taker], smoothed[taker] = share * strengths[giver], share * smoothed[giver]
 
     for number in range(len(page.paths) - 1, 0, -1):
-        path = page.paths[number]
-        is_part = path.enclosed or (path.tag == "section" and path.in_article)
-        lend(number, path.parent, 1 if path.tag in TEXT_TAGS or is_part else DECAY)
+        lend(number, page.paths[number].parent, 1 if outline.belongs_to_parent(number) else DECAY)
+    trunk = set(outline.ancestors(best))
     for number, path in enumerate(page.paths):
-        lend(path.parent, number, steps[number])
+        lend(path.parent, number, 1 if number in trunk else min(outline.steps[number], 1))
     return smoothed
 
 
@@ -125,80 +109,10 @@ def _fuse(ratios: np.ndarray) -> np.ndarray:
     return np.prod(ratios ** np.array([0.3, 0.3, 0.25, 0.15]), axis=1)
 
 
-def _sum_upwards(page: Page, values: np.ndarray) -> list[float]:
-    totals = values.tolist()
-    for number in range(len(totals) - 1, 0, -1):
-        totals[page.paths[number].parent] += totals[number]
-    return totals
-
-
-def _ancestors(page: Page, number: int) -> list[int]:
-    chain = [number]
-    while chain[-1]:
-        chain.append(page.paths[chain[-1]].parent)
-    return chain
-
-
-def _heading_containers(page: Page, text_below: list[float]) -> dict[int, int]:
-    """The container that each weighty heading heads, never beyond furniture or an article."""
-    nearest = [0]
-    for number, path in enumerate(page.paths[1:], 1):
-        holds = text_below[number] >= _HEADED_CHARS or path.hint in (Hint.ARTICLE, Hint.MAIN)
-        is_furniture = HINT_WEIGHTS[path.hint] < THRESHOLD
-        nearest.append(number if holds or is_furniture else nearest[path.parent])
-    paths = enumerate(page.paths)
-    return {number: nearest[path.parent] for number, path in paths if path.tag in HEADING_WEIGHTS}
-
-
-def _step_weights(page: Page, text_below: list[float], containers: dict[int, int]) -> np.ndarray:
-    """The weight of each path's last step.
-
-    A form around most of the text is the page's frame, and so is anything around a titled text.
-    """
-    titled = np.zeros(len(page.paths))
-    for heading, container in containers.items():
-        if page.paths[heading].tag == "h1" and text_below[container] >= _HEADED_CHARS:
-            titled[container] = 1
-    weights = []
-    for path, text, titles in zip(page.paths, text_below, _sum_upwards(page, titled)):
-        is_frame = titles or (path.hint is Hint.FORM and 2 * text > text_below[0] >= _HEADED_CHARS)
-        excused = is_frame and path.hint is not Hint.LANDMARK
-        weights.append(max(HINT_WEIGHTS[path.hint], 1) if excused else HINT_WEIGHTS[path.hint])
-    return np.array(weights)
-
-
-def _path_weights(page: Page, steps: np.ndarray, containers: dict[int, int]) -> np.ndarray:
-    """All steps into furniture count against a path, the best step and nearest heading for it."""
-    headed = [1.0] * len(steps)
-    for heading, container in containers.items():
-        headed[container] = max(headed[container], HEADING_WEIGHTS[page.paths[heading].tag])
-    against, in_favour, under_heading = [1.0], [1.0], [headed[0]]
-    for number, (path, step) in enumerate(zip(page.paths[1:], steps[1:].tolist()), 1):
-        against.append(max(against[path.parent] * min(step, 1), 1e-9))
-        in_favour.append(max(in_favour[path.parent], step))
-        near = (number, path.parent, page.paths[path.parent].parent)
-        under_heading.append(max(headed[container] for container in near))
-    return np.prod([against, in_favour, under_heading], axis=0)
-
-
-def _opening(
-    page: Page, selected: np.ndarray, trunk: set[int], containers: dict[int, int], steps: np.ndarray
-) -> list[int]:
-    """The title and lead paragraphs that stand in a container around the article's own."""
-    titles = [n for n, at in containers.items() if at in trunk and page.paths[n].tag == "h1"]
-    first = next((page.paths[block.path].tag for block in page.blocks if selected[block.path]), "")
-    if not titles or first == "h1" or not (container := max(map(containers.get, titles))):
-        return []
-    titles = [title for title in titles if containers[title] == container]
-    leads = [n for n, path in enumerate(page.paths) if path.parent == container and path.tag == "p"]
-    return [number for number in titles + leads if steps[number] >= 1]
-
-
-def _is_article(page: Page, trunk: list[int], steps: np.ndarray, text_below: list[float]) -> bool:
-    """False if even the best path is a landmark's, or furniture beside an article without text."""
-    hints = [page.paths[number].hint for number in trunk]
-    if Hint.ARTICLE in hints or Hint.MAIN in hints:
-        return True
-    articles = [text for path, text in zip(page.paths, text_below) if path.tag == "article"]
-    beside_empty_article = articles and not any(articles) and steps[trunk].min() < THRESHOLD
-    return Hint.LANDMARK not in hints and not beside_empty_article
+def _companions(page: Page, outline: Outline, best: int, selected: np.ndarray) -> list[int]:
+    in_order = [block.path for block in page.blocks]
+    first, last = in_order.index(best), len(in_order) - in_order[::-1].index(best)
+    opens_with = next((page.paths[path].tag for path in in_order if selected[path]), "h1")
+    opening = [] if opens_with == "h1" else outline.opening(best, opens_with in HEADINGS)
+    near = {*opening, *in_order[first:last]}
+    return [path for path in near if outline.setbacks[path] >= outline.setbacks[best]]

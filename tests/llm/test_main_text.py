@@ -73,6 +73,30 @@ def test_sections_and_headings_that_only_mention_furniture_stay():
     assert main_text(html) == f"{EXPECTED}\nBefore\n{FIRST}\nComments\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<h1>Flood</h1><section><h2>A</h2>{many}</section><section id=b><h2>B</h2>{one}</section>",
+        "<div class=x><h1>Flood</h1><div class=h><h2>A</h2></div>{boxed}<div class=h><h2>B</h2>"
+        "</div><div class=p>{one}</div></div><div class=end>Imprint</div>",
+        "<div class=x><h1>Flood</h1><h2>A</h2>{many}<div class='inline-ad'>Buy it now.</div>"
+        "<h2>B</h2>{one}</div><div class=more>{teasers}</div>",
+    ],
+)
+def test_an_article_in_parts_stays_whole(html):
+    paragraph = f"<p>{FIRST} {SECOND}</p>"
+    found = main_text(
+        html.format(
+            many=paragraph * 6,
+            boxed=f"<div class=p>{paragraph}</div>" * 6,
+            one=paragraph,
+            teasers=f"<article><h2><a href=x>Other</a></h2><p>{FIRST}</p></article>" * 9,
+        )
+    )
+    text = f"{FIRST} {SECOND}"
+    assert found.splitlines() == ["Flood", "A", *[text] * 6, "B", text]
+
+
 def test_the_title_and_lead_above_the_body_stay():
     body = f"<div class='b'>{f'<p>{SECOND}</p>' * 9}</div>"
     html = f"<div><header>Daily</header><h1>Flood</h1><p>{FIRST}</p>{body}<div>Imprint</div></div>"
