@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
-from celltide.llm.ragged import offsets_of, ranges
+from celltide.functions.vectors import single_array
+from celltide.llm.ragged import as_binary, bytes_of, offsets_of, ranges
 
-SUBSTRING_BITS = 16
-_SUBSTRINGS = np.arange(2**SUBSTRING_BITS)
+_MIN_SUBSTRING_BITS = 8
 _ROTATION_STEPS = 20
 
 
@@ -49,53 +51,102 @@ class BinaryCoder:
         return np.packbits((vectors - self.centre) @ self.projection > 0, axis=1).view(np.uint64)
 
 
-class MultiIndex:
-    """One table per 16-bit substring of the codes (Norouzi, Punjani and Fleet, 2012).
+def as_column(codes: np.ndarray) -> pa.Array:
+    """Rows of 64-bit words as one binary value each."""
+    return as_binary(codes.ravel(), codes.shape[1] * np.arange(len(codes) + 1)).cast(pa.binary())
 
-    Two codes that differ in fewer than ``m * (t + 1)`` bits differ in at most ``t`` bits in one of
-    their ``m`` substrings. Probing every table ``t`` bits deep therefore misses none of them.
+
+def as_codes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return bytes_of(single_array(column))[0].copy().view(np.uint64).reshape(len(column), -1)
+
+
+@dataclass(frozen=True)
+class Substrings:
+    """A multi-index's layout: one table per substring of the codes (Norouzi et al., 2012).
+
+    Two codes that differ in fewer than ``tables * (t + 1)`` bits differ in at most ``t`` bits in
+    one substring, so probing every table ``t`` bits deep misses none of them. A table is cut
+    into cells by the first ``cell_bits`` of its substring.
     """
 
-    def __init__(self, codes: np.ndarray) -> None:
-        self._codes = codes
-        self._tables = codes.view(np.uint16).shape[1]
-        slots = self._slots(codes).ravel()
-        self._rows = (np.argsort(slots, kind="stable") // self._tables).astype(np.int32)
-        self._sizes = np.bincount(slots, minlength=self._tables << SUBSTRING_BITS).astype(np.int32)
-        self._starts = offsets_of(self._sizes)
-        depths = np.bitwise_count(_SUBSTRINGS)
-        self._flips = [_SUBSTRINGS[depths == depth] for depth in range(SUBSTRING_BITS + 1)]
-
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """The rows of all codes that differ from ``code`` in at most ``radius`` bits."""
-        seen = np.zeros(len(self._codes), dtype=bool)
-        for depth in range(min(radius // self._tables, SUBSTRING_BITS) + 1):
-            seen[self._probe(code, depth)] = True
-        rows = np.flatnonzero(seen)
-        return rows[self._distances(code, rows) <= radius]
-
-    def nearest(self, code: np.ndarray, count: int) -> np.ndarray:
-        """The rows of all codes within the smallest radius that holds ``count``, ties included."""
-        count = min(count, len(self._codes))
-        seen = np.zeros(len(self._codes), dtype=bool)
-        for depth in range(SUBSTRING_BITS + 1):
-            seen[self._probe(code, depth)] = True
-            rows = np.flatnonzero(seen)
-            if len(rows) >= count:
-                distances = self._distances(code, rows)
-                radius = np.partition(distances, count - 1)[count - 1]
-                if radius < self._tables * (depth + 1) or len(rows) == len(seen):
-                    break
-        return rows[distances <= radius]
-
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        return codes.view(np.uint16) + (np.arange(self._tables) << SUBSTRING_BITS)
-
-    def _probe(self, code: np.ndarray, depth: int) -> np.ndarray:
-        """The rows with a substring that differs from the code's in exactly ``depth`` bits."""
-        slots = (self._slots(code)[:, None] ^ self._flips[depth]).ravel()
-        slots = slots[self._sizes[slots] > 0]
-        return self._rows[ranges(self._starts[slots], self._sizes[slots])]
-
-    def _distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(self._codes[rows] ^ code).sum(axis=1, dtype=np.int32)
+    bits: int
+    tables: int
+    cell_bits: int
+
+    @classmethod
+    def for_rows(cls, count: int, bits: int, cell_rows: int) -> Substrings:
+        """Substrings of about ``log2(count)`` bits leave about one code in every bucket."""
+        tables = round(bits / max(math.log2(count), _MIN_SUBSTRING_BITS))
+        cell_bits = max(math.ceil(math.log2(count / cell_rows)), 0)
+        return cls(bits, tables, min(cell_bits, bits // tables))
+
+    @property
+    def cells(self) -> int:
+        return self.tables << self.cell_bits
+
+    def depth_for(self, radius: np.ndarray) -> np.ndarray:
+        """How many bits deep the tables must be probed to find all codes within ``radius``."""
+        return radius // self.tables
+
+    def cells_of(self, codes: np.ndarray) -> np.ndarray:
+        """For each code its cell in every table."""
+        values = np.column_stack([self.values(codes, table) for table in range(self.tables)])
+        return np.arange(self.tables) << self.cell_bits | values >> (self.widths - self.cell_bits)
+
+    def cells_near(self, code: np.ndarray, depth: int) -> np.ndarray:
+        """The cells that can hold a substring within ``depth`` bits of the code's."""
+        return (self.cells_of(code[None]).T ^ self._cell_flips.between(-1, depth)).ravel()
+
+    def values(self, codes: np.ndarray, table: int) -> np.ndarray:
+        """The codes' substrings of one table, as numbers."""
+        word, shift = divmod(table * self.bits // self.tables, 64)
+        values = codes[:, word] >> np.uint64(shift)
+        if shift + self.widths[table] > 64:
+            values |= codes[:, word + 1] << np.uint64(64 - shift)
+        return values.view(np.int64) & (2 ** self.widths[table] - 1)
+
+    @cached_property
+    def widths(self) -> np.ndarray:
+        return np.diff(np.arange(self.tables + 1) * self.bits // self.tables)
+
+    @cached_property
+    def _cell_flips(self) -> _Flips:
+        return _Flips(self.cell_bits)
+
+
+class Cell:
+    """The ``codes`` of one cell, in buckets by the rest of their substring."""
+
+    def __init__(self, substrings: Substrings, cell: int, codes: np.ndarray) -> None:
+        self._substrings = substrings
+        self._table, self._prefix = divmod(cell, 2**substrings.cell_bits)
+        self._bits = int(substrings.widths[self._table]) - substrings.cell_bits
+        buckets = substrings.values(codes, self._table) % 2**self._bits
+        self._rows = np.argsort(buckets)
+        self._words = np.ascontiguousarray(codes[self._rows].T)
+        self._sizes = np.bincount(buckets, minlength=2**self._bits)
+        self._starts, self._flips = offsets_of(self._sizes), _Flips(self._bits)
+
+    def probe(self, code: np.ndarray, done: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose substring differs from the code's in over ``done``, up to ``depth`` bits.
+
+        With them come the Hamming distances of their whole codes.
+        """
+        substring = int(self._substrings.values(code[None], self._table)[0])
+        prefix, bucket = divmod(substring, 2**self._bits)
+        spent = (prefix ^ self._prefix).bit_count()
+        buckets = bucket ^ self._flips.between(done - spent, depth - spent)
+        at = ranges(self._starts[buckets], self._sizes[buckets])
+        differing = (np.bitwise_count(words[at] ^ word) for words, word in zip(self._words, code))
+        return self._rows[at], sum(differing, np.zeros(len(at), np.int32))
+
+
+class _Flips:
+    """All masks of so many bits, ordered by how many they set."""
+
+    def __init__(self, bits: int) -> None:
+        self._masks = np.argsort(np.bitwise_count(np.arange(2**bits)), kind="stable")
+        self._counts = np.bitwise_count(self._masks).astype(np.int64)
+
+    def between(self, above: int, most: int) -> np.ndarray:
+        return self._masks[slice(*np.searchsorted(self._counts, [above, most], side="right"))]

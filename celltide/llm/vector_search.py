@@ -1,79 +1,84 @@
 """Approximate nearest neighbours by multi-index hashing, reranked on the original vectors.
 
-The rows are dealt into bounded shards and the queries into bounded blocks. A task indexes one
-shard's codes and answers one block from it. Only each shard's best rows for a query leave it.
+Every vector is encoded once, and one index over all codes names each query's candidates
+(:mod:`celltide.llm.code_search`). The vectors themselves are shuffled a single time, into bounded
+blocks, where only those candidates are compared with their query.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from celltide.llm.hamming_index import BinaryCoder, MultiIndex
+from pyspark.sql.types import StructType
+
+from celltide.functions.vectors import list_entries, to_matrix
+from celltide.llm.code_search import CodeSearch
+from celltide.llm.corpus import stored
+from celltide.llm.hamming_index import BinaryCoder, Substrings, as_column
+from celltide.llm.ragged import offsets_of, ranges, reduce_pieces
+from celltide.operators.ordering import top_per_group
 from celltide.runtime import small_frame, task_count
 
-CODE_BITS = 256
-CANDIDATES = 1024
-SAMPLE_ROWS = 10_000
-SHARD_ROWS = 32_768
-BLOCK_QUERIES = 8_192
-
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
+@dataclass(frozen=True)
+class IndexSettings:
+    """The codes' length, the sample that they are learned on, and the sizes of cells and blocks.
+
+    A query's Hamming radius lies ``margin`` standard deviations beyond its k-th nearest code. More
+    gives higher recall for deeper probing.
+    """
+
+    bits: int = 256
+    margin: float = 2.5
+    sample_rows: int = 10_000
+    cell_rows: int = 32_768
+    block_rows: int = 4_096
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    *,
-    bits: int = CODE_BITS,
-    candidates: int = CANDIDATES,
-    sample_rows: int = SAMPLE_ROWS,
-    shard_rows: int = SHARD_ROWS,
-    block_queries: int = BLOCK_QUERIES,
+    settings: IndexSettings = IndexSettings(),
+    touched: Accumulator[int] | None = None,
 ) -> DataFrame:
     """For each query the ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. The score is
-    the Euclidean distance in double precision; ties go to the smaller id. The rotations are learned
-    on at most ``sample_rows`` rows, but every row is indexed. In each shard the Hamming radius
-    grows until it holds ``candidates`` codes, and every code within it is reranked.
+    the Euclidean distance in double precision; ties go to the smaller id. Vectors of each length
+    have an index of their own, in which the queries of that length search. ``touched`` counts the
+    postings that the probes look at.
 
-    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
-    number, or has another length than most. An id that is repeated is reported once, by its nearest
-    vector.
+    Rows take no part if their id is null, or their vector is null, zero or holds a null or
+    non-finite number. An id that is repeated is reported once, by its nearest vector.
     """
-    spark = vectors.sparkSession
-    vectors, queries = _usable(vectors), _usable(queries)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return _best(small_frame(spark, [], _FOUND), k)
-    length, count = commonest
-    vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
-    coder = BinaryCoder.fit(_matrix(sample).astype(np.float64), bits)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(coder, shard, block, k, max(candidates, k + 1))
-
-    shards = math.ceil(count / shard_rows)
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-    indexed = vectors.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
-    asked = queries.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
-    tasks = task_count(spark)
-    indexed, asked = (
-        rows.select("vec_id", "embedding", "shard", "block")
-        .repartition(tasks, "shard", "block")
-        .groupBy("shard", "block")
-        for rows in (indexed, asked)
-    )
-    return _best(indexed.cogroup(asked).applyInArrow(search, _FOUND), k)
+    vectors, queries = _usable(vectors), _usable(queries).toDF("query_id", "embedding")
+    length = F.size("embedding").alias("length")
+    sizes = vectors.groupBy(length).count().join(queries.select(length), "length", "left_semi")
+    found = small_frame(vectors.sparkSession, [], _FOUND)
+    for size, count in sizes.collect():
+        rows, asked = (table.where(F.size("embedding") == size) for table in (vectors, queries))
+        layout = Substrings.for_rows(count, settings.bits, settings.cell_rows)
+        blocks = math.ceil(count / settings.block_rows)
+        search = CodeSearch(layout, settings.cell_rows, k, settings.margin, blocks, touched)
+        coder = _fit_coder(rows, count, settings)
+        numbered = _with_codes(asked, coder).withColumn("query", F.monotonically_increasing_id())
+        candidates = search.candidates(_index_codes(rows, coder, k), stored(numbered, "queries"))
+        found = found.union(_rerank(rows, candidates.drop("code"), search))
+    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    ranked = top_per_group(once, ["query_id"], ["score", "vec_id"], k)
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -82,38 +87,83 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), count).cast("int")
+def _fit_coder(vectors: DataFrame, count: int, settings: IndexSettings) -> BinaryCoder:
+    most = settings.sample_rows
+    thinned = vectors.where(F.pmod(F.xxhash64("vec_id"), count) < 2 * most)
+    sample = thinned.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(most).toArrow()
+    # Thinning goes by id, so it can leave nothing of a table that repeats a few ids.
+    sample = sample if len(sample) else vectors.limit(most).toArrow()
+    return BinaryCoder.fit(to_matrix(sample["embedding"]), settings.bits)
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _with_column(
+    rows: DataFrame, name: str, kind: str, compute: Callable[[pa.RecordBatch], pa.Array]
+) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column(name, compute(batch)) for batch in batches)
 
+    return rows.mapInArrow(add, StructType([*rows.schema]).add(name, kind))
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
 
+def _with_codes(rows: DataFrame, coder: BinaryCoder) -> DataFrame:
+    return _with_column(
+        rows, "code", "binary", lambda batch: as_column(coder.encode(to_matrix(batch["embedding"])))
+    )
 
-def _search_shard(
-    coder: BinaryCoder, shard: pa.Table, block: pa.Table, k: int, candidates: int
-) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        ids, points, asked = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(block)
-        parts = np.array_split(points, math.ceil(len(points) / 4096))
-        index = MultiIndex(np.vstack([coder.encode(part) for part in parts]))
-        for query_id, point, code in zip(block["vec_id"].to_numpy(), asked, coder.encode(asked)):
-            rows = index.nearest(code, candidates)
-            rows = rows[ids[rows] != query_id]
-            scores = np.sqrt(np.square(points[rows] - point.astype(np.float64)).sum(axis=1))
-            order = np.lexsort((ids[rows], scores))
-            best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["query_id", "vec_id", "score"])
 
+def _index_codes(vectors: DataFrame, coder: BinaryCoder, k: int) -> DataFrame:
+    """``vec_id`` and ``code``. Of identical vectors only the first ``k + 1`` can win a tie."""
+    coded = _with_codes(vectors.withColumn("digest", F.xxhash64("embedding")), coder)
+    distinct = coded.drop("embedding").distinct()
+    firsts = top_per_group(distinct, ["digest", "code"], ["vec_id"], k + 1)
+    return stored(firsts.select("vec_id", "code"), "codes")
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+def _rerank(vectors: DataFrame, candidates: DataFrame, search: CodeSearch) -> DataFrame:
+    """A task holds one block of vectors at a time, and the lists of candidates stream past it."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, asks), runs in itertools.groupby(_runs(batches), itemgetter(0)):
+            if not asks:
+                block = pa.Table.from_batches(rows for _, rows in runs).sort_by("vec_id")
+                ids, points = block["vec_id"].to_numpy(), to_matrix(block["embedding"])
+            else:
+                yield from (_best_in_block(ids, points, lists, search) for _, lists in runs)
+
+    placed = _with_column(
+        vectors, "block", "long", lambda batch: search.blocks_of(batch["vec_id"].to_numpy())
+    )
+    rows = placed.unionByName(candidates, allowMissingColumns=True)
+    rows = rows.withColumn("asks", F.col("query").isNotNull().cast("int"))
+    dealt = rows.repartition(task_count(vectors.sparkSession), "block")
+    return dealt.sortWithinPartitions("block", "asks", "query").mapInArrow(score, _FOUND)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """Cut the batches wherever ``block`` or ``asks`` changes, and give each part with those two."""
+    for batch in batches:
+        keys = 2 * batch["block"].to_numpy() + batch["asks"].to_numpy()
+        edges = [*np.flatnonzero(np.diff(keys, prepend=-1)), len(keys)]
+        for start, end in itertools.pairwise(edges):
+            yield divmod(keys[start], 2), batch.slice(start, end - start)
+
+
+def _best_in_block(
+    ids: np.ndarray, points: np.ndarray, lists: pa.RecordBatch, search: CodeSearch
+) -> pa.RecordBatch:
+    """For each query of the sorted ``lists``, its nearest candidates within the final radius."""
+    owners, listed = list_entries(lists["ids"])
+    radii = search.radius(lists["kth"].to_numpy())
+    inside = lists["distances"].flatten().to_numpy() <= radii[owners]
+    firsts = np.unique(lists["query"].to_numpy(), return_index=True)[1]
+    per_query = np.split(listed[inside], np.searchsorted(owners[inside], firsts[1:]))
+    asked = zip(lists["query_id"].to_numpy()[firsts], to_matrix(lists["embedding"].take(firsts)))
+    found = []
+    for (query_id, point), wanted in zip(asked, map(np.unique, per_query)):
+        starts = np.searchsorted(ids, wanted)
+        repeats = np.searchsorted(ids, wanted, side="right") - starts
+        scores = np.sqrt(np.square(points[ranges(starts, repeats)] - point).sum(axis=1))
+        scores = reduce_pieces(np.minimum, scores, offsets_of(repeats))
+        best = np.argsort(scores, kind="stable")[: search.k]
+        found.append((np.full(len(best), query_id), wanted[best], scores[best]))
+    return pa.record_batch([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])

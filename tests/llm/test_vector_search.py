@@ -1,11 +1,12 @@
+import itertools
 import math
 
 import numpy as np
 import pytest
 
 from celltide.llm import queries
-from celltide.llm.hamming_index import BinaryCoder, MultiIndex
-from celltide.llm.vector_search import nearest_neighbours
+from celltide.llm.hamming_index import BinaryCoder, Cell, Substrings
+from celltide.llm.vector_search import IndexSettings, nearest_neighbours
 from celltide.runtime import small_frame
 
 
@@ -30,38 +31,58 @@ def recall(found, points, asked):
     return hits / (10 * len(asked))
 
 
-def test_probing_finds_every_code_within_a_radius():
+@pytest.mark.parametrize("cell_rows", [3_000, 500])
+def test_probing_finds_every_code_within_a_radius(cell_rows):
     points = np.random.default_rng(0).normal(size=(3_000, 24))
     codes = BinaryCoder.fit(points, 128).encode(points)
-    index = MultiIndex(codes)
-    for code in codes[:5]:
-        distances = np.bitwise_count(codes ^ code).sum(axis=1)
-        for radius in (0, 7, 8, 31, 45, 128):
-            assert index.within(code, radius).tolist() == np.flatnonzero(
-                distances <= radius
-            ).tolist()
-        assert index.nearest(code, 50).tolist() == np.flatnonzero(
-            distances <= np.sort(distances)[49]
-        ).tolist()
-
-
-def test_recall_over_several_shards_and_blocks(spark):
+    layout = Substrings.for_rows(len(codes), 128, cell_rows)
+    homes = layout.cells_of(codes)
+    members = [np.flatnonzero((homes == number).any(axis=1)) for number in range(layout.cells)]
+    cells = [Cell(layout, number, codes[rows]) for number, rows in enumerate(members)]
+    for code, radius in itertools.product(codes[:4], (0, 10, 11, 31, 45, 128)):
+        distances, depth = np.bitwise_count(codes ^ code).sum(axis=1), layout.depth_for(radius)
+        found, rounds = set(), [(-1, 0), (0, depth)]
+        for number, depths in itertools.product(layout.cells_near(code, depth), rounds):
+            rows, own = cells[number].probe(code, *depths)
+            assert own.tolist() == distances[members[number][rows]].tolist()
+            found.update(members[number][rows[own <= radius]].tolist())
+        assert sorted(found) == np.flatnonzero(distances <= radius).tolist()
+
+
+def test_recall_over_several_cells_and_blocks_with_a_crowd(spark):
     points = np.random.default_rng(1).normal(size=(12_000, 64)).astype(np.float32)
+    points[::3] = points[0] + 0.001 * points[::3]
     table = vectors(spark, list(enumerate(points.tolist())))
-    found = nearest_neighbours(
-        table, table.where("vec_id < 30"), candidates=400, shard_rows=6_000, block_queries=16
-    )
+    settings = IndexSettings(cell_rows=1_500, block_rows=500)
+    found = nearest_neighbours(table, table.where("vec_id < 30"), settings=settings)
     assert recall(found.collect(), points.astype(float), range(30)) >= 0.9
 
 
+def test_probes_touch_less_of_a_clustered_table_as_it_grows(spark):
+    shares = []
+    for count in (2_000, 32_000):
+        random = np.random.default_rng(2)
+        centres = random.normal(size=(count // 100, 64))
+        points = (np.tile(centres, (100, 1)) + random.normal(0, 0.2, (count, 64))).astype("f4")
+        table = vectors(spark, list(enumerate(points.tolist())))
+        touched = spark.sparkContext.accumulator(0)
+        found = nearest_neighbours(table, table.where("vec_id < 20"), touched=touched).collect()
+        assert recall(found, points.astype(float), range(20)) >= 0.9
+        shares.append(touched.value / (20 * count))
+    assert shares[1] < shares[0] / 16
+
+
 def test_ties_repeats_and_unusable_vectors(spark):
-    unusable = [
-        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]
-    ]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (9, [1.0, 3.0]), (8, [1.0, 3.0]), (8, [1.0, 3.0]), (None, [1.0, 0.0])]
-    table = vectors(spark, [*rows, *enumerate(unusable, 20)])
-    found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 20"))
-    assert sorted(map(tuple, found.collect())) == [(0, 1, 8, 3.0), (0, 2, 9, 3.0)]
+    longer = [(20, [1.0, 1.0, 3.0]), *((-n, [1.0, 1.0, 1.0]) for n in range(1, 500))]
+    table = vectors(spark, [*rows, *longer, *enumerate(unusable, 21)])
+    found = nearest_neighbours(table, table.where("vec_id IN (0, -499) OR vec_id >= 20"), k=3)
+    assert sorted(map(tuple, found.collect())) == [
+        *((-499, rank, rank - 499, 0.0) for rank in (1, 2, 3)),
+        *((0, 1, 8, 3.0), (0, 2, 9, 3.0)),
+        *((20, rank, rank - 500, 2.0) for rank in (1, 2, 3)),
+    ]
     assert nearest_neighbours(vectors(spark, []), table).count() == 0
     assert nearest_neighbours(table, vectors(spark, [])).count() == 0
 
