@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -36,7 +37,7 @@ class ConflictingWrite(RuntimeError):
 
 
 class Commit(NamedTuple):
-    """One completed write, which holds the deltas from number ``first`` on.
+    """One completed write. A delta or bundle ``holds`` so many deltas from number ``first`` on.
 
     Commits sort by the number of deltas before them, so a delta that completes during a
     compaction comes after the new base and stays visible.
@@ -47,17 +48,18 @@ class Commit(NamedTuple):
     serial: int
     attempt: str
     first: int
+    holds: int
     note: str
     token: str
 
     @classmethod
     def parse(cls, marker: str) -> Commit:
-        deltas, kind, serial, attempt, first, *rest = marker.split("-", 6)
-        return cls(int(deltas), kind, int(serial), attempt, int(first), *rest)
+        deltas, kind, serial, attempt, first, holds, *rest = marker.split("-", 7)
+        return cls(int(deltas), kind, int(serial), attempt, int(first), int(holds), *rest)
 
     @property
     def name(self) -> str:
-        return "{:010d}-{}-{:010d}-{}-{}".format(*self)
+        return "{:010d}-{}-{:010d}-{}-{}-{}".format(*self)
 
 
 @dataclass(frozen=True)
@@ -97,17 +99,16 @@ class Table:
         """Fold the writes into one, through ``rewrite``, if there are more than ``beyond``."""
         live = _live(log := self.log())
         if len(live) > beyond and (rewrite or log[-1].kind != _BASE):
-            content, note = self._content(live), max(commit.note for commit in live)
-            self._commit(rewrite(content) if rewrite else content, _BASE, log, note=note)
+            content = self._content(live)
+            self._commit(rewrite(content) if rewrite else content, _BASE, log, folded=live)
 
     def bundle(self) -> None:
         """Fold the newest deltas, and then the newest such bundles, once there are enough."""
-        for span in (0, MAX_OPEN_WRITES):
-            newest = _live(log := self.log())[-MAX_OPEN_WRITES:]
-            small = [c for c in newest if c.kind != _BASE and c.deltas_before - c.first <= span]
-            if len(small) == MAX_OPEN_WRITES and small[0].kind == small[-1].kind:
-                rows, note = self._content(small), max(commit.note for commit in small)
-                self._commit(rows, _BUNDLE, log, note=note, first=small[0].first)
+        for size in (MAX_OPEN_WRITES, MAX_OPEN_WRITES**2):
+            newest = reversed(_live(log := self.log()))
+            small = list(takewhile(lambda c: c.kind != _BASE and c.holds < size, newest))
+            if sum(commit.holds for commit in small) >= size:
+                self._commit(self._content(small), _BUNDLE, log, folded=small)
 
     def read(self, least_note: str = "") -> DataFrame:
         """The current content. Folders in which no note reaches ``least_note`` are left out."""
@@ -152,14 +153,15 @@ class Table:
         return f"{self.path}/_commits/{page:08d}/{commit.name}-{commit.note}-{commit.token}"
 
     def _commit(
-        self, rows: DataFrame, kind: str, log: list[Commit], token="", note="", first: int = 0
+        self, rows: DataFrame, kind: str, log: list[Commit], token="", note="", folded=()
     ) -> bool:
         if token and any(commit.token == token for commit in log):
             return False
         deltas = log[-1].deltas_before + (log[-1].kind == _DELTA) if log else 0
         serial = max((commit.serial + 1 for commit in log), default=0)
-        first = deltas if kind == _DELTA else first
-        commit = Commit(deltas, kind, serial, uuid4().hex[:8], first, note, token)
+        first, holds = min([deltas, *(c.first for c in folded)]), sum(c.holds for c in folded) or 1
+        note = max([note, *(commit.note for commit in folded)])
+        commit = Commit(deltas, kind, serial, uuid4().hex[:8], first, holds, note, token)
         rows = rows.to(self._fields)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
@@ -181,9 +183,9 @@ class Table:
 
 
 def _would_hide(one: Commit, other: Commit) -> bool:
-    """Whether one of two writes that did not see each other is folded over the other's delta."""
+    """Whether one of two writes that did not see each other is a base above the other's delta."""
     earlier, later = sorted((one, other))
-    return earlier.kind == _DELTA and later.kind != _DELTA
+    return earlier.kind == _DELTA and later.kind == _BASE
 
 
 def _last_base(log: list[Commit]) -> int:
@@ -191,14 +193,16 @@ def _last_base(log: list[Commit]) -> int:
 
 
 def _live(log: list[Commit]) -> list[Commit]:
-    """The folders that a read opens. A bundle that reaches back into the base is of no use."""
-    live = log[_last_base(log) :][:1]
-    start = live[0].deltas_before if live else 0
-    for commit in log[_last_base(log) + 1 :]:
+    """The folders that a read opens. A bundle counts only if it holds just what it replaces."""
+    log = log[_last_base(log) :]
+    live = log[:1]
+    for commit in log[1:]:
         if commit.kind == _DELTA:
             live.append(commit)
-        elif commit.first >= start:
-            live = [*(c for c in live if c.kind == _BASE or c.first < commit.first), commit]
+        elif commit.first >= log[0].deltas_before:
+            kept = [c for c in live if c.kind == _BASE or c.first < commit.first]
+            if sum(c.holds for c in live[len(kept) :]) == commit.holds:
+                live = [*kept, commit]
     return live
 
 

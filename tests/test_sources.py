@@ -137,6 +137,21 @@ def test_bundles_keep_the_content_and_give_way_to_a_compaction(spark, table, mon
     assert tuples(table.read()) == [("a", 4)]
 
 
+def test_a_slow_write_survives_a_bundle_that_was_made_meanwhile(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_OPEN_WRITES", 2)
+    for key in "ab":
+        table.append(frame(spark, [(key, 1)], PAIR))
+    table.bundle()
+    listings = iter([[], table.log()])
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "log", lambda _: next(listings))
+        table.append(frame(spark, [("slow", 1)], PAIR))
+    assert tuples(table.read(), "key") == [("a",), ("b",), ("slow",)]
+    table.bundle()
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 1
+    assert table.read().count() == 3
+
+
 def test_a_large_hidden_file_is_read_in_splits_like_any_other(spark, tmp_path, tiny_splits):
     lines = [f"é{number}\r" * (number % 7) for number in range(300)] + ["long " * 400, "", "end"]
     data = b"\xef\xbb\xbf\xff" + "\n".join(lines).encode()
