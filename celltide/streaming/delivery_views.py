@@ -22,8 +22,10 @@ from celltide.streaming.sensor_ingest import DEFAULT_INTERVAL_SECONDS
 class AuditStream(StreamJob):
     """Keeps the awaited keys and the record of every upload current."""
 
+    announces = False
+
     def __init__(self, spark: SparkSession, root: str, keep_history: bool = False):
-        self.audit = DeliveryAudit(spark, root, keep_history)
+        self.audit = DeliveryAudit(spark, root, keep_history, self.announces)
 
     def start(
         self, messages: DataFrame, checkpoint: str, interval_seconds: float | None = None
@@ -42,9 +44,7 @@ class AuditStream(StreamJob):
 class CompletionStream(AuditStream):
     """The audit, plus one notice per registration in the batch that completes its file."""
 
-    def handle(self, batch: Batch) -> None:
-        super().handle(batch)
-        self.audit.announce_completions(batch.token)
+    announces = True
 
 
 def audit_deliveries(
