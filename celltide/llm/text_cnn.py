@@ -67,7 +67,7 @@ class TextCnn:
         if not 0 < labels.sum() < len(labels):
             network.weights[:] = 0
             return network
-        rows, lengths = network._rows(features), np.diff(offsets)
+        row_of, lengths = network._row_of_bucket(), np.diff(offsets)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         # A quarter of every batch has the label 1, however rare that is. No text comes twice in
         # one, so a batch is never larger than the sample.
@@ -76,7 +76,7 @@ class TextCnn:
         for _ in range(max(_MIN_STEPS, _EPOCHS * len(labels) // _BATCH)):
             draws = [random.choice(own, n, replace=False) for own, n in zip(classes, counts)]
             batch = np.concatenate(draws)
-            words = rows[ranges(offsets[batch], lengths[batch])]
+            words = row_of[features[ranges(offsets[batch], lengths[batch])]]
             words[random.random(len(words)) < _WORD_DROPOUT, 0] = 0
             # Some texts show only their largest responses, so that one clear word is enough.
             alone = random.random(len(batch)) < _RUNNER_UP_DROPOUT
@@ -124,9 +124,12 @@ class TextCnn:
         return cls(buckets, embeddings, filters.astype(np.float32), biases, weights, np.array(-4.0))
 
     def _rows(self, features: np.ndarray) -> np.ndarray:
+        return self._row_of_bucket()[features]
+
+    def _row_of_bucket(self) -> np.ndarray:
         row_of = np.zeros(2**BUCKET_BITS, dtype=np.int32)
         row_of[self.buckets] = np.arange(1, len(self.buckets) + 1)
-        return row_of[features]
+        return row_of
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)

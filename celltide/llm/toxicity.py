@@ -8,18 +8,18 @@ the text alone.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltide.llm.corpus import map_texts, stored, texts_of
 from celltide.llm.examples import binary_labels, labelled_sample
 from celltide.llm.languages import LANGUAGES, guess_languages
-from celltide.llm.ragged import as_lists, offsets_of
+from celltide.llm.ragged import as_binary
 from celltide.llm.text_cnn import FEATURES_PER_WORD, TextCnn, hashed_features, split_words
 
 DECISION_SCORE = 0.7
@@ -50,7 +50,7 @@ def toxicity_scores(
     # The fit takes the reserved labels too if it would otherwise lack one of the two.
     for usable in (labels.where(~reserved), labels):
         sample = labelled_sample(docs, usable, max_examples, max_sample_bytes)
-        examples = stored(map_texts(sample, _features, "features ARRAY<INT>"), "examples")
+        examples = stored(map_texts(sample, _features, "features BINARY"), "examples")
         if can_learn := examples.select("label").distinct().count() == 2:
             break
     margins = stored(margins_of(docs, _fit(examples)), "margins")
@@ -104,14 +104,18 @@ def _threshold(counts: np.ndarray, prior: float) -> float:
 
 def _features(texts: pa.Array) -> list:
     words = split_words(texts)
-    return [as_lists(hashed_features(words).ravel(), FEATURES_PER_WORD * words.offsets)]
+    return [as_binary(hashed_features(words).ravel(), FEATURES_PER_WORD * words.offsets)]
 
 
 def _fit(examples: DataFrame) -> TextCnn:
+    """The examples stream into one buffer, in an order that depends on their content alone."""
+    in_order = examples.select("label", "features").orderBy(F.xxhash64("features"), "label")
+    data, ends, labels = bytearray(), [0], []
     # Copies of one text would make its ordinary words look like evidence.
-    table = examples.select("label", "features").distinct()
-    table = table.withColumn("order", F.xxhash64("features"))
-    table = table.toArrow().sort_by([("order", "ascending"), ("label", "ascending")])
-    features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, FEATURES_PER_WORD)
-    offsets = offsets_of(pc.list_value_length(table["features"]).to_numpy() // FEATURES_PER_WORD)
-    return TextCnn.fit(features, offsets, table["label"].to_numpy())
+    for (label, features), _ in itertools.groupby(in_order.toLocalIterator()):
+        data += features
+        ends.append(len(data))
+        labels.append(label)
+    words = np.frombuffer(data, np.int32).reshape(-1, FEATURES_PER_WORD)
+    offsets = np.array(ends) // (FEATURES_PER_WORD * words.itemsize)
+    return TextCnn.fit(words, offsets, np.array(labels, dtype=np.int64))
