@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from celltide.llm.corpus import stored
 from celltide.llm.hamming_index import Cell, Substrings, as_codes
-from celltide.llm.ragged import as_lists, mix
+from celltide.llm.ragged import as_lists, offsets_of
 from celltide.operators.ordering import top_per_group
 from celltide.operators.shaping import broadcast_if_small
 from celltide.runtime import cached, small_frame, task_count
 
 _POSTING = "cell BIGINT, vec_id BIGINT, code BINARY"
 _PROBE = "cell BIGINT, query BIGINT, query_id BIGINT, code BINARY, done INT, radius INT, depth INT"
-_CANDIDATES = "query BIGINT, block BIGINT, ids ARRAY<BIGINT>, distances ARRAY<INT>"
+_CANDIDATES = "query BIGINT, ids ARRAY<BIGINT>, distances ARRAY<INT>"
 _CELLS_PER_TASK = 16
 
 
@@ -35,15 +35,13 @@ _CELLS_PER_TASK = 16
 class CodeSearch:
     """A search for all codes up to ``margin`` standard deviations beyond a query's k-th nearest.
 
-    Candidates are listed by the one of ``blocks`` that holds their vector. ``touched`` counts the
-    postings that probes look at.
+    ``touched`` counts the postings that probes look at.
     """
 
     substrings: Substrings
     cell_rows: int
     k: int
     margin: float
-    blocks: int
     touched: Accumulator[int] | None = None
 
     def radius(self, kth_distance: np.ndarray) -> np.ndarray:
@@ -52,15 +50,12 @@ class CodeSearch:
         deviation = np.sqrt((1 + kth_distance) * (1 - np.minimum(kth_distance / bits, 0.5)))
         return np.minimum(kth_distance + np.ceil(self.margin * deviation), bits).astype(np.int32)
 
-    def blocks_of(self, ids: np.ndarray) -> np.ndarray:
-        return (mix(ids.view(np.uint64)) % np.uint64(self.blocks)).astype(np.int64)
-
     def candidates(self, codes: DataFrame, queries: DataFrame) -> DataFrame:
         """Search the stored ``codes`` (``vec_id``, ``code``) for the stored ``queries``.
 
         A query has a number ``query``, a ``code``, and a ``query_id`` that it never finds. It comes
-        back with its ``kth`` distance on rows of a ``block``, ``ids`` and their ``distances``.
-        These lists hold all ids within the radius, some of them twice, and a few beyond it.
+        back with its ``kth`` distance on rows that list ``ids`` and their ``distances``. These
+        hold all ids within the radius, some of them twice, and a few beyond it.
         """
         postings = codes.mapInArrow(self._post, _POSTING)
         parts = F.ceil(F.count("*") / (2 * self.cell_rows)).alias("parts")
@@ -75,7 +70,12 @@ class CodeSearch:
             return located.repartition(tasks, "cell", "part")
 
         def answer(postings: pa.Table, probes: pa.Table) -> pa.Table:
-            return pa.concat_tables(self._lists(postings, probes)).combine_chunks()
+            nothing = (0, np.empty(0, np.int64), np.empty(0, np.int32))
+            asked, *lists = zip(nothing, *self._lists(postings, probes))
+            offsets = offsets_of([len(ids) for ids in lists[0]])
+            ids, distances = (as_lists(np.concatenate(parts), offsets) for parts in lists)
+            found = pa.table({"query": asked, "ids": ids, "distances": distances})
+            return found.filter(np.diff(offsets) > 0)
 
         found = small_frame(codes.sparkSession, [], _CANDIDATES)
         searching = queries.withColumn("kth", F.lit(self.substrings.bits))
@@ -110,9 +110,8 @@ class CodeSearch:
                 cells = self.substrings.cells_near(codes[row], depths[row])
                 yield probes.take(np.full(len(cells), row)).add_column(0, "cell", pa.array(cells))
 
-    def _lists(self, postings: pa.Table, probes: pa.Table) -> Iterator[pa.Table]:
-        """For each probe, those of the postings that it touches which its radius can still hold."""
-        yield self._by_block(0, np.empty(0, np.int64), np.empty(0, np.int32))
+    def _lists(self, postings: pa.Table, probes: pa.Table) -> Iterator[tuple]:
+        """Each probe's query with the touched ids that its radius can still hold, nearest first."""
         if not len(postings) or not len(probes):
             return
         posted = postings["vec_id"].to_numpy()
@@ -128,19 +127,7 @@ class CodeSearch:
                 near = near[np.sort(np.unique(ids[near], return_index=True)[1])]
                 if len(near) > self.k:
                     near = near[distances[near] <= self.radius(distances[near[self.k - 1]])]
-                yield self._by_block(probe["query"], ids[near], distances[near])
-
-    def _by_block(self, query: int, ids: np.ndarray, distances: np.ndarray) -> pa.Table:
-        """One list of candidates, nearest first, for each block of vectors that has some."""
-        order = np.argsort(self.blocks_of(ids), kind="stable")
-        blocks, starts = np.unique(self.blocks_of(ids[order]), return_index=True)
-        offsets = np.append(starts, len(ids))
-        return pa.table({
-            "query": np.full(len(blocks), query),
-            "block": blocks,
-            "ids": as_lists(ids[order], offsets),
-            "distances": as_lists(distances[order], offsets),
-        })
+                yield probe["query"], ids[near], distances[near]
 
     def _with_kth_distance(self, queries: DataFrame, found: DataFrame) -> DataFrame:
         heads = F.inline(F.slice(F.arrays_zip("ids", "distances"), 1, self.k))

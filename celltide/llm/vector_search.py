@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from celltide.functions.vectors import list_entries, to_matrix
+from celltide.functions.vectors import list_entries, single_array, to_matrix
 from celltide.llm.code_search import CodeSearch
 from celltide.llm.corpus import stored
 from celltide.llm.hamming_index import BinaryCoder, Substrings, as_column
-from celltide.llm.ragged import offsets_of, ranges, reduce_pieces
+from celltide.llm.ragged import mix, offsets_of, ranges, reduce_pieces
 from celltide.operators.ordering import top_per_group
 from celltide.runtime import small_frame, task_count
 
@@ -70,12 +70,12 @@ def nearest_neighbours(
     for size, count in sizes.collect():
         rows, asked = (table.where(F.size("embedding") == size) for table in (vectors, queries))
         layout = Substrings.for_rows(count, settings.bits, settings.cell_rows)
-        blocks = math.ceil(count / settings.block_rows)
-        search = CodeSearch(layout, settings.cell_rows, k, settings.margin, blocks, touched)
+        search = CodeSearch(layout, settings.cell_rows, k, settings.margin, touched)
         coder = _fit_coder(rows, count, settings)
         numbered = _with_codes(asked, coder).withColumn("query", F.monotonically_increasing_id())
         candidates = search.candidates(_index_codes(rows, coder, k), stored(numbered, "queries"))
-        found = found.union(_rerank(rows, candidates.drop("code"), search))
+        blocks = math.ceil(count / settings.block_rows)
+        found = found.union(_rerank(rows, _requests(candidates, search, blocks), blocks, k))
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = top_per_group(once, ["query_id"], ["score", "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
@@ -119,8 +119,36 @@ def _index_codes(vectors: DataFrame, coder: BinaryCoder, k: int) -> DataFrame:
     return stored(firsts.select("vec_id", "code"), "codes")
 
 
-def _rerank(vectors: DataFrame, candidates: DataFrame, search: CodeSearch) -> DataFrame:
-    """A task holds one block of vectors at a time, and the lists of candidates stream past it."""
+def _blocks_of(ids: np.ndarray, blocks: int) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+
+
+def _requests(candidates: DataFrame, search: CodeSearch, blocks: int) -> DataFrame:
+    """Each query with the distinct ``ids`` within its final radius, by the ``block`` that has them.
+
+    Lists are merged within bounded batches, so a query may have several requests to one block.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, ids = list_entries(batch["ids"])
+            radii, queries = search.radius(batch["kth"].to_numpy()), batch["query"].to_numpy()
+            inside = batch["distances"].flatten().to_numpy() <= radii[rows]
+            first_rows, ids = np.searchsorted(queries, queries)[rows[inside]], ids[inside]
+            keyed = pa.table({"key": first_rows * blocks + _blocks_of(ids, blocks), "id": ids})
+            merged = keyed.group_by("key", use_threads=False).aggregate([("id", "distinct")])
+            first_rows, numbers = np.divmod(merged["key"].to_numpy(), blocks)
+            asked = batch.select(["query_id", "embedding"]).take(first_rows)
+            wanted = single_array(merged["id_distinct"])
+            yield asked.append_column("block", numbers).append_column("ids", wanted)
+
+    schema = candidates.select("query_id", "embedding", F.col("query").alias("block"), "ids").schema
+    by_query = candidates.repartition(task_count(candidates.sparkSession), "query")
+    return by_query.sortWithinPartitions("query").mapInArrow(merge, schema)
+
+
+def _rerank(vectors: DataFrame, requests: DataFrame, blocks: int, k: int) -> DataFrame:
+    """A task holds one block of vectors at a time, and the requests to it stream past."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, asks), runs in itertools.groupby(_runs(batches), itemgetter(0)):
@@ -128,15 +156,15 @@ def _rerank(vectors: DataFrame, candidates: DataFrame, search: CodeSearch) -> Da
                 block = pa.Table.from_batches(rows for _, rows in runs).sort_by("vec_id")
                 ids, points = block["vec_id"].to_numpy(), to_matrix(block["embedding"])
             else:
-                yield from (_best_in_block(ids, points, lists, search) for _, lists in runs)
+                yield from (_best_in_block(ids, points, rows, k) for _, rows in runs)
 
     placed = _with_column(
-        vectors, "block", "long", lambda batch: search.blocks_of(batch["vec_id"].to_numpy())
+        vectors, "block", "long", lambda batch: _blocks_of(batch["vec_id"].to_numpy(), blocks)
     )
-    rows = placed.unionByName(candidates, allowMissingColumns=True)
-    rows = rows.withColumn("asks", F.col("query").isNotNull().cast("int"))
+    rows = placed.unionByName(requests, allowMissingColumns=True)
+    rows = rows.withColumn("asks", F.col("vec_id").isNull().cast("int"))
     dealt = rows.repartition(task_count(vectors.sparkSession), "block")
-    return dealt.sortWithinPartitions("block", "asks", "query").mapInArrow(score, _FOUND)
+    return dealt.sortWithinPartitions("block", "asks").mapInArrow(score, _FOUND)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
@@ -149,21 +177,17 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int],
 
 
 def _best_in_block(
-    ids: np.ndarray, points: np.ndarray, lists: pa.RecordBatch, search: CodeSearch
+    ids: np.ndarray, points: np.ndarray, requests: pa.RecordBatch, k: int
 ) -> pa.RecordBatch:
-    """For each query of the sorted ``lists``, its nearest candidates within the final radius."""
-    owners, listed = list_entries(lists["ids"])
-    radii = search.radius(lists["kth"].to_numpy())
-    inside = lists["distances"].flatten().to_numpy() <= radii[owners]
-    firsts = np.unique(lists["query"].to_numpy(), return_index=True)[1]
-    per_query = np.split(listed[inside], np.searchsorted(owners[inside], firsts[1:]))
-    asked = zip(lists["query_id"].to_numpy()[firsts], to_matrix(lists["embedding"].take(firsts)))
+    """The ``k`` nearest of the ids that each request lists."""
+    asked = zip(requests["query_id"].to_numpy(), to_matrix(requests["embedding"]), requests["ids"])
     found = []
-    for (query_id, point), wanted in zip(asked, map(np.unique, per_query)):
+    for query_id, point, listed in asked:
+        wanted = np.sort(listed.values)
         starts = np.searchsorted(ids, wanted)
         repeats = np.searchsorted(ids, wanted, side="right") - starts
         scores = np.sqrt(np.square(points[ranges(starts, repeats)] - point).sum(axis=1))
         scores = reduce_pieces(np.minimum, scores, offsets_of(repeats))
-        best = np.argsort(scores, kind="stable")[: search.k]
+        best = np.argsort(scores, kind="stable")[:k]
         found.append((np.full(len(best), query_id), wanted[best], scores[best]))
     return pa.record_batch([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
