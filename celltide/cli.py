@@ -213,7 +213,7 @@ def export_scans(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compact the store and the audit, and print the paths that are no longer needed."""
+    """Compact store, audit, quarantine and reports, and print the paths no longer needed."""
     for path in cells.compact_root(spark, args.root, args.retention_time):
         print(path)
 

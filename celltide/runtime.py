@@ -33,6 +33,10 @@ SESSION_DEFAULTS = {
     # Streams run for months, so Spark should remove the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch needs more than the 100 classes that Spark keeps, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream has a session of its own. With one class loader they share the compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -139,6 +143,18 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T], at_once: int = 8)
     return [future.result() for future in futures]
 
 
+@contextmanager
+def alongside(spark: SparkSession, step: Callable[[], T]) -> Iterator[Callable[[], T]]:
+    """Run ``step`` beside the block, which gets a function that waits for its result or error.
+
+    The step has ended when the block is left, in whichever way.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(step))
+        yield future.result
+    future.result()
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
