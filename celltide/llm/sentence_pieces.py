@@ -3,15 +3,21 @@
 The new words of a chunk lie in one flat array of symbols. In each round every word finds its
 best-ranked pair by a segmented minimum, all words merge the leftmost such pair at once, and the
 arrays are compacted. Words without a pair leave. A word also ends between two characters that no
-piece joins, so text without spaces goes through the same short rounds. The ``sentencepiece``
-library only reads the model file, to which executors need no access.
+piece joins, so text without spaces goes through the same short rounds.
+
+A round merges one pair per word, so a word enters the rounds as overlapping windows, most words as
+a single one. Pieces are the encoding of their text exactly if every two neighbours are that of
+theirs. Two windows that have a piece in common can therefore be joined at it without changing ids.
+
+The ``sentencepiece`` library only reads the model file, to which executors need no access.
 """
 
 from __future__ import annotations
 
-import heapq
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +31,12 @@ from celltide.llm.ragged import SPACE, as_binary, bytes_of, offsets_of, ranges
 from celltide.llm.segment_cache import TOKEN_ID, SegmentCache
 
 WORD_MARK = "▁"
-# A round merges one pair per word, so rounds would take quadratic time on a word that cannot be cut
-# anywhere, such as one endlessly repeated letter.
-LONGEST_WORD_IN_ROUNDS = 2048
+# In characters. An overlap of a few of the longest pieces nearly always has one in common.
+WINDOW = 128
+OVERLAP = 48
 
 _NO_RANK = np.iinfo(np.int32).max
+_REMEMBERED_WINDOWS = 1024
 # Texts on which a model must agree with the library. They show any other normalisation.
 _PROBES = [
     "  Two  spaces,\ta tab\n", "\ufb01 \uff21 e\u0301 \xa0\u200b\x01", "unbelievably 12345 🙂𐀀"
@@ -189,13 +196,32 @@ class PieceModel:
         rows = np.searchsorted(self.pairs, keys)
         return np.where(self.pairs[rows] == keys, rows, len(self.pairs) - 1)
 
-    def _merge_all(self, result: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Merge in place: a piece takes the slot of its first character, and the others get -1."""
-        lengths = np.diff(offsets)
-        for word in np.flatnonzero(lengths > LONGEST_WORD_IN_ROUNDS):
-            self._merge_long_word(result[offsets[word] : offsets[word + 1]])
-        in_rounds = lengths <= LONGEST_WORD_IN_ROUNDS
-        slots, lengths = ranges(offsets[:-1][in_rounds], lengths[in_rounds]), lengths[in_rounds]
+    def _merge_all(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The words' pieces: each takes the slot of its first character, and the others get -1."""
+        step = WINDOW - OVERLAP
+        counts = np.maximum((np.diff(offsets) - OVERLAP + step - 1) // step, 1)
+        firsts, ends = np.repeat(offsets[:-1], counts), np.repeat(offsets[1:], counts)
+        shifts = step * ranges(np.zeros_like(counts), counts)
+        lengths = np.minimum(ends - firsts - shifts, WINDOW)
+        slots, places = ranges(firsts + shifts, lengths), offsets_of(lengths)
+        windows = self._merge_in_rounds(symbols[slots], lengths)
+
+        @lru_cache(_REMEMBERED_WINDOWS)
+        def merge_again(stretch: bytes) -> np.ndarray:
+            own = np.frombuffer(stretch, symbols.dtype).copy()
+            return self._merge_in_rounds(own, np.array([len(own)]))
+
+        pieces, opens_word = np.empty_like(symbols), np.repeat(shifts == 0, lengths)
+        pieces[slots[opens_word]] = windows[opens_word]
+        for later in np.flatnonzero(shifts).tolist():
+            word = slice(firsts[later], ends[later])
+            window = windows[places[later] : places[later + 1]]
+            _join_window(symbols[word], pieces[word], int(shifts[later]), window, merge_again)
+        return pieces
+
+    def _merge_in_rounds(self, result: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge, in place, the symbols of consecutive stretches of these ``lengths``."""
+        slots = np.arange(len(result))
         no_merge = len(self.pairs) - 1
         # rows[i] describes the pair of symbols i and i + 1 of the same word.
         rows = self._look_up(result[slots], result[np.roll(slots, -1)])
@@ -216,27 +242,6 @@ class PieceModel:
             slots, rows, lengths = slots[stays], rows[stays], lengths[goes_on] - 1
         return result
 
-    def _merge_long_word(self, symbols: np.ndarray) -> None:
-        """The same merges in the same order, taken from a heap."""
-        end, no_merge = len(symbols), len(self.pairs) - 1
-        following, preceding = list(range(1, end + 1)), list(range(-1, end))
-        rows = np.append(self._look_up(symbols[:-1], symbols[1:]), no_merge)
-        heap = (self.ranks[rows].astype(np.int64) << 32 | np.arange(end))[rows != no_merge].tolist()
-        heapq.heapify(heap)
-        while heap:
-            rank, at = divmod(heapq.heappop(heap), 2**32)
-            if self.ranks[rows[at]] != rank:
-                continue
-            gone = following[at]
-            symbols[at], symbols[gone] = self.merged[rows[at]], -1
-            rows[at] = rows[gone] = no_merge
-            following[at], preceding[following[gone]] = following[gone], at
-            for left in (preceding[at], at):
-                if left >= 0 and following[left] < end:
-                    rows[left] = self._look_up(symbols[left], symbols[following[left]])
-                    if rows[left] != no_merge:
-                        heapq.heappush(heap, int(self.ranks[rows[left]]) << 32 | left)
-
     def _fall_back_to_bytes(
         self, symbols: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -251,6 +256,32 @@ class PieceModel:
         return ids.astype(TOKEN_ID), offsets_of(widths)[offsets]
 
 
+def _join_window(
+    symbols: np.ndarray,
+    pieces: np.ndarray,
+    start: int,
+    window: np.ndarray,
+    merge: Callable[[bytes], np.ndarray],
+) -> None:
+    """Continue a word's ``pieces`` with those of its next ``window``, from one that both have.
+
+    In repetitive text the two may be out of step. The window is then merged again from where an
+    earlier piece begins, twice as far back each time.
+    """
+    known, end = start + OVERLAP, start + len(window)
+    while start:
+        earlier = pieces[start:known]
+        common = np.flatnonzero((earlier >= 0) & (earlier == window[: len(earlier)]))
+        if len(common):
+            start, window = start + common[0], window[common[0] :]
+            break
+        start = max(2 * start - known, 0)
+        while pieces[start] < 0:
+            start -= 1
+        window = merge(symbols[start:end].tobytes())
+    pieces[start:end] = window
+
+
 def _as_text(data: bytes) -> str:
     """Decode UTF-8 with one U+FFFD for each stray byte."""
     try:

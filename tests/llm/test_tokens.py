@@ -119,11 +119,32 @@ def test_the_corpus_round_trip_equals_the_library(spark, dataset, pieces):
         )
 
 
-def test_text_without_spaces_stays_in_the_rounds(pieces, monkeypatch):
-    monkeypatch.delattr(sentence_pieces.PieceModel, "_merge_long_word")
+def test_text_without_spaces_goes_through_short_rounds(pieces, monkeypatch):
+    merge, stretches = sentence_pieces.PieceModel._merge_in_rounds, []
+
+    def recording(model, symbols, lengths):
+        stretches.extend(lengths.tolist())
+        return merge(model, symbols, lengths)
+
+    monkeypatch.setattr(sentence_pieces.PieceModel, "_merge_in_rounds", recording)
     sentence = "Theriverroseforthreedays,andthetownmovedupstairs.BySundaythewaterhadgone."
     texts = [sentence * 500, "川の水は増え続けた。" * 3_000, "".join(prose(1, 9_000))]
+    texts += ["b" + "a" * 20_000, "x" + " " * 20_000 + "y", "-" * 20_000, "ha" * 10_000]
     assert_same_pieces(pieces, texts)
+    assert sum(stretches) >= sum(map(len, texts))
+    assert max(stretches) <= 2 * sentence_pieces.WINDOW
+
+
+@settings(deadline=None, max_examples=150, database=None)
+@given(
+    st.lists(st.tuples(st.text("ahet -=*/.漢", min_size=1, max_size=4), st.integers(1, 40))),
+    st.sampled_from([(3, 1), (8, 2), (20, 7), (128, 48)]),
+)
+def test_ids_do_not_depend_on_where_windows_end(pieces, repeats, sizes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sentence_pieces, "WINDOW", sizes[0])
+        patch.setattr(sentence_pieces, "OVERLAP", sizes[1])
+        assert_same_pieces(pieces, ["".join(part * times for part, times in repeats)])
 
 
 def test_null_and_repeated_ids_keep_their_rows(spark):
