@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
+from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
 
 from celltide.sources.filesystem import open_in_task
 
+Entry = tuple[bytes, Sequence[int]]
+
+FAN_IN = 16
+
 _ENTRY = pa.schema({"key": pa.binary(), "numbers": pa.list_(pa.int64())})
-_ENTRIES_PER_READ = 1024
+_ENTRIES_AT_ONCE = 1024
 
 
 class SpillingQueue:
     """Lists of numbers under byte keys, to be taken in rising key order.
 
-    At ``capacity`` entries the heap becomes a sorted file in ``folder``, of which only a short
-    stretch is in memory at a time. The files have names of their own, so attempts at the same task
-    never meet, and closing the queue removes them.
+    At ``capacity`` entries the heap becomes a sorted file in ``folder``. Once ``fan_in`` files have
+    been through equally many merges they are merged into one, so the open files and their buffers
+    grow only with the logarithm of the entries. A file is removed as soon as it is used up, and
+    closing the queue removes the rest.
     """
 
-    def __init__(self, folder: str, capacity: int) -> None:
-        self._folder, self._capacity = folder, capacity
-        self._fresh: list[tuple[bytes, Sequence[int]]] = []
-        self._heads: list[tuple[bytes, int, Sequence[int]]] = []
-        self._runs: list[Iterator[tuple[bytes, Sequence[int]]]] = []
-        self._files = ExitStack()
+    def __init__(self, folder: str, capacity: int, fan_in: int = FAN_IN) -> None:
+        if fan_in < 2:
+            raise ValueError("a merge takes at least two files")
+        self._folder, self._capacity, self._fan_in = folder, capacity, fan_in
+        self._fresh: list[Entry] = []
+        self._files: list[_SortedFile] = []
 
     def push(self, key: bytes, numbers: Sequence[int]) -> None:
         heapq.heappush(self._fresh, (key, numbers))
@@ -39,27 +46,61 @@ class SpillingQueue:
         """Remove and give all entries under ``key``. No smaller key may be left in the queue."""
         while self._fresh and self._fresh[0][0] == key:
             yield heapq.heappop(self._fresh)[1]
-        while self._heads and self._heads[0][0] == key:
-            _, run, numbers = heapq.heappop(self._heads)
-            self._advance(run)
+        while self._files and self._files[0].head[0] == key:
+            file = self._files[0]
+            _, numbers = next(file)
+            if file.head:
+                heapq.heapreplace(self._files, file)
+            else:
+                heapq.heappop(self._files)
             yield numbers
 
     def close(self) -> None:
-        self._files.close()
+        while self._files:
+            self._files.pop().close()
 
     def _spill(self) -> None:
-        store, folder = open_in_task(self._folder)
+        heapq.heappush(self._files, _SortedFile(self._folder, sorted(self._fresh), merges=0))
+        self._fresh = []
+        for merges in itertools.count():
+            peers = [file for file in self._files if file.merges == merges]
+            if len(peers) < self._fan_in:
+                return
+            merged = _SortedFile(self._folder, heapq.merge(*peers, key=itemgetter(0)), merges + 1)
+            self._files = sorted([merged, *(file for file in self._files if file.head)])
+
+
+class _SortedFile(Iterator[Entry]):
+    """Sorted entries in a new file, read a short stretch at a time. ``head`` is the next one.
+
+    The file has a name of its own, so attempts at the same task never meet.
+    """
+
+    def __init__(self, folder: str, entries: Iterable[Entry], merges: int) -> None:
+        self.merges = merges
+        store, folder = open_in_task(folder)
         store.create_dir(folder)
         path = f"{folder}/{uuid4().hex}.arrow"
-        entries = pa.table([*map(list, zip(*sorted(self._fresh)))], schema=_ENTRY)
-        with store.open_output_stream(path) as file, pa.ipc.new_stream(file, _ENTRY) as writer:
-            self._files.callback(store.delete_file, path)
-            writer.write_table(entries, _ENTRIES_PER_READ)
-        batches = pa.ipc.open_stream(self._files.enter_context(store.open_input_stream(path)))
-        self._runs.append(entry for batch in batches for entry in zip(*batch.to_pydict().values()))
-        self._fresh = []
-        self._advance(len(self._runs) - 1)
+        with ExitStack() as cleanup:
+            with store.open_output_stream(path) as file, pa.ipc.new_stream(file, _ENTRY) as writer:
+                cleanup.callback(store.delete_file, path)
+                for some in itertools.batched(entries, _ENTRIES_AT_ONCE):
+                    writer.write_batch(pa.record_batch([*map(list, zip(*some))], schema=_ENTRY))
+            batches = pa.ipc.open_stream(cleanup.enter_context(store.open_input_stream(path)))
+            self._rest = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
+            self.head: Entry | None = next(self._rest)
+            self._cleanup = cleanup.pop_all()
 
-    def _advance(self, run: int) -> None:
-        if entry := next(self._runs[run], None):
-            heapq.heappush(self._heads, (entry[0], run, entry[1]))
+    def __next__(self) -> Entry:
+        if self.head is None:
+            raise StopIteration
+        entry, self.head = self.head, next(self._rest, None)
+        if self.head is None:
+            self.close()
+        return entry
+
+    def __lt__(self, other: _SortedFile) -> bool:
+        return self.head[0] < other.head[0]
+
+    def close(self) -> None:
+        self._cleanup.close()

@@ -8,7 +8,8 @@ import pytest
 from celltide.llm.ordered_digests import ordered_digests
 from celltide.llm.prefix_trie import build_trie
 from celltide.llm.spilling_queue import SpillingQueue
-from celltide.runtime import small_frame
+from celltide.operators import shaping
+from celltide.runtime import small_frame, temporary_settings
 from tests.llm.brute_force import sha256, trie_rows
 
 REPORTED = (
@@ -38,6 +39,18 @@ def test_the_queue_spills_keeps_its_order_and_removes_its_files(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_queue_merges_its_files_and_drops_those_that_are_used_up(tmp_path):
+    keys, most_files = random.Random(2).choices(range(500), k=3000), 0
+    with closing(SpillingQueue(tmp_path.as_uri(), capacity=10, fan_in=4)) as queue:
+        for number, key in enumerate(keys):
+            queue.push(key.to_bytes(4), (number,))
+            most_files = max(most_files, len(list(tmp_path.iterdir())))
+        taken = [(number, key) for key in range(500) for (number,) in queue.take(key.to_bytes(4))]
+        assert not list(tmp_path.iterdir())
+    assert sorted(taken) == list(enumerate(keys))
+    assert most_files <= 12
+
+
 @pytest.mark.parametrize(("shard_conversations", "queue_entries"), [(None, 1000), (1, 4), (500, 4)])
 def test_totals_do_not_depend_on_shards_or_spills(spark, shard_conversations, queue_entries):
     generator, prompt = random.Random(1), [("system", "Be brief.")]
@@ -53,6 +66,17 @@ def test_totals_do_not_depend_on_shards_or_spills(spark, shard_conversations, qu
     assert reported(trie) == trie_rows(conversations)
 
 
+def test_a_shared_prompt_and_many_copies_need_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", -1)
+    conversations = {
+        conv_id: [("system", "Be brief."), ("user", f"Question {conv_id % 3 and conv_id % 700}")]
+        for conv_id in range(3000)
+    }
+    rows = [(c, at, *turn) for c in conversations for at, turn in enumerate(conversations[c])]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert reported(build_trie(turn_table(spark, rows))) == trie_rows(conversations)
+
+
 def test_odd_rows(spark):
     long = "é" * 500_000
     rows = [
