@@ -7,6 +7,8 @@ from celltide.llm.bitmap_tile import Tile
 from celltide.llm.jaccard_join import CLOSE, similar_groups, similar_pairs
 from celltide.llm.ragged import offsets_of
 from celltide.llm.shingles import Similarity, shingle_sets
+from celltide.operators import shaping
+from celltide.runtime import temporary_settings
 from tests.comparison import difference
 from tests.llm.brute_force import components_of, linked_pairs
 from tests.llm.helpers import (
@@ -61,6 +63,14 @@ def test_groups_equal_those_of_all_pairs(spark, percent, block_sets):
     assert [row.n_shingles for row in found] == [len(shingles(text)) for text in texts]
 
 
+def test_groups_are_the_same_when_nothing_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", -1)
+    texts = edited_families(4, 15, 30)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = sorted(similar_groups(documents(spark, texts)).collect())
+    assert [row.component_id for row in found] == components_of(texts, 80)
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     texts = list({frozenset(shingles(text)): text for text in edited_families(3, 20, 30)}.values())
     expected = linked_pairs(texts, 80) | {(0, len(texts)): 1.0, (0, len(texts) + 1): 1.0}

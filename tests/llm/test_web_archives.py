@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 
 from celltide.llm import queries, sql, web_archives
 from celltide.llm.zip_directory import ArchiveError, data_offset, list_members
-from celltide.runtime import small_frame
+from celltide.runtime import small_frame, temporary_settings
 from tests.comparison import difference
 from tests.llm.helpers import pages, run_sql
 
@@ -110,3 +110,25 @@ def test_the_query_on_odd_rows(spark, tmp_path):
         kind = "revisit" if original else "response"
         expected.append((number, len(data), hashlib.sha256(data).hexdigest(), kind, original))
     assert sorted(map(tuple, queries.archived_pages(spark, str(tmp_path)).collect())) == expected
+
+
+def test_the_copies_of_one_payload_are_joined_in_several_tasks(spark, monkeypatch, capsys):
+    store, written = web_archives.stored, {}
+    monkeypatch.setattr(
+        web_archives, "stored", lambda rows, label: store(written.setdefault(label, rows), label)
+    )
+    crawl = spark.range(30_000).selectExpr(
+        "id AS page_id", "'u' AS url", "repeat('x', 100) || IF(id % 2 = 0, 0, id) AS html"
+    )
+    as_on_a_large_crawl = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.3",
+    }
+    with temporary_settings(spark, as_on_a_large_crawl):
+        web_archives._with_originals(crawl, 100)
+        assert len(written["revisits"].collect()) == 14_999
+        written["revisits"].explain()
+    assert "skew=true" in capsys.readouterr().out
