@@ -69,14 +69,6 @@ class CodeSearch:
             located = with_parts.select(*rows.columns, F.expr(part).alias("part"))
             return located.repartition(tasks, "cell", "part")
 
-        def answer(postings: pa.Table, probes: pa.Table) -> pa.Table:
-            nothing = (0, np.empty(0, np.int64), np.empty(0, np.int32))
-            asked, *lists = zip(nothing, *self._lists(postings, probes))
-            offsets = offsets_of([len(ids) for ids in lists[0]])
-            ids, distances = (as_lists(np.concatenate(parts), offsets) for parts in lists)
-            found = pa.table({"query": asked, "ids": ids, "distances": distances})
-            return found.filter(np.diff(offsets) > 0)
-
         found = small_frame(codes.sparkSession, [], _CANDIDATES)
         searching = queries.withColumn("kth", F.lit(self.substrings.bits))
         depths = itertools.chain([-1], (3**power for power in itertools.count()))
@@ -90,7 +82,8 @@ class CodeSearch:
                     break
                 probes = dealt(probes, "explode(sequence(0L, parts - 1))")
                 both = index.groupBy("cell", "part").cogroup(probes.groupBy("cell", "part"))
-                found = found.union(stored(both.applyInArrow(answer, _CANDIDATES), "candidates"))
+                answers = both.applyInArrow(lambda own, asks: self._answer(own, asks), _CANDIDATES)
+                found = found.union(stored(answers, "candidates"))
                 searching = self._with_kth_distance(queries, found)
         return found.join(searching, "query")
 
@@ -110,24 +103,39 @@ class CodeSearch:
                 cells = self.substrings.cells_near(codes[row], depths[row])
                 yield probes.take(np.full(len(cells), row)).add_column(0, "cell", pa.array(cells))
 
-    def _lists(self, postings: pa.Table, probes: pa.Table) -> Iterator[tuple]:
+    def _answer(self, postings: pa.Table, probes: pa.Table) -> pa.Table:
         """Each probe's query with the touched ids that its radius can still hold, nearest first."""
+        nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))
+        asking, ids, distances = map(np.concatenate, zip(nothing, *self._hits(postings, probes)))
+        answered, counts = np.unique(asking, return_counts=True)
+        lists = [as_lists(values, offsets_of(counts)) for values in (ids, distances)]
+        return pa.table([probes["query"].take(answered), *lists], ["query", "ids", "distances"])
+
+    def _hits(self, postings: pa.Table, probes: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Flat parts of those lists: the probe's row, an id and its smallest distance."""
         if not len(postings) or not len(probes):
             return
-        posted = postings["vec_id"].to_numpy()
+        ids, id_numbers = np.unique(postings["vec_id"].to_numpy(), return_inverse=True)
         cell = Cell(self.substrings, postings["cell"][0].as_py(), as_codes(postings["code"]))
-        for batch in probes.to_batches():
-            for probe, code in zip(batch.to_pylist(), as_codes(batch["code"])):
-                rows, distances = cell.probe(code, probe["done"], probe["depth"])
-                if self.touched is not None:
-                    self.touched.add(len(rows))
-                ids = posted[rows]
-                near = np.flatnonzero((distances <= probe["radius"]) & (ids != probe["query_id"]))
-                near = near[np.argsort(distances[near], kind="stable")]
-                near = near[np.sort(np.unique(ids[near], return_index=True)[1])]
-                if len(near) > self.k:
-                    near = near[distances[near] <= self.radius(distances[near[self.k - 1]])]
-                yield probe["query"], ids[near], distances[near]
+        own_ids, radii, done, depths = (
+            probes[name].to_numpy() for name in ("query_id", "radius", "done", "depth")
+        )
+        for asking, rows, distances in cell.probe(as_codes(probes["code"]), done, depths):
+            if self.touched is not None:
+                self.touched.add(len(rows))
+            near = np.flatnonzero(distances <= radii[asking])
+            near = near[ids[id_numbers[rows[near]]] != own_ids[asking[near]]]
+            near = near[np.lexsort((distances[near], asking[near]))]
+            pairs = asking[near] * len(ids) + id_numbers[rows[near]]
+            near = near[np.sort(np.unique(pairs, return_index=True)[1])]
+            near = near[self._within_own_radius(asking[near], distances[near])]
+            yield asking[near], ids[id_numbers[rows[near]]], distances[near]
+
+    def _within_own_radius(self, asking: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Whether each of a probe's sorted hits lies within the radius that its k-th one sets."""
+        _, firsts, counts = np.unique(asking, return_index=True, return_counts=True)
+        kth = distances[firsts + np.minimum(counts, self.k) - 1]
+        return distances <= np.repeat(self.radius(kth), counts)
 
     def _with_kth_distance(self, queries: DataFrame, found: DataFrame) -> DataFrame:
         heads = F.inline(F.slice(F.arrays_zip("ids", "distances"), 1, self.k))

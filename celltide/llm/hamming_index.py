@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 
 from celltide.functions.vectors import single_array
-from celltide.llm.ragged import as_binary, bytes_of, offsets_of, ranges
+from celltide.llm.ragged import as_binary, bytes_of, offsets_of, ranges, reduce_pieces
 
 _MIN_SUBSTRING_BITS = 8
 _ROTATION_STEPS = 20
+_LOOK_UPS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -127,26 +129,48 @@ class Cell:
         self._sizes = np.bincount(buckets, minlength=2**self._bits)
         self._starts, self._flips = offsets_of(self._sizes), _Flips(self._bits)
 
-    def probe(self, code: np.ndarray, done: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows whose substring differs from the code's in over ``done``, up to ``depth`` bits.
+    def probe(
+        self, codes: np.ndarray, done: np.ndarray, depths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The rows whose substring differs from a code's in over ``done``, up to ``depths`` bits.
 
-        With them come the Hamming distances of their whole codes.
+        They come in bounded parts, as the code's number, the row, and the Hamming distance of the
+        whole codes. All rows of one code are in the same part.
         """
-        substring = int(self._substrings.values(code[None], self._table)[0])
-        prefix, bucket = divmod(substring, 2**self._bits)
-        spent = (prefix ^ self._prefix).bit_count()
-        buckets = bucket ^ self._flips.between(done - spent, depth - spent)
-        at = ranges(self._starts[buckets], self._sizes[buckets])
-        differing = (np.bitwise_count(words[at] ^ word) for words, word in zip(self._words, code))
-        return self._rows[at], sum(differing, np.zeros(len(at), np.int32))
+        prefixes, homes = np.divmod(self._substrings.values(codes, self._table), 2**self._bits)
+        spent = np.bitwise_count(prefixes ^ self._prefix).astype(np.int64)
+        firsts = self._flips.up_to(done - spent)
+        counts = self._flips.up_to(depths - spent) - firsts
+        for asking in _bounded_parts(counts):
+            flips = self._flips.masks[ranges(firsts[asking], counts[asking])]
+            buckets = np.repeat(homes[asking], counts[asking]) ^ flips
+            sizes, edges = self._sizes[buckets], offsets_of(counts[asking])
+            touched = reduce_pieces(np.add, sizes, edges)
+            for some in _bounded_parts(touched):
+                own = slice(edges[some[0]], edges[some[-1] + 1])
+                at = ranges(self._starts[buckets[own]], sizes[own])
+                distances = np.zeros(len(at), np.int32)
+                for words, asked in zip(self._words, codes[asking[some]].T):
+                    distances += np.bitwise_count(words[at] ^ np.repeat(asked, touched[some]))
+                yield np.repeat(asking[some], touched[some]), self._rows[at], distances
+
+
+def _bounded_parts(work: np.ndarray) -> list[np.ndarray]:
+    """Consecutive positions whose ``work`` is bounded, but for that of the first."""
+    numbers = np.cumsum(work) // _LOOK_UPS_AT_ONCE
+    return np.split(np.arange(len(work)), np.flatnonzero(np.diff(numbers)) + 1)
 
 
 class _Flips:
     """All masks of so many bits, ordered by how many they set."""
 
     def __init__(self, bits: int) -> None:
-        self._masks = np.argsort(np.bitwise_count(np.arange(2**bits)), kind="stable")
-        self._counts = np.bitwise_count(self._masks).astype(np.int64)
+        self.masks = np.argsort(np.bitwise_count(np.arange(2**bits)), kind="stable")
+        self._counts = np.bitwise_count(self.masks).astype(np.int64)
+
+    def up_to(self, most: np.ndarray | int) -> np.ndarray:
+        """How many masks set at ``most`` so many bits."""
+        return np.searchsorted(self._counts, most, side="right")
 
     def between(self, above: int, most: int) -> np.ndarray:
-        return self._masks[slice(*np.searchsorted(self._counts, [above, most], side="right"))]
+        return self.masks[self.up_to(above) : self.up_to(most)]

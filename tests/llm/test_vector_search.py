@@ -43,12 +43,27 @@ def test_probing_finds_every_code_within_a_radius(cell_rows):
         distances, depth = np.bitwise_count(codes ^ code).sum(axis=1), layout.depth_for(radius)
         found, rounds = set(), [(-1, 0), (0, depth)]
         for number, depths in itertools.product(layout.cells_near(code, depth), rounds):
-            rows, own = cells[number].probe(code, *depths)
+            [(_, rows, own)] = cells[number].probe(code[None], *np.array(depths)[:, None])
             assert own.tolist() == distances[members[number][rows]].tolist()
             found.update(members[number][rows[own <= radius]].tolist())
         assert sorted(found) == np.flatnonzero(distances <= radius).tolist()
 
 
+def test_many_codes_probe_a_crowded_cell_in_bounded_parts():
+    random = np.random.default_rng(3)
+    codes = random.integers(0, 2**64, (4_000, 2), dtype=np.uint64)
+    codes[::3] = codes[0]
+    layout, asked = Substrings.for_rows(len(codes), 128, len(codes)), codes[:300]
+    depths = random.integers(0, 5, len(asked))
+    parts = list(Cell(layout, 0, codes).probe(asked, depths // 2 - 1, depths))
+    assert len(parts) > 4 and max(len(rows) for _, rows, _ in parts) < 2**15
+    asking, rows, distances = map(np.concatenate, zip(*parts))
+    flipped = np.bitwise_count(layout.values(asked, 0)[:, None] ^ layout.values(codes, 0))
+    wanted = (flipped >= depths[:, None] // 2) & (flipped <= depths[:, None])
+    assert sorted(zip(asking, rows)) == sorted(zip(*np.nonzero(wanted)))
+    assert (distances == np.bitwise_count(asked[asking] ^ codes[rows]).sum(axis=1)).all()
+
+
 def test_recall_over_several_cells_and_blocks_with_a_crowd(spark):
     points = np.random.default_rng(1).normal(size=(12_000, 64)).astype(np.float32)
     points[::3] = points[0] + 0.001 * points[::3]
