@@ -119,9 +119,14 @@ def test_a_writer_lists_only_the_last_pages_of_a_long_log(spark, table, monkeypa
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
 
 
-def test_bundles_keep_the_content_and_give_way_to_a_compaction(spark, table, monkeypatch):
+@pytest.mark.parametrize(
+    ("upserts", "content", "last_bundle"), [(False, [0, 1, 2, 3, 4], [3, 4]), (True, [4], [4])]
+)
+def test_bundles_keep_the_content_and_give_way_to_a_compaction(
+    spark, table, monkeypatch, upserts, content, last_bundle
+):
     monkeypatch.setattr(tables, "MAX_OPEN_WRITES", 2)
-    log = replace(table, merge=None)
+    log = table if upserts else replace(table, merge=None)
 
     def add(*numbers):
         for number in numbers:
@@ -132,9 +137,8 @@ def test_bundles_keep_the_content_and_give_way_to_a_compaction(spark, table, mon
     # The bundle of 0 to 3 is made while the compaction of 0 to 2 runs.
     log.compact(lambda content: add(3) or content)
     add(4)
-    assert tuples(log.read(), "value") == [(number,) for number in range(5)]
-    assert tuples(log.read(least_note="4"), "value") == [(3,), (4,)]
-    assert tuples(table.read()) == [("a", 4)]
+    assert tuples(log.read()) == [("a", number) for number in content]
+    assert tuples(log.read(least_note="4")) == [("a", number) for number in last_bundle]
 
 
 def test_a_slow_write_survives_a_bundle_that_was_made_meanwhile(spark, table, monkeypatch):
