@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 
 @dataclass(frozen=True)
@@ -28,9 +28,18 @@ class Rule:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         for match in re.finditer(self.pattern, text, re.ASCII):
-            start, end = match.span(self.group)
-            if end - start >= self.min_length:
-                yield start, end
+            if len(match[self.group]) >= self.min_length:
+                yield self.span(match)
+
+    def span(self, match: re.Match[str]) -> tuple[int, int]:
+        return match.span(self.group)
+
+
+class WholeMatchRule(Rule):
+    """A rule whose spans also cover what the pattern matches around the secret."""
+
+    def span(self, match: re.Match[str]) -> tuple[int, int]:
+        return match.span()
 
 
 BASE_RULES = (
@@ -65,3 +74,6 @@ FORMAT_RULES = (
 )
 
 RULES = BASE_RULES + FORMAT_RULES
+
+# A report locates an assignment from its name on, while a redaction replaces only the value.
+REPORT_RULES = (WholeMatchRule(*astuple(RULES[0])), *RULES[1:])

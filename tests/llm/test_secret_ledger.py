@@ -108,7 +108,7 @@ def test_the_corpus_equals_a_plain_search(spark, dataset):
     found = by_id(queries.document_secrets(spark, dataset))
     for doc in queries.table(spark, dataset, "documents").collect():
         lists = [
-            [(k, *m.span(1)) for m in re.finditer(p, doc.text) if len(m[1]) >= n]
+            [(k, *m.span()) for m in re.finditer(p, doc.text) if len(m[1]) >= n]
             for k, p, n in kinds
         ]
         base = ",".join(
@@ -140,6 +140,24 @@ def test_the_query_on_odd_rows(spark, tmp_path):
     assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in found)
     assert sorted(((*row[:4], row.spans) for row in found), key=repr) == [
         *((0, 0, 0, 0, ""), (1, 0, 0, 0, "")),
-        *[(2, 1, 0, 1, "assign:6:30,hex:6:30")] * 2,
+        *[(2, 1, 0, 1, "assign:0:30,hex:6:30")] * 2,
         (None, 0, 1, 0, "access:0:20"),
     ]
+
+
+def test_the_report_spans_whole_matches_in_random_texts(spark, tmp_path):
+    parts = ["PassWord", "passwd", "SECRET", "token", "api_Key", "to\u212aen", HEX, HEX[1:], ACCESS]
+    parts += [*"==::  \"'\n\x00\ufeff🙂é", "AKIA", "abcde", "Z.9/+-"]
+    generator = random.Random(0)
+    texts = ["".join(generator.choices(parts, k=number % 60)) for number in range(2000)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+    found = by_id(queries.document_secrets(spark, str(tmp_path)))
+    for number, text in enumerate(texts):
+        lists = [
+            [(k, *m.span()) for m in re.finditer(p, text) if len(m[1]) >= n] for k, p, n in kinds
+        ]
+        base = ",".join("%s:%d:%d" % span for span in sorted(sum(lists, []), key=lambda s: s[1]))
+        assert found[number][1:5] == (*map(len, lists), hashlib.sha256(base.encode()).hexdigest())
+    assert sum(row.n_assign for row in found.values()) > 100
