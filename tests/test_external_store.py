@@ -13,11 +13,12 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from celltide.jobs.behavior import recommend_from_external_store, recommend_from_scan
 from celltide.jobs.cells import export_scans
+from celltide.runtime import temporary_settings
 from celltide.sources import scans
 from celltide.sources.audit_store import DeliveryAudit
 from celltide.sources.hbase import HBaseClient
 from celltide.sources.jdbc import RECOMMENDATION
-from celltide.sources.puts import Put, Version
+from celltide.sources.puts import Put, Version, put_newer_cells
 from celltide.sources.tables import Table
 from celltide.streaming.external_ingest import ingest_behavior, ingest_envelopes
 from tests.samples import Feed, at, envelope, event, frame, tuples
@@ -165,3 +166,21 @@ def test_hbase_client_gives_back_versions_and_names_regions():
     assert list(client.get("t", ["k"])) == [put]
     table.regions.return_value = [{"start_key": b""}, {"start_key": "mé".encode()[:2]}]
     assert client.regions("t") == ["", "m"]
+
+
+def test_a_batch_of_puts_holds_neighbouring_keys(spark):
+    class Client:
+        def get(self, tablename, rowkeys):
+            assert int(max(rowkeys)) - int(min(rowkeys)) == len(rowkeys) - 1
+            return []
+
+        def send(self, puts):
+            assert all(put.versions == {"f:a": Version(at(0), 7)} for put in puts)
+
+        def close(self):
+            """Nothing is held open."""
+
+    rows = [("t", f"{n:04d}", "f", "a", "1", at(0)) for n in range(2000)]
+    versions = frame(spark, rows, "cell_versions").selectExpr("*", "7L AS write_seq")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert put_newer_cells(versions, Client, batch_size=50) == 2000
