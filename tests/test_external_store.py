@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from celltide.jobs.behavior import recommend_from_external_store, recommend_from_scan
 from celltide.jobs.cells import export_scans
-from celltide.runtime import temporary_settings
+from celltide.runtime import task_count, temporary_settings
 from celltide.sources import scans
 from celltide.sources.audit_store import DeliveryAudit
 from celltide.sources.hbase import HBaseClient
@@ -184,3 +184,10 @@ def test_a_batch_of_puts_holds_neighbouring_keys(spark):
     versions = frame(spark, rows, "cell_versions").selectExpr("*", "7L AS write_seq")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert put_newer_cells(versions, Client, batch_size=50) == 2000
+
+
+def test_an_export_adds_a_file_per_table_and_not_per_range(spark, root, connect):
+    tables = [f"t{n}" for n in range(10)]
+    connect().send([row(name, str(n), {"f:a": ""}) for name in tables for n in range(80)])
+    assert export_scans(spark, connect, root, range_rows=4).count() == 800
+    assert len(list(Path(root).glob("*/*.parquet"))) < len(tables) + task_count(spark)
