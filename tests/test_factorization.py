@@ -1,6 +1,8 @@
 """Training against the least squares equations, and recommenders against later events."""
 
+import glob
 from collections import Counter, defaultdict
+from time import monotonic, sleep
 
 import numpy as np
 import pytest
@@ -249,3 +251,35 @@ def test_training_from_a_store_client_reads_every_row_once(spark, root):
     with pytest.raises(PySparkException, match="region offline"):
         recommend_from_external_store(spark, Client, "broken", root, target)
     assert tuples(target.read()) == tuples(found, "Uid", "results")
+
+
+def test_training_leaves_no_shuffle_files_of_its_steps(spark, monkeypatch):
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 0)
+    ratings = frame(spark, [(user, user % 7, 1) for user in range(60)], RATING)
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    steps, apply = [], RatingBlocks.apply
+
+    def shuffle_files():
+        return {file for folder in folders for file in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    def watched(blocks, *given):
+        # Holding on to the steps keeps garbage collection from cleaning up after them.
+        steps.append((shuffle_files(), apply(blocks, *given)))
+        return steps[-1][1]
+
+    monkeypatch.setattr(RatingBlocks, "apply", watched)
+    factorization.train_implicit(ratings, AlsSettings(iterations=2))
+    deadline = monotonic() + 5
+    while shuffle_files() - steps[0][0] and monotonic() < deadline:
+        sleep(0.1)
+    assert not shuffle_files() - steps[0][0]
+
+
+def test_more_iterations_leave_no_more_checkpoints(spark):
+    ratings = frame(spark, [(user, user % 7, 1) for user in range(60)], RATING)
+    pattern = f"{spark.conf.get('spark.checkpoint.dir')}/*/rdd-*"
+    before = set(glob.glob(pattern))
+    model = factorization.train_implicit(ratings, AlsSettings(iterations=4))
+    # The weights, and the lists and last vectors of each side.
+    assert len(set(glob.glob(pattern)) - before) <= 5
+    assert model.factor_rows().count() == 67
