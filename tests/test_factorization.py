@@ -2,6 +2,7 @@
 
 import glob
 from collections import Counter, defaultdict
+from functools import partial
 from time import monotonic, sleep
 
 import numpy as np
@@ -13,6 +14,7 @@ from celltide.operators import factorization, least_squares, shaping
 from celltide.operators.factorization import AlsSettings
 from celltide.operators.rating_blocks import RatingBlocks
 from celltide.plans import behavior, recommendations
+from celltide.runtime import cores
 from celltide.sources.dataset import Dataset
 from celltide.sources.jdbc import recommendation_target
 from celltide.sources.models import load_factors, save_factors
@@ -283,3 +285,25 @@ def test_more_iterations_leave_no_more_checkpoints(spark):
     # The weights, and the lists and last vectors of each side.
     assert len(set(glob.glob(pattern)) - before) <= 5
     assert model.factor_rows().count() == 67
+
+
+def routed_vectors(spark, monkeypatch, rows, train):
+    """The model that ``train`` makes in rating blocks, and how many vectors each step sends."""
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 0)
+    sent, apply = [], RatingBlocks.apply
+
+    def watched(blocks, *given):
+        sent.append(blocks.routes.selectExpr("sum(size(blocks))").first()[0])
+        return apply(blocks, *given)
+
+    monkeypatch.setattr(RatingBlocks, "apply", watched)
+    return sides(tuples(train(frame(spark, rows, RATING)).factor_rows())), sent
+
+
+def test_popular_items_do_not_call_for_the_vectors_of_their_users(spark, monkeypatch):
+    count = 10 * cores(spark)
+    rows = [(user, item, 1 + user % 3) for user in range(count) for item in (*range(9), 9 + user)]
+    train = partial(factorization.train_implicit, settings=AlsSettings(rank=2, iterations=1))
+    (users, items), sent = routed_vectors(spark, monkeypatch, rows, train)
+    assert sent[0] == count
+    assert_same_vectors(users, solve_side(rows, items), rtol=1e-7)
