@@ -16,6 +16,7 @@ from celltide.operators.envelopes import (
     tag_envelopes,
     to_envelopes,
 )
+from celltide.operators.shaping import broadcast_if_small
 from celltide.runtime import cached, concurrently, materialize
 from celltide.schemas import CELL_KEY
 from celltide.sources.audit_store import DeliveryAudit
@@ -27,6 +28,8 @@ from celltide.sources.topics import Topics
 from celltide.streaming.runner import preview
 from celltide.streaming.sensor_ingest import ingest_envelopes, route_cells
 
+_NAME_BYTES = 256
+
 
 def export_readings(readings: DataFrame, folder: str) -> None:
     """Write wide readings as one upload file per table and day, replacing those of that name."""
@@ -126,7 +129,8 @@ def backfill_tables(
     with cached(parse_envelopes(topics.read(topic_names))) as envelopes:
         written = materialize(cells_per_table(envelopes))
         route_cells(store, envelopes)
-    named = store.versions().join(written.select("tablename"), "tablename", "left_semi")
-    cells = named.select(*CELL_KEY).distinct()
-    stored = cells.groupBy("tablename").agg(F.expr("count(*) AS cells_stored"))
+    names = broadcast_if_small(written.select("tablename"), written.count(), _NAME_BYTES)
+    with store.bounded_tasks():
+        cells = store.versions().join(names, "tablename", "left_semi").select(*CELL_KEY).distinct()
+        stored = materialize(cells.groupBy("tablename").agg(F.expr("count(*) AS cells_stored")))
     return written.join(stored, "tablename", "left").fillna(0)
