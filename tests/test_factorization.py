@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from celltide.jobs.behavior import recommend_from_external_store
-from celltide.operators import factorization, least_squares, shaping
+from celltide.operators import evaluation, factorization, least_squares, shaping
 from celltide.operators.factorization import AlsSettings
 from celltide.operators.rating_blocks import RatingBlocks
 from celltide.plans import behavior, recommendations
@@ -19,7 +19,7 @@ from celltide.sources.dataset import Dataset
 from celltide.sources.jdbc import recommendation_target
 from celltide.sources.models import load_factors, save_factors
 from celltide.sources.puts import Put
-from tests.samples import frame, tuples
+from tests.samples import at, frame, tuples
 
 RATING = "user_id BIGINT, item_id BIGINT, rating INT"
 
@@ -307,3 +307,21 @@ def test_popular_items_do_not_call_for_the_vectors_of_their_users(spark, monkeyp
     (users, items), sent = routed_vectors(spark, monkeypatch, rows, train)
     assert sent[0] == count
     assert_same_vectors(users, solve_side(rows, items), rtol=1e-7)
+
+
+def test_compared_models_train_in_one_block_per_core_with_the_same_hits(spark, monkeypatch):
+    rows = [(user, (user + n * n) % 23, 1, at(n)) for user in range(90) for n in range(5)]
+    ratings = frame(spark, rows, f"{RATING}, rated_at TIMESTAMP_NTZ")
+    holdout = evaluation.Holdout.split(ratings, at(4))
+    models = {"rank_2": AlsSettings(rank=2, iterations=1)}
+    broadcast = tuples(evaluation.compare_models(holdout, models))
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 0)
+    used, apply = [], RatingBlocks.apply
+
+    def watched(blocks, *given):
+        used.append(blocks.lists.select("block").distinct().count())
+        return apply(blocks, *given)
+
+    monkeypatch.setattr(RatingBlocks, "apply", watched)
+    assert tuples(evaluation.compare_models(holdout, models)) == broadcast
+    assert max(used) <= cores(spark)
