@@ -325,3 +325,18 @@ def test_compared_models_train_in_one_block_per_core_with_the_same_hits(spark, m
     monkeypatch.setattr(RatingBlocks, "apply", watched)
     assert tuples(evaluation.compare_models(holdout, models)) == broadcast
     assert max(used) <= cores(spark)
+
+
+def test_retraining_in_blocks_sends_few_vectors_and_equals_brute_force(spark, monkeypatch):
+    count = 20 * cores(spark)
+    rows = [(user, item, user % 4 - 1) for user in range(count) for item in (*range(9), 9 + user)]
+    saved = {item: np.random.default_rng(item).normal(size=8) for item in range(9 + count)}
+    ddl = "item_id BIGINT, features ARRAY<DOUBLE>"
+    start = frame(spark, [(item, vector.tolist()) for item, vector in saved.items()], ddl)
+    settings = AlsSettings(rank=8, iterations=1)
+    train = partial(factorization.retrain, saved_items=start, settings=settings)
+    (users, items), sent = routed_vectors(spark, monkeypatch, rows, train)
+    assert sent[1] == count
+    assert_same_vectors(users, solve_side(rows, saved), atol=1e-10, rtol=0)
+    by_item = [(item, user, rating) for user, item, rating in rows]
+    assert_same_vectors(items, solve_side(by_item, users), atol=1e-10, rtol=0)
