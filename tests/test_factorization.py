@@ -340,3 +340,33 @@ def test_retraining_in_blocks_sends_few_vectors_and_equals_brute_force(spark, mo
     assert_same_vectors(users, solve_side(rows, saved), atol=1e-10, rtol=0)
     by_item = [(item, user, rating) for user, item, rating in rows]
     assert_same_vectors(items, solve_side(by_item, users), atol=1e-10, rtol=0)
+
+
+def shuffles(plan):
+    own = [plan.schema().fieldNames()] if plan.nodeName() == "Exchange" else []
+    children = (plan.children().apply(at) for at in range(plan.children().size()))
+    return own + [columns for child in children for columns in shuffles(child)]
+
+
+@pytest.mark.parametrize("is_flipped", [False, True])
+def test_vectors_solved_by_broadcast_go_straight_to_their_blocks(spark, monkeypatch, is_flipped):
+    # Only the side of 20 ids fits a broadcast. Of the others, its busy id 0 meets every one.
+    count = 8 * cores(spark) + 30
+    rows = [(n, few, 1 + n % 3) for n in range(count) for few in {0, n % 20, n * n % 20}]
+    rows = [(few, n, rating) for n, few, rating in rows] if is_flipped else rows
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 20 * 64)
+    moved, apply = [], RatingBlocks.apply
+
+    def watched(blocks, *given):
+        step = apply(blocks, *given)
+        moved.append(len(shuffles(step._jdf.queryExecution().executedPlan().initialPlan())))
+        return step
+
+    monkeypatch.setattr(RatingBlocks, "apply", watched)
+    ratings, settings = frame(spark, rows, RATING), AlsSettings(rank=2, iterations=2)
+    mixed = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
+    assert moved == [1, 1]
+    monkeypatch.undo()
+    broadcast = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
+    for found, expected in zip(mixed, broadcast):
+        assert_same_vectors(found, expected, rtol=1e-7)

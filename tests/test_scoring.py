@@ -83,6 +83,26 @@ def test_clustered_items_of_equal_length_are_mostly_skipped(spark, monkeypatch):
     assert 0 < sum(scored) < 0.15 * len(users) * len(items)
 
 
+def test_only_unsettled_lists_are_merged(spark, monkeypatch):
+    # The long items settle all users but the last two, who prefer short ones.
+    items = {item: np.array([100.0 + item, 0]) for item in range(10)}
+    items |= {item: np.array([0, item / 20]) for item in range(10, 20)}
+    users = {user: np.array([1, user / 40]) for user in range(40)}
+    users |= {40: np.array([0.0, 1]), 41: np.array([-1.0, 2])}
+    merged, merge_ranked = set(), scoring.merge_ranked
+
+    def watched(lists, k):
+        merged.update(user for (user,) in tuples(lists, "user_id"))
+        return merge_ranked(lists, k)
+
+    monkeypatch.setattr(scoring, "merge_ranked", watched)
+    tables = factors(spark, "user_id", users), factors(spark, "item_id", items)
+    lists = scoring.best_items(*tables, 3, block_rows=10)
+    assert lists.columns == ["user_id", "ranked"]
+    assert tuples(scoring.ranked_rows(lists)) == brute_force_lists(users, items, 3, set())
+    assert merged == {40, 41}
+
+
 def test_export_format_pads_ids_and_allows_empty_lists(spark):
     users = factors(spark, "user_id", {1: [1], 12345678: [-1], -5: [0]})
     items = factors(spark, "item_id", {10: [3], 7: [2], 11: [1], 12345678: [-1]})
