@@ -348,6 +348,42 @@ def shuffles(plan):
     return own + [columns for child in children for columns in shuffles(child)]
 
 
+def test_a_retraining_step_shuffles_and_stores_each_vector_once(spark, monkeypatch):
+    # Item 0 and user 1 are busy, and user -1 has no other item.
+    count = 8 * cores(spark)
+    rows = [(user, item, 1 + user % 3) for user in range(count) for item in (0, 1 + user)]
+    rows += [(1, 1 + item, item % 4 - 1) for item in range(count)] + [(-1, 0, 2)]
+    items = {item: np.random.default_rng(item).normal(size=2) for item in range(1 + count)}
+    ddl = "item_id BIGINT, features ARRAY<DOUBLE>"
+    start = frame(spark, [(item, vector.tolist()) for item, vector in items.items()], ddl)
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", 0)
+    moved, stored, apply = [], [], RatingBlocks.apply
+
+    def watched(blocks, *given):
+        step = apply(blocks, *given)
+        moved.append(len(shuffles(step._jdf.queryExecution().executedPlan().initialPlan())))
+        return step
+
+    def counted(frame, checkpoint=type(start).checkpoint):
+        done = checkpoint(frame)
+        if "features" in done.columns:
+            stored.append(done.count())
+        return done
+
+    monkeypatch.setattr(RatingBlocks, "apply", watched)
+    monkeypatch.setattr(type(start), "checkpoint", counted)
+    model = factorization.retrain(frame(spark, rows, RATING), start, AlsSettings(2, iterations=2))
+    assert moved == [1] * 4
+    # The start and four steps, each with a partial sum per block for its busy id.
+    assert sum(stored) <= 5 * len(items) + 4 * cores(spark)
+    for _ in range(2):
+        users = solve_side(rows, items)
+        items = solve_side([(item, user, rating) for user, item, rating in rows], users)
+    assert model.users.columns == ["user_id", "features"]
+    for found, expected in zip(sides(tuples(model.factor_rows())), (users, items)):
+        assert_same_vectors(found, expected, atol=1e-10, rtol=0)
+
+
 @pytest.mark.parametrize("is_flipped", [False, True])
 def test_vectors_solved_by_broadcast_go_straight_to_their_blocks(spark, monkeypatch, is_flipped):
     # Only the side of 20 ids fits a broadcast. Of the others, its busy id 0 meets every one.
