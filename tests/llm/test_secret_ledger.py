@@ -133,6 +133,50 @@ def test_only_the_texts_of_new_blobs_are_shuffled(spark, root, monkeypatch):
     assert moved == [5_000, 3]
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_texts_without_copies_are_scanned_where_they_lie(spark, root):
+    generator = random.Random(0)
+    noise = ("".join(generator.choices("ghijklmnopqrstuv", k=10_000)) for _ in range(300))
+    texts = [f"{letters} pin 1234 {ACCESS}" for letters in noise]
+    docs = documents(spark, texts + texts[:3] * 2)
+    for rules, kinds in (RULES, 1), ([*RULES, Rule("pin", "pin [0-9]+", "pin")], 2):
+        ledger, before = SecretLedger(spark, root, rules), shuffled_bytes(spark)
+        entries = ledger.update(docs)
+        assert shuffled_bytes(spark) - before < sum(map(len, texts)) / 10
+        assert entries.count() == entries.select("blob").distinct().count() == 300
+        assert [len(row.spans) for row in ledger.findings(docs).collect()] == [kinds] * 306
+
+
+def test_blobs_that_the_filters_confuse_are_scanned_once(spark, root, monkeypatch):
+    monkeypatch.setattr(secret_ledger, "_FILTER_WORDS", 1)
+    texts = [f"{ACCESS} {number}" for number in range(120)]
+    SecretLedger(spark, root, RULES[:1]).update(documents(spark, texts[:10]))
+    SecretLedger(spark, root).update(documents(spark, texts[10:30]))
+    ledger, docs = SecretLedger(spark, root), documents(spark, texts + texts[::12])
+    scanned = sorted(len(row.rules) for row in ledger.update(docs).collect())
+    assert scanned == [len(RULES) - 1] * 10 + [len(RULES)] * 90
+    assert [len(row.spans) for row in ledger.findings(docs).collect()] == [1] * 130
+
+
+def test_texts_reach_python_in_small_batches(spark, root, monkeypatch):
+    def measuring(rows, _, schema):
+        def run(batches):
+            for batch in batches:
+                assert batch.nbytes < 3 * 2**20
+            yield from ()
+
+        return rows.mapInArrow(run, schema)
+
+    monkeypatch.setattr(secret_ledger, "map_chunks", measuring)
+    docs = spark.range(0, 500, 1, 1).selectExpr("rpad(string(id), 100000, ' x') AS text")
+    SecretLedger(spark, root).update(docs)
+
+
 def test_the_query_on_odd_rows(spark, tmp_path):
     docs = documents(spark, [None, "", f"token={HEX}", f"token={HEX}", ACCESS], [0, 1, 2, 2, None])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
