@@ -406,3 +406,45 @@ def test_vectors_solved_by_broadcast_go_straight_to_their_blocks(spark, monkeypa
     broadcast = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
     for found, expected in zip(mixed, broadcast):
         assert_same_vectors(found, expected, rtol=1e-7)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 30 * 64])
+def test_pairs_and_vectors_that_only_busy_items_need_stay_where_they_are(
+    spark, monkeypatch, broadcast_bytes
+):
+    # Every user has rated the three busy items, and five users one more item each.
+    count = 40 * cores(spark)
+    rows = [(user, item, (user + item) % 4 - 1) for user in range(count) for item in range(3)]
+    rows += [(user, 3 + user, 2) for user in range(5)]
+    items = {item: np.random.default_rng(item).normal(size=2) for item in range(8)}
+    ddl = "item_id BIGINT, features ARRAY<DOUBLE>"
+    start = frame(spark, [(item, vector.tolist()) for item, vector in items.items()], ddl)
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    moved, apply = [], RatingBlocks.apply
+
+    def watched(blocks, vectors, *given):
+        if "user_id" in vectors.columns:
+            pairs = blocks.lists.selectExpr("sum(size(pairs))").first()[0]
+            moved.append((pairs, vectors.selectExpr("sum(size(blocks))").first()[0]))
+        return apply(blocks, vectors, *given)
+
+    monkeypatch.setattr(RatingBlocks, "apply", watched)
+    model = factorization.retrain(frame(spark, rows, RATING), start, AlsSettings(2, iterations=2))
+    assert moved == [(5, 5)] * 2
+    for _ in range(2):
+        users = solve_side(rows, items)
+        items = solve_side([(item, user, rating) for user, item, rating in rows], users)
+    for found, expected in zip(sides(tuples(model.factor_rows())), (users, items)):
+        assert_same_vectors(found, expected, atol=1e-10, rtol=0)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 30 * 64])
+def test_training_in_blocks_works_when_every_item_is_busy(spark, monkeypatch, broadcast_bytes):
+    users = range(40 * cores(spark))
+    rows = [(user, item, (user * item) % 5 - 1) for user in users for item in (1 + user % 2, 3)]
+    ratings, settings = frame(spark, rows, RATING), AlsSettings(rank=2, iterations=2)
+    broadcast = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
+    monkeypatch.setattr(shaping, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    blocked = sides(tuples(factorization.train_implicit(ratings, settings).factor_rows()))
+    for found, expected in zip(blocked, broadcast):
+        assert_same_vectors(found, expected, rtol=1e-7, atol=1e-12)
